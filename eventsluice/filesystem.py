@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever Hadoop file system a path names."""
 
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -34,6 +35,7 @@ class Folder:
         path = self._new_path(str(root))
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root: str = self._fs.makeQualified(path).toString()
+        self.mounted_path = self.root.removeprefix("file:") if self.root.startswith("file:") else None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -41,6 +43,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._hadoop_path(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._hadoop_path(name)).isDirectory()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names of the files and folders that match a Hadoop glob pattern."""
         found = self._fs.globStatus(self._new_path(f"{literal_glob(self.root)}/{pattern}"))
@@ -73,8 +78,20 @@ class Folder:
 
     def move_all(self, moves: Mapping[str, str]) -> None:
         """Move files to new names. A file that has already arrived there counts as moved."""
-        in_parallel(lambda name: self._fs.mkdirs(self._hadoop_path(name)), set(map(dirname, moves.values())))
-        in_parallel(lambda move: self._move(*move), moves.items())
+        folders = set(map(dirname, moves.values()))
+        if not self.mounted_path:
+            in_parallel(lambda name: self._fs.mkdirs(self._hadoop_path(name)), folders)
+            in_parallel(lambda move: self._move(*move), moves.items())
+            return
+        # On a mounted file system, the way through the JVM would take a hundred times as long as the move.
+        for name in folders:
+            os.makedirs(f"{self.mounted_path}/{name}", exist_ok=True)
+        for source, target in moves.items():
+            try:
+                os.rename(f"{self.mounted_path}/{source}", f"{self.mounted_path}/{target}")
+            except FileNotFoundError:
+                if not self.exists(target):
+                    raise
 
     def discard_own(self, name: str) -> None:
         """Remove a working folder that the caller has just made under a name of its own invention."""

@@ -1,5 +1,7 @@
 """Rules for the names of files, folders and columns."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ def folder_name(value: Column) -> Column:
     )
 
 
+@cache
 def column(name: str) -> Column:
     """The top-level column of that name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

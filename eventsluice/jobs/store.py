@@ -5,7 +5,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from posixpath import dirname
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +40,9 @@ def compact(spark: SparkSession, store_root: str, dates: Iterable[date] | None =
         by_date[date.fromisoformat(dirname(file.name))].append(file)
     due = sorted(day for day, files in by_date.items() if not _is_compact(files))
     if due:
-        landed = store.read(due)
-        read = [DataFile.named("/".join(path.split("/")[-2:])) for path in map(unquote, landed.inputFiles())]
-        records = drop_copies(landed.select("folder_date", *RECORD_FIELDS))
-        store.replace(read, records, folder=F.col("folder_date"), write_id=new_write_id(COMPACTION), gather=True)
+        files = [file for day in due for file in by_date[day]]
+        records = drop_copies(store.read_files(files).select("dt", *RECORD_FIELDS))
+        store.replace(files, records, folder=F.col("dt"), write_id=new_write_id(COMPACTION), gather=True)
     return due
 
 

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from eventsluice.functions.identity import record_digest
-from eventsluice.functions.json_text import members
 from eventsluice.functions.json_tree import meaning_digest
 from eventsluice.functions.names import column
+from eventsluice.operators.promote import is_object, with_members
 from eventsluice.schemas import COMMON_FIELDS, EVENT_FIELDS, RECORD_FIELDS
 
 COPIES = "_copies"
@@ -113,9 +113,8 @@ def collapse_equivalent_payloads(records: DataFrame) -> DataFrame:
     """
     data = F.col("data")
     return (
-        count_copies(records.select(*EVENT_FIELDS))
-        .withColumn("object", F.when(members(data).isNotNull(), data))
-        .withColumns({"meaning": meaning_digest(F.col("object")), "broken": F.when(F.isnull("object"), data)})
+        with_members(count_copies(records.select(*EVENT_FIELDS)), "data")
+        .withColumns({"meaning": meaning_digest(F.when(is_object(), data)), "broken": F.when(~is_object(), data)})
         .groupBy("meaning", "broken", *COMMON_FIELDS)
         .agg(F.min("data").alias("data"), F.count("*").alias("spellings"), F.sum(COPIES).alias("deliveries"))
         .drop("meaning", "broken")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +59,28 @@ def pin(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_members(rows: DataFrame, source: str) -> DataFrame:
     """Parse a JSON column, once, into the column :data:`MEMBERS`."""
-    return pin(rows, MEMBERS, json_text.members(column(source)))
+    return pin(rows, MEMBERS, _members_of(source))
+
+
+# These expressions take a thousand calls into the JVM to build, and streams need them again for every trigger.
+@cache
+def _members_of(source: str) -> Column:
+    return json_text.members(column(source))
+
+
+@cache
+def _raw_value_of(key: str) -> Column:
+    return json_text.raw_value(column(MEMBERS), key)
+
+
+@cache
+def _text_value_of(raw: str) -> Column:
+    return json_text.text_value(column(raw))
 
 
 def is_object() -> Column:
     """After :func:`with_members`: whether the text was one strict JSON object."""
-    return F.col(MEMBERS).isNotNull()
+    return column(MEMBERS).isNotNull()
 
 
 def look_up(rows: DataFrame, source: str, keys: Iterable[str]) -> tuple[DataFrame, dict[str, Found]]:
@@ -71,10 +88,10 @@ def look_up(rows: DataFrame, source: str, keys: Iterable[str]) -> tuple[DataFram
     names = {key: (f"_raw{index}", f"_text{index}") for index, key in enumerate(dict.fromkeys(keys))}
     looked_up = (
         with_members(rows, source)
-        .withColumns({raw: json_text.raw_value(F.col(MEMBERS), key) for key, (raw, _) in names.items()})
-        .withColumns({text: json_text.text_value(F.col(raw)) for raw, text in names.values()})
+        .withColumns({raw: _raw_value_of(key) for key, (raw, _) in names.items()})
+        .withColumns({text: _text_value_of(raw) for raw, text in names.values()})
     )
-    return looked_up, {key: Found(F.col(raw), F.col(text)) for key, (raw, text) in names.items()}
+    return looked_up, {key: Found(column(raw), column(text)) for key, (raw, text) in names.items()}
 
 
 def promote(rows: DataFrame, source: str, promotions: Sequence[Promotion]) -> DataFrame:

@@ -14,7 +14,13 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def build_session(name: str) -> SparkSession:
     """A session for running the jobs. Master, memory and the rest come from ``spark-submit``."""
-    return tune_for_small_files(SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate())
+    builder = (
+        SparkSession.builder.appName(name)
+        .config("spark.ui.enabled", "false")
+        # Noting the Python line behind every expression triples the time it takes to build a trigger's plans.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    )
+    return tune_for_small_files(builder.getOrCreate())
 
 
 def tune_for_small_files(spark: SparkSession) -> SparkSession:

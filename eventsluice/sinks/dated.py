@@ -30,11 +30,15 @@ from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.functions import clock
 from eventsluice.functions.names import HIDDEN_MARKS
 from eventsluice.operators.conform import conform
+from eventsluice.session import settings
 from eventsluice.sources.avro import read_avro, write_avro
 from eventsluice.sources.folders import Dates, folder_pattern, read_folders
 
 log = logging.getLogger(__name__)
 
+# Writing to many targets takes its time per file rather than per byte, so even small partitions deserve a task.
+GATHER_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 _TARGET = "_target"
 _COMPLETE = "_COMPLETE"
 _FILE_NAME = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]+(?:\.[0-9]+){3})-([^-]+)-")
@@ -127,10 +131,14 @@ class DatedDataSet:
                 self._publish(attempt)
 
     def files(self, dates: Iterable[date] | None = None, suffix: str = "") -> list[DataFile]:
-        """The visible files of some dates. Folders, such as a staging folder, are told from files by having no dot."""
+        """The visible files of some dates, without those in folders below, such as a staging folder."""
         self.finish_pending()
-        names = self.folder.glob(f"{folder_pattern(dates, suffix)}/*.*")
-        return [DataFile.named(name) for name in names if not basename(name).startswith(HIDDEN_MARKS)]
+        names = self.folder.glob(f"{folder_pattern(dates, suffix)}/*")
+        return [
+            DataFile.named(name)
+            for name in names
+            if not basename(name).startswith(HIDDEN_MARKS) and (name.endswith(".avro") or not self.folder.is_folder(name))
+        ]
 
     def read(self, dates: Dates = None, suffix: str = "") -> DataFrame:
         """The records of some dates, after ``dt``, their folder's date, and their file's ``stamp`` and ``batch_time``."""
@@ -169,7 +177,8 @@ class DatedDataSet:
         if gather:
             rows = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
         counted = Observation()
-        write_avro(rows.observe(counted, F.count("*").alias("rows")), path, self.schema, partition_by)
+        with settings(rows.sparkSession, GATHER_SETTINGS if gather and partition_by else {}):
+            write_avro(rows.observe(counted, F.count("*").alias("rows")), path, self.schema, partition_by)
         return counted.get["rows"]
 
     def _publish(self, attempt: str) -> None:

@@ -9,6 +9,13 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 # The short name "avro" needs the separate spark-avro module; the class itself ships with Spark 4.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Snappy blocks carry their own checksums, so on a mounted file system the files need no hidden ".crc" twins.
+_WRITE_OPTIONS = {
+    "compression": "snappy",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def struct_type(spark: SparkSession, schema: str) -> StructType:
     """The Spark type of an Avro record schema. A field's default, if it has one, is JSON text in its metadata."""
@@ -52,7 +59,7 @@ def read_avro(spark: SparkSession, paths: str | list[str], schema: str | StructT
 
 def write_avro(rows: DataFrame, path: str, schema: str | None = None, partition_by: str | None = None) -> None:
     """Write a new folder of Snappy Avro files that embed ``schema``, or one derived from the columns."""
-    writer = rows.write.format(AVRO).option("compression", "snappy")
+    writer = rows.write.format(AVRO).options(**_WRITE_OPTIONS)
     if schema:
         writer = writer.option("avroSchema", schema)
     writer.save(path, partitionBy=partition_by)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.functions.clock import as_utc, from_epoch_micros
-from eventsluice.functions.names import column, is_hidden
+from eventsluice.functions.names import is_hidden
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.sources.avro import AVRO, read_avro, struct_type
 
@@ -121,4 +121,4 @@ def _with_origin(scan: DataFrame, suffix: str) -> DataFrame:
     }
     # Records that were set aside or refiled keep their first origin in fields of these names.
     added = [value.alias(name) for name, value in origin.items() if name not in scan.columns]
-    return scan.where(~is_hidden(origin["file_name"])).select(*added, *map(column, scan.columns))
+    return scan.where(~is_hidden(origin["file_name"])).select(*added, "*")
