@@ -16,6 +16,9 @@ _CLUE_SCHEMA = "clue string, evtt string, confidence double"
 # Two shapes with a Jaccard similarity of 0.5 meet in at least one of the bands 99.9% of the time.
 _BANDS = 24
 _HASHES_PER_BAND = 2
+# How many times as common a shape must be as another for that to count as its variant.
+_TIMES_FOR_ONE_KEY = 3
+_TIMES_FOR_SEVERAL_KEYS = 30
 
 
 def _shape(packed: Column) -> Column:
@@ -93,17 +96,18 @@ def _clues(features: Column) -> Column:
 def shape_families(records: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     """Group the payloads that are JSON objects into families of similar shape, whatever their event type says.
 
-    Each shape joins the most similar shape that is much more common than itself, and a family is all shapes that lead
-    to the same one: its *core*. So rare variants (a key left out, an experiment's extra key) gather around the layout
-    they vary, while two common layouts stay apart however alike they are, as each needs a schema of its own.
+    Each shape joins the most similar shape that it is a *variant* of, and a family is all shapes that lead to the same
+    one, its *core*. A variant differs by one key from a shape three times as common, or by several from one thirty times
+    as common; the case of keys doesn't count. So a key left out or an experiment's extra key stays with the layout that
+    it varies, while a layout with keys and traffic of its own starts a family, since it needs a schema of its own.
 
     There is one row per shape: ``family_id`` and ``core_keys``; the shape's ``keys``, its Jaccard ``similarity`` to the
     core and its ``records``; the ``usual_evtt`` among those and one ``example``. Candidates come from MinHash bands, in
     each of which a shape is compared with the band's most common shape only.
     """
     shapes = materialize(_count_shapes(records), "shapes")
-    families = follow_links(_nearest_common_shape(shapes, min_similarity)).select(F.col("node").alias("id"), "root")
-    cores = shapes.select(F.col("id").alias("root"), F.col("keys").alias("core_keys"))
+    families = follow_links(_varied_shapes(shapes, min_similarity)).select(F.col("node").alias("id"), "root")
+    cores = shapes.select("id", "keys", "folded").toDF("root", "core_keys", "core_folded")
     return (
         shapes.join(families, "id")
         .join(cores, "root")
@@ -111,7 +115,7 @@ def shape_families(records: DataFrame, min_similarity: float = 0.5) -> DataFrame
             F.col("root").alias("family_id"),
             _listed("core_keys"),
             _listed("keys"),
-            _similarity(F.col("keys"), F.col("core_keys")).alias("similarity"),
+            _similarity(F.col("folded"), F.col("core_folded")).alias("similarity"),
             "records",
             "usual_evtt",
             "example",
@@ -129,30 +133,41 @@ def _count_shapes(records: DataFrame) -> DataFrame:
     )
     return by_type.groupBy("keys").agg(
         F.left(F.sha2(F.array_join("keys", ","), 256), F.lit(32)).alias("id"),
+        F.array_distinct(F.transform("keys", lambda key: F.lower(key))).alias("folded"),
         F.sum("records").alias("records"),
         F.min(F.struct((-F.col("records")).alias("against"), "evtt")).evtt.alias("usual_evtt"),
         F.min("shortest").data.alias("example"),
     )
 
 
-def _nearest_common_shape(shapes: DataFrame, min_similarity: float, times_as_common: int = 3) -> DataFrame:
+def _varied_shapes(shapes: DataFrame, min_similarity: float) -> DataFrame:
+    """Each shape as a ``node``, with the shape that it varies as its ``parent``. Parents are more common, so no cycles."""
+
     def min_hash(number: Column, row: int) -> Column:
-        return F.array_min(F.transform("keys", lambda key: F.xxhash64(key, number, F.lit(row))))
+        return F.array_min(F.transform("folded", lambda key: F.xxhash64(key, number, F.lit(row))))
 
     def band(number: Column) -> Column:
         return F.xxhash64(number, *(min_hash(number, row) for row in range(_HASHES_PER_BAND)))
 
     bands = F.transform(F.sequence(F.lit(1), F.lit(_BANDS)), band)
-    banded = shapes.select("id", "keys", "records", F.explode(bands).alias("band"))
-    leaders = materialize(banded.groupBy("band").agg(F.max(F.struct("records", "id", "keys")).alias("leader")), "leaders")
-    similarity = _similarity(F.col("keys"), F.col("leader.keys"))
-    fits = (similarity >= min_similarity) & (F.col("leader.records") >= times_as_common * F.col("records"))
-    choice = F.when(fits, F.struct(similarity.alias("similarity"), "leader.records", "leader.id"))
-    return banded.join(leaders, "band").groupBy(F.col("id").alias("node")).agg(F.max(choice).id.alias("parent"))
+    banded = shapes.select("id", "folded", "records", F.explode(bands).alias("band"))
+    leaders = banded.groupBy("band").agg(F.max(F.struct("records", "id", "folded")).alias("leader"))
+    own, other = F.col("folded"), F.col("leader.folded")
+    differences = F.size(F.array_union(own, other)) - F.size(F.array_intersect(own, other))
+    times = F.when(differences <= 1, _TIMES_FOR_ONE_KEY).otherwise(_TIMES_FOR_SEVERAL_KEYS)
+    similarity = _similarity(own, other)
+    is_variant = (similarity >= min_similarity) & (F.col("leader.records") >= times * F.col("records"))
+    choice = F.when(is_variant, F.struct(similarity.alias("similarity"), "leader.records", "leader.id"))
+    return (
+        banded.join(materialize(leaders, "leaders"), "band")
+        .groupBy(F.col("id").alias("node"))
+        .agg(F.max(choice).id.alias("parent"))
+    )
 
 
 def _similarity(keys: Column, other: Column) -> Column:
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(keys, other)), F.size(F.array_union(keys, other))), F.lit(1.0))
+    shared, either = F.size(F.array_intersect(keys, other)), F.size(F.array_union(keys, other))
+    return F.when(either == 0, 1.0).otherwise(shared / either)
 
 
 def _listed(name: str) -> Column:

@@ -161,14 +161,15 @@ def test_a_saved_model_falls_back_from_shapes_to_keys_to_the_usual_type(spark, t
 
 
 def test_rare_shapes_gather_around_common_ones(spark):
-    counts = {"abcd": 30, "abc": 3, "abcde": 2, "abcdef": 1, "abcx": 20, "pq": 9, "pqr": 1, "z": 1, "": 2}
+    counts = {"abcd": 30, "abc": 3, "abcde": 2, "abcdef": 1, "abcx": 20, "abcdyz": 9, "PQ": 1, "pq": 9, "pqr": 1, "z": 1, "": 2}
     records = [record(data="{" + ",".join(f'"{key}":1' for key in keys) + "}") for keys, n in counts.items() for _ in range(n)]
     families = defaultdict(set)
     for row in shape_families(landed(spark, [*records, record(data="broken")])).collect():
         keys, core = ("".join(filter(str.isalpha, listed)) for listed in (row["keys"], row.core_keys))
         assert row.records == counts[keys]
         families[core].add(keys)
-    assert families == {"abcd": {"abcd", "abc", "abcde", "abcdef"}, "abcx": {"abcx"}, "pq": {"pq", "pqr"}, "z": {"z"}, "": {""}}
+    alone = {keys: {keys} for keys in ("abcx", "abcdyz", "z", "")}
+    assert families == {"abcd": {"abcd", "abc", "abcde", "abcdef"}, "pq": {"pq", "pqr", "PQ"}} | alone
 
 
 def test_families_cover_every_payload_and_mostly_agree_with_event_types(spark, data_dir, duck):
