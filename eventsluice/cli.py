@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from posixpath import basename, dirname
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +30,19 @@ MONITORS = {
     "reject-rates": monitors.RejectRates,
     "new-payload-keys": monitors.NewPayloadKeys,
 }
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (copies, estimates, feeds, payloads, writes)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that some modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_of(copies, estimates, feeds, payloads, writes)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -99,7 +99,7 @@ def quoted(text: Column) -> Column:
 
 
 def _unescaped(raw_string: Column) -> Column:
-    return F.get(F.from_json(F.concat(F.lit("["), raw_string, F.lit("]")), "array<string>"), 0)
+    return F.try_parse_json(raw_string).cast("string")
 
 
 def raw_keys(packed: Column) -> Column:
