@@ -56,8 +56,10 @@ class Folder:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path[len(self.root) + 1 :] for path in joined.split("\0"))
 
-    def touch(self, name: str) -> None:
-        self._fs.createNewFile(self._hadoop_path(name))
+    def mark(self, name: str) -> None:
+        """Leave a marker. It is an empty folder, since two jobs can create the same one at once without conflict."""
+        if not self._fs.mkdirs(self._hadoop_path(name)):
+            raise OSError(f"Could not create {self.path(name)}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(name))
@@ -80,7 +82,7 @@ class Folder:
         """Move files to new names. A file that has already arrived there counts as moved."""
         folders = set(map(dirname, moves.values()))
         if not self.mounted_path:
-            in_parallel(lambda name: self._fs.mkdirs(self._hadoop_path(name)), folders)
+            in_parallel(self.mark, folders)
             in_parallel(lambda move: self._move(*move), moves.items())
             return
         # On a mounted file system, the way through the JVM would take a hundred times as long as the move.

@@ -6,6 +6,8 @@ brace, rewrite numbers, and can't tell ``12`` from ``"12"``, ``12`` from ``12.0`
 on a member's *raw value*: its JSON text as written, or SQL null if the key is absent.
 """
 
+import json
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -98,6 +100,12 @@ def quoted(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def spell_key(key: str) -> str:
+    """What :func:`quoted` gives, for a single value. Spark writes the digits of an escape in upper case."""
+    spelled = json.dumps(key, ensure_ascii=False)
+    return re.sub(r"\\(?:u(....)|.)", lambda escape: f"\\u{escape[1].upper()}" if escape[1] else escape[0], spelled)
+
+
 def _unescaped(raw_string: Column) -> Column:
     return F.try_parse_json(raw_string).cast("string")
 
@@ -109,13 +117,19 @@ def raw_keys(packed: Column) -> Column:
 
 def raw_value(packed: Column, key: str | Column) -> Column:
     """The raw value of a key, given as plain text or as an element of :func:`raw_keys`. The last repeat wins."""
-    raw_key = quoted(F.lit(key)) if isinstance(key, str) else key
+    raw_key = F.lit(spell_key(key)) if isinstance(key, str) else key
     marker = F.concat(F.lit(_BEFORE_KEY), raw_key, F.lit(_AFTER_KEY))
     after_key = F.call_function("substring_index", packed, marker, F.lit(-1))
     # Without the key that is the whole text, which has nothing before its first delimiter.
     return F.nullif(F.substring_index(after_key, _BEFORE_KEY, 1), F.lit(""))
 
 
+def outline(packed: Column) -> Column:
+    """Packed members with each value cut down to what :func:`json_type` needs. Most payloads share a few outlines."""
+    value = f"{_AFTER_KEY}(?:-?+[0-9]++)?+([^{_BEFORE_KEY}]?+)[^{_BEFORE_KEY}]*+"
+    return F.regexp_replace(packed, value, f"{_AFTER_KEY}$1~")
+
+
 def is_string(raw: Column) -> Column:
     return raw.startswith('"')
 
@@ -154,8 +168,8 @@ def json_type(raw: Column) -> Column:
         F.when(is_string(raw), "string")
         .when(raw.startswith("{"), "object")
         .when(raw.startswith("["), "array")
-        .when(raw == "null", "null")
-        .when(raw.isin("true", "false"), "boolean")
+        .when(raw.startswith("n"), "null")
+        .when(raw.startswith("t") | raw.startswith("f"), "boolean")
         .when(raw.contains(".") | raw.contains("e") | raw.contains("E"), "fraction")
         .when(raw.isNotNull(), "integer")
     )

@@ -19,6 +19,7 @@ from eventsluice.operators.dedup import COPIES, count_copies
 from eventsluice.operators.promote import REASON
 from eventsluice.operators.transform import RecordFunction, map_records
 from eventsluice.schemas import ENVELOPE_SCHEMA
+from eventsluice.session import materialize
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.quarantine import Quarantine
 
@@ -131,5 +132,5 @@ def append_batches(
     finished = {file.batch_time for file in output.files() if file.batch_time}
     if finished:
         stamps = spark.createDataFrame([(time,) for time in finished], "batch_time timestamp_ntz")
-        batches = batches.join(stamps, "batch_time", "left_anti")
+        batches = batches.join(materialize(stamps, "stamps"), "batch_time", "left_anti")
     return output.append(batches, F.col("batch_time"), gather=True)

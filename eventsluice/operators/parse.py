@@ -4,7 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.functions.json_text import is_integer
-from eventsluice.operators.promote import BAD_JSON, REASON, Promotion, is_object, look_up, promote, with_reason
+from eventsluice.operators.promote import (
+    BAD_JSON,
+    REASON,
+    Promotion,
+    is_object,
+    look_up,
+    promote,
+    with_members,
+    with_reason,
+)
 
 EVENT_KEYS = ("value", "ts_client_device", "event_name")
 DERIVED_FACTOR = 10
@@ -37,7 +46,7 @@ def parse_events(records: DataFrame, source: str = "data", use_defaults: Column
     :data:`NUMBER_REASONS` that applies. A client time that is refused comes out as null, so a lenient caller may use
     such rows as they are.
     """
-    looked_up, found = look_up(records, source, EVENT_KEYS)
+    looked_up, found = look_up(with_members(records, source), EVENT_KEYS)
     client = found["ts_client_device"]
     no_text, no_time = (F.when(F.lit(use_defaults), default) for default in ("", 0))
     looked_up = looked_up.withColumn("_time", client.long(no_time))

@@ -83,15 +83,18 @@ def is_object() -> Column:
     return column(MEMBERS).isNotNull()
 
 
-def look_up(rows: DataFrame, source: str, keys: Iterable[str]) -> tuple[DataFrame, dict[str, Found]]:
-    """``rows`` with working columns for some keys of a JSON column, and the expressions that read those columns."""
+def with_outline(rows: DataFrame, source: str) -> DataFrame:
+    """Like :func:`with_members`, keeping only the keys and their types, so that rows can be grouped before they explode."""
+    return rows.withColumn(MEMBERS, json_text.outline(_members_of(source)))
+
+
+def look_up(parsed: DataFrame, keys: Iterable[str]) -> tuple[DataFrame, dict[str, Found]]:
+    """After :func:`with_members`: the rows with working columns for some keys, and the expressions that read those."""
     names = {key: (f"_raw{index}", f"_text{index}") for index, key in enumerate(dict.fromkeys(keys))}
-    looked_up = (
-        with_members(rows, source)
-        .withColumns({raw: _raw_value_of(key) for key, (raw, _) in names.items()})
-        .withColumns({text: _text_value_of(raw) for raw, text in names.values()})
-    )
-    return looked_up, {key: Found(column(raw), column(text)) for key, (raw, text) in names.items()}
+    raws = {raw: _raw_value_of(key) for key, (raw, _) in names.items()}
+    texts = {text: _text_value_of(raw) for raw, text in names.values()}
+    found = {key: Found(column(raw), column(text)) for key, (raw, text) in names.items()}
+    return parsed.withColumns(raws).withColumns(texts), found
 
 
 def promote(rows: DataFrame, source: str, promotions: Sequence[Promotion]) -> DataFrame:
@@ -100,7 +103,7 @@ def promote(rows: DataFrame, source: str, promotions: Sequence[Promotion]) -> Da
     The reason is ``bad_json``, and all promoted columns are null, unless ``source`` is one strict JSON object. It is
     ``bad_<column>`` for the first long column whose key holds something unfit; such a column is null.
     """
-    looked_up, found = look_up(rows, source, (promotion.key for promotion in promotions))
+    looked_up, found = look_up(with_members(rows, source), (promotion.key for promotion in promotions))
     values, reason = [], F.when(~is_object(), BAD_JSON)
     for promotion in promotions:
         given = found[promotion.key]
@@ -139,7 +142,7 @@ def coerce_to_long(rows: DataFrame, source: str, keys: Sequence[str]) -> DataFra
     The outcome is ``number`` or ``text`` for a value that became a long, ``too_big`` for an integer beyond 64 bits, and
     ``unsupported`` for anything else.
     """
-    looked_up, found = look_up(rows, source, keys)
+    looked_up, found = look_up(with_members(rows, source), keys)
     candidates = [
         F.struct(F.lit(key).alias("json_key"), given.raw.alias("_raw"), given.text.alias("_text"))
         for key, given in found.items()
@@ -158,22 +161,19 @@ def coerce_to_long(rows: DataFrame, source: str, keys: Sequence[str]) -> DataFra
     )
 
 
-def explode_members(rows: DataFrame, source: str, with_totals: bool = False) -> DataFrame:
-    """One row per distinct top-level key of a JSON object, with its decoded ``json_key`` and its ``raw`` value.
+def explode_members(parsed: DataFrame, with_totals: bool = False) -> DataFrame:
+    """After :func:`with_members`: one row per distinct top-level key, with its decoded ``json_key`` and ``raw`` value.
 
     ``with_totals`` adds a row with a null key for every object, so that one aggregation can count objects as well.
     """
-    keys = json_text.raw_keys(F.col(MEMBERS))
+    packed, key = column(MEMBERS), column("_key")
+    keys = json_text.raw_keys(packed)
     if with_totals:
         keys = F.array_append(keys, F.lit(None).cast("string"))
     return (
-        with_members(rows, source)
-        .withColumn("_key", F.explode(keys))
-        .select(
-            *map(column, rows.columns),
-            json_text.string_value(F.col("_key")).alias("json_key"),
-            json_text.raw_value(F.col(MEMBERS), F.col("_key")).alias("raw"),
-        )
+        parsed.withColumn("_key", F.explode(keys))
+        .withColumns({"json_key": json_text.string_value(key), "raw": json_text.raw_value(packed, key)})
+        .drop(MEMBERS, "_key")
     )
 
 
@@ -187,7 +187,7 @@ def flatten(rows: DataFrame, source: str, keep: Sequence[str]) -> DataFrame:
     step = F.replace(F.replace("json_key", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
     kind = F.col("json_type")
     return (
-        explode_members(rows.select(*keep, source), source)
+        explode_members(with_members(rows.select(*keep, source), source))
         .withColumn("leaf", F.explode(F.coalesce(leaves(F.when(json_text.is_container(raw), raw)), itself)))
         .withColumn("json_type", json_text.json_type(leaf))
         .select(

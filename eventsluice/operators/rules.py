@@ -1,15 +1,16 @@
 """Promote payload keys for every event type from a table of rules."""
 
+import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.functions import json_text
-from eventsluice.operators.promote import MEMBERS, is_object, with_members
+from eventsluice.operators.promote import MEMBERS, is_object, look_up, with_members
 from eventsluice.schemas import COMMON_FIELDS, COMMON_TYPES, optional_fields, record_schema
 
 # Every rule becomes a column of some schema, so the table is configuration rather than data.
@@ -32,7 +33,10 @@ class Rule:
         return self.column_type == "long"
 
 
-def load_rules(table: DataFrame) -> dict[str, list[Rule]]:
+Rules = dict[str, list[Rule]]
+
+
+def load_rules(table: DataFrame) -> Rules:
     """The rules of each event type in order of id, under column names that Avro accepts and that don't collide."""
     rows = table.select(*Rule.__dataclass_fields__).limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
@@ -47,29 +51,18 @@ def load_rules(table: DataFrame) -> dict[str, list[Rule]]:
     return dict(by_type)
 
 
-def apply_rules(records: DataFrame, rules: dict[str, list[Rule]]) -> DataFrame:
-    """The common fields of each record that has rules and a JSON object as payload, and its list of ``outcomes``.
-
-    There is one outcome per rule of the record's type, in order: ``rule_id``, ``status`` (``given``, ``default`` or
-    ``invalid``), ``string_value`` and ``long_value``. The rules are a constant of the plan, so nothing is joined.
-    """
-    listed = F.array().cast("array<struct<rule_id: long, key: string, is_long: boolean, default_text: string>>")
-    for event_type, own in rules.items():
-        listed = F.when(F.col("evtt") == event_type, F.array(*map(_literal, own))).otherwise(listed)
-    return (
-        with_members(records.where(F.col("evtt").isin(list(rules))), "data")
-        .where(is_object())
-        .select(*COMMON_FIELDS, F.transform(listed, _outcome).alias("outcomes"))
-    )
+def parse_ruled(records: DataFrame, rules: Rules) -> DataFrame:
+    """The common fields and the parsed payload of each record whose type has rules and whose payload is an object."""
+    ruled = records.where(F.col("evtt").isin(list(rules)))
+    return with_members(ruled, "data").where(is_object()).select(*COMMON_FIELDS, MEMBERS)
 
 
-def as_columns(applied: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The result of :func:`apply_rules` for one event type as the common fields and one column per rule."""
-    values = [
-        F.col("outcomes")[position]["long_value" if rule.is_long else "string_value"].alias(rule.column_name)
-        for position, rule in enumerate(rules)
-    ]
-    return applied.select(*COMMON_FIELDS, *values)
+def as_columns(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Parsed records of one event type as the common fields and one column per rule, null where the value is unfit."""
+    looked_up, found = look_up(parsed, (rule.json_key for rule in rules))
+    texts = {rule: found[rule.json_key].string(rule.default_text) for rule in rules}
+    values = ((json_text.long_value(text) if rule.is_long else text).alias(rule.column_name) for rule, text in texts.items())
+    return looked_up.select(*COMMON_FIELDS, *values)
 
 
 def avro_schema(rules: Sequence[Rule]) -> str:
@@ -78,29 +71,31 @@ def avro_schema(rules: Sequence[Rule]) -> str:
     return record_schema("PromotedEvent", optional_fields(COMMON_TYPES | promoted))
 
 
-def _literal(rule: Rule) -> Column:
-    return F.struct(
-        F.lit(rule.rule_id).cast("long").alias("rule_id"),
-        json_text.quoted(F.lit(rule.json_key)).alias("key"),
-        F.lit(rule.is_long).alias("is_long"),
-        F.lit(rule.default_text).cast("string").alias("default_text"),
-    )
+def as_outcomes(parsed: DataFrame, rules: Rules) -> DataFrame:
+    """One row per parsed record and rule of its type, which tells a real null from a default and from an unfit value.
 
-
-def _outcome(rule: Column) -> Column:
-    def from_raw(raw: Column) -> Column:
-        text = F.when(raw.isNull(), rule.default_text).otherwise(json_text.text_value(raw))
-        number = F.when(rule.is_long, json_text.long_value(text))
-        status = (
-            F.when(rule.is_long & number.isNull() & (raw.isNotNull() | rule.default_text.isNotNull()), "invalid")
-            .when(raw.isNull(), "default")
-            .otherwise("given")
-        )
-        return F.struct(
-            rule.rule_id.alias("rule_id"),
-            status.alias("status"),
-            F.when(~rule.is_long, text).alias("string_value"),
-            number.alias("long_value"),
+    After ``rule_id`` and the common fields come ``status`` (``given``, ``default`` or ``invalid``), ``string_value`` and
+    ``long_value``. The rules are a constant of the plan, so nothing is joined or shuffled.
+    """
+    listed = {evtt: [_as_constant(rule) for rule in own] for evtt, own in rules.items()}
+    entry = "rule_id: long, raw_key: string, is_long: boolean, default_text: string"
+    by_type = F.from_json(F.lit(json.dumps(listed)), f"map<string, array<struct<{entry}>>>")
+    raw, text, is_long = F.col("raw"), F.col("text"), F.col("is_long")
+    is_unfit = is_long & F.isnull("long_value") & (raw.isNotNull() | text.isNotNull())
+    return (
+        parsed.select("*", F.inline(F.try_element_at(by_type, F.col("evtt"))))
+        .withColumn("raw", json_text.raw_value(F.col(MEMBERS), F.col("raw_key")))
+        .withColumn("text", F.when(raw.isNull(), F.col("default_text")).otherwise(json_text.text_value(raw)))
+        .withColumn("long_value", F.when(is_long, json_text.long_value(text)))
+        .select(
+            "rule_id",
+            *COMMON_FIELDS,
+            F.when(is_unfit, "invalid").when(raw.isNull(), "default").otherwise("given").alias("status"),
+            F.when(~is_long, text).alias("string_value"),
+            "long_value",
         )
+    )
+
 
-    return json_text.let(json_text.raw_value(F.col(MEMBERS), rule.key), from_raw)
+def _as_constant(rule: Rule) -> dict:
+    return vars(rule) | {"raw_key": json_text.spell_key(rule.json_key), "is_long": rule.is_long}

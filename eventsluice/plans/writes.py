@@ -10,6 +10,7 @@ from eventsluice.jobs import parse, store, write
 from eventsluice.operators import transform
 from eventsluice.operators.parse import parse_events
 from eventsluice.operators.promote import REASON, rejected
+from eventsluice.operators.rules import load_rules
 from eventsluice.schemas import RECORD_FIELDS, field_names
 from eventsluice.session import scratch_folder
 from eventsluice.sinks.dated import DatedDataSet
@@ -98,9 +99,8 @@ def batch_stamped_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule gives for each staged record of its event type, after writing one data set per type."""
-    rules = read_table(spark, data_dir, "promotion_rules")
-    applied = parse.write_by_rules(staged(spark, data_dir), rules, scratch_folder(spark, "by-type"), RUN_TIME)
-    outcomes = applied.select("chid", "tss", F.inline("outcomes"))
+    rules = load_rules(read_table(spark, data_dir, "promotion_rules"))
+    outcomes = parse.write_by_rules(staged(spark, data_dir), rules, scratch_folder(spark, "by-type"), RUN_TIME)
     return outcomes.select("rule_id", "chid", "tss", "status", "string_value", "long_value")
 
 

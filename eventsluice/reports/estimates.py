@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventsluice.functions import json_text
 from eventsluice.functions.clock import epoch_seconds, event_date, is_plausible
 from eventsluice.functions.identity import record_hash
-from eventsluice.operators.promote import explode_members
+from eventsluice.operators.promote import explode_members, with_members
 from eventsluice.schemas import RECORD_FIELDS
 
 # HyperLogLog with 2**15 registers is off by about 0.6% (one standard deviation) and takes 16 to 32 KiB.
@@ -105,7 +105,7 @@ def key_cardinality(records: DataFrame) -> DataFrame:
     value = F.when(json_text.is_string(raw), F.xxhash64(json_text.string_value(raw)))
     values = F.count(F.when(json_text.is_string(raw), True))
     return (
-        explode_members(records.select("evtt", "data"), "data")
+        explode_members(with_members(records, "data"))
         .groupBy("evtt", "json_key")
         .agg(values.alias("string_values"), F.least(F.hll_sketch_estimate(_sketch(value)), values).alias("distinct_estimate"))
         .where("string_values > 0")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventsluice.functions.clock import LAST_PLAUSIBLE_SECOND, event_date, is_plausible
 from eventsluice.operators.graph import connected_components, follow_links
 from eventsluice.operators.parse import parse_events
-from eventsluice.operators.promote import accepted, look_up
+from eventsluice.operators.promote import accepted, look_up, with_members
 from eventsluice.schemas import EVENT_FIELDS
 from eventsluice.session import materialize
 
@@ -35,7 +35,7 @@ def clock_skew(records: DataFrame) -> DataFrame:
         return seconds.between(1, LAST_PLAUSIBLE_SECOND)
 
     events = records.where((F.col("rid") != "") & usable(F.col("tss"))).select(*EVENT_FIELDS).distinct()
-    looked_up, found = look_up(events, "data", ["ts_client_device"])
+    looked_up, found = look_up(with_members(events, "data"), ["ts_client_device"])
     device_time = F.col("device_time")
     offsets = materialize(
         looked_up.withColumn("device_time", found["ts_client_device"].long(None))

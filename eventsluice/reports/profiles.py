@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from eventsluice.functions import json_text
+from eventsluice.operators.conform import union_by_name
 from eventsluice.operators.parse import EVENT_KEYS
-from eventsluice.operators.promote import explode_members, is_object, look_up
+from eventsluice.operators.promote import MEMBERS, explode_members, is_object, look_up, with_members, with_outline
 from eventsluice.schemas import RECORD_FIELDS
 from eventsluice.session import materialize
 
@@ -50,7 +51,7 @@ def field_profile(landed: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> D
 
 def default_usage(records: DataFrame) -> DataFrame:
     """For each event type and parsed key: how often it is absent, null, equal to its default, or something else."""
-    looked_up, found = look_up(records.select("evtt", "data"), "data", EVENT_KEYS)
+    looked_up, found = look_up(with_members(records, "data"), EVENT_KEYS)
 
     def usage(key: str) -> Column:
         raw, text = found[key].raw, found[key].text
@@ -69,7 +70,7 @@ def default_usage(records: DataFrame) -> DataFrame:
 
 def key_profile(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Each event type's keys by JSON type, with their ``share`` of its payloads and whether a rule promotes them."""
-    counts = _key_counts(records, json_text.json_type(F.col("raw")).alias("json_type"))
+    counts = _beside_totals(_count_types(records, ["evtt"], with_totals=True))
     promoted = rules.select("evtt", "json_key", F.lit(True).alias("promoted")).distinct()
     return counts.join(promoted, ["evtt", "json_key"], "left").select(
         "evtt",
@@ -83,58 +84,62 @@ def key_profile(records: DataFrame, rules: DataFrame) -> DataFrame:
 
 def infer_types(records: DataFrame, min_percent: int = 95) -> DataFrame:
     """The narrowest Avro type that at least ``min_percent`` of each key's non-null values fit, per event type."""
-    raw = F.col("raw")
-    kind = F.when(json_text.long_value(json_text.text_value(raw)).isNotNull(), "long").otherwise(json_text.json_type(raw))
-    counts = _key_counts(records, kind.alias("kind"))
+    raw, kind, non_null = F.col("raw"), F.col("kind"), F.col("non_null")
+    is_long = json_text.long_value(F.col("text")).isNotNull()
+    counts = _beside_totals(
+        explode_members(with_members(records, "data"), with_totals=True)
+        .withColumn("text", F.when(json_text.is_string(raw), json_text.string_value(raw)).otherwise(raw))
+        .groupBy("evtt", "json_key", F.when(is_long, "long").otherwise(json_text.json_type(raw)).alias("kind"))
+        .agg(F.count("*").alias("records"))
+    )
 
     def values(fitting: Column) -> Column:
         return F.sum(F.when(fitting, F.col("records")).otherwise(0))
 
-    kind, non_null = F.col("kind"), F.col("non_null")
+    def proposal(avro_type: str, fitting: Column) -> Column:
+        return F.struct(F.lit(avro_type).alias("avro_type"), (non_null - fitting).alias("misfits"))
+
     fits = {"long": kind == "long", "double": kind.isin("long", "integer", "fraction"), "boolean": kind == "boolean"}
-    proposal = F.when(non_null == 0, F.struct(F.lit("null").alias("avro_type"), F.lit(0).alias("misfits")))
+    best = F.when(non_null == 0, proposal("null", non_null))
     for name in fits:
-        candidate = F.struct(F.lit(name).alias("avro_type"), (non_null - F.col(name)).alias("misfits"))
-        proposal = proposal.when(F.col(name) * 100 >= non_null * min_percent, candidate)
-    proposal = proposal.otherwise(F.struct(F.lit("string").alias("avro_type"), F.lit(0).alias("misfits")))
+        best = best.when(F.col(name) * 100 >= non_null * min_percent, proposal(name, F.col(name)))
     return (
         counts.groupBy("evtt", "json_key", "payloads")
         .agg(values(kind != "null").alias("non_null"), *(values(fitting).alias(name) for name, fitting in fits.items()))
-        .select(
-            "evtt",
-            "json_key",
-            proposal.avro_type.alias("avro_type"),
-            "non_null",
-            proposal.misfits.alias("misfits"),
-            (non_null < F.col("payloads")).alias("optional"),
-        )
+        .withColumns({"best": best.otherwise(proposal("string", non_null)), "optional": non_null < F.col("payloads")})
+        .select("evtt", "json_key", "best.avro_type", "non_null", "best.misfits", "optional")
     )
 
 
 def key_drift(before: DataFrame, after: DataFrame) -> DataFrame:
     """The keys that were ``added``, ``removed`` or ``retyped``, going by their most frequent type on each side."""
-    sides = {"before": before, "after": after}
-    first, second = (rows.select(F.lit(side).alias("side"), "evtt", "data") for side, rows in sides.items())
-    counts = (
-        explode_members(first.union(second), "data")
-        .groupBy("evtt", "json_key", "side", json_text.json_type(F.col("raw")).alias("json_type"))
-        .count()
-    )
-    ranked = F.struct((-F.col("count")).alias("against"), "json_type")
-    usual = [F.min(F.when(F.col("side") == side, ranked)).json_type.alias(f"{side}_type") for side in sides]
-    totals = [F.sum(F.when(F.col("side") == side, F.col("count")).otherwise(0)).alias(f"{side}_records") for side in sides]
+    both = union_by_name({"before": before, "after": after}, ["evtt", "data"], label="side")
+    ranked = F.struct((-F.col("records")).alias("against"), "json_type")
+    sides = {side: F.col("side") == side for side in ("before", "after")}
+    usual = {f"{side}_type": F.min(F.when(is_own, ranked)).json_type for side, is_own in sides.items()}
+    totals = {f"{side}_records": F.sum(F.when(is_own, F.col("records")).otherwise(0)) for side, is_own in sides.items()}
     drift = F.when(F.isnull("before_type"), "added").when(F.isnull("after_type"), "removed").otherwise("retyped")
     return (
-        counts.groupBy("evtt", "json_key")
-        .agg(*usual, *totals)
+        _count_types(both, ["evtt", "side"])
+        .groupBy("evtt", "json_key")
+        .agg(*(figure.alias(name) for name, figure in (usual | totals).items()))
         .where(~F.col("before_type").eqNullSafe(F.col("after_type")))
-        .select("evtt", "json_key", drift.alias("drift"), "before_type", "after_type", "before_records", "after_records")
+        .select("evtt", "json_key", drift.alias("drift"), *usual, *totals)
+    )
+
+
+def _count_types(rows: DataFrame, by: Sequence[str], with_totals: bool = False) -> DataFrame:
+    """The ``records`` per group, key and JSON type. Payloads are counted by outline, and only the outlines explode."""
+    outlines = with_outline(rows, "data").groupBy(*by, MEMBERS).count()
+    return (
+        explode_members(outlines, with_totals)
+        .groupBy(*by, "json_key", json_text.json_type(F.col("raw")).alias("json_type"))
+        .agg(F.sum("count").alias("records"))
     )
 
 
-def _key_counts(records: DataFrame, kind: Column) -> DataFrame:
-    """``records`` per event type, key and kind of value, next to the type's number of object ``payloads``."""
-    members = explode_members(records.select("evtt", "data"), "data", with_totals=True)
-    counts = materialize(members.groupBy("evtt", "json_key", kind).agg(F.count("*").alias("records")), "keys")
-    totals = counts.where(F.isnull("json_key")).select(F.col("evtt").alias("_type"), F.col("records").alias("payloads"))
-    return counts.where(F.col("json_key").isNotNull()).join(totals, F.col("evtt").eqNullSafe(F.col("_type"))).drop("_type")
+def _beside_totals(key_counts: DataFrame) -> DataFrame:
+    """The counts of real keys, each with its event type's number of ``payloads``, which is counted under a null key."""
+    counts, is_total = materialize(key_counts, "keys"), F.isnull("json_key")
+    totals = counts.where(is_total).select("evtt", "records").toDF("_type", "payloads")
+    return counts.where(~is_total).join(totals, F.col("evtt").eqNullSafe(F.col("_type"))).drop("_type")

@@ -48,10 +48,12 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block that uses them several times. Lost blocks are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+    # Compressing the cache takes longer than all of its few uses.
+    with settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        try:
+            yield rows.persist()
+        finally:
+            rows.unpersist()
 
 
 @cache

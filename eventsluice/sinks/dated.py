@@ -99,7 +99,7 @@ class DatedDataSet:
         try:
             written = self._write(rows, clock.utc_now() if at is None else at, folder, gather, attempt)
             if written:
-                self.folder.touch(f"{attempt}/{_COMPLETE}")
+                self.folder.mark(f"{attempt}/{_COMPLETE}")
         except Exception:
             self.folder.discard_own(attempt)
             raise
@@ -188,7 +188,7 @@ class DatedDataSet:
             target, part = name.removeprefix(f"{attempt}/{_TARGET}=").split("/")
             moves[name] = f"{unquote(target)}-{write_id}-{'.'.join(_SPARK_PART.match(part).groups())}.avro"
         self.folder.move_all(moves)
-        self.folder.touch(f"_finished/{write_id}")
+        self.folder.mark(f"_finished/{write_id}")
 
     @staticmethod
     def _write_id(attempt: str) -> str:

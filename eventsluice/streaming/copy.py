@@ -14,6 +14,25 @@ from eventsluice.sources.folders import read_listed, visible
 from eventsluice.streaming.runner import StreamJob, StreamOptions
 
 
+def start_mirror_job(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    suffix: str = "",
+    options: StreamOptions = StreamOptions(),
+    *,
+    schema: str = ENVELOPE_SCHEMA,
+) -> StreamingQuery:
+    """Deliver the records of every file that lands in ``<input_root>/<date>/<suffix>`` once, under the same date."""
+    job = StreamJob(spark, "mirror", output_root, options, reads=f"{input_root}/{suffix}")
+    output = DatedDataSet(spark, output_root, schema)
+
+    def handle(rows: DataFrame, trigger: int) -> None:
+        output.append(rows, folder=F.col("folder_date"), write_id=job.write_id(trigger))
+
+    return job.start(job.watch(input_root, suffix, schema), handle)
+
+
 def start_transform_job(
     spark: SparkSession,
     input_root: str,

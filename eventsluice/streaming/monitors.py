@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventsluice.functions import clock
 from eventsluice.operators.parse import parse_events
-from eventsluice.operators.promote import REASON, explode_members
+from eventsluice.operators.promote import MEMBERS, REASON, explode_members, with_outline
 from eventsluice.schemas import EVENT_FIELDS, RECORD_FIELDS
 from eventsluice.sinks.keyed import KeyedTable, Merge
 from eventsluice.streaming.runner import StreamJob, StreamOptions, first_arrivals
@@ -146,29 +146,31 @@ class NewPayloadKeys(Monitor):
     Call :meth:`learn` with the store before the first start; it becomes version 0 of the table.
     """
 
-    columns = "evtt string, json_key string, known boolean, first struct<landed_at: timestamp_ntz, no_ver: boolean, ver: string>"
+    columns = """
+        evtt string, json_key string, known boolean,
+        first struct<landed_at: timestamp_ntz, no_ver: boolean, ver: string>"""
     keys = ("evtt", "json_key")
     merge = {"known": F.max, "first": F.min}
 
     def learn(self, stored: DataFrame) -> None:
-        """Take the keys of these landed records as known. Once the table has begun, this reads nothing."""
-        self.table.upsert(self._sightings(stored, known=True), 0)
+        """Take the keys of these records as known. Once the table has begun, this reads nothing."""
+        keys = explode_members(with_outline(stored, "data").select("evtt", MEMBERS).distinct())
+        no_time = F.lit(None).cast(self.table.read().schema["first"].dataType)
+        self.table.upsert(keys.withColumns({"known": F.lit(True), "first": no_time}), 0)
 
     def changes(self, landed: DataFrame) -> DataFrame:
-        return self._sightings(landed, known=False)
+        return with_outline(landed, "data").select("evtt", "ver", MEMBERS, "landed_at")
 
     def apply(self, changes: DataFrame, trigger: int) -> None:
-        earliest = changes.groupBy(*self.keys, "known").agg(F.min("first").alias("first")).alias("new")
+        outlines = changes.groupBy("evtt", "ver", MEMBERS).agg(F.min("landed_at").alias("landed_at"))
+        first = F.min(F.struct("landed_at", F.isnull("ver").alias("no_ver"), "ver"))
+        arriving = explode_members(outlines).groupBy(*self.keys).agg(first.alias("first"), F.lit(False).alias("known"))
         same_key = F.col("new.evtt").eqNullSafe(F.col("old.evtt")) & (F.col("new.json_key") == F.col("old.json_key"))
         # An announced key comes up again only to be corrected, by a file that was listed later than its successors.
-        is_news = F.isnull("old.known") | (~F.col("old.known") & (F.col("new.first") < F.col("old.first")))
-        news = earliest.join(self.table.read().alias("old"), same_key, "left").where(is_news).select("new.*")
-        self.table.upsert(news, trigger + 1)
+        is_news = F.isnull("old.known") | (F.col("new.first") < F.col("old.first"))
+        news = arriving.alias("new").join(self.table.read().alias("old"), same_key, "left").where(is_news)
+        self.table.upsert(news.select("new.*"), trigger + 1)
 
     def read(self) -> DataFrame:
-        announced = self.table.read().where(~F.col("known"))
-        return announced.select(*self.keys, F.col("first.landed_at").alias("first_landed_at"), F.col("first.ver").alias("first_ver"))
-
-    def _sightings(self, landed: DataFrame, known: bool) -> DataFrame:
-        first = F.struct("landed_at", F.isnull("ver").alias("no_ver"), "ver")
-        return explode_members(landed, "data").select(*self.keys, F.lit(known).alias("known"), first.alias("first"))
+        announced = self.table.read().where(~F.col("known")).select(*self.keys, "first.landed_at", "first.ver")
+        return announced.toDF(*self.keys, "first_landed_at", "first_ver")

@@ -29,6 +29,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # The work on a trigger's rows is ordinary batch work, for which Spark should size partitions and split skewed ones.
 _TRIGGER_SETTINGS = {

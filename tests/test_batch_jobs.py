@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from eventsluice import schemas
 from eventsluice.jobs import parse, store, write
 from eventsluice.operators.conform import SchemaMismatch
+from eventsluice.operators.rules import load_rules
 from eventsluice.operators.transform import mask_record, replace_with_constants
 from eventsluice.schemas import ENVELOPE_SCHEMA, PARSED_FIELDS, optional_fields, record_schema
 from eventsluice.sinks.dated import DatedDataSet
@@ -119,7 +120,8 @@ def test_a_lobby_event_becomes_a_parsed_event(spark, tmp_path, width):
 def test_each_event_type_with_rules_gets_its_own_data_set(spark, tmp_path):
     rules = [(1, "spin", "bet", "bet", "long", "0"), (2, "../Up", "a", "a", "string", "-"), (3, "never", "a", "a", "long", None)]
     records = landed(spark, [record(evtt="spin", data='{"bet":"5"}'), record(evtt="../Up"), record()])
-    parse.write_by_rules(records, spark.createDataFrame(rules, TABLES["promotion_rules"]), str(tmp_path), at("12:00"))
+    loaded = load_rules(spark.createDataFrame(rules, TABLES["promotion_rules"]))
+    parse.write_by_rules(records, loaded, str(tmp_path), at("12:00"))
     odd_name, plain_name = sorted({name.split("/")[0] for name in data_files(tmp_path)})
     assert plain_name == "spin" and odd_name.startswith("-up~")
     assert day_folder(spark, tmp_path / "spin").columns == [*schemas.COMMON_FIELDS, "bet"]

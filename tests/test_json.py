@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventsluice.functions import json_text
 from eventsluice.functions.json_tree import meaning_digest
-from eventsluice.operators.promote import explode_members, flatten, is_object, look_up, with_members
+from eventsluice.operators.promote import explode_members, flatten, is_object, look_up, with_members, with_outline
 from tests import json_model
 from tests.support import assert_same_rows
 
@@ -44,7 +44,7 @@ def test_only_strict_objects_are_read(documents):
 
 
 def test_members_are_decoded_and_the_last_repeat_wins(documents):
-    members = explode_members(documents, "data").select("number", "json_key", json_text.text_value(F.col("raw")))
+    members = explode_members(with_members(documents, "data")).select("number", "json_key", json_text.text_value(F.col("raw")))
     expected = [
         (number, key, json_model.text_value(raw))
         for number, text in VALID.items()
@@ -54,7 +54,7 @@ def test_members_are_decoded_and_the_last_repeat_wins(documents):
 
 
 def test_any_key_can_be_looked_up(documents):
-    looked_up, found = look_up(documents, "data", json_model.KEYS)
+    looked_up, found = look_up(with_members(documents, "data"), json_model.KEYS)
     values = looked_up.where(is_object()).select("number", *(given.string("absent") for given in found.values()))
     items = {number: json_model.raw_items(text) for number, text in VALID.items()}
     expected = [
@@ -64,6 +64,19 @@ def test_any_key_can_be_looked_up(documents):
     assert_same_rows(values, expected)
 
 
+def test_outlines_keep_every_key_and_its_type(documents):
+    def types(parsed):
+        return explode_members(parsed).select("number", "json_key", json_text.json_type(F.col("raw")))
+
+    assert_same_rows(types(with_outline(documents, "data")), types(with_members(documents, "data")))
+
+
+def test_keys_are_spelled_alike_in_spark_and_python(spark):
+    keys = [*map(chr, range(0x100)), "\\u001e", "\u2028", "🎲"]
+    spelled = spark.createDataFrame([(key,) for key in keys], "key string").select("key", json_text.quoted(F.col("key")))
+    assert_same_rows(spelled, [(key, json_text.spell_key(key)) for key in keys])
+
+
 def test_flattening_gives_every_leaf(documents):
     expected = [(number, *leaf) for number, text in VALID.items() for leaf in json_model.leaves(text)]
     assert_same_rows(flatten(documents, "data", ["number"]), expected)

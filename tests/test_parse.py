@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from eventsluice.operators import rules
 from eventsluice.operators.parse import parse_events, parse_headers, parse_messages
@@ -129,8 +128,11 @@ def test_rules_give_values_defaults_or_nothing(spark):
     assert [rule.column_name for rule in loaded["spin"]] == ["bet", "Bet_2", "_1st_tab", "chid_4"]
     payloads = ['{"bet":null,"ui.tab":"3"}', "{}", "broken"]
     records = landed(spark, [record(), *(record(evtt="spin", chid=n, data=data) for n, data in enumerate(payloads))])
+    parsed = rules.parse_ruled(records, loaded)
+    columns = rules.as_columns(parsed, loaded["spin"]).select("chid", "bet", "Bet_2", "_1st_tab", "chid_4")
+    assert_same_rows(columns, [(0, None, None, 3, None), (1, 5, None, None, None)])
     assert_same_rows(
-        rules.apply_rules(records, loaded).select("chid", F.inline("outcomes")),
+        rules.as_outcomes(parsed, loaded).select("chid", "rule_id", "status", "string_value", "long_value"),
         [
             *[(0, 1, "invalid", None, None), (0, 2, "given", None, None), (0, 3, "given", None, 3)],
             *[(1, 1, "default", None, 5), (1, 2, "default", None, None), (1, 3, "invalid", None, None)],
