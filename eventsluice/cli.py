@@ -107,7 +107,10 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse the quarantine again, letting unusable numbers pass as null."""
-    parse.replay_quarantine(spark, args.quarantine or parse.default_quarantine(args.output_root), args.output_root)
+    quarantine = args.quarantine or parse.default_quarantine(args.output_root)
+    parse.replay_quarantine(spark, quarantine, args.output_root)
+    if args.salvage:
+        parse.salvage_quarantine(spark, quarantine, args.output_root)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,7 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--monitor", choices=MONITORS, required=True)
     command.add_argument("--store-root", help="where new-payload-keys learns the known keys (default input_root)")
     job("backfill", _backfill, "store_root output_root", days, quarantine)
-    job("replay", _replay, "output_root", quarantine)
+    command = job("replay", _replay, "output_root", quarantine)
+    command.add_argument("--salvage", action="store_true", help="also repair broken payloads whose meaning is plain")
     job("compact", _compact, "store_root", days)
     job("merge", _merge, "input_root store_root", days, staging)
     command = job("query", _query, "")

@@ -44,6 +44,11 @@ def duplicate_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.leaks_by_day(staged(spark, data_dir))
 
 
+def copy_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late copies come, and so what share of them each de-duplication horizon would catch."""
+    return duplicates.copy_delays(staged(spark, data_dir))
+
+
 def duplicate_rate_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each platform and client version repeats its records."""
     return duplicates.rate_by_client(staged(spark, data_dir))

@@ -92,3 +92,15 @@ NEAR_COPY_DIFFERENCES = f"""
     FROM suspects"""
     for field in _BESIDE_ACTION
 )
+
+COPY_DELAYS = f"""
+    WITH copies AS (
+        SELECT date_diff('second', min(batch_time) OVER record, batch_time) AS delay FROM {STAGED}
+        WINDOW record AS (PARTITION BY {RECORD})
+        QUALIFY row_number() OVER (PARTITION BY {RECORD} ORDER BY batch_time) > 1),
+    limits AS (
+        SELECT up_to_seconds, coalesce(up_to_seconds, 1e18) AS high, lag(up_to_seconds, 1, -1) OVER (ORDER BY high) AS low
+        FROM (SELECT unnest([0, 60, 300, 900, 3600, 21600, 86400, 259200, NULL]) AS up_to_seconds))
+    SELECT up_to_seconds, (SELECT count(*) FROM copies WHERE delay > low AND delay <= high) AS copies,
+        (SELECT count(*) FROM copies WHERE delay <= high) / (SELECT nullif(count(*), 0) FROM copies) AS share_caught
+    FROM limits"""

@@ -34,6 +34,16 @@ def staging_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.file_audit(read_table(spark, data_dir, "staging_files"), read_table(spark, data_dir, "staged_events"))
 
 
+def stranded_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hidden and unfinished staging files, and how many of their records exist in no other place."""
+    return delivery.stranded_records(read_table(spark, data_dir, "staged_events"), stored(spark, data_dir))
+
+
+def reject_reason_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the parser would reject staged records, per day and client version, with an example payload."""
+    return delivery.reject_reasons(staged(spark, data_dir))
+
+
 def collector_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than an hour in which a collector delivered nothing."""
     return delivery.collector_gaps(read_table(spark, data_dir, "staging_files"))

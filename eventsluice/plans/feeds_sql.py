@@ -83,3 +83,18 @@ SESSION_ROOTS = f"""
         WHERE psnid IS NULL OR psnid NOT IN (SELECT snid FROM sessions)
         UNION ALL SELECT child.snid, root_snid, depth + 1 FROM sessions child JOIN rooted ON child.psnid = rooted.snid)
     SELECT snid, root_snid, depth FROM sessions LEFT JOIN rooted USING (snid)"""
+
+_DOUBTFUL = f"({HIDDEN} OR ends_with(file_name, '.tmp'))"
+
+STRANDED_RECORDS = f"""
+    SELECT file_id, file_name, count(*) AS records, count(*) - count(safe.content) AS stranded
+    FROM (SELECT DISTINCT file_id, file_name, json_array({RECORD}) AS content FROM staged_events WHERE {_DOUBTFUL})
+    LEFT JOIN (
+        SELECT json_array({RECORD}) AS content FROM staged_events WHERE NOT {_DOUBTFUL}
+        UNION SELECT json_array({RECORD}) FROM {STORED}) safe USING (content)
+    GROUP BY file_id, file_name"""
+
+REJECT_REASONS = f"""
+    SELECT CAST(landed_at AS DATE) AS dt, ver, reason, count(*) AS records, count(DISTINCT chid) AS players,
+        min(data) AS example
+    FROM {sql.parsed(STAGED)} WHERE reason IS NOT NULL GROUP BY ALL"""

@@ -49,6 +49,11 @@ def payload_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.infer_types(staged(spark, data_dir))
 
 
+def draft_promotion_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New promotion rules for the frequent payload keys that the present ones leave out."""
+    return profiles.draft_rules(staged(spark, data_dir), read_table(spark, data_dir, "promotion_rules"))
+
+
 def payload_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload keys that appeared, vanished or changed type between the store and the staged week."""
     return profiles.key_drift(stored(spark, data_dir), staged(spark, data_dir))

@@ -5,12 +5,13 @@ from eventsluice.plans.sql import STAGED, STORED, count_where, is_integer, long,
 
 _PAYLOADS_PER_TYPE = f"(SELECT evtt AS event_type, count(*) AS payloads FROM {sql.objects(STAGED)} GROUP BY evtt)"
 
-PROMOTED_HEADERS = f"""
-    SELECT file_id, chid, tsl,
-        CASE WHEN headers IS NULL THEN 'missing' WHEN object IS NULL THEN 'broken' ELSE 'ok' END AS headers_status,
-        {text(raw("'host'"))} AS host, {text(raw("'topic'"))} AS topic,
-        {long(text(raw("'attempt'")))} AS attempt, {long(text(raw("'timestamp'")))} AS logged_ms
-    FROM (SELECT *, {sql.json_object("headers")} AS object FROM {STAGED})"""
+WITH_HEADER_OBJECT = f"(SELECT *, {sql.json_object('headers')} AS object FROM {STAGED})"
+HEADER_COLUMNS = f"""
+    CASE WHEN headers IS NULL THEN 'missing' WHEN object IS NULL THEN 'broken' ELSE 'ok' END AS headers_status,
+    {text(raw("'host'"))} AS host, {text(raw("'topic'"))} AS topic,
+    {long(text(raw("'attempt'")))} AS attempt, {long(text(raw("'timestamp'")))} AS logged_ms"""
+
+PROMOTED_HEADERS = f"SELECT file_id, chid, tsl, {HEADER_COLUMNS} FROM {WITH_HEADER_OBJECT}"
 
 COERCED_IDS = f"""
     SELECT sent_sec, seat, json_key,
@@ -69,3 +70,11 @@ DRIFTED_KEYS = f"""
     FROM {_usual_types(STORED)} b FULL JOIN {_usual_types(STAGED)} a
         ON a.evtt IS NOT DISTINCT FROM b.evtt AND a.json_key = b.json_key
     WHERE a.usual IS DISTINCT FROM b.usual"""
+
+DRAFTED_RULES = f"""
+    SELECT evtt, json_key, regexp_replace(lower(json_key), '[^a-z0-9]+', '_', 'g') AS column_name,
+        CASE avro_type WHEN 'long' THEN 'long' ELSE 'string' END AS column_type,
+        CAST(NULL AS VARCHAR) AS default_text, non_null / payloads AS share
+    FROM ({INFERRED_TYPES}) JOIN {_PAYLOADS_PER_TYPE} ON evtt = event_type
+    ANTI JOIN promotion_rules USING (evtt, json_key)
+    WHERE non_null * 10 >= payloads"""

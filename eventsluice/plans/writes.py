@@ -18,7 +18,7 @@ from eventsluice.sinks.quarantine import Quarantine
 from eventsluice.sources.avro import read_avro
 from eventsluice.sources.folders import ANY_DATE
 from eventsluice.sources.tables import read_table, staged, stored
-from eventsluice.streaming.parse import replay_quarantine
+from eventsluice.streaming.parse import replay_quarantine, salvage_quarantine
 
 # The morning after the archived week.
 RUN_TIME = datetime(2024, 3, 11)
@@ -124,6 +124,14 @@ def quarantine_lenient_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_back(spark, output, schemas.PARSED_EVENT_SCHEMA, "dt")
 
 
+def quarantine_salvage_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events recovered from the store's rejected records by repairing their broken payloads."""
+    output, quarantine = _output_and_quarantine(spark)
+    _quarantine_store(spark, data_dir, quarantine)
+    salvage_quarantine(spark, quarantine, output)
+    return _read_back(spark, output, schemas.PARSED_EVENT_SCHEMA, "dt")
+
+
 def backfill_parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parsed events of three past dates, rebuilt from the store."""
     output, quarantine = _output_and_quarantine(spark)

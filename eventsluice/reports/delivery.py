@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventsluice.functions.clock import HOUR, MICROS, as_utc, batch_time, epoch_micros, floor_to
+from eventsluice.functions.identity import record_digest
 from eventsluice.functions.names import is_hidden
 from eventsluice.operators.dedup import COPIES, count_copies
 from eventsluice.operators.parse import parse_events
 from eventsluice.operators.promote import REASON
 from eventsluice.schemas import RECORD_FIELDS
+from eventsluice.session import materialize
 from eventsluice.sources.folders import visible
 
 
@@ -78,6 +80,36 @@ def reconcile(landed: DataFrame) -> DataFrame:
     )
 
 
+def stranded_records(landed: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each hidden or unfinished file, its distinct ``records`` and how many are ``stranded`` in such files.
+
+    A record is stranded if no finished, visible file holds it and the store doesn't either. A file without any can be
+    cleared away safely; the stranded records of a hidden file will never be delivered. This takes all landed records.
+    """
+    digest, name = record_digest(RECORD_FIELDS).alias("digest"), F.col("file_name")
+    is_doubtful = is_hidden(name) | name.endswith(".tmp")
+    doubtful = materialize(landed.where(is_doubtful).select("file_id", "file_name", digest).distinct(), "doubtful")
+    safe = landed.where(~is_doubtful).select(digest).union(stored.select(digest)).distinct()
+    return (
+        doubtful.join(safe.withColumn("is_safe", F.lit(True)), "digest", "left")
+        .groupBy("file_id", "file_name")
+        .agg(F.count("*").alias("records"), F.count_if(F.isnull("is_safe")).alias("stranded"))
+    )
+
+
+def reject_reasons(landed: DataFrame) -> DataFrame:
+    """The ``records`` and ``players`` that the parser rejects per landing date, client version and reason.
+
+    Each row shows one of the payloads as an ``example``, the smallest, for whoever has to fix the client.
+    """
+    return (
+        parse_events(landed)
+        .where(F.col(REASON).isNotNull())
+        .groupBy(F.col("landed_at").cast("date").alias("dt"), "ver", REASON)
+        .agg(F.count("*").alias("records"), F.count_distinct("chid").alias("players"), F.min("data").alias("example"))
+    )
+
+
 def hourly_forecast(records: DataFrame, start: datetime, training_days: int = 5, forecast_hours: int = 48) -> DataFrame:
     """The ``expected`` and ``actual`` number of distinct records per event type, for each hour after a training period.
 

@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventsluice.functions.clock import BATCH_SECONDS, DAY, HOUR, MICROS, batch_time, ceil_to, epoch_micros
+from eventsluice.functions import clock
+from eventsluice.functions.clock import BATCH_SECONDS, DAY, HOUR
 from eventsluice.functions.identity import record_digest
 from eventsluice.operators.dedup import COPIES, count_copies, group_by_wide_key
 from eventsluice.schemas import RECORD_FIELDS
 from eventsluice.session import materialize
 
 ACTION_FIELDS = ("rid", "snid", "tsc", "evtt")
+DELAY_LIMITS = (0, 60, 300, 900, HOUR, 6 * HOUR, DAY, 3 * DAY)
 
 
 def _digest() -> Column:
@@ -23,7 +25,7 @@ def _digest() -> Column:
 
 
 def _batch() -> Column:
-    return batch_time(F.col("landed_at")).alias("batch_time")
+    return clock.batch_time(F.col("landed_at")).alias("batch_time")
 
 
 def batch_audit(landed: DataFrame) -> DataFrame:
@@ -55,6 +57,25 @@ def leaks_by_day(landed: DataFrame) -> DataFrame:
     )
 
 
+def copy_delays(landed: DataFrame, limits: Sequence[int] = DELAY_LIMITS) -> DataFrame:
+    """How long after a record's first batch its copies arrive, which tells what horizon would catch how many of them.
+
+    There is a row for each limit in seconds, and one with a null limit for all longer delays. ``copies`` counts those
+    whose delay is above the limit before and up to this one, and ``share_caught`` is the share of all up to this one.
+    """
+    sightings = landed.groupBy(_digest(), clock.epoch_seconds(_batch()).alias("second")).count()
+    delay = F.col("second") - F.min("second").over(Window.partitionBy("digest"))
+    copies = F.col("count") - (F.col("delay") == 0).cast("int")
+    caught = [F.coalesce(F.sum(F.when(F.col("delay") <= limit, copies)), F.lit(0)) for limit in sorted(limits)]
+    totals = sightings.withColumn("delay", delay).agg(F.array(F.lit(0), *caught, F.sum(copies)).alias("caught"))
+    up_to, before = F.col("caught")[F.col("pos") + 1], F.col("caught")[F.col("pos")]
+    return totals.select("caught", F.posexplode(F.lit([*sorted(limits), None]))).select(
+        F.col("col").alias("up_to_seconds"),
+        F.coalesce(up_to - before, F.lit(0)).alias("copies"),
+        F.try_divide(up_to, F.element_at("caught", -1)).alias("share_caught"),
+    )
+
+
 def rate_by_client(landed: DataFrame) -> DataFrame:
     """For each platform and client version, how many of its records are repeated, and how often."""
     return (
@@ -81,10 +102,11 @@ def interval_tradeoff(landed: DataFrame, intervals: Sequence[int] = (BATCH_SECON
         raise ValueError("Each interval must be a multiple of the shortest and divide the longest")
 
     def batch(micros: Column, seconds: int) -> Column:
-        return ceil_to(micros, seconds * MICROS)
+        return clock.ceil_to(micros, seconds * clock.MICROS)
 
     slot, before = F.col("slot"), F.col("before")
-    sightings = landed.groupBy(_digest(), batch(epoch_micros(F.col("landed_at")), shortest).alias("slot")).count()
+    landed_at = clock.epoch_micros(F.col("landed_at"))
+    sightings = landed.groupBy(_digest(), batch(landed_at, shortest).alias("slot")).count()
     in_order = Window.partitionBy("digest", batch(slot, longest)).orderBy(slot)
     kept = [F.count_if(~batch(before, seconds).eqNullSafe(batch(slot, seconds))) for seconds in intervals]
     per_slot = (
@@ -105,7 +127,10 @@ def interval_tradeoff(landed: DataFrame, intervals: Sequence[int] = (BATCH_SECON
         .groupBy("interval_seconds", "batch")
         .agg(F.sum("records_in").alias("records_in"), F.sum("records_out").alias("records_out"))
     )
-    every_interval = landed.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(intervals))).alias("interval_seconds"))
+    # An empty row for each interval makes it appear, with zeros, even if nothing has landed.
+    every_interval = landed.sparkSession.range(0, 1, 1, 1).select(
+        F.explode(F.lit(list(intervals))).alias("interval_seconds")
+    )
     return (
         batches.unionByName(every_interval, allowMissingColumns=True)
         .groupBy("interval_seconds")

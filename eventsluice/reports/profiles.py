@@ -17,6 +17,9 @@ from eventsluice.operators.promote import MEMBERS, explode_members, is_object, l
 from eventsluice.schemas import RECORD_FIELDS
 from eventsluice.session import materialize
 
+# A few misfits are dirt; more mean that the type is wrong.
+_FIT_PERCENT = 95
+
 
 def field_profile(landed: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Nulls, distinct values, and lengths or ranges of each text or integer field, per folder date."""
@@ -82,8 +85,13 @@ def key_profile(records: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def infer_types(records: DataFrame, min_percent: int = 95) -> DataFrame:
+def infer_types(records: DataFrame, min_percent: int = _FIT_PERCENT) -> DataFrame:
     """The narrowest Avro type that at least ``min_percent`` of each key's non-null values fit, per event type."""
+    optional = F.col("non_null") < F.col("payloads")
+    return _inferred_types(records, min_percent).withColumn("optional", optional).drop("payloads")
+
+
+def _inferred_types(records: DataFrame, min_percent: int) -> DataFrame:
     raw, kind, non_null = F.col("raw"), F.col("kind"), F.col("non_null")
     is_long = json_text.long_value(F.col("text")).isNotNull()
     counts = _beside_totals(
@@ -106,8 +114,29 @@ def infer_types(records: DataFrame, min_percent: int = 95) -> DataFrame:
     return (
         counts.groupBy("evtt", "json_key", "payloads")
         .agg(values(kind != "null").alias("non_null"), *(values(fitting).alias(name) for name, fitting in fits.items()))
-        .withColumns({"best": best.otherwise(proposal("string", non_null)), "optional": non_null < F.col("payloads")})
-        .select("evtt", "json_key", "best.avro_type", "non_null", "best.misfits", "optional")
+        .withColumn("best", best.otherwise(proposal("string", non_null)))
+        .select("evtt", "json_key", "best.avro_type", "non_null", "best.misfits", "payloads")
+    )
+
+
+def draft_rules(records: DataFrame, rules: DataFrame, min_percent: int = 10) -> DataFrame:
+    """Promotion rules, ready to be given ids, for the keys that no rule covers and that are worth a column.
+
+    That is a key with a value in at least ``min_percent`` of its event type's payloads; ``share`` tells how many. The
+    column is the key in lower case with underscores, a long if the values fit one, and has no default.
+    """
+    inferred = _inferred_types(records, _FIT_PERCENT).where(F.col("non_null") * 100 >= F.col("payloads") * min_percent)
+    return (
+        inferred.where(F.col("evtt").isNotNull())
+        .join(rules, ["evtt", "json_key"], "left_anti")
+        .select(
+            "evtt",
+            "json_key",
+            F.regexp_replace(F.lower("json_key"), "[^a-z0-9]+", "_").alias("column_name"),
+            F.when(F.col("avro_type") == "long", "long").otherwise("string").alias("column_type"),
+            F.lit(None).cast("string").alias("default_text"),
+            (F.col("non_null") / F.col("payloads")).alias("share"),
+        )
     )
 
 

@@ -65,6 +65,12 @@ EVENT_FIELDS = field_names(OLD_ENVELOPE_SCHEMA)
 RECORD_FIELDS = field_names(ENVELOPE_SCHEMA)
 PARSED_FIELDS = field_names(PARSED_EVENT_SCHEMA)
 
+# How a record was delivered: its collector's headers as fields.
+_HEADER_KEYS = optional_fields({"host": "string", "topic": "string", "attempt": "long", "logged_ms": "long"})
+DELIVERY_SCHEMA = record_schema(
+    "Delivery", [*optional_fields({"chid": "long", "tsl": "long", "headers_status": "string"}), *_HEADER_KEYS]
+)
+
 _MESSAGE = optional_fields({"body": "string", "sent_sec": "long", "seat": "int"})
 _MESSAGE_KEYS = optional_fields(
     {"text": "string", "sessionId": "string", "characterId": "long", "buyInId": "string", "tableId": "string"}

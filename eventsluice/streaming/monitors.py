@@ -154,6 +154,8 @@ class NewPayloadKeys(Monitor):
 
     def learn(self, stored: DataFrame) -> None:
         """Take the keys of these records as known. Once the table has begun, this reads nothing."""
+        if self.table.next_version() > 0:
+            return
         keys = explode_members(with_outline(stored, "data").select("evtt", MEMBERS).distinct())
         no_time = F.lit(None).cast(self.table.read().schema["first"].dataType)
         self.table.upsert(keys.withColumns({"known": F.lit(True), "first": no_time}), 0)

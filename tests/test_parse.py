@@ -7,6 +7,11 @@ from eventsluice.operators import rules
 from eventsluice.operators.parse import parse_events, parse_headers, parse_messages
 from eventsluice.operators.promote import Promotion, accepted, coerce_to_long, promote, rejected
 from eventsluice.operators.salvage import salvage_events
+from eventsluice.plans import sql
+from eventsluice.plans.payloads import salvage_broken_payloads
+from eventsluice.plans.sql import STORED
+from eventsluice.plans.writes import quarantine_salvage_replay
+from eventsluice.schemas import PARSED_FIELDS
 from eventsluice.session import settings
 from eventsluice.sources.tables import TABLES
 from tests.support import assert_same_rows, landed, record
@@ -166,3 +171,11 @@ def test_a_payload_cut_anywhere_never_gives_a_wrong_value(spark):
     found = salvage_events(records).select("value", "ts_client_device", "event_name").distinct()
     stages = [(None, None, None), ("12.50", None, None), ("12.50", 1709510400, None), ("12.50", 1709510400, "check out")]
     assert_same_rows(found, stages)
+
+
+def test_every_broken_payload_of_the_store_is_tried_and_the_recovered_ones_are_written(spark, data_dir, duck):
+    salvaged = salvage_broken_payloads(spark, data_dir)
+    broken = duck.execute(f"SELECT file_id, data FROM {STORED} WHERE {sql.json_object('data')} IS NULL").fetchall()
+    assert_same_rows(salvaged.select("file_id", "data"), broken)
+    recovered = salvaged.where("recovered").select(*PARSED_FIELDS)
+    assert_same_rows(quarantine_salvage_replay(spark, data_dir).drop("dt"), recovered)

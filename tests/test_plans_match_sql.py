@@ -27,6 +27,7 @@ PAIRS = [
     (copies.batch_first_record, copies_sql.SMALLEST_RECORD_PER_BATCH),
     (copies.dedup_audit_counts, copies_sql.BATCH_COUNTS),
     (copies.duplicate_leak_report, copies_sql.LEAKED_COPIES),
+    (copies.copy_delay_report, copies_sql.COPY_DELAYS),
     (copies.duplicate_rate_by_client, copies_sql.COPIES_BY_CLIENT),
     (copies.batch_interval_tradeoff, copies_sql.COUNTS_BY_INTERVAL),
     (copies.redelivered_files, copies_sql.REDELIVERED_FILES),
@@ -37,10 +38,13 @@ PAIRS = [
     (payloads.default_usage_report, payloads_sql.DEFAULT_USAGE),
     (payloads.payload_key_profile, payloads_sql.KEY_PROFILE),
     (payloads.payload_type_inference, payloads_sql.INFERRED_TYPES),
+    (payloads.draft_promotion_rules, payloads_sql.DRAFTED_RULES),
     (payloads.payload_drift_report, payloads_sql.DRIFTED_KEYS),
     (feeds.common_fields_union, feeds_sql.COMMON_FIELDS_OF_ALL_FEEDS),
     (feeds.stage_reconciliation, feeds_sql.DAILY_RECONCILIATION),
     (feeds.staging_file_audit, feeds_sql.AUDITED_FILES),
+    (feeds.stranded_records_report, feeds_sql.STRANDED_RECORDS),
+    (feeds.reject_reason_report, feeds_sql.REJECT_REASONS),
     (feeds.collector_gap_report, feeds_sql.COLLECTOR_GAPS),
     (feeds.forecast_hourly_volume, feeds_sql.HOURLY_FORECAST),
     (feeds.field_profile, feeds_sql.FIELD_PROFILE),

@@ -109,3 +109,5 @@ def test_a_keyed_table_takes_each_version_once_and_survives_snapshots(spark, tmp
     assert_same_rows(table().read(), [("a", 8), (None, 20)])
     assert len({os.path.dirname(path) for path in table().read().inputFiles()}) == 2
     assert table().next_version() == 4
+    with pytest.raises(ValueError, match="at version 3"):
+        table().upsert(changes, 0)
