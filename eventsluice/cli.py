@@ -5,18 +5,17 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from posixpath import basename, dirname
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventsluice.filesystem import Folder
 from eventsluice.functions.clock import BATCH_SECONDS, HOUR, utc_now
 from eventsluice.jobs import parse as parse_jobs
 from eventsluice.jobs import store
 from eventsluice.plans import copies, estimates, feeds, payloads, writes
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.session import build_session
+from eventsluice.sources.avro import read_schema
 from eventsluice.sources.folders import date_range, read_folders, watch_folders
 from eventsluice.streaming import dedup, monitors, parse
 from eventsluice.streaming.runner import StreamJob, StreamOptions
@@ -54,10 +53,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the staging folders and append each batch's distinct records to the store."""
-    schema = Folder(spark, dirname(args.schema) or ".").read_text(basename(args.schema)) if args.schema else ENVELOPE_SCHEMA
-    catch_up_at = utc_now() if args.merge_backlog else None
     dedup.start_dedup_job(
-        spark, args.input_root, args.output_root, args.staging_suffix, _options(args), schema=schema, catch_up_at=catch_up_at
+        spark,
+        args.input_root,
+        args.output_root,
+        args.staging_suffix,
+        _options(args),
+        schema=read_schema(spark, args.schema) if args.schema else ENVELOPE_SCHEMA,
+        catch_up_at=utc_now() if args.merge_backlog else None,
     ).awaitTermination()
 
 
@@ -92,9 +95,8 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     monitor = MONITORS[args.monitor](spark, args.table)
     if isinstance(monitor, monitors.NewPayloadKeys):
         monitor.learn(read_folders(spark, args.store_root or args.input_root))
-    landed = watch_folders(
-        spark, args.input_root, args.dates, args.staging_suffix, max_files_per_trigger=args.max_files_per_trigger
-    )
+    limits = {"max_files_per_trigger": args.max_files_per_trigger, "remember_days": args.remember_days}
+    landed = watch_folders(spark, args.input_root, args.dates, args.staging_suffix, **limits)
     monitor.start(landed, _options(args)).awaitTermination()
 
 
@@ -135,8 +137,15 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _options(args: argparse.Namespace) -> StreamOptions:
-    first_start = getattr(args, "first_start", None)
-    return StreamOptions(args.interval, args.drain, first_start, args.dates, args.max_files_per_trigger, args.checkpoint)
+    return StreamOptions(
+        interval_seconds=args.interval,
+        drain=args.drain,
+        first_start=getattr(args, "first_start", None),
+        dates=args.dates,
+        max_files_per_trigger=args.max_files_per_trigger,
+        remember_days=args.remember_days,
+        checkpoint=args.checkpoint,
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -147,7 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch (default %(default)s)")
     stream.add_argument("--drain", action="store_true", help="take in what has landed, then end")
     stream.add_argument("--dates", help="a glob for the dated folders to watch, such as '2024-03-*' (default all)")
-    stream.add_argument("--max-files-per-trigger", type=int)
+    stream.add_argument("--max-files-per-trigger", type=int, help="further files wait for the next trigger")
+    stream.add_argument("--remember-days", type=int, help="forget and skip files this much older than the newest")
     stream.add_argument("--checkpoint", help="folder for the job's progress (default inside its output)")
     fresh.add_argument(
         "--first-start", type=datetime.fromisoformat, help="read files that landed from this UTC time on (default now)"
@@ -169,8 +179,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command = job("dedup", _dedup, "input_root output_root", stream, fresh, staging)
     command.add_argument("--schema", help="an Avro schema file, for records other than the envelope")
-    command.add_argument("--merge-backlog", action="store_true", help="treat all that landed during a stop as one batch")
-    scope = job("dedup-across", _dedup_across, "input_root output_root", stream, fresh, staging).add_mutually_exclusive_group()
+    command.add_argument("--merge-backlog", action="store_true", help="make one batch of what landed during a stop")
+    command = job("dedup-across", _dedup_across, "input_root output_root", stream, fresh, staging)
+    scope = command.add_mutually_exclusive_group()
     scope.add_argument("--horizon", type=int, default=HOUR, help="seconds to remember a record (default %(default)s)")
     scope.add_argument("--forever", action="store_true", help="never forget a record")
     command = job("parse", _parse, "input_root output_root", stream, fresh, quarantine)

@@ -9,10 +9,12 @@ from posixpath import dirname
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventsluice.filesystem import in_parallel
 from eventsluice.functions.clock import as_utc, event_date, utc_now
 from eventsluice.functions.names import folder_name
 from eventsluice.operators.dedup import drop_copies, unseen_records
 from eventsluice.schemas import COMMON_TYPES, ENVELOPE_SCHEMA, EVENT_FIELDS, RECORD_FIELDS, optional, record_schema
+from eventsluice.session import settings
 from eventsluice.sinks.dated import DataFile, DatedDataSet, new_write_id
 from eventsluice.sinks.keyed import KeyedTable
 from eventsluice.sources.folders import ANY_DATE
@@ -21,6 +23,12 @@ from eventsluice.sources.folders import ANY_DATE
 COMPACTION = "compacted"
 UNKNOWN_DATE = "unknown"
 
+# Merge the shuffle's partitions up to a size that makes good files, even if that leaves cores idle.
+_LARGE_FILES = {
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+}
+
 REFILED_SCHEMA = record_schema(
     "RefiledEnvelope",
     [*json.loads(ENVELOPE_SCHEMA)["fields"], optional("folder_date", {"type": "int", "logicalType": "date"})],
@@ -30,19 +38,23 @@ REFILED_SCHEMA = record_schema(
 def compact(spark: SparkSession, store_root: str, dates: Iterable[date] | None = None) -> list[date]:
     """Rewrite each date's files as a few large ones without copies, and return the dates that needed it.
 
-    Only the files that were read are set aside, and only once their successors are in place. So a job may append
-    meanwhile, a stop at any point loses nothing, and another run finishes the work. Compact a date only after the parse
-    job has caught up with it, since that job passes over compacted files.
+    Each date is a job of its own with a single shuffle. Only the files that were read are set aside, and only once
+    their successors are in place. So a stream may append meanwhile, a stop at any point loses nothing, and another run
+    does the dates that are left. Compact a date only after the parse job has caught up with it, since that job passes
+    over compacted files.
     """
     store = DatedDataSet(spark, store_root, ENVELOPE_SCHEMA)
     by_date = defaultdict(list)
     for file in store.files(dates):
         by_date[date.fromisoformat(dirname(file.name))].append(file)
     due = sorted(day for day, files in by_date.items() if not _is_compact(files))
-    if due:
-        files = [file for day in due for file in by_date[day]]
-        records = drop_copies(store.read_files(files).select("dt", *RECORD_FIELDS))
-        store.replace(files, records, folder=F.col("dt"), write_id=new_write_id(COMPACTION), gather=True)
+
+    def compact_date(day: date) -> None:
+        records = drop_copies(store.read_files(by_date[day]).select(*RECORD_FIELDS))
+        store.replace(by_date[day], records, folder=day, write_id=new_write_id(COMPACTION))
+
+    with settings(spark, _LARGE_FILES):
+        in_parallel(compact_date, due)
     return due
 
 

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
@@ -93,8 +94,9 @@ def write_mapped(
     at: datetime | None = None,
     write_id: str | None = None,
 ) -> int:
-    """Like :func:`write_transformed`, for a Python function of one record. If any result is unfit, nothing is written."""
-    return write_transformed(records, lambda rows: map_records(rows, function, schema), schema, output_root, at, write_id)
+    """Like :func:`write_transformed`, for a Python function of one record. One unfit result fails the whole write."""
+    transform = partial(map_records, function=function, schema=schema)
+    return write_transformed(records, transform, schema, output_root, at, write_id)
 
 
 def write_checked(

@@ -39,7 +39,7 @@ def conform(rows: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame
     for field in target.fields:
         if not field.nullable:
             values[field.name] = F.coalesce(values[field.name], F.raise_error(f"Required field {field.name} is null"))
-    return rows.select(*(value if value is column(name) else value.alias(name) for name, value in values.items()), *keep)
+    return rows.select(*values.values(), *keep).toDF(*values, *keep)
 
 
 def lacks_required(rows: DataFrame, schema: str) -> Column:

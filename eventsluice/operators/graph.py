@@ -85,7 +85,8 @@ def _hop(moving: DataFrame, pointers: DataFrame) -> DataFrame:
 
 
 def _between_different(edges: DataFrame, one: Column, other: Column) -> DataFrame:
-    return edges.where(one != other).select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    ends = F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
+    return edges.where(one != other).select(*ends).distinct()
 
 
 def _save_pass(pointers: DataFrame) -> tuple[DataFrame, int, int]:

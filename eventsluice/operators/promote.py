@@ -84,7 +84,7 @@ def is_object() -> Column:
 
 
 def with_outline(rows: DataFrame, source: str) -> DataFrame:
-    """Like :func:`with_members`, keeping only the keys and their types, so that rows can be grouped before they explode."""
+    """Like :func:`with_members`, with only the keys and their types, so that rows can be grouped by them."""
     return rows.withColumn(MEMBERS, json_text.outline(_members_of(source)))
 
 

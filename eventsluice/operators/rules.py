@@ -19,7 +19,7 @@ MAX_RULES = 10_000
 
 @dataclass(frozen=True)
 class Rule:
-    """For events of type ``evtt``, ``json_key`` becomes ``column_name``; ``default_text`` stands in for an absent key."""
+    """In events of type ``evtt``, ``json_key`` becomes ``column_name``, or ``default_text`` does if it is absent."""
 
     rule_id: int
     evtt: str
@@ -60,8 +60,10 @@ def parse_ruled(records: DataFrame, rules: Rules) -> DataFrame:
 def as_columns(parsed: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Parsed records of one event type as the common fields and one column per rule, null where the value is unfit."""
     looked_up, found = look_up(parsed, (rule.json_key for rule in rules))
-    texts = {rule: found[rule.json_key].string(rule.default_text) for rule in rules}
-    values = ((json_text.long_value(text) if rule.is_long else text).alias(rule.column_name) for rule, text in texts.items())
+    values = []
+    for rule in rules:
+        text = found[rule.json_key].string(rule.default_text)
+        values.append((json_text.long_value(text) if rule.is_long else text).alias(rule.column_name))
     return looked_up.select(*COMMON_FIELDS, *values)
 
 
@@ -74,8 +76,8 @@ def avro_schema(rules: Sequence[Rule]) -> str:
 def as_outcomes(parsed: DataFrame, rules: Rules) -> DataFrame:
     """One row per parsed record and rule of its type, which tells a real null from a default and from an unfit value.
 
-    After ``rule_id`` and the common fields come ``status`` (``given``, ``default`` or ``invalid``), ``string_value`` and
-    ``long_value``. The rules are a constant of the plan, so nothing is joined or shuffled.
+    After ``rule_id`` and the common fields come ``status`` (``given``, ``default`` or ``invalid``), ``string_value``
+    and ``long_value``. The rules are a constant of the plan, so nothing is joined or shuffled.
     """
     listed = {evtt: [_as_constant(rule) for rule in own] for evtt, own in rules.items()}
     entry = "rule_id: long, raw_key: string, is_long: boolean, default_text: string"

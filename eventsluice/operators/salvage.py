@@ -16,7 +16,7 @@ _FORM_FIELD = r"[\w.%+~-]++=[^&]*+"
 
 
 def salvage_events(broken: DataFrame) -> DataFrame:
-    """Records whose ``data`` is no strict JSON object, with the ``repair`` that fits, the parsed keys and ``recovered``.
+    """Records whose ``data`` is no strict JSON object, with their ``repair``, parsed keys and ``recovered``.
 
     The repairs are:
 

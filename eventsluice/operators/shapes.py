@@ -97,9 +97,10 @@ def shape_families(records: DataFrame, min_similarity: float = 0.5) -> DataFrame
     """Group the payloads that are JSON objects into families of similar shape, whatever their event type says.
 
     Each shape joins the most similar shape that it is a *variant* of, and a family is all shapes that lead to the same
-    one, its *core*. A variant differs by one key from a shape three times as common, or by several from one thirty times
-    as common; the case of keys doesn't count. So a key left out or an experiment's extra key stays with the layout that
-    it varies, while a layout with keys and traffic of its own starts a family, since it needs a schema of its own.
+    one, its *core*. A variant differs by one key from a shape three times as common, or by several from one thirty
+    times as common; the case of keys doesn't count. So a key left out or an experiment's extra key stays with the
+    layout that it varies, while a layout with keys and traffic of its own starts a family, since it needs a schema of
+    its own.
 
     There is one row per shape: ``family_id`` and ``core_keys``; the shape's ``keys``, its Jaccard ``similarity`` to the
     core and its ``records``; the ``usual_evtt`` among those and one ``example``. Candidates come from MinHash bands, in
@@ -141,7 +142,7 @@ def _count_shapes(records: DataFrame) -> DataFrame:
 
 
 def _varied_shapes(shapes: DataFrame, min_similarity: float) -> DataFrame:
-    """Each shape as a ``node``, with the shape that it varies as its ``parent``. Parents are more common, so no cycles."""
+    """Each shape as a ``node``, and the more common shape that it varies, if any, as its ``parent``."""
 
     def min_hash(number: Column, row: int) -> Column:
         return F.array_min(F.transform("folded", lambda key: F.xxhash64(key, number, F.lit(row))))

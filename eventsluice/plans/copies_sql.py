@@ -25,7 +25,8 @@ RETRY_BURSTS = f"""
     FROM (
         SELECT *, sum(starts) OVER (PARTITION BY {_ALIKE} ORDER BY tss) AS burst
         FROM (
-            SELECT *, CASE WHEN tss - lag(tss) OVER (PARTITION BY {_ALIKE} ORDER BY tss) <= 300 THEN 0 ELSE 1 END AS starts
+            SELECT *, CASE WHEN CAST(tss AS HUGEINT) - lag(tss) OVER (PARTITION BY {_ALIKE} ORDER BY tss) <= 300
+                           THEN 0 ELSE 1 END AS starts
             FROM (SELECT {_ALIKE}, tss, count(*) AS copies FROM {STAGED} GROUP BY ALL)))
     GROUP BY {_ALIKE}, burst"""
 
@@ -58,7 +59,8 @@ COUNTS_BY_INTERVAL = " UNION ALL ".join(
     f"""
     SELECT {seconds} AS interval_seconds, count(*) AS batches, {total("size")} AS records_in,
         {total("kept")} AS records_out, coalesce(max(size), 0) AS largest_batch
-    FROM (SELECT count(*) AS size, count(DISTINCT row({RECORD})) AS kept FROM {STAGED} GROUP BY {sql.batch_time(seconds)})"""
+    FROM (SELECT count(*) AS size, count(DISTINCT row({RECORD})) AS kept
+          FROM {STAGED} GROUP BY {sql.batch_time(seconds)})"""
     for seconds in (30, 300, 3600, 86400)
 )
 
@@ -99,7 +101,8 @@ COPY_DELAYS = f"""
         WINDOW record AS (PARTITION BY {RECORD})
         QUALIFY row_number() OVER (PARTITION BY {RECORD} ORDER BY batch_time) > 1),
     limits AS (
-        SELECT up_to_seconds, coalesce(up_to_seconds, 1e18) AS high, lag(up_to_seconds, 1, -1) OVER (ORDER BY high) AS low
+        SELECT up_to_seconds, coalesce(up_to_seconds, 1e18) AS high,
+            lag(up_to_seconds, 1, -1) OVER (ORDER BY high) AS low
         FROM (SELECT unnest([0, 60, 300, 900, 3600, 21600, 86400, 259200, NULL]) AS up_to_seconds))
     SELECT up_to_seconds, (SELECT count(*) FROM copies WHERE delay > low AND delay <= high) AS copies,
         (SELECT count(*) FROM copies WHERE delay <= high) / (SELECT nullif(count(*), 0) FROM copies) AS share_caught

@@ -15,7 +15,7 @@ SAMPLE_SIZE = 100
 
 
 def common_fields_union(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The common fields of the staged, stored and lobby feeds in one data set, with ``tsl`` and ``game`` where given."""
+    """The staged, stored and lobby feeds in one data set: their common fields, and ``tsl`` and ``game`` if given."""
     feeds = {
         "staged": staged(spark, data_dir),
         "stored": stored(spark, data_dir),
@@ -31,7 +31,8 @@ def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staging file with its record count, flagged if it is hidden, empty, unfinished or in an old folder."""
-    return delivery.file_audit(read_table(spark, data_dir, "staging_files"), read_table(spark, data_dir, "staged_events"))
+    listing = read_table(spark, data_dir, "staging_files")
+    return delivery.file_audit(listing, read_table(spark, data_dir, "staged_events"))
 
 
 def stranded_records_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Pieces of DuckDB SQL that the ``*_sql`` modules share. The archived tables are views under their own names.
 
-DuckDB's JSON reader forgives ``NaN`` and trailing commas, and respells numbers such as ``1e3``. The statements are exact
-for payloads without these; the tests cover those cases separately.
+DuckDB's JSON reader forgives ``NaN`` and trailing commas, and respells numbers such as ``1e3``. The statements are
+exact for payloads without these; the tests cover those cases separately.
 """
 
 from eventsluice.schemas import COMMON_FIELDS, EVENT_FIELDS, PARSED_FIELDS, RECORD_FIELDS

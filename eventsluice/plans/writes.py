@@ -1,6 +1,7 @@
 """Batch jobs on the archived tables. Each writes to a scratch folder and returns what it reads back from there."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,8 @@ def user_function_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def constant_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card-table messages with every field replaced by a constant: the data set's schema and size, and no content."""
     root, messages = scratch_folder(spark, "constants"), read_table(spark, data_dir, "table_messages")
-    write.write_transformed(
-        messages, lambda rows: transform.replace_with_constants(rows, MESSAGE_CONSTANTS), schemas.MESSAGE_SCHEMA, root, RUN_TIME
-    )
+    blank_out = partial(transform.replace_with_constants, constants=MESSAGE_CONSTANTS)
+    write.write_transformed(messages, blank_out, schemas.MESSAGE_SCHEMA, root, RUN_TIME)
     return _read_back(spark, root, schemas.MESSAGE_SCHEMA)
 
 
@@ -85,7 +85,8 @@ def avro_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_checked_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lobby feed under the envelope schema: matched by name, widened, and without the rows that lack a payload."""
     output, quarantine = _output_and_quarantine(spark)
-    write.write_checked(read_table(spark, data_dir, "lobby_events"), schemas.ENVELOPE_SCHEMA, output, quarantine, RUN_TIME)
+    feed = read_table(spark, data_dir, "lobby_events")
+    write.write_checked(feed, schemas.ENVELOPE_SCHEMA, output, quarantine, RUN_TIME)
     return _read_back(spark, output, schemas.ENVELOPE_SCHEMA)
 
 
@@ -113,7 +114,8 @@ def _quarantine_store(spark: SparkSession, data_dir: str, root: str) -> DataFram
 
 def parse_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored records that the parser rejects, whole, with their file and the reason."""
-    return _quarantine_store(spark, data_dir, scratch_folder(spark, "quarantine")).select("file_id", REASON, *RECORD_FIELDS)
+    rejects = _quarantine_store(spark, data_dir, scratch_folder(spark, "quarantine"))
+    return rejects.select("file_id", REASON, *RECORD_FIELDS)
 
 
 def quarantine_lenient_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +161,7 @@ def route_by_env_game(spark: SparkSession, data_dir: str) -> DataFrame:
     root, feed, by = scratch_folder(spark, "routed"), read_table(spark, data_dir, "lobby_events"), ("env", "game")
     store.route(feed, by, root, RUN_TIME)
     written = DatedDataSet(spark, root).read_matching(f"*/*/{ANY_DATE}", feed.schema)
-    found = written.groupBy(F.substring_index("folder", "/", len(by)).alias("route")).agg(F.count("*").alias("records_out"))
+    route = F.substring_index("folder", "/", len(by)).alias("route")
+    found = written.groupBy(route).agg(F.count("*").alias("records_out"))
     offered = feed.groupBy(*by).agg(F.count("*").alias("records_in")).withColumn("route", store.route_folder(by))
     return offered.join(found, "route", "left").drop("route").fillna({"records_out": 0})

@@ -63,7 +63,8 @@ LATEST_DELIVERIES = f"""
                           WHEN is_staged = 1 THEN 'updated' ELSE 'kept' END AS action
     FROM (SELECT {RECORD}, 0 AS is_staged FROM {STORED} UNION ALL SELECT {RECORD}, 1 FROM {STAGED})
     WINDOW event AS (PARTITION BY {EVENT})
-    QUALIFY row_number() OVER (PARTITION BY {EVENT} ORDER BY tsl DESC NULLS LAST, headers DESC NULLS LAST, is_staged) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY {EVENT} ORDER BY tsl DESC NULLS LAST, headers DESC NULLS LAST, is_staged) = 1"""
 
 REFILED_COUNTS = f"SELECT {sql.EVENT_DATE} AS event_date, folder_date, count(*) AS records FROM {STORED} GROUP BY ALL"
 

@@ -26,7 +26,7 @@ def _merged_estimate(sketch: Column) -> Column:
 
 
 def duplicate_rate(landed: DataFrame) -> DataFrame:
-    """The exact number of ``records`` and the estimated number of distinct ones, per landing date and overall (null)."""
+    """The number of ``records`` and an estimate of the distinct ones, per landing date and overall (null date)."""
     days = landed.groupBy(F.col("landed_at").cast("date").alias("day")).agg(
         F.count("*").alias("records"), _sketch(record_hash(RECORD_FIELDS))
     )
@@ -58,7 +58,7 @@ def active_players(records: DataFrame, window_days: int = 7) -> DataFrame:
 
 
 def lag_quantiles(landed: DataFrame) -> DataFrame:
-    """Per platform, the seconds that records take from the ``client`` to the server, and from there to their ``landing``."""
+    """Per platform, the seconds that records take from the ``client`` to the server, and on to their ``landing``."""
     server, client = (F.when(is_plausible(F.col(field)), F.col(field)) for field in ("tss", "tsc"))
     lags = {"client": server - client, "landing": epoch_seconds(F.col("landed_at")) - server}
     hops = [
@@ -104,9 +104,10 @@ def key_cardinality(records: DataFrame) -> DataFrame:
     # Hashed first, since the sketch would pass over empty text.
     value = F.when(json_text.is_string(raw), F.xxhash64(json_text.string_value(raw)))
     values = F.count(F.when(json_text.is_string(raw), True))
+    estimate = F.least(F.hll_sketch_estimate(F.hll_sketch_agg(value, _LOG_REGISTERS)), values)
     return (
         explode_members(with_members(records, "data"))
         .groupBy("evtt", "json_key")
-        .agg(values.alias("string_values"), F.least(F.hll_sketch_estimate(_sketch(value)), values).alias("distinct_estimate"))
+        .agg(values.alias("string_values"), estimate.alias("distinct_estimate"))
         .where("string_values > 0")
     )

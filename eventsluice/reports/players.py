@@ -80,8 +80,8 @@ def session_roots(records: DataFrame) -> DataFrame:
         records.where(F.col("snid").isNotNull()).groupBy("snid").agg(F.min("psnid").alias("psnid")), "sessions"
     )
     parents = sessions.select(F.col("snid").alias("parent"))
-    links = sessions.join(parents, F.col("psnid") == F.col("parent"), "left").select(F.col("snid").alias("node"), "parent")
-    return follow_links(links).toDF("snid", "root_snid", "depth")
+    links = sessions.join(parents, F.col("psnid") == F.col("parent"), "left")
+    return follow_links(links.select(F.col("snid").alias("node"), "parent")).toDF("snid", "root_snid", "depth")
 
 
 def identity_clusters(records: DataFrame) -> DataFrame:

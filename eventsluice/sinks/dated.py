@@ -36,6 +36,8 @@ from eventsluice.sources.folders import Dates, folder_pattern, read_folders
 
 log = logging.getLogger(__name__)
 
+# Up to this many folders or stamps, every task's share of each makes a file of good size without gathering.
+FEW_TARGETS = 3
 # Writing to many targets takes its time per file rather than per byte, so even small partitions deserve a task.
 GATHER_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
@@ -49,6 +51,16 @@ def new_write_id(kind: str = "batch") -> str:
     return f"{kind}.{uuid.uuid4().hex[:16]}"
 
 
+def _target(at: datetime | Column, folder: date | Column | None) -> str | Column:
+    """``<folder>/<stamp>``: text if it is the same for all rows, else an expression."""
+    if isinstance(at, datetime) and not isinstance(folder, Column):
+        return f"{folder or clock.as_utc(at).date()}/{clock.format_stamp(at)}"
+    time = clock.time_literal(at) if isinstance(at, datetime) else at
+    place = time.cast("date") if folder is None else F.lit(folder)
+    target = F.concat(place.cast("string"), F.lit("/"), clock.stamp(time))
+    return F.coalesce(target, F.raise_error("A row has no folder or no batch time"))
+
+
 @dataclass(frozen=True)
 class DataFile:
     """A file of a data set. ``batch_time`` and ``write_id`` are None if its name carries no stamp."""
@@ -77,14 +89,14 @@ class DatedDataSet:
         rows: DataFrame,
         at: datetime | Column | None = None,
         *,
-        folder: Column | None = None,
+        folder: date | Column | None = None,
         write_id: str | None = None,
         gather: bool = False,
     ) -> int:
         """Add ``rows`` and return how many were written. No rows give no file and no dated folder.
 
         :param at: the batch time that stamps the files: one time, a column, or None for now.
-        :param folder: each row's folder below the root; by default the date of ``at``.
+        :param folder: one date, or a column with each row's folder below the root; by default the date of ``at``.
         :param write_id: letters, digits, dots and underscores. Repeating a write with the same id adds nothing.
         :param gather: shuffle first, so that rows spread over many folders or stamps don't leave a file per task in
             each. Spark splits a folder that is too large for one task.
@@ -97,7 +109,7 @@ class DatedDataSet:
             return 0
         attempt = f"_pending/{write_id}-{uuid.uuid4().hex}"
         try:
-            written = self._write(rows, clock.utc_now() if at is None else at, folder, gather, attempt)
+            written = self._write(rows, _target(clock.utc_now() if at is None else at, folder), gather, attempt)
             if written:
                 self.folder.mark(f"{attempt}/{_COMPLETE}")
         except Exception:
@@ -134,14 +146,11 @@ class DatedDataSet:
         """The visible files of some dates, without those in folders below, such as a staging folder."""
         self.finish_pending()
         names = self.folder.glob(f"{folder_pattern(dates, suffix)}/*")
-        return [
-            DataFile.named(name)
-            for name in names
-            if not basename(name).startswith(HIDDEN_MARKS) and (name.endswith(".avro") or not self.folder.is_folder(name))
-        ]
+        visible = (name for name in names if not basename(name).startswith(HIDDEN_MARKS))
+        return [DataFile.named(name) for name in visible if name.endswith(".avro") or not self.folder.is_folder(name)]
 
     def read(self, dates: Dates = None, suffix: str = "") -> DataFrame:
-        """The records of some dates, after ``dt``, their folder's date, and their file's ``stamp`` and ``batch_time``."""
+        """The landed records of some dates, with their folder's ``dt``, their file's ``stamp`` and ``batch_time``."""
         landed = read_folders(self.spark, self.root, dates, suffix, self.schema)
         stamp = F.substring_index("file_name", "-", 4)
         placed = {"dt": F.col("folder_date"), "stamp": stamp, "batch_time": clock.stamp_time(stamp)}
@@ -161,23 +170,19 @@ class DatedDataSet:
         stamp = F.substring_index("_metadata.file_name", "-", 4)
         return records.withColumns({"dt": day, "batch_time": clock.stamp_time(stamp)})
 
-    def _write(self, rows: DataFrame, at: datetime | Column, folder: Column | None, gather: bool, attempt: str) -> int:
-        path, partition_by = self.folder.path(attempt), None
-        if isinstance(at, datetime) and folder is None:
+    def _write(self, rows: DataFrame, target: str | Column, gather: bool, attempt: str) -> int:
+        path, partition_by = self.folder.path(attempt), []
+        if isinstance(target, str):
             # All rows go to one place, which spares the tasks a sort by target.
-            path += f"/{_TARGET}=" + quote(f"{clock.as_utc(at).date()}/{clock.format_stamp(at)}", safe="")
+            path, gather = f"{path}/{_TARGET}={quote(target, safe='')}", False
         else:
-            time = clock.time_literal(at) if isinstance(at, datetime) else at
-            place = (time.cast("date") if folder is None else folder).cast("string")
-            target = F.concat(place, F.lit("/"), clock.stamp(time))
-            rows = rows.withColumn(_TARGET, F.coalesce(target, F.raise_error("A row has no folder or no batch time")))
-            partition_by = _TARGET
+            rows, partition_by = rows.withColumn(_TARGET, target), [_TARGET]
         if self.schema:
-            rows = conform(rows, self.schema, keep=[partition_by] if partition_by else [])
+            rows = conform(rows, self.schema, keep=partition_by)
         if gather:
-            rows = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+            rows = rows.hint("rebalance", _TARGET)
         counted = Observation()
-        with settings(rows.sparkSession, GATHER_SETTINGS if gather and partition_by else {}):
+        with settings(rows.sparkSession, GATHER_SETTINGS if gather else {}):
             write_avro(rows.observe(counted, F.count("*").alias("rows")), path, self.schema, partition_by)
         return counted.get["rows"]
 

@@ -1,11 +1,15 @@
 """Avro files and Avro schemas."""
 
 import json
+from collections.abc import Sequence
+from posixpath import basename, dirname
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from eventsluice.filesystem import Folder
+
 # The short name "avro" needs the separate spark-avro module; the class itself ships with Spark 4.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -17,6 +21,11 @@ _WRITE_OPTIONS = {
 }
 
 
+def read_schema(spark: SparkSession, path: str) -> str:
+    """The text of a schema file on any Hadoop file system."""
+    return Folder(spark, dirname(path) or ".").read_text(basename(path))
+
+
 def struct_type(spark: SparkSession, schema: str) -> StructType:
     """The Spark type of an Avro record schema. A field's default, if it has one, is JSON text in its metadata."""
     parsed = getattr(spark._jvm, "org.apache.avro.Schema$Parser")().parse(schema)
@@ -57,9 +66,9 @@ def read_avro(spark: SparkSession, paths: str | list[str], schema: str | StructT
     return reader.load(paths)
 
 
-def write_avro(rows: DataFrame, path: str, schema: str | None = None, partition_by: str | None = None) -> None:
+def write_avro(rows: DataFrame, path: str, schema: str | None = None, partition_by: Sequence[str] = ()) -> None:
     """Write a new folder of Snappy Avro files that embed ``schema``, or one derived from the columns."""
     writer = rows.write.format(AVRO).options(**_WRITE_OPTIONS)
     if schema:
         writer = writer.option("avroSchema", schema)
-    writer.save(path, partitionBy=partition_by)
+    writer.save(path, partitionBy=list(partition_by) or None)

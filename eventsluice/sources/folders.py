@@ -10,7 +10,6 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.functions.clock import as_utc, from_epoch_micros
@@ -21,8 +20,8 @@ from eventsluice.sources.avro import AVRO, read_avro, struct_type
 ORIGIN_COLUMNS = ("file_id", "folder_date", "file_name", "landed_at")
 ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
-# Spark would otherwise pass over a file that arrives with a modification time a week older than the newest one's.
-_MAX_FILE_AGE = "36500d"
+# In days. Left to itself, Spark passes over a file whose modification time is a week older than the newest one's.
+_FOR_GOOD = 36_500
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 Dates = Iterable[date] | str | None
@@ -64,20 +63,30 @@ def watch_folders(
     schema: str = ENVELOPE_SCHEMA,
     since: datetime | None = None,
     max_files_per_trigger: int | None = None,
+    remember_days: int | None = None,
 ) -> DataFrame:
     """A stream of the landed records in files that arrive from ``since`` on, oldest file first.
 
     Folders are followed as they appear, past midnight too. Every trigger lists all that match ``dates``, so give a
-    narrower glob where the root keeps a long history.
+    narrower glob where the root keeps a long history. Spark remembers the name of every file it has read. With
+    ``remember_days`` it forgets those that are that much older than the newest, and passes over any such file.
     """
     reader = spark.readStream.format(AVRO).schema(struct_type(spark, schema))
-    return _with_origin(_watch(spark, reader, root, dates, suffix, since, max_files_per_trigger), suffix)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    scan = reader.option("maxFileAge", f"{remember_days or _FOR_GOOD}d").load(_pattern(spark, root, dates, suffix))
+    if since:
+        # Compared on the file's own attribute, so that Spark passes over older files without opening them.
+        start = F.lit(f"{as_utc(since).isoformat()}Z").cast("timestamp")
+        scan = scan.where(F.col("_metadata.file_modification_time") >= start)
+    return _with_origin(scan, suffix)
 
 
 def watch_listing(spark: SparkSession, root: str, dates: Dates = None, suffix: str = "") -> DataFrame:
     """A stream with one row per arriving file, even one without records: the four origin columns and its ``path``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
-    return _with_origin(_watch(spark, reader, root, dates, suffix), suffix).select(*ORIGIN_COLUMNS, "path")
+    scan = reader.option("maxFileAge", f"{_FOR_GOOD}d").load(_pattern(spark, root, dates, suffix))
+    return _with_origin(scan, suffix).select(*ORIGIN_COLUMNS, "path")
 
 
 def read_listed(files: DataFrame, schema: str = ENVELOPE_SCHEMA) -> DataFrame:
@@ -86,24 +95,8 @@ def read_listed(files: DataFrame, schema: str = ENVELOPE_SCHEMA) -> DataFrame:
     return read_avro(files.sparkSession, paths, schema).select(_file_id().alias("file_id"), "*")
 
 
-def _watch(
-    spark: SparkSession,
-    reader: DataStreamReader,
-    root: str,
-    dates: Dates,
-    suffix: str,
-    since: datetime | None = None,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pattern = f"{literal_glob(Folder(spark, root).root)}/{folder_pattern(dates, suffix)}"
-    scan = reader.option("maxFileAge", _MAX_FILE_AGE).load(pattern)
-    if since is None:
-        return scan
-    # Compared on the file's own attribute, so that Spark passes over older files without opening them.
-    start = F.lit(f"{as_utc(since).isoformat()}Z").cast("timestamp")
-    return scan.where(F.col("_metadata.file_modification_time") >= start)
+def _pattern(spark: SparkSession, root: str, dates: Dates, suffix: str) -> str:
+    return f"{literal_glob(Folder(spark, root).root)}/{folder_pattern(dates, suffix)}"
 
 
 def _file_id() -> Column:

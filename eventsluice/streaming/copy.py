@@ -46,8 +46,8 @@ def start_transform_job(
 ) -> StreamingQuery:
     """Watch ``<input_root>/<date>/<suffix>`` and append what ``transform`` makes of the landed records.
 
-    The transformation must keep ``landed_at``, which decides the batch that a row is stamped with. Any other column that
-    ``output_schema`` lacks is dropped.
+    The transformation must keep ``landed_at``, which decides the batch that a row is stamped with. Any other column
+    that ``output_schema`` lacks is dropped.
     """
     job = StreamJob(spark, "transform", output_root, options, reads=f"{input_root}/{suffix}")
     output = DatedDataSet(spark, output_root, output_schema)
@@ -79,13 +79,15 @@ def start_logged_copy_job(
             if not listed.count():
                 return
             files, records = listed.select("file_id", "batch_time"), records_of(listed)
-            output.append(records.join(files, "file_id"), F.col("batch_time"), write_id=job.write_id(trigger), gather=True)
+            arrived = records.join(files, "file_id")
+            output.append(arrived, F.col("batch_time"), write_id=job.write_id(trigger), gather=True)
+            counted = files.join(arrived.groupBy("file_id").count(), "file_id", "left")
             figures = {
                 "files": F.lit(1).cast("long"),
                 "empty_files": F.isnull("count").cast("long"),
                 "records": F.coalesce("count", F.lit(0)),
             }
-            intervals.upsert(files.join(records.groupBy("file_id").count(), "file_id", "left").withColumns(figures), trigger)
+            intervals.upsert(counted.withColumns(figures), trigger)
 
     return job.start(visible(listing).withColumn("batch_time", job.batch_time()), handle)
 

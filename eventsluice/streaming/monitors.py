@@ -99,9 +99,9 @@ class SessionSummary(Monitor):
 
     def changes(self, landed: DataFrame) -> DataFrame:
         in_session = landed.dropna(subset=["chid", "snid"]).where(clock.is_plausible(F.col("tss")))
-        return first_arrivals(in_session, EVENT_FIELDS, "tss", self.keys).select(
-            *self.keys, F.lit(1).cast("long").alias("events"), F.col("tss").alias("first_tss"), F.col("tss").alias("last_tss")
-        )
+        figures = {"events": F.lit(1).cast("long"), "first_tss": F.col("tss"), "last_tss": F.col("tss")}
+        events = first_arrivals(in_session, EVENT_FIELDS, "tss", self.keys)
+        return events.withColumns(figures).select(*self.keys, *figures)
 
     def read(self) -> DataFrame:
         return (

@@ -48,6 +48,7 @@ class StreamOptions:
         and is remembered from then on; a restart can't change it.
     :param dates: the dated folders to watch, as a list or a glob; all by default.
     :param max_files_per_trigger: a bound on the size of one trigger. Files beyond it wait for the next.
+    :param remember_days: a bound on how long the names of files are remembered; see :func:`watch_folders`.
     :param checkpoint: the folder for the job's progress; by default a hidden one in its output.
     """
 
@@ -56,6 +57,7 @@ class StreamOptions:
     first_start: datetime | None = None
     dates: Dates = None
     max_files_per_trigger: int | None = None
+    remember_days: int | None = None
     checkpoint: str | None = None
 
 
@@ -78,10 +80,8 @@ class StreamJob:
 
     def watch(self, root: str, suffix: str = "", schema: str = ENVELOPE_SCHEMA) -> DataFrame:
         """The landed records of the files that arrive from the job's first start on."""
-        options = self.options
-        return watch_folders(
-            self.spark, root, options.dates, suffix, schema, self.first_start, options.max_files_per_trigger
-        )
+        limits = self.options.max_files_per_trigger, self.options.remember_days
+        return watch_folders(self.spark, root, self.options.dates, suffix, schema, self.first_start, *limits)
 
     def batch_time(self) -> Column:
         return clock.batch_time(F.col("landed_at"), self.options.interval_seconds)
@@ -94,7 +94,9 @@ class StreamJob:
         """Whether a write id is this job's, from another trigger."""
         return bool(write_id) and write_id.startswith(f"{self.id}.") and write_id != self.write_id(trigger)
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], object], stateful: bool = False) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], object], stateful: bool = False
+    ) -> StreamingQuery:
         """Call ``handle`` with each trigger's rows and number. After a crash the last trigger is handled again."""
 
         def on_trigger(rows: DataFrame, trigger: int) -> None:
@@ -102,7 +104,7 @@ class StreamJob:
                 if not stateful:
                     handle(rows, trigger)
                     return
-                # Computing the rows is what updates the state: it must happen exactly once, even if no write needs them.
+                # Computing the rows is what updates the state: it must happen once, even if no write needs them.
                 with cached(rows):
                     rows.count()
                     handle(rows, trigger)
@@ -120,9 +122,9 @@ class StreamJob:
 def first_arrivals(stream: DataFrame, fields: Sequence[str], time: str, carry: Sequence[str] = ()) -> DataFrame:
     """Each distinct combination of ``fields`` once, in the trigger that first holds it, however late its copies come.
 
-    The columns are its ``digest``, the fields in ``carry``, and its earliest ``time`` in that trigger; the state holds no
-    more than these. Unlike ``dropDuplicates``, an aggregation picks the earliest copy, and merges the copies of a hot
-    record before the shuffle. Start the job with ``stateful=True``.
+    The columns are its ``digest``, the fields in ``carry``, and its earliest ``time`` in that trigger; the state holds
+    no more than these. Unlike ``dropDuplicates``, an aggregation picks the earliest copy, and merges the copies of a
+    hot record before the shuffle. Start the job with ``stateful=True``.
     """
     return (
         stream.withColumn("_trigger", F.current_timestamp())

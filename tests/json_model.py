@@ -7,9 +7,12 @@ from fractions import Fraction
 
 _SPACE = re.compile(r"[ \t\r\n]*")
 
-KEYS = ["value", "ts_client_device", "event_name", "Value", "", "a/b", "t~", "é", 'q"', "b\\", "\x1e", "\x1f", "k:", "🎲"]
-STRINGS = ["", "12", "+12", "012", " 12", "1.5", "a b", 'say "hi"', "{[", "]}", '","value":"x', "\\", "\n", "\x1e", "大厅", "🎲"]
-LITERALS = ["0", "-0", "12", "12.0", "1.50", "1e3", "1E+3", "-2.5e-1", "100", "9223372036854775808", "true", "false", "null"]
+KEYS = ["value", "ts_client_device", "event_name"]
+KEYS += ["Value", "", "a/b", "t~", "é", 'q"', "b\\", "\x1e", "\x1f", "k:", "🎲"]
+STRINGS = ["", "12", "+12", "012", " 12", "1.5"]
+STRINGS += ["a b", 'say "hi"', "{[", "]}", '","value":"x', "\\", "\n", "\x1e", "大厅", "🎲"]
+LITERALS = ["0", "-0", "12", "12.0", "1.50", "1e3", "1E+3", "-2.5e-1", "100", "9223372036854775808"]
+LITERALS += ["true", "false", "null"]
 
 
 def _refuse(constant):
@@ -55,7 +58,9 @@ def leaves(raw, path=""):
     for key, child in children.items():
         yield from leaves(child, f"{path}/{str(key).replace('~', '~0').replace('/', '~1')}")
     if path and not children:
-        kind = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}.get(raw[0], "number")
+        kind = {
+            '"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null",
+        }.get(raw[0], "number")
         text = json.loads(raw) if kind == "string" else raw if kind == "boolean" else None
         yield path, kind, text, float(raw) if kind == "number" else None
 
@@ -95,7 +100,9 @@ def random_documents(count, seed=7):
 
     def damage(text):
         cut = chance.randrange(len(text) + 1)
-        insert = chance.choice(["", "", '"', ",", ":", "[", "]", "{", "}", "0", "-", ".", "\n", "'", "\\", "\x1e", "\x1f"])
+        insert = chance.choice(
+            ["", "", '"', ",", ":", "[", "]", "{", "}", "0", "-", ".", "\n", "'", "\\", "\x1e", "\x1f"]
+        )
         return chance.choice([text[:cut], text[:cut] + insert + text[cut:], text[:cut] + insert + text[cut + 1 :]])
 
     texts = (gap() + document(chance.choice([0, 1, 2, 6])) + gap() for _ in range(count))

@@ -1,4 +1,5 @@
 import logging
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -45,17 +46,23 @@ def test_an_empty_batch_is_no_error(spark, tmp_path):
 def test_constants_replace_every_field(spark, tmp_path):
     constants = {"test1": "hello", "test2": 999999999999, "test3": 21}
     rows = spark.createDataFrame([("test", 1234566, 1), (None, None, None)], SIMPLE_COLUMNS)
-    write.write_transformed(rows, lambda rows: replace_with_constants(rows, constants), SIMPLE, str(tmp_path), at("12:00"))
+    write.write_transformed(
+        rows, lambda rows: replace_with_constants(rows, constants), SIMPLE, str(tmp_path), at("12:00")
+    )
     assert_same_rows(day_folder(spark, tmp_path), [("hello", 999999999999, 21)] * 2)
 
 
 def test_a_record_function_is_applied_to_every_row(spark, tmp_path):
     rows = spark.createDataFrame([(1,), (1,), (2,)], "n int")
-    write.write_mapped(rows, lambda row: {"test3": row["n"], "test2": None, "test1": "é"}, SIMPLE, str(tmp_path), at("12:00"))
+    write.write_mapped(
+        rows, lambda row: {"test3": row["n"], "test2": None, "test1": "é"}, SIMPLE, str(tmp_path), at("12:00")
+    )
     assert_same_rows(day_folder(spark, tmp_path), [("é", None, 1), ("é", None, 1), ("é", None, 2)])
 
 
-@pytest.mark.parametrize("result", [None, {}, {"n": 1, "spare": 1}, {"n": "1"}, {"n": 1.5}, {"n": 2**31}, {"n": None}], ids=str)
+@pytest.mark.parametrize(
+    "result", [None, {}, {"n": 1, "spare": 1}, {"n": "1"}, {"n": 1.5}, {"n": 2**31}, {"n": None}], ids=str
+)
 def test_an_unfit_result_of_a_record_function_fails_the_write(spark, tmp_path, result):
     schema = record_schema("Number", [{"name": "n", "type": "int"}])
     with pytest.raises(PySparkException, match="SchemaMismatch"):
@@ -65,7 +72,13 @@ def test_an_unfit_result_of_a_record_function_fails_the_write(spark, tmp_path, r
 
 @pytest.mark.parametrize(
     ("ip", "network"),
-    [("192.0.2.175", "192.0.2.0"), ("999.0.2.007", "999.0.2.0"), ("192.0.2.1\n", None), ("2001:db8::1", None), (None, None)],
+    [
+        ("192.0.2.175", "192.0.2.0"),
+        ("999.0.2.007", "999.0.2.0"),
+        ("192.0.2.1\n", None),
+        ("2001:db8::1", None),
+        (None, None),
+    ],
 )
 def test_only_plain_ipv4_addresses_have_a_network(ip, network):
     masked = mask_record(record(ip=ip, data="é"))
@@ -76,7 +89,17 @@ def test_nested_records_come_back_exactly(spark, tmp_path):
     rows = [
         (None,) * 9,
         (1, 2, datetime(2024, 3, 10, 2, 30, 0, 1), (None, None, None), [], [], True, Decimal("-0.01"), b""),
-        (1, 2, datetime(1500, 1, 1), ("", 0, (None, None)), [None, float("nan"), 1e-300], [None, (None, "")], False, None, b"\0\xff"),
+        (
+            1,
+            2,
+            datetime(1500, 1, 1),
+            ("", 0, (None, None)),
+            [None, float("nan"), 1e-300],
+            [None, (None, "")],
+            False,
+            None,
+            b"\0\xff",
+        ),
     ]
     reports = spark.createDataFrame(rows, TABLES["device_reports"])
     DatedDataSet(spark, str(tmp_path), schemas.DEVICE_REPORT_SCHEMA).append(reports, at("12:00"))
@@ -105,9 +128,24 @@ def test_a_finished_batch_is_not_appended_again(spark, tmp_path):
 
 @pytest.mark.parametrize("width", ["int", "long"])
 def test_a_lobby_event_becomes_a_parsed_event(spark, tmp_path, width):
-    common = ("lobby", 1460057037, 1459972535, 0, None, "id::0001", 49358176, "iOS", "9.2.2", "192.0.2.175", None, "22295", None, 0)
+    common = (
+        "lobby",
+        1460057037,
+        1459972535,
+        0,
+        None,
+        "id::0001",
+        49358176,
+        "iOS",
+        "9.2.2",
+        "192.0.2.175",
+        None,
+        "22295",
+        None,
+        0,
+    )
     data = '{"value":"slots","ts_client_device":"1459521025","event_name":"return_to_lobby"}'
-    columns = TABLES["lobby_events"].replace("tss int, tsc int", f"tss {width}, tsc {width}").replace("chid long", f"chid {width}")
+    columns = re.sub(r"\b(tss|tsc|chid) \w+", rf"\1 {width}", TABLES["lobby_events"])
     feed = spark.createDataFrame([(*common, data, "prod", "demo"), (*common, None, "prod", "demo")], columns)
     output, quarantine = str(tmp_path / "out"), str(tmp_path / "quarantine")
     assert parse.write_parsed_events(feed, output, quarantine, at("12:00")) == write.SplitCounts(1, 1)
@@ -118,7 +156,11 @@ def test_a_lobby_event_becomes_a_parsed_event(spark, tmp_path, width):
 
 
 def test_each_event_type_with_rules_gets_its_own_data_set(spark, tmp_path):
-    rules = [(1, "spin", "bet", "bet", "long", "0"), (2, "../Up", "a", "a", "string", "-"), (3, "never", "a", "a", "long", None)]
+    rules = [
+        (1, "spin", "bet", "bet", "long", "0"),
+        (2, "../Up", "a", "a", "string", "-"),
+        (3, "never", "a", "a", "long", None),
+    ]
     records = landed(spark, [record(evtt="spin", data='{"bet":"5"}'), record(evtt="../Up"), record()])
     loaded = load_rules(spark.createDataFrame(rules, TABLES["promotion_rules"]))
     parse.write_by_rules(records, loaded, str(tmp_path), at("12:00"))
@@ -132,7 +174,9 @@ def test_each_event_type_with_rules_gets_its_own_data_set(spark, tmp_path):
 def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
     output, quarantine = tmp_path / "out", tmp_path / "quarantine"
     for day in (DAY, NEXT_DAY):
-        parse.write_parsed_events(landed(spark, [record(chid=0), record(tss=None)]), str(output), str(quarantine), at("12:00", day))
+        parse.write_parsed_events(
+            landed(spark, [record(chid=0), record(tss=None)]), str(output), str(quarantine), at("12:00", day)
+        )
     untouched = [name for name in data_files(tmp_path) if f"/{NEXT_DAY}/" in name]
     stored = landed(spark, [record(), record(), record(tsl=9), record(data="x"), record(chid=7, folder_date=NEXT_DAY)])
     for _ in range(2):
@@ -143,7 +187,13 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
 
 
 def test_compaction_can_stop_midway_and_be_run_again(spark, tmp_path, monkeypatch):
-    files = {f"{DAY}/a b.avro": [1, 2], f"{DAY}/no-dot": [2, 3], f"{DAY}/_c.avro": [4], f"{DAY}/staging/d.avro": [5], f"{NEXT_DAY}/e.avro": [1]}
+    files = {
+        f"{DAY}/a b.avro": [1, 2],
+        f"{DAY}/no-dot": [2, 3],
+        f"{DAY}/_c.avro": [4],
+        f"{DAY}/staging/d.avro": [5],
+        f"{NEXT_DAY}/e.avro": [1],
+    }
     for name, characters in files.items():
         land(spark, tmp_path / name, [record(chid=chid) for chid in characters], at("09:00"))
     expected = [(DAY, 1), (DAY, 2), (DAY, 3), (NEXT_DAY, 1)]
@@ -176,7 +226,12 @@ def test_merging_adds_only_what_the_store_lacks(spark, tmp_path):
 def test_an_older_delivery_never_replaces_a_newer_one(spark, tmp_path):
     events = store.EventTable(spark, str(tmp_path))
     events.merge(landed(spark, [record(chid=chid, tsl=5, headers="m") for chid in (1, 2, 3)]))
-    week = [record(chid=1, tsl=None, headers="z"), record(chid=2, tsl=5, headers="n"), record(chid=3, tsl=5, headers="m"), record(chid=4)]
+    week = [
+        record(chid=1, tsl=None, headers="z"),
+        record(chid=2, tsl=5, headers="n"),
+        record(chid=3, tsl=5, headers="m"),
+        record(chid=4),
+    ]
     expected = [(1, 5, "m", "kept"), (2, 5, "n", "updated"), (3, 5, "m", "kept"), (4, None, None, "inserted")]
     for _ in range(2):
         events.merge(landed(spark, week))
@@ -185,7 +240,9 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, tmp_path):
 
 
 def test_records_are_refiled_by_event_date_with_their_first_date(spark, tmp_path):
-    store.refile_by_event_date(landed(spark, [record(tss=86_399), record(tss=None), record(tss=1_709_510_400_000)]), str(tmp_path))
+    store.refile_by_event_date(
+        landed(spark, [record(tss=86_399), record(tss=None), record(tss=1_709_510_400_000)]), str(tmp_path)
+    )
     assert {name.split("/")[0] for name in data_files(tmp_path)} == {"1970-01-01", "unknown"}
     found = store.read_refiled(spark, str(tmp_path)).select("event_date", "folder_date")
     assert_same_rows(found, [(date(1970, 1, 1), DAY), (None, DAY), (None, DAY)])
@@ -194,7 +251,8 @@ def test_records_are_refiled_by_event_date_with_their_first_date(spark, tmp_path
 def test_different_routes_never_share_a_folder(spark, tmp_path):
     names = [None, "", "~null", "live", "Live", "live ", "live.", "a/b", "..", "_x", "café", "café", "x" * 300]
     pairs = [(name, name) for name in names] + [("a", "b/c"), ("a/b", "c")]
-    assert store.route(spark.createDataFrame(pairs * 2, "env string, game string"), ["env", "game"], str(tmp_path), at("12:00")) == len(pairs)
+    feed = spark.createDataFrame(pairs * 2, "env string, game string")
+    assert store.route(feed, ["env", "game"], str(tmp_path), at("12:00")) == len(pairs)
     folders = {name.rpartition("/")[0].lower() for name in data_files(tmp_path)}
     assert len(folders) == len(pairs) and f"live/live/{DAY}" in folders
     assert {folder.count("/") for folder in folders} == {2}

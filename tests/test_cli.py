@@ -11,7 +11,9 @@ ONE_DAY = ["--first", str(DAY), "--last", str(DAY)]
 def test_a_day_from_staging_to_backfill(spark, tmp_path):
     root, parsed = str(tmp_path / "root"), str(tmp_path / "parsed")
     for clock in ("10:00", "11:00"):
-        land(spark, tmp_path / f"root/{DAY}/staging/{clock[:2]}.avro", [record(), record(), record(chid=None)], at(clock))
+        land(
+            spark, tmp_path / f"root/{DAY}/staging/{clock[:2]}.avro", [record(), record(), record(chid=None)], at(clock)
+        )
 
     def characters():
         return read_folders(spark, parsed, schema=PARSED_EVENT_SCHEMA).select("chid")

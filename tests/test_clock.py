@@ -30,13 +30,17 @@ def test_batches_and_stamps_ignore_the_session_zone(spark, zone):
 def test_stamps_are_the_same_in_spark_and_python(spark):
     time = datetime(2024, 3, 10, 2, 5, 9, 67_000)
     assert clock.format_stamp(time) == "2024-03-10-2.5.9.67"
-    assert clock.format_stamp(time.replace(tzinfo=UTC).astimezone(timezone(timedelta(hours=9)))) == "2024-03-10-2.5.9.67"
+    assert clock.format_stamp(
+        time.replace(tzinfo=UTC).astimezone(timezone(timedelta(hours=9)))
+    ) == "2024-03-10-2.5.9.67"
     assert clock.parse_stamp("2024-03-10-2.5.9.67") == time
     found = spark.range(1).select(clock.stamp(clock.time_literal(time)), clock.stamp_time(F.lit("events.avro")))
     assert_same_rows(found, [("2024-03-10-2.5.9.67", None)])
 
 
 def test_only_plausible_seconds_have_a_date(spark):
-    dates = {-1: None, 0: date(1970, 1, 1), 4102444799: date(2099, 12, 31), 4102444800: None, 2**63 - 1: None, None: None}
+    dates = {
+        -1: None, 0: date(1970, 1, 1), 4102444799: date(2099, 12, 31), 4102444800: None, 2**63 - 1: None, None: None,
+    }
     seconds = spark.createDataFrame([(second,) for second in dates], "second long")
     assert_same_rows(seconds.select("second", clock.event_date(F.col("second"))), dates.items())

@@ -35,11 +35,20 @@ def test_nested_nulls_and_doubles_are_compared_by_value(spark):
     nan = float("nan")
     rows = [(None, None, None), ((None,), None, None), ((nan,), [nan, 0.0], ["b", None, "a"]), ((nan,), [0.0, nan], [])]
     copies = [((nan,), [nan, -0.0], ["a", "b", None]), (None, None, None)]
-    reports = spark.createDataFrame(rows + copies, "device struct<load: double>, frames array<double>, tags array<string>")
-    distinct = dedup.drop_copies(reports, unordered=["tags"]).select(F.isnull("device"), "device.load", "frames", "tags")
+    reports = spark.createDataFrame(
+        rows + copies, "device struct<load: double>, frames array<double>, tags array<string>"
+    )
+    distinct = dedup.drop_copies(reports, unordered=["tags"]).select(
+        F.isnull("device"), "device.load", "frames", "tags"
+    )
     assert_same_rows(
         distinct,
-        [(True, None, None, None), (False, None, None, None), (False, nan, [nan, 0.0], [None, "a", "b"]), (False, nan, [0.0, nan], [])],
+        [
+            (True, None, None, None),
+            (False, None, None, None),
+            (False, nan, [nan, 0.0], [None, "a", "b"]),
+            (False, nan, [0.0, nan], []),
+        ],
     )
 
 
@@ -77,7 +86,8 @@ def test_bursts_of_retries_match_a_plain_loop(spark, gap):
 
 
 def test_broken_payloads_equal_only_identical_text(spark):
-    payloads = ['{"a":1,"b":"é"}', '{ "b":"\\u00e9", "a":1.0 }', '{"a":1,"b":"é"}', '{"a":"1","b":"é"}', "[1]", "[ 1]", "[1]"]
+    objects = ['{"a":1,"b":"é"}', '{ "b":"\\u00e9", "a":1.0 }', '{"a":1,"b":"é"}', '{"a":"1","b":"é"}']
+    payloads = [*objects, "[1]", "[ 1]", "[1]"]
     groups = dedup.collapse_equivalent_payloads(landed(spark, [record(data=data) for data in payloads]))
     assert_same_rows(
         groups.select("data", "spellings", "deliveries"),
@@ -95,13 +105,19 @@ def test_equivalent_payloads_of_the_staged_week_match_a_plain_loop(spark, data_d
 
 def test_leaves_of_the_stored_week_match_a_plain_loop(spark, data_dir, duck):
     rows = duck.execute(f"SELECT chid, tss, data FROM {STORED}").fetchall()
-    expected = [(chid, tss, *leaf) for chid, tss, data in rows if json_model.is_object(data) for leaf in json_model.leaves(data)]
+    expected = [
+        (chid, tss, *leaf) for chid, tss, data in rows if json_model.is_object(data) for leaf in json_model.leaves(data)
+    ]
     assert_same_rows(payload_flatten(spark, data_dir), expected)
 
 
 def test_unseen_records_tell_null_from_empty_and_field_from_field(spark):
     known = [record(rid="a", bfg=None), record(rid="b", tsl=1)]
-    offered = [*known, record(rid=None, bfg="a"), record(rid="a", bfg=""), record(rid="b", tsl=2, landed_at=at("09:00"))]
+    offered = [
+        *known, record(rid=None, bfg="a"), record(rid="a", bfg=""), record(rid="b", tsl=2, landed_at=at("09:00")),
+    ]
     offered.append(record(rid="b", tsl=2, landed_at=at("08:00")))
     unseen = dedup.unseen_records(landed(spark, offered), landed(spark, known)).select("rid", "bfg", "tsl", "landed_at")
-    assert_same_rows(unseen, [(None, "a", None, at("00:00:10")), ("a", "", None, at("00:00:10")), ("b", None, 2, at("08:00"))])
+    assert_same_rows(
+        unseen, [(None, "a", None, at("00:00:10")), ("a", "", None, at("00:00:10")), ("b", None, 2, at("08:00"))]
+    )

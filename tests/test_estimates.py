@@ -24,9 +24,9 @@ def near(exact, share):
 
 
 def test_duplicate_rate(spark, data_dir, duck):
-    exact = duck.execute(
-        f"SELECT CAST(landed_at AS DATE) AS dt, count(*), count(DISTINCT row({RECORD})) FROM {STAGED} GROUP BY ROLLUP (dt)"
-    ).fetchall()
+    exact = duck.execute(f"""
+        SELECT CAST(landed_at AS DATE) AS dt, count(*), count(DISTINCT row({RECORD}))
+        FROM {STAGED} GROUP BY ROLLUP (dt)""").fetchall()
     found = {row.dt: row for row in estimates.approx_duplicate_rate(spark, data_dir).collect()}
     assert set(found) == {day for day, *_ in exact}
     for day, records, distinct in exact:
@@ -64,7 +64,9 @@ def test_lag_quantiles(spark, data_dir, duck):
     for plt, hop, samples, *quantiles in found:
         for share, lag in zip((0.5, 0.9, 0.99), quantiles):
             smaller, not_greater = bisect.bisect_left(lags[plt, hop], lag), bisect.bisect_right(lags[plt, hop], lag)
-            assert smaller < not_greater and smaller <= (share + 0.005) * samples and not_greater >= (share - 0.005) * samples
+            assert smaller < not_greater and smaller <= (
+                share + 0.005
+            ) * samples and not_greater >= (share - 0.005) * samples
 
 
 def assert_heavy_senders(found, counts):
@@ -79,13 +81,17 @@ def assert_heavy_senders(found, counts):
 
 
 def test_heavy_senders(spark, data_dir, duck):
-    counts = Counter(duck.execute(f"SELECT CAST(landed_at AS DATE), chid FROM {STAGED} WHERE chid IS NOT NULL").fetchall())
+    counts = Counter(
+        duck.execute(f"SELECT CAST(landed_at AS DATE), chid FROM {STAGED} WHERE chid IS NOT NULL").fetchall()
+    )
     assert_heavy_senders(estimates.approx_heavy_senders(spark, data_dir), counts)
 
 
 def test_heavy_senders_among_more_characters_than_the_sketch_tracks(spark):
     chid = F.when(F.col("id") % 99 == 0, -1).when(F.col("id") % 211 == 0, -2).otherwise(F.col("id"))
-    records = spark.range(100_000).select(chid.alias("chid"), F.lit("2024-03-04").cast("timestamp_ntz").alias("landed_at"))
+    records = spark.range(100_000).select(
+        chid.alias("chid"), F.lit("2024-03-04").cast("timestamp_ntz").alias("landed_at")
+    )
     assert_heavy_senders(heavy_senders(records), Counter((at("00:00").date(), row.chid) for row in records.collect()))
 
 
@@ -93,7 +99,9 @@ def test_key_cardinality(spark, data_dir, duck):
     exact = duck.execute(f"""
         SELECT evtt, json_key, count(*), count(DISTINCT {sql.text("item")})
         FROM {sql.members(STAGED)} WHERE json_type = 'string' GROUP BY ALL""").fetchall()
-    found = {(evtt, key): figures for evtt, key, *figures in estimates.approx_key_cardinality(spark, data_dir).collect()}
+    found = {
+        (evtt, key): figures for evtt, key, *figures in estimates.approx_key_cardinality(spark, data_dir).collect()
+    }
     assert found == {(evtt, key): [values, near(distinct, 0.05)] for evtt, key, values, distinct in exact}
     assert min(distinct for _, distinct in found.values()) >= 1
 
@@ -110,7 +118,10 @@ def test_the_seen_filter_misses_nothing_and_flags_little(spark, data_dir, duck):
 def test_a_saved_filter_is_small_and_works_without_its_store(spark, tmp_path):
     SeenFilter.build(spark.range(60_000), str(tmp_path), ["id"])
     assert sum(path.stat().st_size for path in Path(tmp_path).rglob("*.parquet")) < 4 * 60_000
-    flagged = {row.id for row in SeenFilter.load(spark, str(tmp_path)).screen(spark.range(120_000)).where("maybe_seen").collect()}
+    flagged = {
+        row.id
+        for row in SeenFilter.load(spark, str(tmp_path)).screen(spark.range(120_000)).where("maybe_seen").collect()
+    }
     assert flagged >= set(range(60_000)) and len(flagged) < 60_000 * 1.005
 
 
@@ -151,9 +162,13 @@ def test_predictions_are_as_good_as_going_by_the_key_set(spark, data_dir, duck):
 
 
 def test_a_saved_model_falls_back_from_shapes_to_keys_to_the_usual_type(spark, tmp_path):
-    training = [record(evtt="spin", data='{"bet":1,"value":1}')] * 2 + [record(data='{"value":1}')] * 3 + [record(evtt="")] * 9
+    training = [
+        record(evtt="spin", data='{"bet":1,"value":1}')
+    ] * 2 + [record(data='{"value":1}')] * 3 + [record(evtt="")] * 9
     EventTypeModel.train(landed(spark, training), str(tmp_path / "model"))
-    expected = {'{"value":"x"}': "lobby", '{"bet":1,"new":1}': "spin", '{"value":1,"bet":': "spin", "{}": "lobby", "": "lobby"}
+    expected = {
+        '{"value":"x"}': "lobby", '{"bet":1,"new":1}': "spin", '{"value":1,"bet":': "spin", "{}": "lobby", "": "lobby",
+    }
     arriving = landed(spark, [record(data=data) for data in expected])
     assert_same_rows(EventTypeModel.load(spark, str(tmp_path / "model")).predict(arriving), expected.items())
     untrained = EventTypeModel.train(landed(spark, [record(evtt=None)]), str(tmp_path / "empty"))
@@ -161,8 +176,22 @@ def test_a_saved_model_falls_back_from_shapes_to_keys_to_the_usual_type(spark, t
 
 
 def test_rare_shapes_gather_around_common_ones(spark):
-    counts = {"abcd": 30, "abc": 3, "abcde": 2, "abcdef": 1, "abcx": 20, "abcdyz": 9, "PQ": 1, "pq": 9, "pqr": 1, "z": 1, "": 2}
-    records = [record(data="{" + ",".join(f'"{key}":1' for key in keys) + "}") for keys, n in counts.items() for _ in range(n)]
+    counts = {
+        "abcd": 30,
+        "abc": 3,
+        "abcde": 2,
+        "abcdef": 1,
+        "abcx": 20,
+        "abcdyz": 9,
+        "PQ": 1,
+        "pq": 9,
+        "pqr": 1,
+        "z": 1,
+        "": 2,
+    }
+    records = [
+        record(data="{" + ",".join(f'"{key}":1' for key in keys) + "}") for keys, n in counts.items() for _ in range(n)
+    ]
     families = defaultdict(set)
     for row in shape_families(landed(spark, [*records, record(data="broken")])).collect():
         keys, core = ("".join(filter(str.isalpha, listed)) for listed in (row["keys"], row.core_keys))

@@ -13,15 +13,19 @@ from tests.support import assert_same_rows
 
 NOT_OBJECTS = [
     *(None, "", " ", "null", "12", '"{}"', "[]", "[{}]", "{", "}", "{}{}", "{} x", '{"a":1}}', '{"a":1},', '{"a":1} 0'),
-    *("{'a':1}", "{a:1}", '{"a":1,}', '{,"a":1}', '{"a":1,,"b":2}', '{"a"}', '{"a":}', '{"a":1 "b":2}', '"a":1}', '{"a":1,'),
-    *('{"a":NaN}', '{"a":Infinity}', '{"a":01}', '{"a":+1}', '{"a":1.}', '{"a":.5}', '{"a":1e}', '{"a":True}', '{"a":-}'),
+    *("{'a':1}", "{a:1}", '{"a":1,}', '{,"a":1}', '{"a":1,,"b":2}', '{"a"}', '{"a":}'),
+    *('{"a":1 "b":2}', '"a":1}', '{"a":1,'),
+    *('{"a":NaN}', '{"a":Infinity}', '{"a":01}', '{"a":+1}', '{"a":1.}'),
+    *('{"a":.5}', '{"a":1e}', '{"a":True}', '{"a":-}'),
     *('{"a":"\\x"}', '{"a":"\\u12"}', '{"a":"\n"}', '{"a":"x[\n]"}', '{"a":1}\x1e', '\x1e"a"\x1f1', "﻿{}", "{\x0c}"),
-    *('{"a":[1,]}', '{"a":[1}}', '{"a":{"b":1]}', '{"a":["b":1]}', '{"a":{1}}', '{"a":1[]}', '{"a":-[]}', '{"a":1/**/}'),
+    *('{"a":[1,]}', '{"a":[1}}', '{"a":{"b":1]}', '{"a":["b":1]}', '{"a":{1}}'),
+    *('{"a":1[]}', '{"a":-[]}', '{"a":1/**/}'),
     '{"a":[[[[[[1,]]]]]]}',
     '{"a":[[[[[[1]]]]]}',
 ]
 OBJECTS = [
-    *("{}", " { } ", '{"":0}', '{"value":1,"value":null}', '{"\\u0076alue":1,"value":2}', '{"value":1,"\\u0076alue":2}'),
+    *("{}", " { } ", '{"":0}', '{"value":1,"value":null}'),
+    *('{"\\u0076alue":1,"value":2}', '{"value":1,"\\u0076alue":2}'),
     '{"a":{"value":"inner"},"b":"\\"value\\":1"}',
     '{"value": [ 1.50 , "\\u00e9 x" , { "b" : 1e3 } ] }',
     '{"deep":' + '[{"k":' * 40 + "1" + "}]" * 40 + ',"value":"after"}',
@@ -44,7 +48,9 @@ def test_only_strict_objects_are_read(documents):
 
 
 def test_members_are_decoded_and_the_last_repeat_wins(documents):
-    members = explode_members(with_members(documents, "data")).select("number", "json_key", json_text.text_value(F.col("raw")))
+    members = explode_members(with_members(documents, "data")).select(
+        "number", "json_key", json_text.text_value(F.col("raw"))
+    )
     expected = [
         (number, key, json_model.text_value(raw))
         for number, text in VALID.items()
@@ -73,7 +79,9 @@ def test_outlines_keep_every_key_and_its_type(documents):
 
 def test_keys_are_spelled_alike_in_spark_and_python(spark):
     keys = [*map(chr, range(0x100)), "\\u001e", "\u2028", "🎲"]
-    spelled = spark.createDataFrame([(key,) for key in keys], "key string").select("key", json_text.quoted(F.col("key")))
+    spelled = spark.createDataFrame(
+        [(key,) for key in keys], "key string"
+    ).select("key", json_text.quoted(F.col("key")))
     assert_same_rows(spelled, [(key, json_text.spell_key(key)) for key in keys])
 
 
@@ -83,8 +91,12 @@ def test_flattening_gives_every_leaf(documents):
 
 
 def test_digests_are_equal_exactly_for_equal_meanings(spark):
-    texts = [*VALID.values(), '{"a":1000}', '{"a":1e3}', '{"a":"1000"}', '{"a":0.10}', '{"a":1e-1}', '{"a":-0.0}', '{"a":0}']
-    rows = spark.createDataFrame([(text,) for text in texts], "data string").select("data", meaning_digest(F.col("data")))
+    texts = [
+        *VALID.values(), '{"a":1000}', '{"a":1e3}', '{"a":"1000"}', '{"a":0.10}', '{"a":1e-1}', '{"a":-0.0}', '{"a":0}',
+    ]
+    rows = spark.createDataFrame(
+        [(text,) for text in texts], "data string"
+    ).select("data", meaning_digest(F.col("data")))
     by_digest, by_meaning = defaultdict(set), defaultdict(set)
     for text, digest in rows.collect():
         by_digest[bytes(digest)].add(text)

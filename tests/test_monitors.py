@@ -45,7 +45,10 @@ def test_late_records_are_counted_apart_and_copies_once(spark, tmp_path, feed):
 def test_a_late_record_never_overwrites_a_newer_state(spark, tmp_path, feed):
     players = feed(
         monitors.PlayerState(spark, str(tmp_path / "table")),
-        ("10:00", [record(tss=9, rid="r", plt=None, snid="s"), record(chid=None), record(chid=2, tss=MIDNIGHT * 1_000)]),
+        (
+            "10:00",
+            [record(tss=9, rid="r", plt=None, snid="s"), record(chid=None), record(chid=2, tss=MIDNIGHT * 1_000)],
+        ),
         ("11:00", [record(tss=5, rid="z", plt="ios"), record(tss=9, rid=None, plt="web")]),
     )
     assert_same_rows(players, [(1, 5, 9, "r", None, None, "s")])
@@ -54,7 +57,10 @@ def test_a_late_record_never_overwrites_a_newer_state(spark, tmp_path, feed):
 def test_a_session_counts_each_event_once_however_it_is_delivered(spark, tmp_path, feed):
     sessions = feed(
         monitors.SessionSummary(spark, str(tmp_path / "table")),
-        ("10:00", [record(snid="s", tss=20), record(snid="s", tss=20, tsl=1), record(snid=None), record(snid="t", evtt=None)]),
+        (
+            "10:00",
+            [record(snid="s", tss=20), record(snid="s", tss=20, tsl=1), record(snid=None), record(snid="t", evtt=None)],
+        ),
         ("23:00", [record(snid="s", tss=20, tsl=2), record(snid="s", tss=5, evtt="spin"), record(snid="s", tss=7)]),
     )
     assert_same_rows(sessions, [(1, "s", 3, 2, 5, 20, 15), (1, "t", 1, 0, MIDNIGHT, MIDNIGHT, 0)])
@@ -70,7 +76,9 @@ def test_an_alert_needs_three_rejects_and_a_twentieth_of_the_records(spark, tmp_
         ("10:59:59.999", mix("1", 0, 2)),
     )
     hour = at("10:00")
-    assert_same_rows(rates, [(hour, "1", 60, 3, 0.05, True), (hour, "2", 61, 3, 3 / 61, False), (hour, None, 2, 2, 1.0, False)])
+    assert_same_rows(
+        rates, [(hour, "1", 60, 3, 0.05, True), (hour, "2", 61, 3, 3 / 61, False), (hour, None, 2, 2, 1.0, False)]
+    )
 
 
 def test_a_new_key_is_announced_once(spark, tmp_path, feed):

@@ -169,7 +169,9 @@ def test_a_payload_cut_anywhere_never_gives_a_wrong_value(spark):
     whole = '{"value":12.50,"goods":[{"qty":2}],"ts_client_device":1709510400,"event_name":"check out"}'
     records = landed(spark, [record(data=whole[:length]) for length in range(len(whole))])
     found = salvage_events(records).select("value", "ts_client_device", "event_name").distinct()
-    stages = [(None, None, None), ("12.50", None, None), ("12.50", 1709510400, None), ("12.50", 1709510400, "check out")]
+    stages = [
+        (None, None, None), ("12.50", None, None), ("12.50", 1709510400, None), ("12.50", 1709510400, "check out"),
+    ]
     assert_same_rows(found, stages)
 
 

@@ -18,7 +18,9 @@ def listing(spark, files):
 
 def test_a_gap_is_more_than_an_hour_between_visible_files(spark):
     times = ["01:00", "02:00", "03:00:00.001", "03:59", "09:00:01.999"]
-    files = [("f", at(time), "a") for time in times] + [("_f", at("06:00"), "a"), ("f", at("06:00"), None), ("f", at("06:00"), "A")]
+    files = [("f", at(time), "a") for time in times] + [
+        ("_f", at("06:00"), "a"), ("f", at("06:00"), None), ("f", at("06:00"), "A"),
+    ]
     assert_same_rows(
         delivery.collector_gaps(listing(spark, files)),
         [("a", at("02:00"), at("03:00:00.001"), 3600), ("a", at("03:59"), at("09:00:01.999"), 18061)],
@@ -30,7 +32,13 @@ def test_files_get_the_first_status_that_applies(spark):
     files = listing(spark, [(name, datetime(2024, 3, 4 + (name == "half.tmp")), "a") for name in names])
     assert_same_rows(
         delivery.file_audit(files, landed(spark, [record(file_id=number) for number in (2, 3, 3, 9)])),
-        [(0, 0, "hidden", False), (1, 0, "empty", False), (2, 1, "unfinished", True), (3, 2, "ok", False), (9, 1, "unlisted", None)],
+        [
+            (0, 0, "hidden", False),
+            (1, 0, "empty", False),
+            (2, 1, "unfinished", True),
+            (3, 2, "ok", False),
+            (9, 1, "unlisted", None),
+        ],
     )
 
 
@@ -53,7 +61,9 @@ def test_ties_at_the_cut_all_stay(spark):
 
 def test_reports_with_fixed_rows_give_zeros_without_records(spark):
     nothing = landed(spark, [])
-    assert_same_rows(duplicates.interval_tradeoff(nothing), [(seconds, 0, 0, 0, 0) for seconds in (30, 300, 3600, 86400)])
+    assert_same_rows(
+        duplicates.interval_tradeoff(nothing), [(seconds, 0, 0, 0, 0) for seconds in (30, 300, 3600, 86400)]
+    )
     assert [row[1:] for row in duplicates.near_copy_differences(nothing).collect()] == [(0, 0, 0)] * 13
     assert duplicates.most_repeated(nothing).collect() == []
 
