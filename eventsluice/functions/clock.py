@@ -5,7 +5,7 @@ and ``timestampdiff`` pass such columns through the session's zone, which shifts
 so everything here is plain arithmetic on the distance from the epoch.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +30,14 @@ def as_utc(time: datetime) -> datetime:
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
+def to_epoch_millis(time: datetime) -> int:
+    return (as_utc(time) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
+
+
+def from_epoch_millis(millis: int) -> datetime:
+    return datetime(1970, 1, 1) + timedelta(milliseconds=millis)
+
+
 def time_literal(time: datetime) -> Column:
     return F.lit(as_utc(time).isoformat()).cast("timestamp_ntz")
 
@@ -39,6 +47,11 @@ def floor_to(number: Column, step: int) -> Column:
     return number - F.pmod(number, F.lit(step))
 
 
+def floor_div(number: Column, step: int) -> Column:
+    """Like Python's ``//``. Spark's ``/`` would go through doubles, and its ``div`` cuts towards zero."""
+    return F.call_function("div", floor_to(number, step), F.lit(step))
+
+
 def ceil_to(number: Column, step: int) -> Column:
     """The smallest multiple of ``step`` that is not below ``number``."""
     return number + F.pmod(-number, F.lit(step))
@@ -48,9 +61,12 @@ def epoch_micros(time: Column) -> Column:
     return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
+def epoch_millis(time: Column) -> Column:
+    return floor_div(epoch_micros(time), 1_000)
+
+
 def epoch_seconds(time: Column) -> Column:
-    """Whole seconds since the epoch, counted downwards."""
-    return F.call_function("div", floor_to(epoch_micros(time), MICROS), F.lit(MICROS))
+    return floor_div(epoch_micros(time), MICROS)
 
 
 def from_epoch_micros(micros: Column) -> Column:
@@ -64,7 +80,7 @@ def is_plausible(seconds: Column) -> Column:
 
 def event_date(seconds: Column) -> Column:
     """The UTC date of a field in epoch seconds, or null if it is not plausible."""
-    return F.when(is_plausible(seconds), F.date_from_unix_date(F.call_function("div", seconds, F.lit(DAY)).cast("int")))
+    return F.when(is_plausible(seconds), F.date_from_unix_date(floor_div(seconds, DAY).cast("int")))
 
 
 def period_start(time: Column, seconds: int) -> Column:
@@ -77,15 +93,8 @@ def batch_time(landed_at: Column, seconds: int = BATCH_SECONDS) -> Column:
     return from_epoch_micros(ceil_to(epoch_micros(landed_at), seconds * MICROS))
 
 
-def stamp(time: Column) -> Column:
-    """``time`` as ``yyyy-MM-dd-H.m.s.S``, unpadded from the hour on: ``2024-03-04-7.5.0.67``."""
-    millis = F.call_function("div", F.pmod(epoch_micros(time), F.lit(MICROS)), F.lit(1_000))
-    clock = F.concat_ws(".", *(part.cast("string") for part in (F.hour(time), F.minute(time), F.second(time), millis)))
-    return F.concat(time.cast("date").cast("string"), F.lit("-"), clock)
-
-
 def format_stamp(time: datetime) -> str:
-    """The text that :func:`stamp` gives, for a single value."""
+    """``time`` as ``yyyy-MM-dd-H.m.s.S``, unpadded from the hour on: ``2024-03-04-7.5.0.67``."""
     time = as_utc(time)
     return f"{time.date()}-{time.hour}.{time.minute}.{time.second}.{time.microsecond // 1_000}"
 

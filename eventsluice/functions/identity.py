@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 def record_digest(fields: Sequence[str]) -> Column:
     """The 32-byte SHA-256 digest of text and integer fields; it stands for them in state and in repeated shuffles."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), 256))
+    # It is never null. Unless Spark can see that, a join computes it a second time to filter on.
+    return F.coalesce(digest, F.lit(b""))
 
 
 def record_hash(fields: Sequence[str], seed: int = 0) -> Column:

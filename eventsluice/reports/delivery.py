@@ -1,11 +1,11 @@
 """Whether everything that collectors should deliver arrives, and where it ends up."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventsluice.functions.clock import HOUR, MICROS, as_utc, batch_time, epoch_micros, floor_to
+from eventsluice.functions.clock import HOUR, MICROS, batch_time, epoch_micros, floor_div, floor_to, to_epoch_millis
 from eventsluice.functions.identity import record_digest
 from eventsluice.functions.names import is_hidden
 from eventsluice.operators.dedup import COPIES, count_copies
@@ -52,7 +52,7 @@ def collector_gaps(listing: DataFrame, longer_than_seconds: int = HOUR) -> DataF
         .agg(F.min("landed_at").alias("gap_end"), F.max("landed_at").alias("last"))
         .withColumn("gap_start", F.lag("last").over(Window.partitionBy("collector").orderBy("period")))
         .where(length > longer_than_seconds * MICROS)
-        .select("collector", "gap_start", "gap_end", F.call_function("div", length, F.lit(MICROS)).alias("gap_seconds"))
+        .select("collector", "gap_start", "gap_end", floor_div(length, MICROS).alias("gap_seconds"))
     )
 
 
@@ -116,7 +116,7 @@ def hourly_forecast(records: DataFrame, start: datetime, training_days: int = 5,
     The expectation is the type's mean volume at that hour of the day over the ``training_days`` from ``start``; nothing
     outside them affects it. Types that didn't occur then are left out.
     """
-    first_second = int(as_utc(start).replace(tzinfo=UTC).timestamp())
+    first_second = to_epoch_millis(start) // 1_000
     training_hours = 24 * training_days
     hour, volume = F.col("hour"), F.col("volume")
     in_period = F.col("tss").between(first_second, first_second + (training_hours + forecast_hours) * HOUR - 1)
@@ -124,7 +124,7 @@ def hourly_forecast(records: DataFrame, start: datetime, training_days: int = 5,
         records.where(F.col("evtt").isNotNull() & in_period)
         .select(*RECORD_FIELDS)
         .distinct()
-        .groupBy("evtt", F.call_function("div", F.col("tss") - first_second, F.lit(HOUR)).alias("hour"))
+        .groupBy("evtt", floor_div(F.col("tss") - first_second, HOUR).alias("hour"))
         .agg(F.count("*").alias("volume"))
     )
     # A type has at most one entry per hour of the period.

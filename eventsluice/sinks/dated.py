@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 from posixpath import basename
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,8 @@ FEW_TARGETS = 3
 # Writing to many targets takes its time per file rather than per byte, so even small partitions deserve a task.
 GATHER_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
-_TARGET = "_target"
+_MILLIS = "_millis"
+_FOLDER = "_folder"
 _COMPLETE = "_COMPLETE"
 _FILE_NAME = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]+(?:\.[0-9]+){3})-([^-]+)-")
 _SPARK_PART = re.compile(r"part-([0-9]+)-.*[.-](c[0-9]+)\.")
@@ -51,16 +52,6 @@ def new_write_id(kind: str = "batch") -> str:
     return f"{kind}.{uuid.uuid4().hex[:16]}"
 
 
-def _target(at: datetime | Column, folder: date | Column | None) -> str | Column:
-    """``<folder>/<stamp>``: text if it is the same for all rows, else an expression."""
-    if isinstance(at, datetime) and not isinstance(folder, Column):
-        return f"{folder or clock.as_utc(at).date()}/{clock.format_stamp(at)}"
-    time = clock.time_literal(at) if isinstance(at, datetime) else at
-    place = time.cast("date") if folder is None else F.lit(folder)
-    target = F.concat(place.cast("string"), F.lit("/"), clock.stamp(time))
-    return F.coalesce(target, F.raise_error("A row has no folder or no batch time"))
-
-
 @dataclass(frozen=True)
 class DataFile:
     """A file of a data set. ``batch_time`` and ``write_id`` are None if its name carries no stamp."""
@@ -109,7 +100,7 @@ class DatedDataSet:
             return 0
         attempt = f"_pending/{write_id}-{uuid.uuid4().hex}"
         try:
-            written = self._write(rows, _target(clock.utc_now() if at is None else at, folder), gather, attempt)
+            written = self._write(rows, clock.utc_now() if at is None else at, folder, gather, attempt)
             if written:
                 self.folder.mark(f"{attempt}/{_COMPLETE}")
         except Exception:
@@ -170,28 +161,40 @@ class DatedDataSet:
         stamp = F.substring_index("_metadata.file_name", "-", 4)
         return records.withColumns({"dt": day, "batch_time": clock.stamp_time(stamp)})
 
-    def _write(self, rows: DataFrame, target: str | Column, gather: bool, attempt: str) -> int:
-        path, partition_by = self.folder.path(attempt), []
-        if isinstance(target, str):
-            # All rows go to one place, which spares the tasks a sort by target.
-            path, gather = f"{path}/{_TARGET}={quote(target, safe='')}", False
-        else:
-            rows, partition_by = rows.withColumn(_TARGET, target), [_TARGET]
+    def _write(
+        self, rows: DataFrame, at: datetime | Column, folder: date | Column | None, gather: bool, attempt: str
+    ) -> int:
+        """Write below ``<attempt>/_millis=<batch time>/_folder=<folder>``, in either order.
+
+        What is the same for all rows goes into the path, not into a column: tasks then have less or nothing to sort.
+        """
+        time = clock.to_epoch_millis(at) if isinstance(at, datetime) else clock.epoch_millis(at)
+        place = {_MILLIS: time} | ({} if folder is None else {_FOLDER: folder})
+        fixed = [f"{key}={value}" for key, value in place.items() if not isinstance(value, Column)]
+        varying = {
+            key: F.coalesce(value, F.raise_error("A row has no folder or no batch time"))
+            for key, value in place.items()
+            if isinstance(value, Column)
+        }
+        if varying:
+            rows = rows.withColumns(varying)
         if self.schema:
-            rows = conform(rows, self.schema, keep=partition_by)
-        if gather:
-            rows = rows.hint("rebalance", _TARGET)
-        counted = Observation()
+            rows = conform(rows, self.schema, keep=list(varying))
+        if gather and varying:
+            rows = rows.hint("rebalance", *varying)
+        counted, path = Observation(), self.folder.path("/".join([attempt, *fixed]))
         with settings(rows.sparkSession, GATHER_SETTINGS if gather else {}):
-            write_avro(rows.observe(counted, F.count("*").alias("rows")), path, self.schema, partition_by)
+            write_avro(rows.observe(counted, F.count("*").alias("rows")), path, self.schema, list(varying))
         return counted.get["rows"]
 
     def _publish(self, attempt: str) -> None:
-        write_id = self._write_id(attempt)
-        moves = {}
-        for name in self.folder.glob(f"{attempt}/{_TARGET}=*/part-*"):
-            target, part = name.removeprefix(f"{attempt}/{_TARGET}=").split("/")
-            moves[name] = f"{unquote(target)}-{write_id}-{'.'.join(_SPARK_PART.match(part).groups())}.avro"
+        write_id, moves = self._write_id(attempt), {}
+        for name in self.folder.glob(f"{attempt}/{{*=*,*=*/*=*}}/part-*"):
+            *levels, part = name.removeprefix(f"{attempt}/").split("/")
+            place = dict(level.split("=") for level in levels)
+            time, number = clock.from_epoch_millis(int(place[_MILLIS])), ".".join(_SPARK_PART.match(part).groups())
+            folder = unquote(place.get(_FOLDER, time.date().isoformat()))
+            moves[name] = f"{folder}/{clock.format_stamp(time)}-{write_id}-{number}.avro"
         self.folder.move_all(moves)
         self.folder.mark(f"_finished/{write_id}")
 

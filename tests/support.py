@@ -4,11 +4,12 @@ import os
 import shutil
 import tempfile
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Row
 
+from eventsluice.functions.clock import to_epoch_millis
 from eventsluice.operators.conform import conform
 from eventsluice.schemas import ENVELOPE_SCHEMA, RECORD_FIELDS
 from eventsluice.sources.avro import write_avro
@@ -40,7 +41,7 @@ def land(spark, path: Path, records: list[dict] | DataFrame, time: datetime, sch
     with tempfile.TemporaryDirectory() as scratch:
         write_avro(conform(rows, schema).repartition(1), f"{scratch}/file", schema)
         [written] = Path(scratch, "file").glob("part-*")
-        nanos = round(time.replace(tzinfo=UTC).timestamp() * 1_000) * 1_000_000
+        nanos = to_epoch_millis(time) * 1_000_000
         os.utime(written, ns=(nanos, nanos))
         path.parent.mkdir(parents=True, exist_ok=True)
         shutil.move(written, path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from eventsluice.functions import clock
 from eventsluice.session import settings
+from eventsluice.sinks.dated import DatedDataSet
 from tests.support import assert_same_rows
 
 # Landing time, batch time and stamp. Clocks in Los Angeles skip from 02:00 to 03:00 on 10 March 2024.
@@ -18,24 +19,21 @@ BATCHES = [
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Kathmandu"])
-def test_batches_and_stamps_ignore_the_session_zone(spark, zone):
+def test_batches_and_stamps_ignore_the_session_zone(spark, tmp_path, zone):
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         times = spark.createDataFrame([(landed,) for landed, _, _ in BATCHES], "landed string")
-        batch = clock.batch_time(F.col("landed").cast("timestamp_ntz"))
-        found = times.select("landed", batch.cast("string"), clock.stamp(batch))
-        assert_same_rows(found, BATCHES)
-        assert times.where(clock.stamp_time(clock.stamp(batch)) == batch).count() == len(BATCHES)
-
-
-def test_stamps_are_the_same_in_spark_and_python(spark):
-    time = datetime(2024, 3, 10, 2, 5, 9, 67_000)
-    assert clock.format_stamp(time) == "2024-03-10-2.5.9.67"
-    assert clock.format_stamp(
-        time.replace(tzinfo=UTC).astimezone(timezone(timedelta(hours=9)))
-    ) == "2024-03-10-2.5.9.67"
-    assert clock.parse_stamp("2024-03-10-2.5.9.67") == time
-    found = spark.range(1).select(clock.stamp(clock.time_literal(time)), clock.stamp_time(F.lit("events.avro")))
-    assert_same_rows(found, [("2024-03-10-2.5.9.67", None)])
+        data_set = DatedDataSet(spark, str(tmp_path))
+        data_set.append(times, clock.batch_time(F.col("landed").cast("timestamp_ntz")))
+        assert_same_rows(data_set.read().select("landed", F.col("batch_time").cast("string"), "stamp"), BATCHES)
+
+
+def test_stamps_are_unpadded_and_can_be_read_back(spark):
+    time, stamp = datetime(2024, 3, 10, 2, 5, 9, 67_000), "2024-03-10-2.5.9.67"
+    assert clock.format_stamp(time) == stamp
+    assert clock.format_stamp(time.replace(tzinfo=UTC).astimezone(timezone(timedelta(hours=9)))) == stamp
+    assert clock.parse_stamp(stamp) == time
+    found = spark.range(1).select(clock.stamp_time(F.lit(stamp)), clock.stamp_time(F.lit("events.avro")))
+    assert_same_rows(found, [(time, None)])
 
 
 def test_only_plausible_seconds_have_a_date(spark):
