@@ -5,9 +5,11 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial, wraps
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from eventsluice.functions.clock import BATCH_SECONDS, HOUR, utc_now
 from eventsluice.jobs import parse as parse_jobs
@@ -16,9 +18,9 @@ from eventsluice.plans import copies, estimates, feeds, payloads, writes
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.session import build_session
 from eventsluice.sources.avro import read_schema
-from eventsluice.sources.folders import date_range, read_folders, watch_folders
+from eventsluice.sources.folders import date_range, read_folders
 from eventsluice.streaming import dedup, monitors, parse
-from eventsluice.streaming.runner import StreamJob, StreamOptions
+from eventsluice.streaming.runner import StreamJob, StreamOptions, run_on_recent_dates
 
 log = logging.getLogger(__name__)
 
@@ -51,53 +53,59 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(f"eventsluice {args.job}"), args)
 
 
-def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
+def _streaming(start: Callable[[SparkSession, argparse.Namespace, StreamOptions], StreamingQuery]) -> Callable:
+    """Turn a function that starts a stream into a command that runs it."""
+
+    @wraps(start)
+    def run(spark: SparkSession, args: argparse.Namespace) -> None:
+        if args.recent_days is None:
+            start(spark, args, _options(args)).awaitTermination()
+        else:
+            run_on_recent_dates(partial(start, spark, args), _options(args), args.recent_days)
+
+    return run
+
+
+@_streaming
+def _dedup(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
     """Watch the staging folders and append each batch's distinct records to the store."""
-    dedup.start_dedup_job(
-        spark,
-        args.input_root,
-        args.output_root,
-        args.staging_suffix,
-        _options(args),
-        schema=read_schema(spark, args.schema) if args.schema else ENVELOPE_SCHEMA,
-        catch_up_at=utc_now() if args.merge_backlog else None,
-    ).awaitTermination()
-
-
-def _dedup_across(spark: SparkSession, args: argparse.Namespace) -> None:
+    schema = read_schema(spark, args.schema) if args.schema else ENVELOPE_SCHEMA
+    paths = args.input_root, args.output_root, args.staging_suffix
+    return dedup.start_dedup_job(spark, *paths, options, schema=schema, catch_up_at=args.catch_up_at)
+
+
+@_streaming
+def _dedup_across(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
     """Like dedup, but also drop copies of what was written within a horizon, or ever."""
-    options = _options(args)
     landed = StreamJob(spark, "intake", args.output_root, options).watch(args.input_root, args.staging_suffix)
     if args.forever:
-        dedup.start_global_dedup_job(landed, args.output_root, options).awaitTermination()
-    else:
-        dedup.start_horizon_dedup_job(landed, args.output_root, options, args.horizon).awaitTermination()
+        return dedup.start_global_dedup_job(landed, args.output_root, options)
+    return dedup.start_horizon_dedup_job(landed, args.output_root, options, args.horizon)
 
 
-def _parse(spark: SparkSession, args: argparse.Namespace) -> None:
+@_streaming
+def _parse(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
     """Watch the store and append parsed events; rejected records go to a quarantine."""
     if args.strict:
-        query = parse.start_strict_parse_job(spark, args.input_root, args.output_root, _options(args))
-    else:
-        query = parse.start_parse_job(spark, args.input_root, args.output_root, args.quarantine, _options(args))
-    query.awaitTermination()
+        return parse.start_strict_parse_job(spark, args.input_root, args.output_root, options)
+    return parse.start_parse_job(spark, args.input_root, args.output_root, args.quarantine, options)
 
 
-def _dedup_and_parse(spark: SparkSession, args: argparse.Namespace) -> None:
+@_streaming
+def _dedup_and_parse(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
     """Run both stages in one stream."""
-    parse.start_dedup_and_parse_job(
-        spark, args.input_root, args.store_root, args.output_root, args.quarantine, args.staging_suffix, _options(args)
-    ).awaitTermination()
+    paths = args.input_root, args.store_root, args.output_root, args.quarantine, args.staging_suffix
+    return parse.start_dedup_and_parse_job(spark, *paths, options)
 
 
-def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table up to date from all files in the staging folders."""
+@_streaming
+def _monitor(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
+    """Keep a table up to date from the staging folders."""
     monitor = MONITORS[args.monitor](spark, args.table)
-    if isinstance(monitor, monitors.NewPayloadKeys):
+    if isinstance(monitor, monitors.NewPayloadKeys) and monitor.is_new():
         monitor.learn(read_folders(spark, args.store_root or args.input_root))
-    limits = {"max_files_per_trigger": args.max_files_per_trigger, "remember_days": args.remember_days}
-    landed = watch_folders(spark, args.input_root, args.dates, args.staging_suffix, **limits)
-    monitor.start(landed, _options(args)).awaitTermination()
+    landed = StreamJob(spark, "intake", args.table, options).watch(args.input_root, args.staging_suffix)
+    return monitor.start(landed, options)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,7 +148,7 @@ def _options(args: argparse.Namespace) -> StreamOptions:
     return StreamOptions(
         interval_seconds=args.interval,
         drain=args.drain,
-        first_start=getattr(args, "first_start", None),
+        first_start=args.first_start,
         dates=args.dates,
         max_files_per_trigger=args.max_files_per_trigger,
         remember_days=args.remember_days,
@@ -152,14 +160,15 @@ def _parser() -> argparse.ArgumentParser:
     def shared() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stream, fresh, staging, quarantine, days = shared(), shared(), shared(), shared(), shared()
+    stream, staging, quarantine, days = shared(), shared(), shared(), shared()
     stream.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch (default %(default)s)")
     stream.add_argument("--drain", action="store_true", help="take in what has landed, then end")
     stream.add_argument("--dates", help="a glob for the dated folders to watch, such as '2024-03-*' (default all)")
+    stream.add_argument("--recent-days", type=int, help="list older folders than this only once a day")
     stream.add_argument("--max-files-per-trigger", type=int, help="further files wait for the next trigger")
     stream.add_argument("--remember-days", type=int, help="forget and skip files this much older than the newest")
     stream.add_argument("--checkpoint", help="folder for the job's progress (default inside its output)")
-    fresh.add_argument(
+    stream.add_argument(
         "--first-start", type=datetime.fromisoformat, help="read files that landed from this UTC time on (default now)"
     )
     staging.add_argument("--staging-suffix", default=dedup.STAGING, help="folder below each date (default %(default)s)")
@@ -177,16 +186,22 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    command = job("dedup", _dedup, "input_root output_root", stream, fresh, staging)
+    command = job("dedup", _dedup, "input_root output_root", stream, staging)
     command.add_argument("--schema", help="an Avro schema file, for records other than the envelope")
-    command.add_argument("--merge-backlog", action="store_true", help="make one batch of what landed during a stop")
-    command = job("dedup-across", _dedup_across, "input_root output_root", stream, fresh, staging)
+    command.add_argument(
+        "--merge-backlog",
+        dest="catch_up_at",
+        action="store_const",
+        const=utc_now(),
+        help="make one batch of what landed during a stop",
+    )
+    command = job("dedup-across", _dedup_across, "input_root output_root", stream, staging)
     scope = command.add_mutually_exclusive_group()
     scope.add_argument("--horizon", type=int, default=HOUR, help="seconds to remember a record (default %(default)s)")
     scope.add_argument("--forever", action="store_true", help="never forget a record")
-    command = job("parse", _parse, "input_root output_root", stream, fresh, quarantine)
+    command = job("parse", _parse, "input_root output_root", stream, quarantine)
     command.add_argument("--strict", action="store_true", help="let one bad record fail its whole batch")
-    job("dedup-and-parse", _dedup_and_parse, "input_root store_root output_root", stream, fresh, staging, quarantine)
+    job("dedup-and-parse", _dedup_and_parse, "input_root store_root output_root", stream, staging, quarantine)
     command = job("monitor", _monitor, "input_root table", stream, staging)
     command.add_argument("--monitor", choices=MONITORS, required=True)
     command.add_argument("--store-root", help="where new-payload-keys learns the known keys (default input_root)")

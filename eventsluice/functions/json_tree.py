@@ -50,7 +50,8 @@ def _standard_container(bracket: str, items: list[str]) -> str:
     return "{" + ",".join(map(":".join, sorted(dict(zip(items[::2], items[1::2])).items()))) + "}"
 
 
-def _meaning(text: str) -> bytes:
+def digest_of(text: str) -> bytes:
+    """What :func:`meaning_digest` gives, for a single value."""
     return hashlib.sha256(_fold(text, _standard_scalar, _standard_container).encode("utf-8", "surrogatepass")).digest()
 
 
@@ -69,7 +70,8 @@ def _container_leaves(bracket: str, items: list[list[tuple[str, str]]]) -> list[
     return [(f"/{step}{path}", raw) for step, child in children.items() for path, raw in child]
 
 
-def _leaves(text: str) -> list[tuple[str, str]]:
+def leaves_of(text: str) -> list[tuple[str, str]]:
+    """What :func:`leaves` gives, for a single value."""
     return _fold(text, lambda token: [("", token)], _container_leaves)
 
 
@@ -85,9 +87,9 @@ def meaning_digest(valid_json: Column) -> Column:
 
     White space, key order and escapes don't count, the last repeat of a key wins, and numbers go by exact value.
     """
-    return _for_each(_meaning, pa.binary(), "binary", valid_json)
+    return _for_each(digest_of, pa.binary(), "binary", valid_json)
 
 
 def leaves(valid_json: Column) -> Column:
     """The scalars and empty containers in a value, each with its JSON Pointer (RFC 6901) and its raw text."""
-    return _for_each(_leaves, _LEAVES, "array<struct<path: string, raw: string>>", valid_json)
+    return _for_each(leaves_of, _LEAVES, "array<struct<path: string, raw: string>>", valid_json)

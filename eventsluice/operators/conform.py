@@ -21,6 +21,7 @@ _WIDER_TYPES = {
 }
 # Avro spells defaults of these types otherwise than JSON readers expect.
 _ENCODED_TYPES = ("binary", "date", "decimal", "timestamp", "timestamp_ntz")
+_PLACEHOLDERS = {"string": "", "int": 0, "bigint": 0, "double": 0.0, "boolean": False}
 
 
 class SchemaMismatch(ValueError):
@@ -38,7 +39,7 @@ def conform(rows: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame
     values = _fit_fields(column, rows.schema, target, "")
     for field in target.fields:
         if not field.nullable:
-            values[field.name] = F.coalesce(values[field.name], F.raise_error(f"Required field {field.name} is null"))
+            values[field.name] = _required(values[field.name], field)
     return rows.select(*values.values(), *keep).toDF(*values, *keep)
 
 
@@ -88,6 +89,13 @@ def _fit(value: Column, source: DataType, target: DataType, path: str) -> Column
     raise SchemaMismatch(f"{path} is {source.simpleString()}, which can't be widened to {target.simpleString()}")
 
 
+def _required(value: Column, field: StructField) -> Column:
+    checked = F.coalesce(value, F.raise_error(f"Required field {field.name} is null"))
+    # The literal is never reached. It shows Spark that there are no nulls, which spares the log a warning per file.
+    never_null = _PLACEHOLDERS.get(field.dataType.simpleString())
+    return checked if never_null is None else F.coalesce(checked, F.lit(never_null))
+
+
 def _widens(source: DataType, target: DataType) -> bool:
     if isinstance(source, DecimalType) and isinstance(target, DecimalType):
         return target.scale >= source.scale and target.precision - target.scale >= source.precision - source.scale

@@ -1,5 +1,6 @@
 """Promote the top-level keys of a JSON text column to typed columns."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -118,9 +119,10 @@ def promote(rows: DataFrame, source: str, promotions: Sequence[Promotion]) -> Da
 
 def with_reason(looked_up: DataFrame, kept: Sequence[str], values: Sequence[Column], reason: Column) -> DataFrame:
     """The ``kept`` columns, the ``values`` and the ``reason``, which is safe to filter on."""
-    if REASON in kept:
-        raise ValueError(f"The input already has a column named {REASON}")
-    return pin(looked_up.select(*map(column, kept), *values, reason.alias(REASON)), REASON, F.col(REASON))
+    checked = looked_up.select(*map(column, kept), *values, reason.alias(REASON))
+    if repeated := [name for name, count in Counter(checked.columns).items() if count > 1]:
+        raise ValueError(f"The result would have several columns named {repeated[0]}")
+    return pin(checked, REASON, column(REASON))
 
 
 def accepted(checked: DataFrame, strict: bool = False) -> DataFrame:

@@ -37,6 +37,9 @@ class Monitor(ABC):
         job = StreamJob(landed.sparkSession, "monitor", self.path, options)
         return job.start(self.changes(landed), self.apply, self.stateful)
 
+    def is_new(self) -> bool:
+        return self.table.next_version() == 0
+
     def apply(self, changes: DataFrame, trigger: int) -> None:
         self.table.upsert(changes, trigger)
 
@@ -154,7 +157,7 @@ class NewPayloadKeys(Monitor):
 
     def learn(self, stored: DataFrame) -> None:
         """Take the keys of these records as known. Once the table has begun, this reads nothing."""
-        if self.table.next_version() > 0:
+        if not self.is_new():
             return
         keys = explode_members(with_outline(stored, "data").select("evtt", MEMBERS).distinct())
         no_time = F.lit(None).cast(self.table.read().schema["first"].dataType)

@@ -9,8 +9,8 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from eventsluice.functions import clock
 from eventsluice.functions.identity import record_digest
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.session import cached, settings
-from eventsluice.sources.folders import Dates, watch_folders
+from eventsluice.sources.folders import Dates, date_range, watch_folders
 
 # State that grows with the data belongs on the executors' disks, and only its changes in the checkpoint.
 _STATE_DEFAULTS = {
@@ -119,6 +119,26 @@ class StreamJob:
             return writer.start(checkpointLocation=self._folder.path("stream"))
 
 
+def run_on_recent_dates(
+    start: Callable[[StreamOptions], StreamingQuery], options: StreamOptions, days: int, renew_seconds: int = clock.DAY
+) -> None:
+    """Run a job until it is stopped, with triggers that list only the folders of the last ``days`` days.
+
+    A stream's folders are fixed when it starts, so the job is restarted from its checkpoint every ``renew_seconds``.
+    Each time it first drains all folders, so a file that lands in an older one is delayed but not lost.
+    """
+    while True:
+        start(replace(options, drain=True)).awaitTermination()
+        if options.drain:
+            return
+        now = clock.utc_now()
+        recent = date_range((now - timedelta(days=days)).date(), (now + timedelta(seconds=renew_seconds)).date())
+        query = start(replace(options, dates=recent))
+        if query.awaitTermination(renew_seconds):
+            return
+        query.stop()
+
+
 def first_arrivals(stream: DataFrame, fields: Sequence[str], time: str, carry: Sequence[str] = ()) -> DataFrame:
     """Each distinct combination of ``fields`` once, in the trigger that first holds it, however late its copies come.
 

@@ -35,8 +35,8 @@ def test_the_other_streams_start_from_the_command_line(spark, tmp_path):
     source = ["--staging-suffix", "in"]
     main(["dedup", root, str(tmp_path / "old"), "--schema", str(schema), *source, *FROM_THE_START])
     main(["dedup-across", root, root, "--horizon", "60", *source, *FROM_THE_START])
-    main(["parse", root, str(tmp_path / "parsed"), "--strict", *FROM_THE_START])
-    main(["monitor", root, str(tmp_path / "players"), "--monitor", "player-state", "--drain", *source])
+    main(["parse", root, str(tmp_path / "parsed"), "--strict", "--recent-days", "2", *FROM_THE_START])
+    main(["monitor", root, str(tmp_path / "players"), "--monitor", "player-state", *source, *FROM_THE_START])
     assert [read_folders(spark, str(tmp_path / name)).count() for name in ("old", "root", "parsed")] == [1, 2, 2]
     assert PlayerState(spark, str(tmp_path / "players")).read().count() == 1
 

@@ -105,6 +105,8 @@ def test_one_key_can_feed_two_columns_of_oddly_named_input(spark):
     rows = spark.createDataFrame([('{"id":"007"}',)], "`the.body` string")
     promoted = promote(rows, "the.body", [Promotion("id", "label"), Promotion("id", "number", "long")])
     assert_same_rows(promoted, [('{"id":"007"}', "007", 7, None)])
+    with pytest.raises(ValueError, match="several columns named the.body"):
+        promote(rows, "the.body", [Promotion("id", "the.body")])
     with pytest.raises(ValueError, match="string or a long"):
         Promotion("id", "number", "double")
 
