@@ -17,6 +17,7 @@ from eventsluice.jobs import store
 from eventsluice.plans import copies, estimates, feeds, payloads, writes
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.session import build_session
+from eventsluice.sinks.quarantine import default_quarantine
 from eventsluice.sources.avro import read_schema
 from eventsluice.sources.folders import date_range, read_folders
 from eventsluice.streaming import dedup, monitors, parse
@@ -111,13 +112,13 @@ def _monitor(spark: SparkSession, args: argparse.Namespace, options: StreamOptio
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the parsed events of a range of dates from the store."""
     stored = read_folders(spark, args.store_root, date_range(args.first, args.last))
-    quarantine = args.quarantine or parse.default_quarantine(args.output_root)
+    quarantine = args.quarantine or default_quarantine(args.output_root)
     log.info("Backfill wrote %s", parse_jobs.backfill(stored, args.first, args.last, args.output_root, quarantine))
 
 
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Parse the quarantine again, letting unusable numbers pass as null."""
-    quarantine = args.quarantine or parse.default_quarantine(args.output_root)
+    quarantine = args.quarantine or default_quarantine(args.output_root)
     parse.replay_quarantine(spark, quarantine, args.output_root)
     if args.salvage:
         parse.salvage_quarantine(spark, quarantine, args.output_root)

@@ -19,21 +19,22 @@ _PLAIN = r'[^"\\\x00-\x1f]*+'
 STRING = rf'"{_PLAIN}(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{{4}}){_PLAIN})*+"'
 NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
 
-# Control characters can't occur in valid JSON, which leaves them free to delimit the members.
+# Packed members are <before>"key"<after>value, again and again. Valid JSON never holds these control characters.
 _BEFORE_KEY = "\x1e"
 _AFTER_KEY = "\x1f"
 
 
 def _value_pattern(depth: int, string: str) -> str:
+    """Any value with at most ``depth`` levels of containers, given the pattern for a string."""
     scalar = f"{string}|{NUMBER}|true|false|null"
     return f"(?>{scalar}|{_container_pattern(depth, string)})" if depth else f"(?>{scalar})"
 
 
 def _container_pattern(depth: int, string: str) -> str:
     item = _value_pattern(depth - 1, string) + SPACE
-    array = rf"\[{SPACE}(?:{item}(?:,{SPACE}(?!\])|(?=\])))*+\]"
-    members_ = rf'\{{{SPACE}(?:{string}{SPACE}:{SPACE}{item}(?:,{SPACE}(?=")|(?=\}})))*+\}}'
-    return f"{array}|{members_}"
+    array_pattern = rf"\[{SPACE}(?:{item}(?:,{SPACE}(?!\])|(?=\])))*+\]"
+    object_pattern = rf'\{{{SPACE}(?:{string}{SPACE}:{SPACE}{item}(?:,{SPACE}(?=")|(?=\}})))*+\}}'
+    return f"{array_pattern}|{object_pattern}"
 
 
 SHALLOW_VALUE = _value_pattern(2, STRING)
@@ -46,7 +47,7 @@ _USUAL_MEMBER = (
 _TOKEN = rf"{STRING}{SPACE}:|{SHALLOW_VALUE}|[\[\]{{}},]"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.get(F.transform(F.array(value), body), 0)
 
@@ -58,7 +59,7 @@ def members(text: Column) -> Column:
     depth, takes a slower path to the same result.
     """
     usual = F.regexp_replace(text, _USUAL_MEMBER, f"{_BEFORE_KEY}$1{_AFTER_KEY}$2")
-    return let(
+    return _let(
         usual,
         lambda packed: F.when(~packed.endswith(_AFTER_KEY), packed)
         .when(text == "{}", "")
@@ -67,14 +68,18 @@ def members(text: Column) -> Column:
 
 
 def _is_object(text: Column) -> Column:
-    """Collapse the innermost containers to a number until, in valid JSON, only one number is left."""
-    innermost = _container_pattern(2, '""')
-    rest = F.aggregate(
-        F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\]}]"))),
-        F.regexp_replace(text, STRING, '""'),
-        lambda skeleton, _: F.regexp_replace(skeleton, innermost, " 0 "),
-    )
-    return text.rlike(rf"\A{SPACE}\{{") & rest.rlike(rf"\A{SPACE}0{SPACE}\z")
+    """Collapse the innermost containers to a number until only that is left, or nothing more collapses."""
+    number, innermost = " 0 ", _container_pattern(2, '""')
+
+    def collapse(skeleton: Column, _: Column) -> Column:
+        collapsed = F.regexp_replace(skeleton, innermost, number)
+        return F.when(skeleton == number, skeleton).when(collapsed != skeleton, collapsed)
+
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
+    # A string that is not valid swallows the rest of the text, closing brace and all.
+    without_strings = F.regexp_replace(trimmed, f'{STRING}|"(?s:.*+)', '""')
+    enough_steps = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\]}]")))
+    return trimmed.startswith("{") & (F.aggregate(enough_steps, without_strings, collapse) == number)
 
 
 def _pack_members(valid_object: Column) -> Column:
@@ -127,6 +132,7 @@ def raw_value(packed: Column, key: str | Column) -> Column:
 def outline(packed: Column) -> Column:
     """Packed members with each value cut down to what :func:`json_type` needs. Most payloads share a few outlines."""
     value = f"{_AFTER_KEY}(?:-?+[0-9]++)?+([^{_BEFORE_KEY}]?+)[^{_BEFORE_KEY}]*+"
+    # Of an integer nothing is left, so the tilde keeps it from looking absent.
     return F.regexp_replace(packed, value, f"{_AFTER_KEY}$1~")
 
 

@@ -114,7 +114,7 @@ def write_checked(
     spark, at = rows.sparkSession, at or utc_now()
     lacking = lacks_required(rows, schema)
     complete = conform(rows.where(lacking.isNull()), schema)
-    refused = rows.where(lacking.isNotNull()).select(F.concat(F.lit("null_"), lacking).alias(REASON), "*")
+    refused = rows.where(lacking.isNotNull()).select(lacking.alias(REASON), "*")
     return SplitCounts(
         DatedDataSet(spark, output_root, schema).append(complete, at, write_id=write_id),
         Quarantine(spark, quarantine_root).keep(refused, at, write_id),

@@ -44,9 +44,9 @@ def conform(rows: DataFrame, schema: str, keep: Sequence[str] = ()) -> DataFrame
 
 
 def lacks_required(rows: DataFrame, schema: str) -> Column:
-    """The name of the first top-level field that the schema requires and a row leaves null; null if there is none."""
+    """``null_<field>`` for the first top-level field that the schema requires and a row leaves null, else null."""
     required = [field.name for field in struct_type(rows.sparkSession, schema).fields if not field.nullable]
-    lacking = [F.when(column(name).isNull(), name) for name in required if name in rows.columns]
+    lacking = [F.when(column(name).isNull(), f"null_{name}") for name in required if name in rows.columns]
     return F.coalesce(*lacking, F.lit(None).cast("string"))
 
 

@@ -17,6 +17,7 @@ import logging
 import re
 import uuid
 from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime
 from posixpath import basename
@@ -62,8 +63,10 @@ class DataFile:
 
     @classmethod
     def named(cls, name: str) -> "DataFile":
-        parts = _FILE_NAME.match(basename(name))
-        return cls(name, clock.parse_stamp(parts[1]), parts[2]) if parts else cls(name, None, None)
+        if parts := _FILE_NAME.match(basename(name)):
+            with suppress(ValueError):
+                return cls(name, clock.parse_stamp(parts[1]), parts[2])
+        return cls(name, None, None)
 
 
 class DatedDataSet:
@@ -115,7 +118,7 @@ class DatedDataSet:
         """Append ``rows``, then move ``old_files`` aside. A stop in between leaves both visible, never neither."""
         write_id = write_id or new_write_id()
         written = self.append(rows, write_id=write_id, **how)
-        self.set_aside(old_files, write_id)
+        self.set_aside((file for file in old_files if file.write_id != write_id), write_id)
         return written
 
     def set_aside(self, files: Iterable[DataFile], write_id: str) -> None:

@@ -13,6 +13,11 @@ from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sources.folders import Dates, folder_pattern
 
 
+def default_quarantine(output_root: str) -> str:
+    """Where a job keeps its rejects unless it is told otherwise. Readers of the output see only its dated folders."""
+    return f"{output_root}/quarantine"
+
+
 class Quarantine:
     """Avro files with the rejected rows' own columns, one of which is the ``reason``, so that any row can be kept."""
 

@@ -110,6 +110,15 @@ def test_nesting_has_no_limit(spark):
     assert_same_rows(flatten(rows, "data", ["number"]), [(1, "/a" + "/0" * depth, "number", None, 7.0)])
 
 
+def test_long_payloads_are_read_whole_and_refused_quickly_if_cut_off(spark):
+    items = '{"value":"start","items":[' + ",".join(['{"n":[1]}'] * 100_000) + '],"event_name":"end"}'
+    quotes = '{"value":"start","text":"' + '\\"' * 500_000 + '","event_name":"end"}'
+    texts = [items, quotes, items[:-30], quotes[:-31]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "number int, data string")
+    looked_up, found = look_up(with_members(rows, "data"), ["event_name"])
+    assert_same_rows(looked_up.select("number", found["event_name"].text), enumerate(["end", "end", None, None]))
+
+
 def test_types_of_raw_values(spark):
     types = {'"1"': "string", "1": "integer", "-0": "integer", "1.0": "fraction", "1E2": "fraction", "true": "boolean"}
     types |= {"null": "null", "[]": "array", "{}": "object", None: None}

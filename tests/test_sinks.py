@@ -92,8 +92,9 @@ def test_replaced_files_are_set_aside_not_deleted(spark, tmp_path, simple):
     data_set = DatedDataSet(spark, str(tmp_path), SIMPLE)
     data_set.append(simple, at("07:00"))
     old = data_set.files()
-    data_set.replace(old, simple.withColumn("test3", F.lit(2)), at=at("08:00"), write_id="second")
-    assert_same_rows(data_set.read().select("test3"), [(2,)])
+    for _ in range(2):
+        data_set.replace(data_set.files(), simple.withColumn("test3", F.lit(2)), at=at("08:00"), write_id="second")
+        assert_same_rows(data_set.read().select("test3"), [(2,)])
     assert (tmp_path / "_replaced" / "second" / old[0].name).exists()
 
 
