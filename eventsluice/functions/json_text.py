@@ -83,21 +83,39 @@ def _is_object(text: Column) -> Column:
 
 
 def _pack_members(valid_object: Column) -> Column:
-    """Walk the tokens between the outer braces, marking the keys that lie outside all brackets."""
-
-    def add(state: Column, token: Column) -> Column:
-        key = quoted(_unescaped(F.btrim(token, F.lit(": \t\r\n"))))
-        piece = (
-            F.when(state.depth > 0, token)
-            .when(token.endswith(":"), F.concat(F.lit(_BEFORE_KEY), key, F.lit(_AFTER_KEY)))
-            .otherwise(F.when(token == ",", "").otherwise(token))
-        )
-        step = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        return F.struct((state.depth + step).alias("depth"), F.concat(state.packed, piece).alias("packed"))
+    """Put the tokens between the outer braces together again, marking the keys that lie outside all brackets."""
+
+    def pack(tokens: Column, edges: Column) -> Column:
+        def piece(token: Column, position: Column) -> Column:
+            is_nested = F.size(F.filter(edges, lambda edge: edge <= position)) % 2 == 1
+            key = quoted(_unescaped(F.btrim(token, F.lit(": \t\r\n"))))
+            return (
+                F.when(~(token.endswith(":") | (token == ",")) | is_nested, token)
+                .when(token == ",", "")
+                .otherwise(F.concat(F.lit(_BEFORE_KEY), key, F.lit(_AFTER_KEY)))
+            )
+
+        return F.array_join(F.transform(tokens, piece), "")
 
     inside = F.regexp_extract(valid_object, r"(?s)\{(.*)\}", 1)
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("packed"))
-    return F.aggregate(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), start, add, lambda state: state.packed)
+    return _let(
+        F.regexp_extract_all(inside, F.lit(_TOKEN), 0),
+        lambda tokens: _let(_outermost_brackets(tokens), lambda edges: pack(tokens, edges)),
+    )
+
+
+def _outermost_brackets(tokens: Column) -> Column:
+    """The positions at which the depth leaves zero or returns to it."""
+
+    def state(position: Column, depth: Column, edges: Column) -> Column:
+        return F.struct(position.alias("position"), depth.alias("depth"), edges.alias("edges"))
+
+    def step(before: Column, token: Column) -> Column:
+        depth = before.depth + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        edges = F.when(before.depth + depth == 1, F.array_append(before.edges, before.position)).otherwise(before.edges)
+        return state(before.position + 1, depth, edges)
+
+    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array().cast("array<int>")), step).edges
 
 
 def quoted(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from eventsluice.functions import json_text
 from eventsluice.functions.clock import epoch_seconds, event_date, is_plausible
 from eventsluice.functions.identity import record_hash
-from eventsluice.operators.promote import explode_members, with_members
+from eventsluice.operators.promote import explode_members, pin, with_members
 from eventsluice.schemas import RECORD_FIELDS
 
 # HyperLogLog with 2**15 registers is off by about 0.6% (one standard deviation) and takes 16 to 32 KiB.
@@ -100,14 +100,12 @@ def heavy_senders(landed: DataFrame, share: float = 0.01) -> DataFrame:
 
 def key_cardinality(records: DataFrame) -> DataFrame:
     """Per event type and payload key, the number of string values and an estimate of how many of them differ."""
-    raw = F.col("raw")
+    raw, values = F.col("raw"), F.count("*")
     # Hashed first, since the sketch would pass over empty text.
-    value = F.when(json_text.is_string(raw), F.xxhash64(json_text.string_value(raw)))
-    values = F.count(F.when(json_text.is_string(raw), True))
-    estimate = F.least(F.hll_sketch_estimate(F.hll_sketch_agg(value, _LOG_REGISTERS)), values)
+    sketch = F.hll_sketch_agg(F.xxhash64(json_text.string_value(raw)), _LOG_REGISTERS)
     return (
-        explode_members(with_members(records, "data"))
+        pin(explode_members(with_members(records, "data")), "raw", raw)
+        .where(json_text.is_string(raw))
         .groupBy("evtt", "json_key")
-        .agg(values.alias("string_values"), estimate.alias("distinct_estimate"))
-        .where("string_values > 0")
+        .agg(values.alias("string_values"), F.least(F.hll_sketch_estimate(sketch), values).alias("distinct_estimate"))
     )

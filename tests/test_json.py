@@ -31,6 +31,7 @@ OBJECTS = [
     '{"deep":' + '[{"k":' * 40 + "1" + "}]" * 40 + ',"value":"after"}',
     '{"value":"' + 'long \\"' * 20_000 + '"}',
     "{" + ",".join(f'"k{number}":{number}' for number in range(1_500)) + "}",
+    "{" + ",".join(f'"\\u006b{number}":[[[{number}]]]' for number in range(1_500)) + "}",
 ]
 DOCUMENTS = [*NOT_OBJECTS, *OBJECTS, *json_model.random_documents(4_000)]
 VALID = {number: text for number, text in enumerate(DOCUMENTS) if json_model.is_object(text)}
