@@ -74,7 +74,7 @@ def merge_unseen(landed: DataFrame, store_root: str) -> list[DataFile]:
     write_id = new_write_id("merged")
     new = unseen_records(landed, store.read())
     store.append(new, folder=F.col("landed_at").cast("date"), write_id=write_id, gather=True)
-    return [file for file in store.files() if file.write_id == write_id]
+    return store.files_of(write_id)
 
 
 def refile_by_event_date(landed: DataFrame, output_root: str) -> int:

@@ -131,8 +131,9 @@ def append_batches(
     spark = landed.sparkSession
     output = DatedDataSet(spark, output_root, schema)
     batches = landed.withColumn("batch_time", batch_time(F.col("landed_at"), interval_seconds))
-    finished = {file.batch_time for file in output.files() if file.batch_time}
-    if finished:
-        stamps = spark.createDataFrame([(time,) for time in finished], "batch_time timestamp_ntz")
-        batches = batches.join(materialize(stamps, "stamps"), "batch_time", "left_anti")
+    if not output.is_empty():
+        dates = [day for (day,) in batches.select(F.col("batch_time").cast("date")).distinct().collect()]
+        stamps = {(file.batch_time,) for file in output.files(dates) if file.batch_time}
+        finished = materialize(spark.createDataFrame(list(stamps), "batch_time timestamp_ntz"), "stamps")
+        batches = batches.join(finished, "batch_time", "left_anti")
     return output.append(batches, F.col("batch_time"), gather=True)

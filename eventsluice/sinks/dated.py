@@ -33,7 +33,7 @@ from eventsluice.functions.names import HIDDEN_MARKS
 from eventsluice.operators.conform import conform
 from eventsluice.session import settings
 from eventsluice.sources.avro import read_avro, write_avro
-from eventsluice.sources.folders import Dates, folder_pattern, read_folders
+from eventsluice.sources.folders import ANY_DATE, Dates, folder_pattern, read_folders
 
 log = logging.getLogger(__name__)
 
@@ -125,6 +125,10 @@ class DatedDataSet:
         """Take files out of the data set. They stay below ``_replaced`` for as long as its keepers see fit."""
         self.folder.move_all({file.name: f"_replaced/{write_id}/{file.name}" for file in files})
 
+    def is_empty(self) -> bool:
+        self.finish_pending()
+        return not self.folder.glob(ANY_DATE)
+
     def is_finished(self, write_id: str) -> bool:
         self.finish_pending()
         return self.folder.exists(f"_finished/{write_id}")
@@ -143,6 +147,10 @@ class DatedDataSet:
         visible = (name for name in names if not basename(name).startswith(HIDDEN_MARKS))
         return [DataFile.named(name) for name in visible if name.endswith(".avro") or not self.folder.is_folder(name)]
 
+    def files_of(self, write_id: str) -> list[DataFile]:
+        """The files that one write put directly into dated folders."""
+        return [DataFile.named(name) for name in self.folder.glob(f"{ANY_DATE}/*-{write_id}-*")]
+
     def read(self, dates: Dates = None, suffix: str = "") -> DataFrame:
         """The landed records of some dates, with their folder's ``dt``, their file's ``stamp`` and ``batch_time``."""
         landed = read_folders(self.spark, self.root, dates, suffix, self.schema)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsluice.filesystem import Folder, literal_glob
-from eventsluice.functions.clock import as_utc, from_epoch_micros
+from eventsluice.functions.clock import from_epoch_micros, to_epoch_millis
 from eventsluice.functions.names import is_hidden
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.sources.avro import AVRO, read_avro, struct_type
@@ -77,7 +77,7 @@ def watch_folders(
     scan = reader.option("maxFileAge", f"{remember_days or _FOR_GOOD}d").load(_pattern(spark, root, dates, suffix))
     if since:
         # Compared on the file's own attribute, so that Spark passes over older files without opening them.
-        start = F.lit(f"{as_utc(since).isoformat()}Z").cast("timestamp")
+        start = F.timestamp_millis(F.lit(to_epoch_millis(since)))
         scan = scan.where(F.col("_metadata.file_modification_time") >= start)
     return _with_origin(scan, suffix)
 

@@ -74,13 +74,13 @@ def start_logged_copy_job(
     output, intervals = DatedDataSet(spark, output_root, ENVELOPE_SCHEMA), _interval_log(spark, output_root)
 
     def handle(rows: DataFrame, trigger: int) -> None:
-        # Cached and counted, the listing has a known size, so Spark broadcasts it unless it is too large.
+        # Once it is cached, the listing has a known size, so Spark broadcasts it unless it is too large.
         with cached(rows) as listed:
-            if not listed.count():
+            if not (span := job.span(listed)):
                 return
             files, records = listed.select("file_id", "batch_time"), records_of(listed)
             arrived = records.join(files, "file_id")
-            output.append(arrived, F.col("batch_time"), write_id=job.write_id(trigger), gather=True)
+            output.append(arrived, F.col("batch_time"), write_id=job.write_id(trigger), gather=span.is_backlog)
             counted = files.join(arrived.groupBy("file_id").count(), "file_id", "left")
             figures = {
                 "files": F.lit(1).cast("long"),

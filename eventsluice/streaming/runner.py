@@ -21,6 +21,7 @@ from eventsluice.functions import clock
 from eventsluice.functions.identity import record_digest
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.session import cached, settings
+from eventsluice.sinks.dated import FEW_TARGETS
 from eventsluice.sources.folders import Dates, date_range, watch_folders
 
 # State that grows with the data belongs on the executors' disks, and only its changes in the checkpoint.
@@ -61,6 +62,15 @@ class StreamOptions:
     checkpoint: str | None = None
 
 
+@dataclass(frozen=True)
+class BatchSpan:
+    """A trigger's first and last batch. Only a backlog has so many that they must be gathered before writing."""
+
+    first: datetime
+    last: datetime
+    is_backlog: bool
+
+
 class StreamJob:
     """One job's identity and progress. ``reads`` tells apart jobs of the same name that share an output."""
 
@@ -69,6 +79,7 @@ class StreamJob:
             name += "-" + hashlib.sha256(Folder(spark, reads).root.encode()).hexdigest()[:12]
         self.spark = spark
         self.options = options
+        self._output_root = output_root
         self._folder = Folder(spark, options.checkpoint or f"{output_root}/_checkpoints/{name}")
         if not self._folder.exists("job.json"):
             # File times are whole milliseconds.
@@ -80,12 +91,21 @@ class StreamJob:
 
     def watch(self, root: str, suffix: str = "", schema: str = ENVELOPE_SCHEMA) -> DataFrame:
         """The landed records of the files that arrive from the job's first start on."""
+        if not suffix.strip("/") and Folder(self.spark, root).root == Folder(self.spark, self._output_root).root:
+            raise ValueError(f"A job that watches the dated folders of {root} can't write to them as well")
         limits = self.options.max_files_per_trigger, self.options.remember_days
         return watch_folders(self.spark, root, self.options.dates, suffix, schema, self.first_start, *limits)
 
     def batch_time(self) -> Column:
         return clock.batch_time(F.col("landed_at"), self.options.interval_seconds)
 
+    def span(self, rows: DataFrame) -> BatchSpan | None:
+        """The range of ``batch_time`` in a trigger's rows; None without any."""
+        first, last = rows.agg(F.min("batch_time"), F.max("batch_time")).first()
+        if first is None:
+            return None
+        return BatchSpan(first, last, last - first >= timedelta(seconds=FEW_TARGETS * self.options.interval_seconds))
+
     def write_id(self, trigger: int) -> str:
         """The same id for every attempt at a trigger, so that a replay writes nothing twice."""
         return f"{self.id}.{trigger}"
