@@ -70,9 +70,8 @@ def _streaming(start: Callable[[SparkSession, argparse.Namespace, StreamOptions]
 @_streaming
 def _dedup(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
     """Watch the staging folders and append each batch's distinct records to the store."""
-    schema = read_schema(spark, args.schema) if args.schema else ENVELOPE_SCHEMA
     paths = args.input_root, args.output_root, args.staging_suffix
-    return dedup.start_dedup_job(spark, *paths, options, schema=schema, catch_up_at=args.catch_up_at)
+    return dedup.start_dedup_job(spark, *paths, options, schema=_schema(spark, args), catch_up_at=args.catch_up_at)
 
 
 @_streaming
@@ -126,7 +125,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a range of the store's dates as a few large files without copies."""
-    done = store.compact(spark, args.store_root, date_range(args.first, args.last))
+    done = store.compact(spark, args.store_root, date_range(args.first, args.last), _schema(spark, args))
     log.info("Compacted %s", ", ".join(map(str, done)) or "nothing")
 
 
@@ -145,6 +144,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show()
 
 
+def _schema(spark: SparkSession, args: argparse.Namespace) -> str:
+    return read_schema(spark, args.schema) if args.schema else ENVELOPE_SCHEMA
+
+
 def _options(args: argparse.Namespace) -> StreamOptions:
     return StreamOptions(
         interval_seconds=args.interval,
@@ -161,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     def shared() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stream, staging, quarantine, days = shared(), shared(), shared(), shared()
+    stream, staging, quarantine, days, schema = shared(), shared(), shared(), shared(), shared()
     stream.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch (default %(default)s)")
     stream.add_argument("--drain", action="store_true", help="take in what has landed, then end")
     stream.add_argument("--dates", help="a glob for the dated folders to watch, such as '2024-03-*' (default all)")
@@ -174,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     staging.add_argument("--staging-suffix", default=dedup.STAGING, help="folder below each date (default %(default)s)")
     quarantine.add_argument("--quarantine", help="root for rejected records (default <output_root>/quarantine)")
+    schema.add_argument("--schema", help="an Avro schema file, for records other than the envelope")
     days.add_argument("--first", type=date.fromisoformat, required=True, help="first date, yyyy-mm-dd")
     days.add_argument("--last", type=date.fromisoformat, required=True, help="last date, included")
 
@@ -187,8 +191,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    command = job("dedup", _dedup, "input_root output_root", stream, staging)
-    command.add_argument("--schema", help="an Avro schema file, for records other than the envelope")
+    command = job("dedup", _dedup, "input_root output_root", stream, staging, schema)
     command.add_argument(
         "--merge-backlog",
         dest="catch_up_at",
@@ -209,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     job("backfill", _backfill, "store_root output_root", days, quarantine)
     command = job("replay", _replay, "output_root", quarantine)
     command.add_argument("--salvage", action="store_true", help="also repair broken payloads whose meaning is plain")
-    job("compact", _compact, "store_root", days)
+    job("compact", _compact, "store_root", days, schema)
     job("merge", _merge, "input_root store_root", days, staging)
     command = job("query", _query, "")
     command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")

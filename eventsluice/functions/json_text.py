@@ -1,9 +1,9 @@
 """Exact look-ups in JSON text, as native Spark expressions.
 
-The parser's rules turn on distinctions that ``from_json`` and ``parse_json`` erase. They accept text after the closing
-brace, rewrite numbers, and can't tell ``12`` from ``"12"``, ``12`` from ``12.0``, or a null key from an absent one. So
-:func:`members` checks an object against RFC 8259 and cuts it into its top-level members, and the other functions work
-on a member's *raw value*: its JSON text as written, or SQL null if the key is absent.
+The parser's rules turn on distinctions that Spark's JSON readers erase. ``from_json`` accepts text after the closing
+brace, respells numbers and can't tell ``12`` from ``"12"``; ``parse_json`` refuses repeated keys and forgets their
+order. So :func:`members` checks an object against RFC 8259 and cuts it into its top-level members, and the other
+functions work on a member's *raw value*: its JSON text as written, or SQL null if the key is absent.
 """
 
 import json

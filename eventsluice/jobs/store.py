@@ -9,12 +9,11 @@ from posixpath import dirname
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsluice.filesystem import in_parallel
 from eventsluice.functions.clock import as_utc, event_date, utc_now
 from eventsluice.functions.names import folder_name
 from eventsluice.operators.dedup import drop_copies, unseen_records
-from eventsluice.schemas import COMMON_TYPES, ENVELOPE_SCHEMA, EVENT_FIELDS, RECORD_FIELDS, optional, record_schema
-from eventsluice.session import settings
+from eventsluice.schemas import COMMON_TYPES, ENVELOPE_SCHEMA, EVENT_FIELDS, field_names, optional, record_schema
+from eventsluice.session import run_jobs, settings
 from eventsluice.sinks.dated import DataFile, DatedDataSet, new_write_id
 from eventsluice.sinks.keyed import KeyedTable
 from eventsluice.sources.folders import ANY_DATE
@@ -35,7 +34,9 @@ REFILED_SCHEMA = record_schema(
 )
 
 
-def compact(spark: SparkSession, store_root: str, dates: Iterable[date] | None = None) -> list[date]:
+def compact(
+    spark: SparkSession, store_root: str, dates: Iterable[date] | None = None, schema: str = ENVELOPE_SCHEMA
+) -> list[date]:
     """Rewrite each date's files as a few large ones without copies, and return the dates that needed it.
 
     Each date is a job of its own with a single shuffle. Only the files that were read are set aside, and only once
@@ -43,18 +44,18 @@ def compact(spark: SparkSession, store_root: str, dates: Iterable[date] | None =
     does the dates that are left. Compact a date only after the parse job has caught up with it, since that job passes
     over compacted files.
     """
-    store = DatedDataSet(spark, store_root, ENVELOPE_SCHEMA)
+    store = DatedDataSet(spark, store_root, schema)
     by_date = defaultdict(list)
     for file in store.files(dates):
         by_date[date.fromisoformat(dirname(file.name))].append(file)
     due = sorted(day for day, files in by_date.items() if not _is_compact(files))
 
     def compact_date(day: date) -> None:
-        records = drop_copies(store.read_files(by_date[day]).select(*RECORD_FIELDS))
+        records = drop_copies(store.read_files(by_date[day]).select(*field_names(schema)))
         store.replace(by_date[day], records, folder=day, write_id=new_write_id(COMPACTION))
 
     with settings(spark, _LARGE_FILES):
-        in_parallel(compact_date, due)
+        run_jobs(spark, compact_date, due)
     return due
 
 

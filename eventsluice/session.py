@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from eventsluice.filesystem import in_parallel
+
+T = TypeVar("T")
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -56,6 +62,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
             rows.unpersist()
 
 
+def run_jobs(spark: SparkSession, job: Callable[[T], object], items: Iterable[T]) -> None:
+    """Run a Spark job per item, side by side, in the caller's job group and scheduler pool."""
+    in_parallel(inheritable_thread_target(spark)(job), items)
+
+
 @cache
 def _own_local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="eventsluice-", ignore_cleanup_errors=True)

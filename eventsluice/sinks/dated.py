@@ -23,6 +23,7 @@ from datetime import date, datetime
 from posixpath import basename
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -137,8 +138,15 @@ class DatedDataSet:
         """Make visible the rest of any complete write whose job stopped while moving its files."""
         for marker in self.folder.glob(f"_pending/*/{_COMPLETE}"):
             attempt = marker.removesuffix(f"/{_COMPLETE}")
-            if not self.folder.exists(f"_finished/{self._write_id(attempt)}"):
+            receipt = f"_finished/{self._write_id(attempt)}"
+            if self.folder.exists(receipt):
+                continue
+            try:
                 self._publish(attempt)
+            except (OSError, Py4JJavaError):
+                # Its job may be alive after all, and have finished and cleared the attempt meanwhile.
+                if not self.folder.exists(receipt):
+                    raise
 
     def files(self, dates: Iterable[date] | None = None, suffix: str = "") -> list[DataFile]:
         """The visible files of some dates, without those in folders below, such as a staging folder."""

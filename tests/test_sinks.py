@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventsluice.filesystem import Folder
 from eventsluice.schemas import ENVELOPE_SCHEMA, optional_fields, record_schema
+from eventsluice.session import run_jobs
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.keyed import KeyedTable
 from eventsluice.sources.avro import read_avro
@@ -88,6 +89,15 @@ def test_a_write_that_stopped_among_its_moves_is_finished_not_repeated(
     assert all(os.stat(tmp_path / name).st_ino == inode for name, inode in seen.items())
 
 
+def test_jobs_can_append_to_one_data_set_at_the_same_time(spark, tmp_path, three_batches):
+    def append(_):
+        DatedDataSet(spark, str(tmp_path), ENVELOPE_SCHEMA).append(three_batches, F.col("landed_at"))
+
+    run_jobs(spark, append, range(24))
+    found = DatedDataSet(spark, str(tmp_path), ENVELOPE_SCHEMA).read().groupBy("chid").count()
+    assert_same_rows(found, [(hour, 24) for hour in range(3)])
+
+
 def test_replaced_files_are_set_aside_not_deleted(spark, tmp_path, simple):
     data_set = DatedDataSet(spark, str(tmp_path), SIMPLE)
     data_set.append(simple, at("07:00"))
