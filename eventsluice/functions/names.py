@@ -1,10 +1,10 @@
 """Rules for the names of files, folders and columns."""
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from eventsluice.functions.reuse import built_once
+
 # Writers mark a file that is not meant to be read with one of these first characters.
 HIDDEN_MARKS = ("_", ".")
 
@@ -29,7 +29,7 @@ def folder_name(value: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def column(name: str) -> Column:
     """The top-level column of that name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -3,7 +3,6 @@
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from eventsluice.functions import json_text
 from eventsluice.functions.json_tree import leaves
 from eventsluice.functions.names import column
+from eventsluice.functions.reuse import built_once
 
 REASON = "reason"
 BAD_JSON = "bad_json"
@@ -63,18 +63,17 @@ def with_members(rows: DataFrame, source: str) -> DataFrame:
     return pin(rows, MEMBERS, _members_of(source))
 
 
-# These expressions take a thousand calls into the JVM to build, and streams need them again for every trigger.
-@cache
+@built_once
 def _members_of(source: str) -> Column:
     return json_text.members(column(source))
 
 
-@cache
+@built_once
 def _raw_value_of(key: str) -> Column:
     return json_text.raw_value(column(MEMBERS), key)
 
 
-@cache
+@built_once
 def _text_value_of(raw: str) -> Column:
     return json_text.text_value(column(raw))
 

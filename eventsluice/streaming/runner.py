@@ -78,6 +78,7 @@ class StreamJob:
         if reads:
             name += "-" + hashlib.sha256(Folder(spark, reads).root.encode()).hexdigest()[:12]
         self.spark = spark
+        self.name = name
         self.options = options
         self._output_root = output_root
         self._folder = Folder(spark, options.checkpoint or f"{output_root}/_checkpoints/{name}")
@@ -129,7 +130,8 @@ class StreamJob:
                     rows.count()
                     handle(rows, trigger)
 
-        writer = stream.writeStream.foreachBatch(on_trigger).outputMode("update" if stateful else "append")
+        writer = stream.writeStream.queryName(f"{self.name}-{self.id}").foreachBatch(on_trigger)
+        writer = writer.outputMode("update" if stateful else "append")
         if self.options.drain:
             writer = writer.trigger(availableNow=True)
         else:
