@@ -156,6 +156,7 @@ def _options(args: argparse.Namespace) -> StreamOptions:
         dates=args.dates,
         max_files_per_trigger=args.max_files_per_trigger,
         remember_days=args.remember_days,
+        state_partitions=args.state_partitions,
         checkpoint=args.checkpoint,
     )
 
@@ -171,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--recent-days", type=int, help="list older folders than this only once a day")
     stream.add_argument("--max-files-per-trigger", type=int, help="further files wait for the next trigger")
     stream.add_argument("--remember-days", type=int, help="forget and skip files this much older than the newest")
+    stream.add_argument("--state-partitions", type=int, help="parts of the job's state, fixed at its first start")
     stream.add_argument("--checkpoint", help="folder for the job's progress (default inside its output)")
     stream.add_argument(
         "--first-start", type=datetime.fromisoformat, help="read files that landed from this UTC time on (default now)"

@@ -50,6 +50,8 @@ class StreamOptions:
     :param dates: the dated folders to watch, as a list or a glob; all by default.
     :param max_files_per_trigger: a bound on the size of one trigger. Files beyond it wait for the next.
     :param remember_days: a bound on how long the names of files are remembered; see :func:`watch_folders`.
+    :param state_partitions: into how many parts a job with state divides it, for good, at its first start; by default
+        ``spark.sql.shuffle.partitions``. Every part has a fixed cost in every trigger.
     :param checkpoint: the folder for the job's progress; by default a hidden one in its output.
     """
 
@@ -59,6 +61,7 @@ class StreamOptions:
     dates: Dates = None
     max_files_per_trigger: int | None = None
     remember_days: int | None = None
+    state_partitions: int | None = None
     checkpoint: str | None = None
 
 
@@ -136,10 +139,16 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.options.interval_seconds} seconds")
-        unset = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with settings(self.spark, unset if stateful else {}):
+        # The query takes a copy of the session's settings as it starts.
+        with settings(self.spark, self._state_settings() if stateful else {}):
             return writer.start(checkpointLocation=self._folder.path("stream"))
 
+    def _state_settings(self) -> dict[str, str]:
+        chosen = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
+        if self.options.state_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.options.state_partitions)
+        return chosen
+
 
 def run_on_recent_dates(
     start: Callable[[StreamOptions], StreamingQuery], options: StreamOptions, days: int, renew_seconds: int = clock.DAY

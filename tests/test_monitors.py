@@ -1,5 +1,7 @@
 """Each monitor takes one file, crashes after its upsert, and is restarted with a second file."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -42,6 +44,17 @@ def test_late_records_are_counted_apart_and_copies_once(spark, tmp_path, feed):
     assert_same_rows(counts, [(MIDNIGHT, "lobby", 1, 1), (MIDNIGHT + 300, None, 1, 0)])
 
 
+def test_state_is_kept_in_rocksdb_in_the_chosen_number_of_parts(spark, tmp_path):
+    land(spark, tmp_path / f"root/{DAY}/1.avro", [record()], at("10:00"))
+    before = spark.conf.getAll
+    monitor = monitors.EventTimeCounts(spark, str(tmp_path / "table"))
+    query = monitor.start(watch_folders(spark, str(tmp_path / "root")), replace(DRAIN, state_partitions=3))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 3 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_a_late_record_never_overwrites_a_newer_state(spark, tmp_path, feed):
     players = feed(
         monitors.PlayerState(spark, str(tmp_path / "table")),
