@@ -147,14 +147,13 @@ def interval_tradeoff(landed: DataFrame, intervals: Sequence[int] = (BATCH_SECON
 def redelivered_files(landed: DataFrame) -> DataFrame:
     """The files that hold the same records, equally often, as an earlier file: the first to land, then the lowest id.
 
-    A file's content is summarised by the sum of its records' SHA-256 digests, in four parts of 60 bits. That sum
-    ignores order but not repeats, and tasks can add to it independently, so no file's records are ever brought
-    together.
+    A file's content is summarised by eight sums, each of 20 bits drawn from its records' SHA-256 digests. Sums ignore
+    order but not repeats, and tasks can add to them independently, so no file's records are ever brought together.
+    Parts that small leave room for a file of trillions of records.
     """
-    digits = F.col("digits")
-    parts = [F.conv(F.substring(digits, 1 + 15 * part, 15), 16, 10).cast("decimal(28)") for part in range(4)]
+    parts = [F.shiftrightunsigned(F.xxhash64(F.lit(part), "digest"), 64 - 20) for part in range(8)]
     files = materialize(
-        landed.select("file_id", "landed_at", F.hex(_digest()).alias("digits"))
+        landed.select("file_id", "landed_at", _digest())
         .groupBy("file_id")
         .agg(
             F.min("landed_at").alias("landed_at"),
