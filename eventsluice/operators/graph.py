@@ -10,12 +10,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from eventsluice.session import materialize
+from eventsluice.session import Save, materialize
 
 _HOPS_PER_PASS = 3
 
 
-def follow_links(links: DataFrame) -> DataFrame:
+def follow_links(links: DataFrame, save: Save = materialize) -> DataFrame:
     """``node``, ``root`` and ``depth`` for rows of ``node`` and ``parent``; both null if the links end in a cycle.
 
     There is one row per node, and a parent is null, for a root, or itself a node. Each node keeps a pointer to an
@@ -28,7 +28,8 @@ def follow_links(links: DataFrame) -> DataFrame:
             F.coalesce("parent", "node").alias("ancestor"),
             F.when(is_root, 0).otherwise(1).cast("long").alias("depth"),
             is_root.alias("at_root"),
-        )
+        ),
+        save,
     )
     settled = [frontier.where("at_root")]
     # The open node nearest to a root would be settled by the next pass, so a pass that settles none leaves only cycles.
@@ -37,7 +38,7 @@ def follow_links(links: DataFrame) -> DataFrame:
         moving = frontier.where(~F.col("at_root"))
         for _ in range(_HOPS_PER_PASS):
             moving = _hop(moving, pointers)
-        frontier, found, open_count = _save_pass(moving)
+        frontier, found, open_count = _save_pass(moving, save)
         settled.append(frontier.where("at_root"))
     return _stack([*settled[:-1], frontier]).select(
         "node",
@@ -46,23 +47,23 @@ def follow_links(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, save: Save = materialize) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected to, for the ends of the edges ``a``–``b``.
 
     Each node links to its smallest neighbour below it, the resulting trees shrink to their roots, and the edges between
     trees form the next, smaller graph. Any two such steps at least halve the number of nodes that still have edges.
     """
     levels = []
-    edges, remaining = _save_counted(_between_different(edges, F.col("a"), F.col("b")))
+    edges, remaining = _save_counted(_between_different(edges, F.col("a"), F.col("b")), save)
     while remaining:
         ends = F.array(
             F.struct(F.col("a").alias("node"), F.lit(None).alias("parent")),
             F.struct(F.col("b").alias("node"), F.col("a").alias("parent")),
         )
-        roots = follow_links(edges.select(F.inline(ends)).groupBy("node").agg(F.min("parent").alias("parent")))
-        levels.append(roots.select("node", "root"))
+        links = edges.select(F.inline(ends)).groupBy("node").agg(F.min("parent").alias("parent"))
+        levels.append(follow_links(links, save).select("node", "root"))
         renamed = edges.join(levels[-1].toDF("a", "root_a"), "a").join(levels[-1].toDF("b", "root_b"), "b")
-        edges, remaining = _save_counted(_between_different(renamed, F.col("root_a"), F.col("root_b")))
+        edges, remaining = _save_counted(_between_different(renamed, F.col("root_a"), F.col("root_b")), save)
     components = levels[0] if levels else edges.toDF("node", "root")
     for level in levels[1:]:
         merged = components.join(level.toDF("root", "next_root"), "root", "left")
@@ -89,13 +90,13 @@ def _between_different(edges: DataFrame, one: Column, other: Column) -> DataFram
     return edges.where(one != other).select(*ends).distinct()
 
 
-def _save_pass(pointers: DataFrame) -> tuple[DataFrame, int, int]:
+def _save_pass(pointers: DataFrame, save: Save) -> tuple[DataFrame, int, int]:
     counts = Observation()
     at_root = F.col("at_root")
     observed = pointers.observe(counts, F.count_if(at_root).alias("found"), F.count_if(~at_root).alias("open"))
-    return materialize(observed, "pointers"), counts.get["found"], counts.get["open"]
+    return save(observed, "pointers"), counts.get["found"], counts.get["open"]
 
 
-def _save_counted(edges: DataFrame) -> tuple[DataFrame, int]:
+def _save_counted(edges: DataFrame, save: Save) -> tuple[DataFrame, int]:
     counts = Observation()
-    return materialize(edges.observe(counts, F.count("*").alias("edges")), "edges"), counts.get["edges"]
+    return save(edges.observe(counts, F.count("*").alias("edges")), "edges"), counts.get["edges"]

@@ -1,6 +1,7 @@
 """Session settings, and scratch space that every executor can reach."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -11,12 +12,20 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from eventsluice.filesystem import in_parallel
+from eventsluice.filesystem import Folder, in_parallel
 
 T = TypeVar("T")
+Save = Callable[[DataFrame, str], DataFrame]
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is saved, the shuffles that led to it are never read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# By session and key: the value from before the first open block, then that of each open block.
+_overrides: dict[tuple[int, str], dict[object, str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(name: str) -> SparkSession:
     """A session for running the jobs. Master, memory and the rest come from ``spark-submit``."""
@@ -37,18 +46,29 @@ def tune_for_small_files(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then put the earlier ones back."""
-    earlier = {key: spark.conf.get(key, None) for key in values}
-    try:
+    """Apply session settings for the length of a block.
+
+    Blocks of several threads may overlap and end in any order: the earlier value returns when the last of them ends.
+    """
+    block, session = object(), spark._jsparkSession.hashCode()
+    with _overrides_lock:
         for key, value in values.items():
+            earlier = _overrides.get((session, key)) or {None: spark.conf.get(key, None)}
             spark.conf.set(key, value)
+            _overrides[session, key] = earlier | {block: value}
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _overrides_lock:
+            for key in values:
+                del _overrides[session, key][block]
+                *others, value = _overrides[session, key].values()
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+                if not others:
+                    del _overrides[session, key]
 
 
 @contextmanager
@@ -86,12 +106,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that.
+    """Compute ``rows`` once into a scratch table and read that. The table is removed when the application ends.
 
     This cuts the lineage, outlives any executor, and tells the optimizer the true size, so that it broadcasts the
     table in a join only if it is small.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _write_and_read(rows, lasting_scratch_folder(rows.sparkSession, label) + "/rows")
+
+
+def lasting_scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new scratch folder for what a lazy result still has to read. It is removed when the application ends."""
+    folder = Folder(spark, scratch_folder(spark, label))
+    folder.create_until_exit()
+    return folder.root
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Save]:
+    """A function like ``materialize`` whose tables, and the shuffles behind them, are removed at the end of the block.
+
+    What must outlast the block is saved with ``materialize`` inside it.
+    """
+    folder = Folder(spark, scratch_folder(spark, label))
+    try:
+        with settings(spark, _FREE_SHUFFLES):
+            yield lambda rows, name: _write_and_read(rows, folder.path(f"{name}-{uuid.uuid4().hex}"))
+    finally:
+        folder.discard_own("")
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
