@@ -19,6 +19,7 @@ from eventsluice.llm.columns import save_with_totals, unused_name
 from eventsluice.llm.tokenizer import SharedTokenizer
 from eventsluice.session import materialize, workspace
 
+_RESTARTS, _RESTART_BINS = 40, 25
 _PLACES = "key long, length long, sequence_id long, offset long, fill long"
 
 
@@ -94,9 +95,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
     """The bin of each item, when each, from the longest on, goes where it leaves the least room."""
+    order, bins = np.argsort(-lengths, kind="stable"), np.zeros(len(lengths), np.int64)
+    bins[order] = _best_fit(lengths[order], capacity)
+    return bins
+
+
+def _best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     bins, rooms, bins_by_room, opened = np.zeros(len(lengths), np.int64), [], {}, 0
-    order = np.argsort(-lengths, kind="stable")
-    for item, length in zip(order.tolist(), lengths[order].tolist()):
+    for item, length in enumerate(lengths.tolist()):
         index = bisect_left(rooms, length)
         if index == len(rooms):
             room, chosen, opened = capacity, opened, opened + 1
@@ -113,10 +119,31 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
-    """The bins after local search: no move, one-for-one or two-for-one exchange increases the sum of squared fills.
+    """The bins after local search, which increases the sum of squared fills.
 
-    That sum grows when free space gathers in few bins, which in the end empties them. Full bins can't gain or give.
+    That sum grows when free space gathers in few bins, which in the end empties them. Where the search gets stuck above
+    the fewest bins that the lengths allow, the emptiest bins and some others are packed anew in a random order and
+    searched again; that is kept if the sum has grown.
     """
+    bins, random = _climb(lengths, bins, capacity), np.random.default_rng(0)
+    fewest = max(-(-lengths.sum() // capacity), np.count_nonzero(2 * lengths > capacity))
+    for _ in range(_RESTARTS):
+        fills = np.bincount(bins, lengths)
+        used = np.flatnonzero(fills)
+        if len(used) <= fewest:
+            break
+        emptiest = used[np.argsort(fills[used], kind="stable")[:_RESTART_BINS]]
+        chosen = np.union1d(emptiest, random.choice(used, _RESTART_BINS))
+        items = random.permutation(np.flatnonzero(np.isin(bins, chosen)))
+        trial = _climb(lengths[items], _best_fit(lengths[items], capacity), capacity)
+        names, trial = np.unique(trial, return_inverse=True)
+        if len(names) <= len(chosen) and (np.bincount(trial, lengths[items]) ** 2).sum() > (fills[chosen] ** 2).sum():
+            bins[items] = chosen[trial]
+    return bins
+
+
+def _climb(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
+    """Move and exchange items, one for one or two for one, while that gains. Full bins can't gain or give."""
     bins = bins.copy()
     fills = np.bincount(bins, lengths).astype(np.int64)
     improved = True
