@@ -37,6 +37,7 @@ def _container_pattern(depth: int, string: str) -> str:
     return f"{array_pattern}|{object_pattern}"
 
 
+SCALAR = _value_pattern(0, STRING)
 SHALLOW_VALUE = _value_pattern(2, STRING)
 
 # One member with an unescaped key and a shallow value; failing that, all the rest, which captures nothing.
@@ -63,11 +64,11 @@ def members(text: Column) -> Column:
         usual,
         lambda packed: F.when(~packed.endswith(_AFTER_KEY), packed)
         .when(text == "{}", "")
-        .when(_is_object(text), _pack_members(text)),
+        .when(is_strict_object(text), _pack_members(text)),
     )
 
 
-def _is_object(text: Column) -> Column:
+def is_strict_object(text: Column) -> Column:
     """Collapse the innermost containers to a number until only that is left, or nothing more collapses."""
     number, innermost = " 0 ", _container_pattern(2, '""')
 
@@ -85,37 +86,55 @@ def _is_object(text: Column) -> Column:
 def _pack_members(valid_object: Column) -> Column:
     """Put the tokens between the outer braces together again, marking the keys that lie outside all brackets."""
 
-    def pack(tokens: Column, edges: Column) -> Column:
-        def piece(token: Column, position: Column) -> Column:
-            is_nested = F.size(F.filter(edges, lambda edge: edge <= position)) % 2 == 1
-            key = quoted(_unescaped(F.btrim(token, F.lit(": \t\r\n"))))
-            return (
-                F.when(~(token.endswith(":") | (token == ",")) | is_nested, token)
-                .when(token == ",", "")
-                .otherwise(F.concat(F.lit(_BEFORE_KEY), key, F.lit(_AFTER_KEY)))
-            )
-
-        return F.array_join(F.transform(tokens, piece), "")
+    def marked(token: Column) -> Column:
+        key = quoted(_unescaped(F.btrim(token, F.lit(": \t\r\n"))))
+        return (
+            F.when(token == ",", "")
+            .when(token.endswith(":"), F.concat(F.lit(_BEFORE_KEY), key, F.lit(_AFTER_KEY)))
+            .otherwise(token)
+        )
 
     inside = F.regexp_extract(valid_object, r"(?s)\{(.*)\}", 1)
-    return _let(
-        F.regexp_extract_all(inside, F.lit(_TOKEN), 0),
-        lambda tokens: _let(_outermost_brackets(tokens), lambda edges: pack(tokens, edges)),
-    )
+    return rewrite_outermost(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), marked, lambda container: container)
+
+
+def rewrite_outermost(tokens: Column, loose: Callable[[Column], Column], container: Callable[[Column], Column]) -> Column:
+    """Join tokens, passing the text of each outermost container through ``container`` and all else through ``loose``.
+
+    This takes linear time at any depth: the k-th closing bracket returns to depth zero exactly if it comes before
+    opening bracket k + 1. From the first bracket that is never closed, or that closes nothing, all tokens are loose.
+    """
+
+    def rewrite(tokens: Column, opens: Column, closes: Column) -> Column:
+        def between(start: Column, stop: Column) -> Column:
+            return F.slice(tokens, start + 1, stop - start)
 
+        def loose_after(close_number: Column, stop: Column) -> Column:
+            return F.array_join(F.transform(between(F.coalesce(F.get(closes, close_number) + 1, F.lit(0)), stop), loose), "")
 
-def _outermost_brackets(tokens: Column) -> Column:
-    """The positions at which the depth leaves zero or returns to it."""
+        def joined(lasts: Column) -> Column:
+            def part(last: Column, index: Column) -> Column:
+                previous = F.get(lasts, index - 1)
+                start = F.get(opens, F.coalesce(previous + 1, F.lit(0)))
+                text = F.array_join(between(start, F.get(closes, last) + 1), "")
+                return F.concat(loose_after(previous, start), _let(text, container))
 
-    def state(position: Column, depth: Column, edges: Column) -> Column:
-        return F.struct(position.alias("position"), depth.alias("depth"), edges.alias("edges"))
+            rest = loose_after(F.try_element_at(lasts, F.lit(-1)), F.size(tokens))
+            return F.concat(F.array_join(F.transform(lasts, part), ""), rest)
 
-    def step(before: Column, token: Column) -> Column:
-        depth = before.depth + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        edges = F.when(before.depth + depth == 1, F.array_append(before.edges, before.position)).otherwise(before.edges)
-        return state(before.position + 1, depth, edges)
+        is_matched = F.transform(closes, lambda close, number: F.coalesce(F.get(opens, number) < close, F.lit(False)))
+        matched = F.slice(closes, 1, F.array_position(F.array_append(is_matched, False), False).cast("int") - 1)
+        return _let(_positions(matched, lambda close, number: ~F.coalesce(F.get(opens, number + 1) < close, F.lit(False))), joined)
 
-    return F.aggregate(tokens, state(F.lit(0), F.lit(0), F.array().cast("array<int>")), step).edges
+    def with_brackets(tokens: Column) -> Column:
+        opens, closes = (_positions(tokens, lambda token, _, kind=kind: token.isin(*kind)) for kind in ("[{", "]}"))
+        return _let(F.array(opens, closes), lambda brackets: rewrite(tokens, brackets[0], brackets[1]))
+
+    return _let(tokens, with_brackets)
+
+
+def _positions(items: Column, is_wanted: Callable[[Column, Column], Column]) -> Column:
+    return F.filter(F.transform(items, lambda item, index: F.when(is_wanted(item, index), index)), F.isnotnull)
 
 
 def quoted(text: Column) -> Column:
@@ -138,6 +157,20 @@ def raw_keys(packed: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(packed, F.lit(f"{_BEFORE_KEY}([^{_AFTER_KEY}]*+)"), 1))
 
 
+def raw_members(packed: Column) -> Column:
+    """Packed members as an array of ``key``, a JSON string, and ``raw``. Of a repeated key only the last is there."""
+
+    def member(text: Column, position: Column) -> Column:
+        key, raw = (F.substring_index(text, _AFTER_KEY, side) for side in (1, -1))
+        return F.struct(key.alias("key"), position.alias("position"), raw.alias("raw"))
+
+    def last_of_each_key(ordered: Column) -> Column:
+        return F.filter(ordered, lambda one, index: ~one["key"].eqNullSafe(F.get(ordered, index + 1)["key"]))
+
+    texts = F.array_remove(F.split(packed, _BEFORE_KEY), "")
+    return _let(F.sort_array(F.transform(texts, member)), last_of_each_key)
+
+
 def raw_value(packed: Column, key: str | Column) -> Column:
     """The raw value of a key, given as plain text or as an element of :func:`raw_keys`. The last repeat wins."""
     raw_key = F.lit(spell_key(key)) if isinstance(key, str) else key

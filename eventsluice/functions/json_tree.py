@@ -3,6 +3,7 @@
 Both run on Arrow batches and expect text that :mod:`eventsluice.functions.json_text` has found valid.
 """
 
+import decimal
 import hashlib
 import json
 import re
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]|[^\s"\[\]{},:]+')
 _NUMBER = re.compile(r"(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE](.+))?")
+_EXACT = decimal.Context(prec=decimal.MAX_PREC, Emax=decimal.MAX_EMAX)
 _LEAVES = pa.list_(pa.struct([("path", pa.string()), ("raw", pa.string())]))
 
 
@@ -40,7 +42,9 @@ def _standard_scalar(token: str) -> str:
     sign, whole, fraction, exponent = _NUMBER.fullmatch(token).groups("")
     digits = (whole + fraction).lstrip("0")
     significant = digits.rstrip("0")
-    power = int(exponent or 0) - len(fraction) + len(digits) - len(significant)
+    shift = len(digits) - len(significant) - len(fraction)
+    # Python refuses to read or print an int of thousands of digits, which an exponent may well have.
+    power = f"{_EXACT.add(decimal.Decimal(exponent), shift):f}" if exponent else shift
     return f"{sign}{significant}e{power}" if significant else "0"
 
 

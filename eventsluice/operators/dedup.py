@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from eventsluice.functions.identity import record_digest
+from eventsluice.functions.identity import record_digest, record_hash
 from eventsluice.functions.json_tree import meaning_digest
 from eventsluice.functions.names import column
 from eventsluice.operators.promote import is_object, with_members
 from eventsluice.schemas import COMMON_FIELDS, EVENT_FIELDS, RECORD_FIELDS
+from eventsluice.session import materialize
 
 COPIES = "_copies"
 
@@ -109,16 +110,21 @@ def collapse_retries(records: DataFrame, gap_seconds: int = 300) -> DataFrame:
 def collapse_equivalent_payloads(records: DataFrame) -> DataFrame:
     """One row per event whose payload is the same JSON object however it is written, with its smallest spelling.
 
-    Exact copies go first, so each spelling is read once. A payload that is no strict JSON object equals only itself.
+    Exact copies go first. Few events then share their common fields with another, and only their payloads are read. A
+    payload that is no strict JSON object equals only itself.
     """
-    data = F.col("data")
-    return (
-        with_members(count_copies(records.select(*EVENT_FIELDS)), "data")
+    data, common = F.col("data"), record_hash(COMMON_FIELDS)
+    spellings = materialize(count_copies(records.select(*EVENT_FIELDS)).withColumn("_common", common), "spellings")
+    shared = materialize(spellings.groupBy("_common").count().where("count > 1").select("_common"), "shared")
+    alone = spellings.join(shared, "_common", "left_anti")
+    merged = (
+        with_members(spellings.join(shared, "_common", "left_semi"), "data")
         .withColumns({"meaning": meaning_digest(F.when(is_object(), data)), "broken": F.when(~is_object(), data)})
         .groupBy("meaning", "broken", *COMMON_FIELDS)
         .agg(F.min("data").alias("data"), F.count("*").alias("spellings"), F.sum(COPIES).alias("deliveries"))
         .drop("meaning", "broken")
     )
+    return merged.union(alone.select(*EVENT_FIELDS, F.lit(1), COPIES))
 
 
 def one_record_per(rows: DataFrame, group: Column, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:

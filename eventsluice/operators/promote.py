@@ -167,14 +167,13 @@ def explode_members(parsed: DataFrame, with_totals: bool = False) -> DataFrame:
 
     ``with_totals`` adds a row with a null key for every object, so that one aggregation can count objects as well.
     """
-    packed, key = column(MEMBERS), column("_key")
-    keys = json_text.raw_keys(packed)
+    members, member = json_text.raw_members(column(MEMBERS)), column("_member")
     if with_totals:
-        keys = F.array_append(keys, F.lit(None).cast("string"))
+        members = F.array_append(members, F.lit(None))
     return (
-        parsed.withColumn("_key", F.explode(keys))
-        .withColumns({"json_key": json_text.string_value(key), "raw": json_text.raw_value(packed, key)})
-        .drop(MEMBERS, "_key")
+        parsed.withColumn("_member", F.explode(members))
+        .withColumns({"json_key": json_text.string_value(member["key"]), "raw": member["raw"]})
+        .drop(MEMBERS, "_member")
     )
 
 
@@ -184,12 +183,15 @@ def flatten(rows: DataFrame, source: str, keep: Sequence[str]) -> DataFrame:
     A leaf is a scalar or an empty container, and its path is a JSON Pointer. Only nested values go through Python.
     """
     raw, leaf = F.col("raw"), F.col("leaf.raw")
-    itself = F.array(F.struct(F.lit("").alias("path"), raw))
     step = F.replace(F.replace("json_key", F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-    kind = F.col("json_type")
+    kind, payloads = F.col("json_type"), rows.select(*keep, source)
+    scalars = explode_members(with_members(payloads, source)).where(~json_text.is_container(raw))
+    # Only a payload with a second opening bracket can hold a container, so few are cut into members twice.
+    nested = payloads.where(column(source).rlike(r"\A[^{]*+\{[^\[{]*+[\[{]"))
+    containers = explode_members(with_members(nested, source)).where(json_text.is_container(raw))
     return (
-        explode_members(with_members(rows.select(*keep, source), source))
-        .withColumn("leaf", F.explode(F.coalesce(leaves(F.when(json_text.is_container(raw), raw)), itself)))
+        scalars.select(*keep, "json_key", F.struct(F.lit("").alias("path"), raw).alias("leaf"))
+        .union(containers.select(*keep, "json_key", "raw").select(*keep, "json_key", F.explode(leaves(raw))))
         .withColumn("json_type", json_text.json_type(leaf))
         .select(
             *keep,

@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.functions import json_text
-from eventsluice.functions.json_text import SHALLOW_VALUE, SPACE, STRING
+from eventsluice.functions.json_text import SCALAR, SPACE, STRING
 from eventsluice.operators.parse import parse_events
 from eventsluice.operators.promote import BAD_JSON, REASON, pin
 
-_MEMBER = rf"{SPACE}{STRING}{SPACE}:{SPACE}{SHALLOW_VALUE}"
+_MEMBER = rf"{SPACE}{STRING}{SPACE}:{SPACE}{SCALAR}"
 # A number at the very end of the text may have lost digits, so it doesn't count as whole.
 _WHOLE_MEMBER = rf"{_MEMBER}(?:(?<![0-9])|(?=[ \t\r\n,}}])){SPACE}"
 _WHOLE_MEMBERS = rf"\A{SPACE}\{{({_WHOLE_MEMBER}(?:,{_WHOLE_MEMBER})*+)"
+_BRACKET_OR_TEXT = rf'{STRING}|[\[\]{{}}]|[^"\[\]{{}}]++|(?s:".*+)'
+_QUOTED_OR_TEXT = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|[^'"]++|.++"""
 _FORM_FIELD = r"[\w.%+~-]++=[^&]*+"
 
 
@@ -32,7 +34,8 @@ def salvage_events(broken: DataFrame) -> DataFrame:
     is guessed: a key that a truncated payload lacks may have been cut off, so it is null rather than its default, and
     such a record is recovered only if at least one of the promoted keys has a value.
     """
-    mended = pin(broken, "_mended", _mend(F.col("data"))).select(*broken.columns, "_mended.*")
+    masked = pin(broken, "_masked", _mask_containers(F.col("data")))
+    mended = pin(masked, "_mended", _mend(F.col("data"), F.col("_masked"))).select(*broken.columns, "_mended.*")
     is_whole = F.col("repair") != "truncated"
     says_something = F.coalesce("value", "event_name").isNotNull() | F.col("ts_client_device").isNotNull()
     return parse_events(mended, "repaired_data", use_defaults=is_whole).select(
@@ -46,27 +49,50 @@ def salvage_events(broken: DataFrame) -> DataFrame:
     )
 
 
-def _mend(data: Column) -> Column:
-    requoted = F.to_json(F.from_json(data, "map<string, string>", {"allowSingleQuotes": "true"}))
+def _mend(data: Column, masked: Column) -> Column:
     in_list = F.regexp_extract(data, rf"(?s)\A{SPACE}\[(.*)\]{SPACE}\z", 1)
     in_string = json_text.string_value(F.regexp_extract(data, STRING, 0))
-    whole_members = F.concat(F.lit("{"), F.regexp_extract(data, _WHOLE_MEMBERS, 1), F.lit("}"))
+    whole_members = F.concat(F.left(data, F.length(F.regexp_extract(masked, _WHOLE_MEMBERS, 0))), F.lit("}"))
     repairs = {
-        "single_quoted": (rf"\A{SPACE}\{{{SPACE}'", requoted),
-        "form_encoded": (rf"\A{_FORM_FIELD}(?:&{_FORM_FIELD})*+\z", _form_as_json(data)),
-        "wrapped_in_list": (rf"\A{SPACE}\[", in_list),
-        "wrapped_in_string": (rf"\A{SPACE}{STRING}{SPACE}\z", in_string),
-        "trailing_text": (rf"{_WHOLE_MEMBERS}\}}", whole_members),
-        "truncated": (_WHOLE_MEMBERS, whole_members),
+        "single_quoted": (data.rlike(rf"\A{SPACE}\{{{SPACE}'"), _requoted(data)),
+        "form_encoded": (data.rlike(rf"\A{_FORM_FIELD}(?:&{_FORM_FIELD})*+\z"), _form_as_json(data)),
+        "wrapped_in_list": (data.rlike(rf"\A{SPACE}\["), in_list),
+        "wrapped_in_string": (data.rlike(rf"\A{SPACE}{STRING}{SPACE}\z"), in_string),
+        "trailing_text": (masked.rlike(rf"{_WHOLE_MEMBERS}\}}"), whole_members),
+        "truncated": (masked.rlike(_WHOLE_MEMBERS), whole_members),
     }
     return F.coalesce(
         *(
-            F.when(data.rlike(symptom), F.struct(F.lit(name).alias("repair"), text.alias("repaired_data")))
+            F.when(symptom, F.struct(F.lit(name).alias("repair"), text.alias("repaired_data")))
             for name, (symptom, text) in repairs.items()
         )
     )
 
 
+def _mask_containers(data: Column) -> Column:
+    """The text with each valid container after its first brace, however deep, as a string of the same length."""
+
+    def mask(container: Column) -> Column:
+        is_valid = json_text.is_strict_object(F.concat(F.lit('{"":'), container, F.lit("}")))
+        filler = F.repeat(F.lit("x"), F.length(container) - 2)
+        return F.when(is_valid, F.concat(F.lit('"'), filler, F.lit('"'))).otherwise(container)
+
+    brace = F.instr(data, "{")
+    tokens = F.regexp_extract_all(F.substr(data, brace + 1), F.lit(_BRACKET_OR_TEXT), 0)
+    return F.concat(F.left(data, brace), json_text.rewrite_outermost(tokens, lambda token: token, mask))
+
+
+def _requoted(data: Column) -> Column:
+    """Only the single-quoted strings change, so numbers stay as they are written."""
+
+    def requote(token: Column) -> Column:
+        content = F.regexp_replace(F.substr(token, F.lit(2), F.length(token) - 2), r"""(?s)\\(['"])|(\\.)""", "$1$2")
+        quoted = F.concat(F.lit('"'), F.replace(content, F.lit('"'), F.lit('\\"')), F.lit('"'))
+        return F.when(token.startswith("'") & token.endswith("'"), quoted).otherwise(token)
+
+    return F.array_join(F.transform(F.regexp_extract_all(data, F.lit(_QUOTED_OR_TEXT), 0), requote), "")
+
+
 def _form_as_json(form: Column) -> Column:
     def member(field: Column) -> Column:
         key, value = (F.try_url_decode(F.get(F.split(field, "=", 2), side)) for side in (0, 1))

@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from eventsluice.functions.json_tree import meaning_digest
 from eventsluice.operators import dedup
 from eventsluice.plans.copies import dedup_equivalent_payloads
 from eventsluice.plans.payloads import payload_flatten
@@ -121,3 +122,13 @@ def test_unseen_records_tell_null_from_empty_and_field_from_field(spark):
     assert_same_rows(
         unseen, [(None, "a", None, at("00:00:10")), ("a", "", None, at("00:00:10")), ("b", None, 2, at("08:00"))]
     )
+
+
+def test_payloads_with_one_spelling_never_reach_python(spark, monkeypatch):
+    def refuse_lone_payloads(data):
+        return F.when(data.contains("alone"), F.raise_error("read")).otherwise(meaning_digest(data))
+
+    monkeypatch.setattr("eventsluice.operators.dedup.meaning_digest", refuse_lone_payloads)
+    records = [record(data='{"a":1}'), record(data='{"a": 1.0}'), *[record(rid="b", data='{"alone":1}')] * 2]
+    merged = dedup.collapse_equivalent_payloads(landed(spark, records)).select("data", "spellings", "deliveries")
+    assert_same_rows(merged, [('{"a": 1.0}', 2, 2), ('{"alone":1}', 1, 2)])

@@ -1,12 +1,13 @@
 """JSON look-ups against a plain Python model. The documents are made up, and many are damaged on purpose."""
 
+import time
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventsluice.functions import json_text
-from eventsluice.functions.json_tree import meaning_digest
+from eventsluice.functions.json_tree import digest_of, meaning_digest
 from eventsluice.operators.promote import explode_members, flatten, is_object, look_up, with_members, with_outline
 from tests import json_model
 from tests.support import assert_same_rows
@@ -120,6 +121,20 @@ def test_long_payloads_are_read_whole_and_refused_quickly_if_cut_off(spark):
     assert_same_rows(looked_up.select("number", found["event_name"].text), enumerate(["end", "end", None, None]))
 
 
+def test_a_wide_payload_with_deep_members_takes_linear_time(spark):
+    wide = "{" + ",".join(f'"k{number}":[[[{number}]]]' for number in range(40_000)) + "}"
+    members = explode_members(with_members(spark.createDataFrame([(wide,)], "data string"), "data"))
+    began = time.monotonic()
+    assert members.where("raw = concat('[[[', substr(json_key, 2), ']]]')").count() == 40_000
+    assert time.monotonic() - began < 30
+
+
+def test_an_exponent_of_any_length_is_compared_by_value():
+    nines = "9" * 5000
+    assert digest_of(f"[10e{nines}]") == digest_of(f"[1e1{'0' * 5000}]") != digest_of(f"[1e{nines}]")
+    assert digest_of("[1e-0, 100]") == digest_of("[1, 1E+02]")
+
+
 def test_types_of_raw_values(spark):
     types = {'"1"': "string", "1": "integer", "-0": "integer", "1.0": "fraction", "1E2": "fraction", "true": "boolean"}
     types |= {"null": "null", "[]": "array", "{}": "object", None: None}
