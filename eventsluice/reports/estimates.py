@@ -8,6 +8,7 @@ from eventsluice.functions.clock import epoch_seconds, event_date, is_plausible
 from eventsluice.functions.identity import record_hash
 from eventsluice.operators.promote import explode_members, pin, with_members
 from eventsluice.schemas import RECORD_FIELDS
+from eventsluice.session import materialize
 
 # HyperLogLog with 2**15 registers is off by about 0.6% (one standard deviation) and takes 16 to 32 KiB.
 _LOG_REGISTERS = 15
@@ -27,15 +28,14 @@ def _merged_estimate(sketch: Column) -> Column:
 
 def duplicate_rate(landed: DataFrame) -> DataFrame:
     """The number of ``records`` and an estimate of the distinct ones, per landing date and overall (null date)."""
-    days = landed.groupBy(F.col("landed_at").cast("date").alias("day")).agg(
-        F.count("*").alias("records"), _sketch(record_hash(RECORD_FIELDS))
-    )
-    records = F.sum("records")
-    return (
-        days.rollup(F.col("day").alias("dt"))
-        .agg(records.alias("records"), F.least(_merged_estimate(F.col("sketch")), records).alias("distinct_estimate"))
-        .withColumn("duplicate_share", 1 - F.col("distinct_estimate") / F.col("records"))
-    )
+    by_day = landed.groupBy(F.col("landed_at").cast("date").alias("day"))
+    days = materialize(by_day.agg(F.count("*").alias("records"), _sketch(record_hash(RECORD_FIELDS))), "days")
+    records = F.coalesce(F.sum("records"), F.lit(0))
+    figures = records.alias("records"), F.least(_merged_estimate(F.col("sketch")), records).alias("distinct_estimate")
+    # Unlike a rollup, an aggregate without keys gives its row even if there is no input.
+    total = days.agg(*figures).select(F.lit(None).cast("date").alias("dt"), "*")
+    rates = days.groupBy(F.col("day").alias("dt")).agg(*figures).union(total)
+    return rates.withColumn("duplicate_share", 1 - F.try_divide("distinct_estimate", "records"))
 
 
 def active_players(records: DataFrame, window_days: int = 7) -> DataFrame:

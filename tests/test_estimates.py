@@ -40,6 +40,10 @@ def test_the_duplicate_rate_tells_which_field_is_null(spark):
     assert {row.distinct_estimate for row in duplicate_rate(records).collect()} == {6}
 
 
+def test_the_duplicate_rate_of_nothing_is_a_total_of_zero(spark):
+    assert [tuple(row) for row in duplicate_rate(landed(spark, [])).collect()] == [(None, 0, 0, None)]
+
+
 def test_active_players(spark, data_dir, duck):
     active = defaultdict(set)
     both = f"SELECT {sql.EVENT_DATE}, chid FROM (FROM {STAGED} UNION ALL FROM {STORED})"
