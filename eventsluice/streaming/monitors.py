@@ -16,6 +16,7 @@ from eventsluice.functions import clock
 from eventsluice.operators.parse import parse_events
 from eventsluice.operators.promote import MEMBERS, REASON, explode_members, with_outline
 from eventsluice.schemas import EVENT_FIELDS, RECORD_FIELDS
+from eventsluice.session import cached
 from eventsluice.sinks.keyed import KeyedTable, Merge
 from eventsluice.streaming.runner import StreamJob, StreamOptions, first_arrivals
 
@@ -173,8 +174,9 @@ class NewPayloadKeys(Monitor):
         same_key = F.col("new.evtt").eqNullSafe(F.col("old.evtt")) & (F.col("new.json_key") == F.col("old.json_key"))
         # An announced key comes up again only to be corrected, by a file that was listed later than its successors.
         is_news = F.isnull("old.known") | (F.col("new.first") < F.col("old.first"))
-        news = arriving.alias("new").join(self.table.read().alias("old"), same_key, "left").where(is_news)
-        self.table.upsert(news.select("new.*"), trigger + 1)
+        with cached(arriving):
+            news = arriving.alias("new").join(self.table.read(arriving).alias("old"), same_key, "left").where(is_news)
+            self.table.upsert(news.select("new.*"), trigger + 1)
 
     def read(self) -> DataFrame:
         announced = self.table.read().where(~F.col("known")).select(*self.keys, "first.landed_at", "first.ver")

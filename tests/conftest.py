@@ -11,7 +11,7 @@ from eventsluice.sources.tables import TABLES
 def spark(tmp_path_factory):
     """A local session in a zone whose clocks jump during the archived week, since no result may depend on the zone."""
     return (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(os.environ.get("TEST_SPARK_MASTER", "local[*]"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")

@@ -116,9 +116,13 @@ def test_a_keyed_table_takes_each_version_once_and_survives_snapshots(spark, tmp
     changes = spark.createDataFrame([("a", 1), ("a", 1), (None, 5)], "key string, n long")
     # A folder without its marker is what a crash in the middle of an upsert leaves.
     changes.write.parquet(str(tmp_path / "000000000001-changes-abandoned"))
-    assert [
-        table().upsert(changes, version) for version in (0, 0, 1, 2, 2, 3)
-    ] == [True, False, True, True, False, True]
+    written = []
+    for version in (0, 0, 1, 2, 2, 3):
+        writer = table()
+        written.append(writer.upsert(changes, version))
+        if writer.compaction:
+            writer.compaction.join()
+    assert written == [True, False, True, True, False, True]
     assert_same_rows(table().read(), [("a", 8), (None, 20)])
     assert len({os.path.dirname(path) for path in table().read().inputFiles()}) == 2
     assert table().next_version() == 4
