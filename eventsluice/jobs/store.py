@@ -4,22 +4,23 @@ import json
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
+from functools import partial
 from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventsluice.functions.clock import as_utc, event_date, utc_now
+from eventsluice.functions.identity import record_digest
 from eventsluice.functions.names import folder_name
 from eventsluice.operators.dedup import drop_copies, unseen_records
 from eventsluice.schemas import COMMON_TYPES, ENVELOPE_SCHEMA, EVENT_FIELDS, field_names, optional, record_schema
 from eventsluice.session import run_jobs, settings
+from eventsluice.sinks.consumers import COMPACTION, Consumers
 from eventsluice.sinks.dated import DataFile, DatedDataSet, new_write_id
 from eventsluice.sinks.keyed import KeyedTable
 from eventsluice.sources.folders import ANY_DATE
 
-# Compacted files hold no new records, and streams that watch the store know them by this kind of write id.
-COMPACTION = "compacted"
 UNKNOWN_DATE = "unknown"
 
 # Merge the shuffle's partitions up to a size that makes good files, even if that leaves cores idle.
@@ -41,28 +42,23 @@ def compact(
 
     Each date is a job of its own with a single shuffle. Only the files that were read are set aside, and only once
     their successors are in place. So a stream may append meanwhile, a stop at any point loses nothing, and another run
-    does the dates that are left. Compact a date only after the parse job has caught up with it, since that job passes
-    over compacted files.
+    does the dates that are left. A file that a parse job has yet to take in stays as it is until a later run.
     """
     store = DatedDataSet(spark, store_root, schema)
-    by_date = defaultdict(list)
-    for file in store.files(dates):
+    consumers, by_date = Consumers(spark, store_root), defaultdict(list)
+    for file in consumers.taken_in(store.files(dates)):
         by_date[date.fromisoformat(dirname(file.name))].append(file)
     due = sorted(day for day, files in by_date.items() if not _is_compact(files))
 
     def compact_date(day: date) -> None:
         records = drop_copies(store.read_files(by_date[day]).select(*field_names(schema)))
-        store.replace(by_date[day], records, folder=day, write_id=new_write_id(COMPACTION))
+        store.replace(by_date[day], records, folder=day, write_id=consumers.compaction_id())
 
     with settings(spark, _LARGE_FILES):
         run_jobs(spark, compact_date, due)
     return due
 
 
-def is_compacted(file_name: Column) -> Column:
-    return file_name.contains(f"-{COMPACTION}.")
-
-
 def _is_compact(files: Sequence[DataFile]) -> bool:
     write_ids = {file.write_id or "" for file in files}
     return len(write_ids) == 1 and write_ids.pop().startswith(f"{COMPACTION}.")
@@ -105,29 +101,44 @@ def route(rows: DataFrame, by: Sequence[str], output_root: str, at: datetime | N
 class EventTable:
     """One row per event, with the ``headers`` and ``tsl`` of its latest delivery: the greatest ``tsl``, then headers.
 
-    A merge writes only its own events, whatever the size of the table. An older delivery never replaces a newer one, so
-    merges can be repeated and come in any order.
+    Events are keyed by their digest. A merge reads only the digests and deliveries of the table, and writes only what
+    is new: an event's fields once, and after that just its later deliveries. An older delivery never replaces a newer
+    one, so merges can be repeated and come in any order.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        event = ", ".join(f"{name} {kind}" for name, kind in (COMMON_TYPES | {"data": "string"}).items())
-        # Of equal deliveries the one from the earliest merge wins, hence the negated version.
-        columns = f"{event}, inserted_by long, latest struct<tsl: long, headers: string, minus_version: long>"
-        self._table = KeyedTable(spark, path, columns, EVENT_FIELDS, {"inserted_by": F.min, "latest": F.max})
+        event = ", ".join(f"{name}: {kind}" for name, kind in (COMMON_TYPES | {"data": "string"}).items())
+        latest = "tsl: long, headers: string, version: long"
+        columns = f"digest binary, event struct<{event}>, inserted_by long, latest struct<{latest}>"
+        merge = {"event": partial(F.first, ignorenulls=True), "inserted_by": F.min, "latest": F.max}
+        self._table = KeyedTable(spark, path, columns, ["digest"], merge)
 
     def merge(self, records: DataFrame) -> int:
         """Merge deliveries into the table and return the number of this version."""
         version = self._table.next_version()
-        own = F.lit(version).cast("long")
-        latest = F.struct("tsl", "headers", (-own).alias("minus_version"))
-        self._table.upsert(records.select(*EVENT_FIELDS, own.alias("inserted_by"), latest.alias("latest")), version)
+        own, digest = F.lit(version).cast("long"), record_digest(EVENT_FIELDS).alias("digest")
+        offered = records.select(digest, F.struct(*EVENT_FIELDS).alias("event"), F.struct("tsl", "headers").alias("new"))
+        held = self._table.scan().select("digest", F.struct("latest.tsl", "latest.headers").alias("old"))
+        both = offered.unionByName(held, allowMissingColumns=True).groupBy("digest")
+        both = both.agg(F.first("event", ignorenulls=True).alias("event"), F.max("new").alias("new"), F.max("old").alias("old"))
+        is_insert = F.isnull("old")
+        changes = both.where(is_insert | (F.col("new") > F.col("old"))).select(
+            "digest",
+            F.when(is_insert, F.col("event")).alias("event"),
+            F.when(is_insert, own).alias("inserted_by"),
+            F.struct("new.tsl", "new.headers", own.alias("version")).alias("latest"),
+        )
+        self._table.upsert(changes, version)
         return version
 
     def read(self, since_version: int = 0) -> DataFrame:
         """The events, with the ``action`` (``inserted``, ``updated`` or ``kept``) of the merges after a version."""
+        rows, is_update = self._table.scan(), F.isnull("inserted_by")
+        updates = rows.where(is_update).groupBy("digest").agg(F.max("latest").alias("update"))
+        events = rows.where(~is_update).join(updates, "digest", "left").withColumn("latest", F.coalesce("update", "latest"))
         action = (
             F.when(F.col("inserted_by") > since_version, "inserted")
-            .when(-F.col("latest.minus_version") > since_version, "updated")
+            .when(F.col("latest.version") > since_version, "updated")
             .otherwise("kept")
         )
-        return self._table.read().select(*EVENT_FIELDS, "latest.headers", "latest.tsl", action.alias("action"))
+        return events.select("event.*", "latest.headers", "latest.tsl", action.alias("action"))

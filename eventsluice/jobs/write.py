@@ -20,7 +20,6 @@ from eventsluice.operators.dedup import COPIES, count_copies
 from eventsluice.operators.promote import REASON
 from eventsluice.operators.transform import RecordFunction, map_records
 from eventsluice.schemas import ENVELOPE_SCHEMA
-from eventsluice.session import materialize
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.quarantine import Quarantine
 
@@ -126,14 +125,21 @@ def append_batches(
 ) -> int:
     """Append landed records batch by batch, each under its own stamp, and return the number of rows added.
 
-    A batch whose stamp is in the output already is left out, so overlapping periods can be loaded without harm.
+    Rows that their batch holds in the output already are left out, each as often as it is there. So overlapping periods
+    can be loaded without harm, and the rest of a batch can follow its first part.
     """
-    spark = landed.sparkSession
-    output = DatedDataSet(spark, output_root, schema)
-    batches = landed.withColumn("batch_time", batch_time(F.col("landed_at"), interval_seconds))
+    output, time = DatedDataSet(landed.sparkSession, output_root, schema), F.col("batch_time")
+    stamped = landed.withColumn("batch_time", batch_time(F.col("landed_at"), interval_seconds))
+    batches = conform(stamped, schema, keep=["batch_time"])
     if not output.is_empty():
-        dates = [day for (day,) in batches.select(F.col("batch_time").cast("date")).distinct().collect()]
-        stamps = {(file.batch_time,) for file in output.files(dates) if file.batch_time}
-        finished = materialize(spark.createDataFrame(list(stamps), "batch_time timestamp_ntz"), "stamps")
-        batches = batches.join(finished, "batch_time", "left_anti")
-    return output.append(batches, F.col("batch_time"), gather=True)
+        dates = [day for (day,) in batches.select(time.cast("date")).distinct().collect()]
+        stored = output.read(dates).join(batches.select(time).distinct(), "batch_time", "left_semi")
+        batches = _surplus(batches, stored.select(*map(column, batches.columns)))
+    return output.append(batches, time, gather=True)
+
+
+def _surplus(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Like ``exceptAll``, which refuses maps."""
+    signed = rows.withColumn(COPIES, F.lit(1)).union(known.withColumn(COPIES, F.lit(-1)))
+    counted = signed.groupBy(*map(column, rows.columns)).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) > 0)
+    return counted.withColumn(COPIES, F.explode(F.sequence(F.lit(1), COPIES))).drop(COPIES)

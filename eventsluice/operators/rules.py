@@ -13,9 +13,6 @@ from eventsluice.functions import json_text
 from eventsluice.operators.promote import MEMBERS, is_object, look_up, with_members
 from eventsluice.schemas import COMMON_FIELDS, COMMON_TYPES, optional_fields, record_schema
 
-# Every rule becomes a column of some schema, so the table is configuration rather than data.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -36,11 +33,14 @@ class Rule:
 Rules = dict[str, list[Rule]]
 
 
-def load_rules(table: DataFrame) -> Rules:
-    """The rules of each event type in order of id, under column names that Avro accepts and that don't collide."""
-    rows = table.select(*Rule.__dataclass_fields__).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"There are more than {MAX_RULES} promotion rules")
+def load_rules(table: DataFrame, max_rules: int = 10_000) -> Rules:
+    """The rules of each event type in order of id, under column names that Avro accepts and that don't collide.
+
+    Every rule becomes a column of some schema, so the table is collected; one above ``max_rules`` rows is refused.
+    """
+    rows = table.select(*Rule.__dataclass_fields__).limit(max_rules + 1).collect()
+    if len(rows) > max_rules:
+        raise ValueError(f"There are more than {max_rules} promotion rules")
     by_type = defaultdict(list)
     for rule in sorted((Rule(*row) for row in rows), key=lambda rule: rule.rule_id):
         taken = {*COMMON_FIELDS, *(other.column_name.lower() for other in by_type[rule.evtt])}

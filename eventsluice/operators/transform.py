@@ -3,8 +3,12 @@
 import hashlib
 import re
 from collections.abc import Callable, Iterator, Mapping
+from datetime import date, datetime
+from decimal import Decimal
+from numbers import Integral, Real
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +36,30 @@ MASKED_SCHEMA = record_schema(
     ),
 )
 
+# The Python values that fit each kind of field, and those among them that don't. Arrow would convert more, with loss.
+_FITTING = (
+    (pa.types.is_boolean, (bool, np.bool_), ()),
+    (pa.types.is_integer, Integral, bool),
+    (pa.types.is_floating, Real, bool),
+    (pa.types.is_decimal, (Decimal, int), bool),
+    (pa.types.is_string, str, ()),
+    (pa.types.is_binary, (bytes, bytearray), ()),
+    (pa.types.is_date, date, datetime),
+    (pa.types.is_timestamp, datetime, ()),
+    (pa.types.is_struct, Mapping, ()),
+    (pa.types.is_map, (Mapping, list), ()),
+    (pa.types.is_list, (list, tuple, np.ndarray), ()),
+)
+
 _IPV4 = re.compile(r"((?:[0-9]{1,3}\.){3})[0-9]{1,3}")
 
 
 def map_records(rows: DataFrame, function: RecordFunction, schema: str) -> DataFrame:
     """Apply a Python function from one record to one record, both dictionaries, to every row.
 
-    Its results must have exactly the fields of the Avro ``schema``, with values that fit them, or the job fails. Rows
-    travel in Arrow batches; select only the columns that the function reads. Where column expressions can say the same,
-    they are several times faster.
+    Its results must have exactly the fields of the Avro ``schema``, with values that fit them at every depth, or the
+    job fails. Rows travel in Arrow batches; select only the columns that the function reads. Where column expressions
+    can say the same, they are several times faster.
     """
     target = struct_type(rows.sparkSession, schema)
     arrow_schema = to_arrow_schema(target)
@@ -62,15 +81,35 @@ def _as_batch(records: list[Mapping[str, Any]], schema: pa.Schema) -> pa.RecordB
 
 def _as_array(values: list, field: pa.Field) -> pa.Array:
     try:
-        # Arrow would drop the fraction of a float without a word.
-        if pa.types.is_integer(field.type) and float in set(map(type, values)):
-            raise TypeError("a float is no integer")
-        array = pa.array(values, field.type)
+        _check(values, field, field.name)
+        return pa.array(values, field.type)
     except (pa.ArrowException, OverflowError, TypeError) as error:
         raise SchemaMismatch(f"The function's {field.name} doesn't fit {field.type}: {error}") from error
-    if array.null_count and not field.nullable:
-        raise SchemaMismatch(f"The function left the required field {field.name} null")
-    return array
+
+
+def _check(values: list, field: pa.Field, path: str) -> None:
+    """Refuse unfit values a column at a time, so that a flat field costs one look at the types in a batch."""
+    kind, given = field.type, set(map(type, values))
+    if type(None) in given and not field.nullable:
+        raise SchemaMismatch(f"The function left the required field {path} null")
+    fitting, unfit = next((classes for is_kind, *classes in _FITTING if is_kind(kind)), (object, ()))
+    for found in given - {type(None)}:
+        if not issubclass(found, fitting) or issubclass(found, unfit):
+            raise TypeError(f"{path} holds a {found.__name__}")
+    if not pa.types.is_nested(kind):
+        return
+    present = [value for value in values if value is not None]
+    if pa.types.is_struct(kind):
+        if any(value.keys() != set(kind.names) for value in present):
+            raise TypeError(f"{path} must have exactly the fields {kind.names}")
+        for child in kind:
+            _check([value[child.name] for value in present], child, f"{path}.{child.name}")
+    elif pa.types.is_map(kind):
+        entries = [entry for value in present for entry in (value.items() if isinstance(value, Mapping) else value)]
+        _check([key for key, *_ in entries], kind.key_field, f"{path}.key")
+        _check([item for *_, item in entries], kind.item_field, f"{path}.value")
+    else:
+        _check([item for value in present for item in value], kind.value_field, f"{path}[]")
 
 
 def replace_with_constants(rows: DataFrame, constants: Mapping[str, Any]) -> DataFrame:

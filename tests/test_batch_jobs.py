@@ -3,6 +3,7 @@ import re
 from datetime import date, datetime
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
@@ -11,7 +12,7 @@ from eventsluice.jobs import parse, store, write
 from eventsluice.operators.conform import SchemaMismatch
 from eventsluice.operators.rules import load_rules
 from eventsluice.operators.transform import mask_record, replace_with_constants
-from eventsluice.schemas import ENVELOPE_SCHEMA, PARSED_FIELDS, optional_fields, record_schema
+from eventsluice.schemas import ENVELOPE_SCHEMA, PARSED_FIELDS, optional, optional_fields, record_schema
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.quarantine import Quarantine
 from eventsluice.sources.avro import read_avro
@@ -256,3 +257,58 @@ def test_different_routes_never_share_a_folder(spark, tmp_path):
     folders = {name.rpartition("/")[0].lower() for name in data_files(tmp_path)}
     assert len(folders) == len(pairs) and f"live/live/{DAY}" in folders
     assert {folder.count("/") for folder in folders} == {2}
+
+
+NESTED = record_schema(
+    "Nested",
+    [
+        optional("number", "long"),
+        optional("numbers", {"type": "array", "items": "long"}),
+        optional("counts", {"type": "map", "values": "long"}),
+        optional("inner", {"type": "record", "name": "Inner", "fields": [optional("a", "long")]}),
+    ],
+)
+FITTING = {"number": np.int32(1), "numbers": [1], "counts": {"a": 1}, "inner": {"a": None}}
+
+
+@pytest.mark.parametrize(
+    "unfit",
+    [
+        *({"number": value} for value in (np.float64(1.5), Decimal("1.5"), True)),
+        *({"numbers": value} for value in ([1.5], [None], "12")),
+        *({"inner": value} for value in ({"b": 1}, {"a": 1, "b": 1}, {"a": 1.0})),
+        {"counts": {"a": 0.5}},
+    ],
+    ids=str,
+)
+def test_unfit_values_are_refused_at_every_depth(spark, tmp_path, unfit):
+    result = FITTING | unfit
+    with pytest.raises(Exception, match="SchemaMismatch"):
+        write.write_mapped(spark.range(1), lambda _: result, NESTED, str(tmp_path))
+    assert not data_files(tmp_path)
+
+
+def test_fitting_nested_values_are_written(spark, tmp_path):
+    result = dict(FITTING)
+    write.write_mapped(spark.range(1), lambda _: result, NESTED, str(tmp_path), at("10:00"))
+    assert [row.asDict(True) for row in day_folder(spark, tmp_path).collect()] == [FITTING]
+
+
+def test_the_rest_of_a_half_loaded_batch_is_appended(spark, tmp_path):
+    first, second = record(rid="a"), record(rid="b")
+    assert write.append_batches(landed(spark, [first]), str(tmp_path)) == 1
+    assert write.append_batches(landed(spark, [second, second]), str(tmp_path)) == 2
+    assert write.append_batches(landed(spark, [first, second, second]), str(tmp_path)) == 0
+
+
+def test_a_repeated_merge_writes_no_rows(spark, tmp_path):
+    events, records = store.EventTable(spark, str(tmp_path)), landed(spark, [record(tsl=1), record(rid="b")])
+    events.merge(records)
+    events.merge(records)
+    assert spark.read.parquet(*map(str, tmp_path.glob("*1-changes-*"))).count() == 0
+
+
+def test_the_number_of_rules_is_bounded_by_the_caller(spark):
+    rules = spark.createDataFrame([(number, "spin", "bet", "bet", "long", None) for number in (1, 2)], TABLES["promotion_rules"])
+    with pytest.raises(ValueError, match="more than 1 "):
+        load_rules(rules, max_rules=1)
