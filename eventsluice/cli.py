@@ -20,7 +20,7 @@ from eventsluice.session import build_session
 from eventsluice.sinks.quarantine import default_quarantine
 from eventsluice.sources.avro import read_schema
 from eventsluice.sources.folders import date_range, read_folders
-from eventsluice.streaming import dedup, monitors, parse
+from eventsluice.streaming import damaged, dedup, monitors, parse
 from eventsluice.streaming.runner import StreamJob, StreamOptions, run_on_recent_dates
 
 log = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def _streaming(start: Callable[[SparkSession, argparse.Namespace, StreamOptions]
 
     @wraps(start)
     def run(spark: SparkSession, args: argparse.Namespace) -> None:
-        if args.recent_days is None:
+        if args.dates:
             start(spark, args, _options(args)).awaitTermination()
         else:
             run_on_recent_dates(partial(start, spark, args), _options(args), args.recent_days)
@@ -71,6 +71,10 @@ def _streaming(start: Callable[[SparkSession, argparse.Namespace, StreamOptions]
 def _dedup(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
     """Watch the staging folders and append each batch's distinct records to the store."""
     paths = args.input_root, args.output_root, args.staging_suffix
+    if args.set_damaged_aside:
+        if args.schema or args.catch_up_at:
+            raise SystemExit("--set-damaged-aside can't be combined with --schema or --merge-backlog")
+        return damaged.start_guarded_dedup_job(spark, *paths, options)
     return dedup.start_dedup_job(spark, *paths, options, schema=_schema(spark, args), catch_up_at=args.catch_up_at)
 
 
@@ -155,7 +159,6 @@ def _options(args: argparse.Namespace) -> StreamOptions:
         first_start=args.first_start,
         dates=args.dates,
         max_files_per_trigger=args.max_files_per_trigger,
-        remember_days=args.remember_days,
         state_partitions=args.state_partitions,
         checkpoint=args.checkpoint,
     )
@@ -169,9 +172,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch (default %(default)s)")
     stream.add_argument("--drain", action="store_true", help="take in what has landed, then end")
     stream.add_argument("--dates", help="a glob for the dated folders to watch, such as '2024-03-*' (default all)")
-    stream.add_argument("--recent-days", type=int, help="list older folders than this only once a day")
-    stream.add_argument("--max-files-per-trigger", type=int, help="further files wait for the next trigger")
-    stream.add_argument("--remember-days", type=int, help="forget and skip files this much older than the newest")
+    stream.add_argument(
+        "--recent-days", type=int, default=3, help="list older folders only once a day (default %(default)s)"
+    )
+    stream.add_argument(
+        "--max-files-per-trigger",
+        type=int,
+        default=StreamOptions.max_files_per_trigger,
+        help="further files wait for the next trigger (default %(default)s)",
+    )
     stream.add_argument("--state-partitions", type=int, help="parts of the job's state, fixed at its first start")
     stream.add_argument("--checkpoint", help="folder for the job's progress (default inside its output)")
     stream.add_argument(
@@ -201,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
         const=utc_now(),
         help="make one batch of what landed during a stop",
     )
+    command.add_argument("--set-damaged-aside", action="store_true", help="keep cut-off files of envelopes apart")
     command = job("dedup-across", _dedup_across, "input_root output_root", stream, staging)
     scope = command.add_mutually_exclusive_group()
     scope.add_argument("--horizon", type=int, default=HOUR, help="seconds to remember a record (default %(default)s)")

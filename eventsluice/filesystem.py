@@ -96,7 +96,7 @@ class Folder:
                     raise
 
     def discard_own(self, name: str) -> None:
-        """Remove a working folder that the caller has just made under a name of its own invention."""
+        """Remove a file or folder that the caller has made in this run, under a name of its own invention."""
         self._fs.delete(self._hadoop_path(name), True)
 
     def create_until_exit(self) -> None:

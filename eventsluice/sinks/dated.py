@@ -16,6 +16,7 @@ downstream streams included, have already seen. No stored record is ever deleted
 import logging
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
@@ -155,6 +156,15 @@ class DatedDataSet:
         visible = (name for name in names if not basename(name).startswith(HIDDEN_MARKS))
         return [DataFile.named(name) for name in visible if name.endswith(".avro") or not self.folder.is_folder(name)]
 
+    def files_stamped(self, starts: Iterable[str]) -> list[DataFile]:
+        """The files whose name starts with one of these stamps, or beginnings of stamps. No other names are fetched."""
+        self.finish_pending()
+        by_date = defaultdict(list)
+        for start in starts:
+            by_date[start[:10]].append(start)
+        patterns = (f"{day}/{{{','.join(of_day)}}}*" for day, of_day in by_date.items())
+        return [DataFile.named(name) for pattern in patterns for name in self.folder.glob(pattern)]
+
     def files_of(self, write_id: str) -> list[DataFile]:
         """The files that one write put directly into dated folders."""
         return [DataFile.named(name) for name in self.folder.glob(f"{ANY_DATE}/*-{write_id}-*")]

@@ -63,18 +63,17 @@ def watch_folders(
     schema: str = ENVELOPE_SCHEMA,
     since: datetime | None = None,
     max_files_per_trigger: int | None = None,
-    remember_days: int | None = None,
 ) -> DataFrame:
     """A stream of the landed records in files that arrive from ``since`` on, oldest file first.
 
     Folders are followed as they appear, past midnight too. Every trigger lists all that match ``dates``, so give a
-    narrower glob where the root keeps a long history. Spark remembers the name of every file it has read. With
-    ``remember_days`` it forgets those that are that much older than the newest, and passes over any such file.
+    narrower glob where the root keeps a long history. Spark remembers the name of every file it has read, so that it
+    needn't pass over one whose time is old.
     """
     reader = spark.readStream.format(AVRO).schema(struct_type(spark, schema))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    scan = reader.option("maxFileAge", f"{remember_days or _FOR_GOOD}d").load(_pattern(spark, root, dates, suffix))
+    scan = reader.option("maxFileAge", f"{_FOR_GOOD}d").load(_pattern(spark, root, dates, suffix))
     if since:
         # Compared on the file's own attribute, so that Spark passes over older files without opening them.
         start = F.timestamp_millis(F.lit(to_epoch_millis(since)))
@@ -82,11 +81,20 @@ def watch_folders(
     return _with_origin(scan, suffix)
 
 
-def watch_listing(spark: SparkSession, root: str, dates: Dates = None, suffix: str = "") -> DataFrame:
+def watch_listing(
+    spark: SparkSession,
+    root: str,
+    dates: Dates = None,
+    suffix: str = "",
+    max_files_per_trigger: int | None = None,
+    with_content: bool = False,
+) -> DataFrame:
     """A stream with one row per arriving file, even one without records: the four origin columns and its ``path``."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     scan = reader.option("maxFileAge", f"{_FOR_GOOD}d").load(_pattern(spark, root, dates, suffix))
-    return _with_origin(scan, suffix).select(*ORIGIN_COLUMNS, "path")
+    return _with_origin(scan, suffix).select(*ORIGIN_COLUMNS, "path", *["content"] * with_content)
 
 
 def read_listed(files: DataFrame, schema: str = ENVELOPE_SCHEMA) -> DataFrame:

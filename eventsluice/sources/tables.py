@@ -17,6 +17,8 @@ TABLES = {
     # The records that collectors dropped into the staging folders, and the listing of those folders.
     "staged_events": _LANDED,
     "staging_files": f"{_ORIGIN}, collector string, schema_version int",
+    # When the staging files showed in their folders, which may be long after they landed.
+    "file_listings": "file_id long, listed_at timestamp_ntz",
     # The records in the de-duplicated store.
     "stored_events": _LANDED,
     # The feed of an older client, which sends its times as 32-bit integers.

@@ -8,9 +8,10 @@ difference to their output, which is why a backlog of days can be taken in with
 import hashlib
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,24 +44,24 @@ _TRIGGER_SETTINGS = {
 class StreamOptions:
     """How a streaming job runs.
 
-    :param interval_seconds: the length of a batch, and the time between triggers.
+    :param interval_seconds: the length of a batch.
+    :param trigger_seconds: the time between two looks for new files; by default the length of a batch.
     :param drain: take in what has landed and then end, instead of running until stopped.
     :param first_start: files that landed earlier are never read. It defaults to the moment of the job's first start,
         and is remembered from then on; a restart can't change it.
     :param dates: the dated folders to watch, as a list or a glob; all by default.
     :param max_files_per_trigger: a bound on the size of one trigger. Files beyond it wait for the next.
-    :param remember_days: a bound on how long the names of files are remembered; see :func:`watch_folders`.
     :param state_partitions: into how many parts a job with state divides it, for good, at its first start; by default
         ``spark.sql.shuffle.partitions``. Every part has a fixed cost in every trigger.
     :param checkpoint: the folder for the job's progress; by default a hidden one in its output.
     """
 
     interval_seconds: int = clock.BATCH_SECONDS
+    trigger_seconds: float | None = None
     drain: bool = False
     first_start: datetime | None = None
     dates: Dates = None
-    max_files_per_trigger: int | None = None
-    remember_days: int | None = None
+    max_files_per_trigger: int | None = 20_000
     state_partitions: int | None = None
     checkpoint: str | None = None
 
@@ -91,14 +92,36 @@ class StreamJob:
             self._folder.write_text("job.json", json.dumps({"id": uuid.uuid4().hex[:12], "first_start": start}))
         memory = json.loads(self._folder.read_text("job.json"))
         self.id: str = memory["id"]
+        self.checkpoint = self._folder.path("stream")
         self.first_start = datetime.fromisoformat(memory["first_start"])
 
     def watch(self, root: str, suffix: str = "", schema: str = ENVELOPE_SCHEMA) -> DataFrame:
         """The landed records of the files that arrive from the job's first start on."""
         if not suffix.strip("/") and Folder(self.spark, root).root == Folder(self.spark, self._output_root).root:
             raise ValueError(f"A job that watches the dated folders of {root} can't write to them as well")
-        limits = self.options.max_files_per_trigger, self.options.remember_days
-        return watch_folders(self.spark, root, self.options.dates, suffix, schema, self.first_start, *limits)
+        limit = self.options.max_files_per_trigger
+        return watch_folders(self.spark, root, self.options.dates, suffix, schema, self.first_start, limit)
+
+    def catch_up_time(self, requested: datetime | None) -> datetime | None:
+        """The latest time up to which this or an earlier start was asked to merge a backlog into one batch."""
+        if requested:
+            self._folder.mark(f"catch-up/{clock.to_epoch_millis(requested)}")
+        times = [int(basename(name)) for name in self._folder.glob("catch-up/*")]
+        return clock.from_epoch_millis(max(times)) if times else None
+
+    def perhaps_begun(self, batches: Collection[datetime], trigger: int) -> list[datetime]:
+        """Those of a trigger's batches that an earlier trigger may have held part of; as a rule there are none.
+
+        Each trigger notes the newest batch so far with the checkpoint, so the answer takes no listing of the output.
+        """
+        note, previous = f"newest/{trigger}", f"newest/{trigger - 1}"
+        if self._folder.exists(previous):
+            newest = datetime.fromisoformat(self._folder.read_text(previous))
+        else:
+            newest = max([clock.utc_now(), *batches]) if trigger else datetime.min
+        if not self._folder.exists(note):
+            self._folder.write_text(note, max([newest, *batches]).isoformat())
+        return [batch for batch in batches if batch <= newest]
 
     def batch_time(self) -> Column:
         return clock.batch_time(F.col("landed_at"), self.options.interval_seconds)
@@ -138,10 +161,10 @@ class StreamJob:
         if self.options.drain:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{self.options.interval_seconds} seconds")
+            writer = writer.trigger(processingTime=f"{self.options.trigger_seconds or self.options.interval_seconds} seconds")
         # The query takes a copy of the session's settings as it starts.
         with settings(self.spark, self._state_settings() if stateful else {}):
-            return writer.start(checkpointLocation=self._folder.path("stream"))
+            return writer.start(checkpointLocation=self.checkpoint)
 
     def _state_settings(self) -> dict[str, str]:
         chosen = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
