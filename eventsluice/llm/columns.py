@@ -35,6 +35,11 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus: a join never broadcasts it, and so has the same plan at every size."""
+    return table.hint("merge")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: str) -> tuple[DataFrame, str]:
     """Join ``table`` where its columns equal the expressions in ``keys``, with null equal to null.
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.llm.arrays import binary_array, offsets_of, ranges, run_starts, text_slices
-from eventsluice.llm.columns import save_with_totals, unused_name
+from eventsluice.llm.columns import save_with_totals, shuffled, unused_name
 from eventsluice.llm.tokenizer import SharedTokenizer
 from eventsluice.session import materialize, workspace
 
@@ -77,7 +77,7 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 20_000, passes: int
         for places in settled:
             loose = loose.union(places)
         layout = materialize(loose.select(F.col("key").alias(key), "sequence_id", "offset"), "layout")
-    return saved.join(layout, key).drop(key)
+    return saved.join(shuffled(layout), key).drop(key)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventsluice.llm.columns import WORD, let, look_up, text_key, text_or_empty, words
+from eventsluice.llm.columns import WORD, let, look_up, shuffled, text_key, text_or_empty, words
 from eventsluice.session import materialize
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -98,7 +98,7 @@ def drop_low_quality(docs: DataFrame, host: str = "source", rules: Rules = Rules
     """The rows that ``judge_documents`` keeps, with all their columns."""
     rejected = judge_documents(docs, host, rules).where(~F.col("kept")).select("doc_id", "host", "text_key")
     keys = {"doc_id": F.col("doc_id"), "host": F.col(host), "text_key": text_key()}
-    return look_up(docs, rejected, keys, "left_anti")[0]
+    return look_up(docs, shuffled(rejected), keys, "left_anti")[0]
 
 
 def _fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.llm.arrays import offsets_of, ranges, text_slices
-from eventsluice.llm.columns import text_or_empty
+from eventsluice.llm.columns import shuffled, text_or_empty
 from eventsluice.llm.tokenizer import Encoder, SharedTokenizer
 
 LEAF_PIECES = 32
@@ -54,7 +54,7 @@ def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: SharedTokenizer)
             yield _edit_batch(batch, tokenizer.encoder())
 
     rows = trees.select("doc_id", "text", "n_tokens", "char_tree", "token_tree")
-    return rows.join(scripts, "doc_id", "left").mapInArrow(apply, _EDITED)
+    return rows.join(shuffled(scripts), "doc_id", "left").mapInArrow(apply, _EDITED)
 
 
 class SegmentTree:
