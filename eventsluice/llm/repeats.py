@@ -4,14 +4,16 @@ A *window* is a fixed number of consecutive units, bytes or words, of one text.
 its shorter grams, so equal windows have equal anchors. Consecutive windows mostly share theirs; the text that such a
 *run* of windows covers is a *segment*.
 
-1. A census finds the anchors of more than one run. Only four bytes of each anchor are shuffled, once per block of
+1. Whole texts that an earlier document has too, by their SHA-256 digest, are set apart: all their windows repeat.
+2. A census finds the anchors of more than one run. Only four bytes of each anchor are shuffled, once per block of
    documents. Windows with other anchors are unique, and most text is done with here.
-2. The segments of the shared anchors are cut out and dealt by anchor, so that equal windows meet.
-3. Each task gathers its segments into shards, and the caller's index finds the first occurrence of each window.
+3. The segments of the shared anchors are cut out and dealt by anchor, so that equal windows meet. Of equal segments in
+   a block, only the first is sent.
+4. Each task gathers its segments into shards, and the caller's index finds the first occurrence of each window.
 
-Hashes only route; the index compares the text itself, so a collision costs time and never changes the result. The runs
-of a crowded anchor are split into single windows that are dealt by their whole content, and their copies are settled
-within each block, so a passage that is in every document still spreads over all tasks.
+Anchors only route; the index compares the text itself, so a collision costs time and never changes the result. The runs
+of a crowded anchor are split into single windows that are dealt by their whole content, so a passage that is in every
+document still spreads over all tasks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,11 +23,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.llm.arrays import binary_array, flat, hash_grams, hash_strings, is_in, offsets_of, ranges, run_starts, scramble
-from eventsluice.llm.columns import look_up, text_key, text_or_empty
+from eventsluice.llm.columns import look_up, save_with_totals, shuffled, text_key, text_or_empty
 from eventsluice.session import materialize, workspace
 
 _LAST_ID = 2**63 - 1
@@ -94,29 +96,33 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, sizes: Sizes) -> tupl
 
     The spans cover exactly the units in windows that occur earlier. They may overlap, and are null where there is none.
     """
-    spark, texts = docs.sparkSession, keyed_texts(docs)
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_blocks = max(total_bytes // sizes.block_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    n_anchors = 2 * total_bytes // windows.bytes_per_unit // (windows.width - windows.gram + 2)
-    steps = _Steps(windows, sizes, max(n_anchors // sizes.census_anchors + 1, min(n_blocks, 64)))
-
-    def blocks() -> GroupedData:
-        block = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(n_blocks))
-        return keyed_texts(docs).withColumn("block", block).groupBy("block")
-
+    spark, digest = docs.sparkSession, F.unhex(F.sha2("text", 256)).alias("digest")
     with workspace(spark, "repeats") as save:
-        # Spark counts a function's parameters to see whether it wants the key, so methods go in through lambdas.
-        census = blocks().applyInArrow(lambda block: steps.count_anchors(block), _CENSUS).groupBy("bucket")
+        texts = keyed_texts(docs).select("doc_id", "text_key", digest, F.octet_length("text").alias("size"))
+        texts, totals = save_with_totals(texts, save, "digests", bytes=F.sum("size"))
+        n_blocks = max(totals["bytes"] // sizes.block_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        n_anchors = 2 * totals["bytes"] // windows.bytes_per_unit // (windows.width - windows.gram + 2)
+        steps = _Steps(windows, sizes, max(n_anchors // sizes.census_anchors + 1, min(n_blocks, 64)))
+        block = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(n_blocks)).alias("block")
+        originals = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+        copies = texts.join(originals.where("count > 1"), "digest").where("doc_id > first")
+        copies = save(copies.select(block, "doc_id", "text_key"), "copies")
+
+        def by_block(notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+            blocks = keyed_texts(docs).select("*", block).groupBy("block")
+            # Spark counts a function's parameters to see whether it wants the key, so methods go in through lambdas.
+            return blocks.cogroup(notes.groupBy("block")).applyInArrow(lambda rows, noted: work(rows, noted), schema)
+
+        census = by_block(copies, steps.count_anchors, _CENSUS).groupBy("bucket")
         answers = save(census.applyInArrow(lambda bucket: steps.find_shared(bucket), _ANSWERS), "anchors")
-        answered = blocks().cogroup(answers.groupBy("block"))
-        segments = answered.applyInArrow(lambda block, found: steps.cut_segments(block, found), _SEGMENTS)
+        segments = by_block(answers.unionByName(copies, allowMissingColumns=True), steps.cut_segments, _SEGMENTS)
         segments = save(segments, "segments")
         dealt = segments.where(F.isnotnull("segment")).repartition("route").sortWithinPartitions("route")
         settled = segments.where(F.isnull("segment")).drop("route", "segment")
         spans = dealt.mapInArrow(steps.search_shards, _SPANS).union(settled).groupBy("doc_id", "text_key")
         spans = spans.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
         spans = materialize(spans, "spans")
-    joined, found = look_up(docs, spans, _keys(), "left")
+    joined, found = look_up(docs, shuffled(spans), _keys(), "left")
     return joined, F.col(found)["starts"], F.col(found)["stops"], found
 
 
@@ -148,13 +154,14 @@ class _Steps:
     sizes: Sizes
     n_buckets: int
 
-    def count_anchors(self, block: pa.Table) -> pa.Table:
-        _, _, _, keys = self._read(block)
+    def count_anchors(self, block: pa.Table, copies: pa.Table) -> pa.Table:
+        number = block["block"][0].as_py()
+        _, _, keys = self._read(_split_off_copies(block, copies)[0])
         keys, counts = np.unique(keys, return_counts=True)
         entries = np.empty(len(keys), _ENTRY)
         entries["key"], entries["count"] = keys & 0xFFFFFFFF, np.minimum(counts, 0xFFFF)
         firsts = run_starts(keys >> 32)
-        blocks = np.full(len(firsts), block["block"][0].as_py())
+        blocks = np.full(len(firsts), number)
         lists = binary_array(entries.view(np.uint8), np.append(firsts, len(keys)) * _ENTRY.itemsize)
         return pa.table({"bucket": keys[firsts] >> 32, "block": blocks, "entries": lists})
 
@@ -170,9 +177,11 @@ class _Steps:
         answers = pa.table(answers)
         return answers.filter(pc.greater(pc.binary_length(answers["shared"]), 0))
 
-    def cut_segments(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        block, units, runs, keys = self._read(block)
-        shared, crowded = (np.sort(_joined(answers[name], np.int64)) for name in ("shared", "crowded"))
+    def cut_segments(self, block: pa.Table, notes: pa.Table) -> pa.Table:
+        """A block's segments for the shards, and, with null for the segment, the spans that are settled already."""
+        block, copies = _split_off_copies(block, notes.filter(notes["doc_id"].is_valid()))
+        units, runs, keys = self._read(block)
+        shared, crowded = (np.sort(_joined(notes[name].drop_null(), np.int64)) for name in ("shared", "crowded"))
         is_shared = is_in(keys, shared)
         runs, keys = runs.take(is_shared), keys[is_shared]
         doc_ids, text_keys = block["doc_id"].to_numpy(), block["text_key"].to_numpy()
@@ -194,19 +203,16 @@ class _Steps:
         known = np.zeros(len(keys), bool)
         if self.windows.known_repeats:
             known = self.windows.known_repeats(units, runs, doc_ids)
+        whole = rows(runs, keys)
+        is_settled = known | self._is_later_copy(whole)
         is_crowded = is_in(keys, crowded)
-        usual, busy = ~known & ~is_crowded, runs.take(~known & is_crowded)
-        whole = rows(busy)
-        is_copy = self._is_later_copy(whole)
-        busy = busy.take(~is_copy)
+        busy = runs.take(is_crowded & ~is_settled)
         one_each = np.repeat(np.arange(len(busy.start)), busy.n_windows)
         singles = rows(busy.take(one_each)._replace(start=ranges(busy.start, busy.n_windows), n_windows=1))
         is_single_copy = self._is_later_copy(singles)
-        settled = pa.concat_tables([rows(runs.take(known)), whole.filter(is_copy), singles.filter(is_single_copy)])
-        settled = _merge_spans(settled)
-        settled = settled.append_column("route", pa.nulls(len(settled), pa.int64()))
-        settled = settled.append_column("segment", pa.nulls(len(settled), pa.binary()))
-        return pa.concat_tables([rows(runs.take(usual), keys[usual]), singles.filter(~is_single_copy), settled])
+        settled = _merge_spans(pa.concat_tables([whole.filter(is_settled), singles.filter(is_single_copy)]))
+        parts = whole.filter(~is_crowded & ~is_settled), singles.filter(~is_single_copy), settled, self._whole_texts(copies)
+        return pa.concat_tables(parts, promote_options="default")
 
     def search_shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows arrive sorted by route. A shard is closed, between two routes, once it is large enough."""
@@ -226,14 +232,17 @@ class _Steps:
         if held:
             yield from self._search(pa.Table.from_batches(held)).to_batches()
 
-    def _read(self, block: pa.Table) -> tuple[pa.Table, Units, Runs, np.ndarray]:
-        """The block without repeated rows, its units and runs, and each run's key: a bucket and 32 bits of anchor."""
-        identities = np.column_stack([block["doc_id"].to_numpy(), block["text_key"].to_numpy()])
-        block = block.take(np.unique(identities, axis=0, return_index=True)[1])
+    def _whole_texts(self, copies: pa.Table) -> pa.Table:
+        lengths = np.diff(self.windows.read(flat(copies["text"])).bounds).astype(np.int32)
+        spans = {"doc_id": copies["doc_id"], "text_key": copies["text_key"], "start": 0 * lengths, "stop": lengths}
+        return pa.table(spans).filter(pa.array(lengths >= self.windows.width))
+
+    def _read(self, block: pa.Table) -> tuple[Units, Runs, np.ndarray]:
+        """A block's units and runs, and each run's key: a bucket and 32 bits of its anchor."""
         units = self.windows.read(flat(block["text"]))
         runs = anchored_runs(units, self.windows.width, self.windows.gram)
         buckets = (runs.anchor >> np.uint64(32)) % np.uint64(self.n_buckets)
-        return block, units, runs, (buckets << np.uint64(32) | runs.anchor & _LOW_HALF).view(np.int64)
+        return units, runs, (buckets << np.uint64(32) | runs.anchor & _LOW_HALF).view(np.int64)
 
     def _search(self, rows: pa.Table) -> pa.Table:
         """The spans of a shard's windows that occur earlier. Equal segments are indexed once, in order of place."""
@@ -277,6 +286,14 @@ def _keys() -> dict[str, Column]:
     return {"doc_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)), "text_key": text_key()}
 
 
+def _split_off_copies(block: pa.Table, copies: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The rows of a block that ``copies`` doesn't list, and those that it does, each without repeated rows."""
+    listed = set(zip(copies["doc_id"].to_pylist(), copies["text_key"].to_pylist()))
+    rows = {text: row for row, text in enumerate(zip(block["doc_id"].to_pylist(), block["text_key"].to_pylist()))}
+    others, found = ([row for text, row in rows.items() if (text in listed) == side] for side in (False, True))
+    return block.take(np.array(others, np.int64)), block.take(np.array(found, np.int64))
+
+
 def _joined(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
