@@ -1,7 +1,8 @@
 """Encode texts with a ``tokenizers`` file, one pre-token piece at a time.
 
-A *piece* is a word with the white space before it. Tokenizers whose tokens never reach from a word into the white space
-after it encode a text as they encode its pieces, so each worker encodes a piece once and then looks it up.
+A *piece* is a word with the white space before it, or the punctuation that follows a letter. Tokenizers whose tokens
+never reach across those edges encode a text as they encode its pieces, so each worker encodes a piece once and then
+looks it up.
 """
 
 import os
@@ -10,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,8 +19,10 @@ from eventsluice.llm.arrays import binary_array, bytes_of
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_CACHED_PIECES, _CACHED_PIECE_BYTES, _PIECES_PER_CALL = 300_000, 64, 4096
-_PROBE = "It's  a\ttest,\n\n isn't it? 12 é \u00a0  x. "
+_MEMORY_BYTES, _PIECES_PER_CALL = 48 << 20, 1024
+_PROBE = "It's  a\ttest,\n\n isn't it? Né, a.b%c 12 é \u00a0  x. "
+# Punctuation that opens a new piece after a letter. The marks that spell contractions and special tokens aren't here.
+_PUNCTUATION = b'!"#$%&()*,.:;?'
 # The last two bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:], "big") for code in range(0x80, 0x3001) if chr(code).isspace()
@@ -47,8 +51,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._pieces = self._ids = pa.array([], pa.binary())
+        self._last_used, self._calls = np.zeros(0, np.int32), 0
         if self.pieces(pa.array([_PROBE])).ids.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("This tokenizer doesn't encode a text as it encodes its words")
 
@@ -56,8 +60,7 @@ class Encoder:
         data, text_offsets = bytes_of(texts)
         byte_offsets = _cuts(data, text_offsets)
         coded = binary_array(data, byte_offsets).dictionary_encode()
-        encoded = self._encode(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        ids, id_offsets = bytes_of(self._look_up(coded.dictionary).take(coded.indices))
         return Pieces(data, byte_offsets, ids.view("<u4"), id_offsets // 4, np.searchsorted(byte_offsets, text_offsets))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,25 +69,28 @@ class Encoder:
         offsets = pieces.id_offsets[pieces.bounds]
         return np.insert(pieces.ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _encode(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._recent) > _CACHED_PIECES:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, pieces))
-        unknown = []
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            found[index] = self._older.pop(pieces[index], None)
-            if found[index] is None:
-                unknown.append(index)
-            else:
-                self._recent[pieces[index]] = found[index]
-        for start in range(0, len(unknown), _PIECES_PER_CALL):
-            indices = unknown[start : start + _PIECES_PER_CALL]
-            texts = [pieces[index].decode(errors="replace") for index in indices]
-            for index, encoding in zip(indices, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-                found[index] = np.array(encoding.ids, "<u4").tobytes()
-                if len(pieces[index]) <= _CACHED_PIECE_BYTES:
-                    self._recent[pieces[index]] = found[index]
-        return found
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces, as bytes. The memory is matched against them, so only the smaller side is hashed."""
+        if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
+            newer = np.argsort(self._last_used, kind="stable")[len(self._last_used) // 2 + 1 :]
+            self._pieces, self._ids, self._last_used = self._pieces.take(newer), self._ids.take(newer), self._last_used[newer]
+        asked_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        known, places = np.flatnonzero(asked_as >= 0), np.full(len(pieces), -1)
+        places[asked_as[known]] = known
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._pieces) + np.arange(len(new))
+        parts = [pieces.take(new[start : start + _PIECES_PER_CALL]) for start in range(0, len(new), _PIECES_PER_CALL)]
+        self._pieces = pa.concat_arrays([self._pieces, *parts])
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode, parts)])
+        self._last_used, self._calls = np.append(self._last_used, np.zeros(len(new), np.int32)), self._calls + 1
+        self._last_used[places] = self._calls
+        return self._ids.take(places)
+
+    def _encode(self, pieces: pa.Array) -> pa.Array:
+        texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        return binary_array(ids.values.to_numpy(), ids.offsets.to_numpy())
 
 
 class SharedTokenizer:
@@ -109,11 +115,14 @@ class SharedTokenizer:
 
 
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The edges of the texts, and every place where ASCII white space follows a character that isn't white space."""
+    """The edges of the texts, ASCII white space after any other character, and punctuation after a Latin-1 letter."""
     is_cut = np.zeros(len(data) + 1, bool)
-    after, before = data[1:], data[:-1]
-    is_cut[1:-1] = ((after == 0x20) | (after - np.uint8(0x09) < 5)) & (before > 0x20)
-    wide = np.flatnonzero(is_cut[1:-1] & (before >= 0x80)) + 1
-    is_cut[wide[np.isin(data[wide - 2].astype(np.int32) << 8 | data[wide - 1], _WIDE_SPACE_ENDS)]] = False
+    places = np.flatnonzero((data[1:] < 0x40) & (data[:-1] > 0x20)) + 1
+    after, before = data[places], data[places - 1]
+    last_two = data[places - 2].astype(np.uint16) << 8 | before
+    is_space = ((after == 0x20) | (after - np.uint8(0x09) < 5)) & ~np.isin(last_two, _WIDE_SPACE_ENDS, kind="table")
+    # In UTF-8 the letters from U+00C0 to U+00FF start with C3; the signs for times and divided by lie among them.
+    is_letter = ((before | 0x20) - np.uint8(ord("a")) < 26) | (last_two >> 8 == 0xC3) & (before | 0x20 != 0xB7)
+    is_cut[places] = is_space | is_letter & np.isin(after, list(_PUNCTUATION), kind="table")
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
