@@ -6,19 +6,20 @@ from html import unescape
 
 FEATURES = (
     "words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density",
-    "heading_level", "is_paragraph", "in_article", "in_furniture", "in_core", "after_title", "page_has_article",
+    "heading_level", "is_paragraph", "in_article", "in_furniture", "in_core", "page_has_article", "core_is_page",
 )
 
 # Elements that end a text block; all others are inline.
 _BLOCK_TAGS = frozenset(
-    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section summary table tbody td "
-    "tfoot th thead tr ul".split()
+    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section summary table "
+    "tbody td tfoot th thead tr ul".split()
 )
 # Elements that a new one of the same kind closes, and wrappers whose text counts for the element around them.
 _SELF_ENDING = frozenset("p li dd dt td th tr".split())
 _PASS_THROUGH = frozenset("ul ol dl blockquote figure".split())
 _PARAGRAPHS = frozenset("p li pre blockquote dd dt".split())
+_WHOLE_PAGE = ("", "body")
 _HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
 # Tags, and words in a class, id or role, that name the article or the things around it.
 _ARTICLE_TAGS = frozenset("article main".split())
@@ -55,7 +56,8 @@ class _Element:
     in_core: bool = False
     holds_title: bool = False
     plain_words: int = 0
-    score: int = 0
+    own_words: int = 0
+    nested_words: int = 0
 
 
 @dataclass(slots=True)
@@ -69,20 +71,22 @@ class _Block:
 def text_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """The texts of a page's blocks in page order, and their ``FEATURES``. Any string is read, however broken.
 
-    The *core* is the element whose own blocks hold most of the unlinked words outside menus, comments and the like.
+    The *core* is the element whose blocks hold most of the unlinked words outside menus, comments and the like. Its own
+    blocks count in full, and those of its sections by half.
     """
     reader = _Reader(html)
     blocks = reader.blocks
-    _mark_regions(reader.elements, blocks)
+    core_is_page = _mark_regions(reader.elements, blocks).tag in _WHOLE_PAGE
     has_article = any(block.element.in_article and not block.element.in_furniture for block in blocks)
     densities = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    features, after_title = [], not reader.elements[0].holds_title
+    features = []
     for index, block in enumerate(blocks):
         element = block.element
-        after_title = after_title or element.tag == "h1"
         markup = _HEADING_LEVELS.get(element.tag, 0), element.tag in _PARAGRAPHS
-        regions = element.in_article, element.in_furniture, element.in_core, after_title, has_article
-        features.append((*densities[index + 1], *densities[index], *densities[index + 2], *markup, *regions))
+        is_free = not element.in_furniture
+        regions = element.in_article and is_free, element.in_furniture, element.in_core and is_free
+        neighbourhood = *densities[index + 1], *densities[index], *densities[index + 2]
+        features.append((*neighbourhood, *markup, *regions, has_article, core_is_page))
     return [block.text for block in blocks], features
 
 
@@ -153,8 +157,8 @@ def _names(attributes: str) -> frozenset[str]:
     return frozenset(word.lower() for word in _NAME_WORD.findall(values))
 
 
-def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
-    """Hand what an element's name says down to the elements in it, and find the core. Parents come before children."""
+def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> _Element:
+    """Hand what an element's name says down to the elements in it, and return the core. Parents come first."""
     plain_words = [round(block.words * (1 - block.link_density)) for block in blocks]
     for block, count in zip(blocks, plain_words):
         block.element.plain_words += count
@@ -168,14 +172,33 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> None:
             element.in_furniture = False
         element.in_furniture |= element.parent.in_furniture
         element.in_article |= element.parent.in_article
+    core = _find_core(elements, blocks, plain_words)
+    core.in_core = True
+    for element in nested:
+        element.in_core |= element.parent.in_core
+    return core
+
+
+def _find_core(elements: list[_Element], blocks: list[_Block], plain_words: list[int]) -> _Element:
     for block, count in zip(blocks, plain_words):
         if not block.element.in_furniture:
-            container = block.element.parent or root
+            container = block.element.parent or block.element
             if container.tag in _PASS_THROUGH:
                 container = container.parent
-            container.score += count
+            container.own_words += count
+            if container.parent and container.parent.tag not in _WHOLE_PAGE:
+                container.parent.nested_words += count
+    titled = _under_title(elements)
     # An article starts with its title, which outweighs all but a much longer text elsewhere.
-    titled = {element.parent for element in nested if element.tag == "h1"}
-    max(elements, key=lambda element: element.score * (4 if element in titled else 1)).in_core = True
-    for element in nested:
-        element.in_core |= element.parent.in_core
+    core = max(elements, key=lambda one: one.own_words * (4 if one is titled else 1) + one.nested_words / 2)
+    # Sections belong to the title above them, even if one of them holds most of the text.
+    return titled if titled and core.parent is titled and titled.tag not in _WHOLE_PAGE else core
+
+
+def _under_title(elements: list[_Element]) -> _Element | None:
+    """The element that the last main heading is the title of, beyond any wrappers that hold only the heading."""
+    heading = next((one for one in reversed(elements) if one.tag == "h1" and not one.in_furniture), None)
+    element = heading and heading.parent
+    while element and element.plain_words == heading.plain_words and element.tag not in _WHOLE_PAGE:
+        element = element.parent
+    return element

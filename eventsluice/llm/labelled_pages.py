@@ -20,7 +20,7 @@ _PARTS = {
 }
 
 
-def starter_pages(count: int = 450, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 900, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page and its main text, with one line per block."""
     random = Random(seed)
     return [_Page(random, ("elements", "names", "plain")[number % 3]).render() for number in range(count)]
@@ -40,19 +40,31 @@ class _Page:
 
     def _article(self) -> str:
         random = self._random
-        blocks = [self._main("h1", self._words(1, 12))] if random.random() < 0.85 else []
+        head, blocks = self._main("h1", self._words(1, 12)) if random.random() < 0.85 else "", []
+        if random.random() < 0.3:
+            head += self._paragraph()
         for _ in range(random.choice((1, 2, 3, 5, 8, 14))):
             blocks.append(self._paragraph())
             extra = random.random()
             if extra < 0.1:
-                blocks += [self._main("h2", self._words(1, 8)), self._paragraph()]
+                section = self._main(self._heading(), self._words(1, 8)) + self._paragraph()
+                blocks.append(random.choice(("{}", "<section>{}</section>")).format(section))
             elif extra < 0.16:
                 blocks.append(f"<ul>{''.join(self._main('li', self._words(1, 15)) for _ in range(3))}</ul>")
             elif extra < 0.22:
                 blocks.append(self._links())
             elif extra < 0.32 and self._style != "plain":
                 blocks.append(random.choice((self._advert, self._sidebar, self._form, self._comments))())
-        return self._part("article", "".join(blocks))
+        layouts = ["{}{}", "{}{}", "{}<div>{}</div>"]
+        if self._style != "plain":
+            layouts.append("<div>{}</div><div><div>{}</div></div>")
+        return self._part("article", random.choice(layouts).format(head, "".join(blocks)))
+
+    def _heading(self) -> str:
+        return self._random.choice(("h2", "h3", "h4"))
+
+    def _side_heading(self) -> str:
+        return "<{0}>{1}</{0}>".format(self._heading(), self._words(1, 3))
 
     def _paragraph(self) -> str:
         text = self._words(*self._random.choice(((1, 6), (5, 30), (20, 90), (60, 200))))
@@ -80,14 +92,14 @@ class _Page:
         return self._part("advert", self._text(3, 30))
 
     def _sidebar(self) -> str:
-        return self._part("sidebar", f"<h3>{self._words(1, 3)}</h3>{self._links(8)}{self._text(5, 50)}")
+        return self._part("sidebar", self._side_heading() + self._links(8) + self._text(5, 50))
 
     def _comments(self) -> str:
         comments = "".join(
             f'<div><a href="/user">{self._words(1, 2)}</a>{self._text(3, 70)}</div>'
             for _ in range(self._random.randint(1, 5))
         )
-        return self._part("comments", f"<h3>{self._words(1, 3)}</h3>{comments}")
+        return self._part("comments", self._side_heading() + comments)
 
     def _form(self) -> str:
         return self._part("form", f"{self._text(4, 20)}<input><button>{self._words(1, 2)}</button>")
@@ -99,7 +111,8 @@ class _Page:
         tag, name = _PARTS[part]
         tag = tag if self._style == "elements" else "div"
         # Even a well-marked page leaves some of its surroundings unnamed.
-        if self._style == "plain" or part in ("header", "notice", "advert") and not self._lines and self._random.random() < 0.2:
+        is_unnamed = part in ("header", "notice", "advert") and not self._lines and self._random.random() < 0.2
+        if self._style == "plain" or is_unnamed:
             return f"<div>{content}</div>"
         return f'<{tag} class="{name}">{content}</{tag}>'
 
@@ -111,7 +124,8 @@ class _Page:
         return f"<ul>{''.join(items)}</ul>"
 
     def _text(self, fewest: int, most: int) -> str:
-        return self._random.choice(("<p>{}</p>", "<div>{}</div>", " {} ")).format(self._words(fewest, most))
+        link = f' <a href="/more">{self._words(1, 4)}</a>' if self._random.random() < 0.3 else ""
+        return self._random.choice(("<p>{}</p>", "<div>{}</div>", " {} ")).format(self._words(fewest, most) + link)
 
     def _words(self, fewest: int, most: int) -> str:
         return " ".join(f"w{self._random.getrandbits(24):x}" for _ in range(self._random.randint(fewest, most)))

@@ -13,7 +13,7 @@ from eventsluice.llm.decision_tree import Split, fit, predict
 from eventsluice.llm.html_blocks import FEATURES, text_blocks
 from eventsluice.llm.labelled_pages import starter_pages
 
-_MAX_DEPTH, _MIN_LEAF = 8, 8
+_MAX_DEPTH, _MIN_LEAF = 7, 15
 
 
 def train(labelled: DataFrame, max_pages: int = 2000) -> Split | bool:

@@ -16,20 +16,23 @@ LINES = ["A short title", prose(Random(1), 60), "Yes.", prose(Random(2), 25), pr
 BODY = f"<h1>{LINES[0]}</h1>" + "".join(f"<p>{line}</p>" for line in LINES[1:])
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news</a><li><a href='/about'>About</a></ul>"
 OTHER = prose(Random(4), 35)
+SECTIONS = f"<h1>{LINES[0]}</h1>" + "".join(f"<div><p>{line}</p></div>" for line in LINES[1:])
+REST = f"<h3>{LINES[2]}</h3><p>{LINES[3]}<ul><li>{LINES[4]}</ul>"
+COMMENTS = f"<div><h3>Replies</h3>{f'<div><a href=/u>Ann</a><p>{OTHER}</p></div>' * 9}</div>"
+LAYOUTS = {
+    "elements": f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article><aside><p>{OTHER}</aside></main>",
+    "names": f"<div id=topNav>{MENU}</div><div class=entry>{BODY}</div><div id=comments><article><p>{OTHER}</div>",
+    "wrappers": f"<form><div class='has-sidebar'><div class=story>{BODY}<div class=ad>{OTHER}</div></div></div></form>",
+    "table": f"<table><tr><td>{MENU}<td>{BODY}<td><div>Buy our things today</div></table><div>All rights kept</div>",
+    "plain": f"<div>We use cookies here</div><div>{MENU}</div><div class=x3>{BODY}</div><div class=x4>{OTHER}</div>",
+    "sections": f"<div>{MENU}</div><div>{SECTIONS}</div><div>{OTHER}</div>",
+    "parts": f"<article><header><h1>{LINES[0]}</h1></header><div><p>{LINES[1]}</div><div><div>{REST}</article>{OTHER}",
+    "long comments": f"<div>{MENU}</div><div><div>{BODY}</div>{COMMENTS}</div>",
+    "hidden": f"<script>a='<p>{OTHER}'</script><!-- <p>old --><article>{BODY}<p hidden>{OTHER}</article><style>p{{",
+}
 
 
-@pytest.mark.parametrize(
-    "page",
-    [
-        f"<header><h1>Site</h1>{MENU}</header><main><article>{BODY}</article><aside><p>{OTHER}</aside></main>",
-        f"<div id=topNav>{MENU}</div><div class='entry'>{BODY}</div><div id=comments><article><p>{OTHER}</article></div>",
-        f"<form><div class='layout has-sidebar'><div class=story>{BODY}<div class=ad>{OTHER}</div></div></div></form>",
-        f"<table><tr><td>{MENU}<td>{BODY}<td><div>Buy our things today</div></table><div>All rights reserved</div>",
-        f"<div class=x1>We use cookies here</div><div class=x2>{MENU}</div><div class=x3>{BODY}</div><div class=x4>{OTHER}</div>",
-        f"<script>var a='<p>{OTHER}</p>'</script><!-- <p>old</p> --><article>{BODY}<p hidden>{OTHER}</p></article><style>p{{",
-    ],
-    ids=["elements", "names", "wrappers", "table", "plain", "hidden"],
-)
+@pytest.mark.parametrize("page", LAYOUTS.values(), ids=LAYOUTS)
 def test_layouts(page):
     assert main_text(page, starter_tree()) == "\n".join(LINES)
 
@@ -60,7 +63,8 @@ def test_articles_of_the_page_table(spark, data_dir):
 
 def test_odd_pages(spark):
     long = "word " * 200_000
-    htmls = [None, "", "<", "<p a='" * 20_000, "<div>" * 20_000 + "deep", "</p>" * 9, f"<article>{long}", "<p>same", "<p>same"]
+    broken = ["<", "<p a='" * 20_000, "<div>" * 20_000 + "deep", "</p>" * 9]
+    htmls = [None, "", *broken, f"<article>{long}", "<p>same", "<p>same"]
     rows = extract_main_text(spark.createDataFrame([(None, None, html, 1) for html in htmls], PAGES)).collect()
     assert [row.text for row in rows] == ["", "", "<", "", "deep", "", long.strip(), "same", "same"]
     assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
