@@ -35,6 +35,13 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def without_repeated_rows(docs: DataFrame, *others: str) -> DataFrame:
+    """One of the rows that agree in ``doc_id`` and the other columns. If no id repeats, no text has to be shuffled."""
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs
+    return docs.dropDuplicates(["doc_id", *others])
+
+
 def shuffled(table: DataFrame) -> DataFrame:
     """Mark a table that grows with the corpus: a join never broadcasts it, and so has the same plan at every size."""
     return table.hint("merge")

@@ -23,6 +23,7 @@ from eventsluice.llm.columns import (
     text_or_empty,
     unused_name,
     with_total_before,
+    without_repeated_rows,
 )
 from eventsluice.session import Save, materialize, workspace
 
@@ -66,7 +67,7 @@ def mix(docs: DataFrame, weigh: Weigh, budget: float = 1.5, max_copies: int = 2)
     """The documents with all their columns, each as often as ``plan_mix`` says. Copies keep their ``doc_id``."""
     plan = plan_mix(docs, weigh, budget, max_copies).where("copies > 0").select("doc_id", "source", "text_key", "copies")
     keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "text_key": text_key()}
-    planned, found = look_up(docs.dropDuplicates(["doc_id", "source", "text"]), shuffled(plan), keys, "inner")
+    planned, found = look_up(without_repeated_rows(docs, "source", "text"), shuffled(plan), keys, "inner")
     copy = unused_name(planned, "copy")
     return planned.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(found)["copies"]))).drop(found, copy)
 

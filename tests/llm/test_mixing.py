@@ -37,10 +37,11 @@ def test_sources_reach_their_targets_by_tilted_rates(spark):
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in members)
         assert sum(row.rate * row.size for row in members) == pytest.approx(target, abs=1)
         assert sum(row.taken for row in members) == pytest.approx(target, rel=0.005)
+        # Documents leave the two whole numbers around their rate only to make up for the rounding of a longer one.
+        assert sum(row.size for row in members if abs(row.copies - row.rate) >= 1) <= max(row.size for row in members)
         tilts = [math.log(row.rate) / row.size for row in members if row.size and 1e-100 < row.rate < 2]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
     assert all(row.copies in (0, 1, 2) and row.taken == row.copies * row.size for row in rows)
-    assert sum(abs(row.copies - row.rate) < 1 for row in rows) > 0.98 * len(rows)
     assert sorted(plan_mix(docs.repartition(5), repeating(5, 2, 1)).collect()) == rows
 
 
