@@ -76,15 +76,18 @@ def text_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     """
     reader = _Reader(html)
     blocks = reader.blocks
-    core_is_page = _mark_regions(reader.elements, blocks).tag in _WHOLE_PAGE
+    core = _mark_regions(reader.elements, blocks)
+    core_is_page = core.tag in _WHOLE_PAGE
     has_article = any(block.element.in_article and not block.element.in_furniture for block in blocks)
     densities = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     features = []
     for index, block in enumerate(blocks):
         element = block.element
         markup = _HEADING_LEVELS.get(element.tag, 0), element.tag in _PARAGRAPHS
+        # If nothing but the page holds the article together, only the page's own blocks count as its core.
+        in_core = _container(element) is core if core_is_page else element.in_core
         is_free = not element.in_furniture
-        regions = element.in_article and is_free, element.in_furniture, element.in_core and is_free
+        regions = element.in_article and is_free, element.in_furniture, in_core and is_free
         neighbourhood = *densities[index + 1], *densities[index], *densities[index + 2]
         features.append((*neighbourhood, *markup, *regions, has_article, core_is_page))
     return [block.text for block in blocks], features
@@ -182,9 +185,7 @@ def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> _Element:
 def _find_core(elements: list[_Element], blocks: list[_Block], plain_words: list[int]) -> _Element:
     for block, count in zip(blocks, plain_words):
         if not block.element.in_furniture:
-            container = block.element.parent or block.element
-            if container.tag in _PASS_THROUGH:
-                container = container.parent
+            container = _container(block.element)
             container.own_words += count
             if container.parent and container.parent.tag not in _WHOLE_PAGE:
                 container.parent.nested_words += count
@@ -195,6 +196,11 @@ def _find_core(elements: list[_Element], blocks: list[_Block], plain_words: list
     return titled if titled and core.parent is titled and titled.tag not in _WHOLE_PAGE else core
 
 
+def _container(element: _Element) -> _Element:
+    container = element.parent or element
+    return container.parent if container.tag in _PASS_THROUGH else container
+
+
 def _under_title(elements: list[_Element]) -> _Element | None:
     """The element that the last main heading is the title of, beyond any wrappers that hold only the heading."""
     heading = next((one for one in reversed(elements) if one.tag == "h1" and not one.in_furniture), None)

@@ -58,6 +58,8 @@ class _Page:
         layouts = ["{}{}", "{}{}", "{}<div>{}</div>"]
         if self._style != "plain":
             layouts.append("<div>{}</div><div><div>{}</div></div>")
+        if self._style == "plain" and random.random() < 0.25:
+            return head + "".join(blocks)
         return self._part("article", random.choice(layouts).format(head, "".join(blocks)))
 
     def _heading(self) -> str:

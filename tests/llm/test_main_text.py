@@ -25,6 +25,7 @@ LAYOUTS = {
     "wrappers": f"<form><div class='has-sidebar'><div class=story>{BODY}<div class=ad>{OTHER}</div></div></div></form>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td><div>Buy our things today</div></table><div>All rights kept</div>",
     "plain": f"<div>We use cookies here</div><div>{MENU}</div><div class=x3>{BODY}</div><div class=x4>{OTHER}</div>",
+    "bare": f"<body>{MENU}{BODY}<div>All rights kept</div>",
     "sections": f"<div>{MENU}</div><div>{SECTIONS}</div><div>{OTHER}</div>",
     "parts": f"<article><header><h1>{LINES[0]}</h1></header><div><p>{LINES[1]}</div><div><div>{REST}</article>{OTHER}",
     "long comments": f"<div>{MENU}</div><div><div>{BODY}</div>{COMMENTS}</div>",
