@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 words or more that occur earlier, renew ``n_chars``, and drop what is left without words."""
+    """Cut out passages of 20 words or more that occur earlier, renew ``n_chars``, and drop emptied documents."""
     cut = substring_dedup.remove_repeated_words(docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast("long"))

@@ -60,8 +60,8 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how:
 def save_with_totals(rows: DataFrame, save: Save, label: str, **totals: Column) -> tuple[DataFrame, dict]:
     """The saved table and some aggregates over it, computed in the same pass. A null aggregate is given as 0."""
     seen = Observation()
-    saved = save(rows.observe(seen, *(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items())), label)
-    return saved, seen.get
+    observed = rows.observe(seen, *(F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()))
+    return save(observed, label), seen.get
 
 
 def with_total_before(rows: DataFrame, order: Sequence[Column], value: Column, name: str, save: Save) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SAMPLE_EVERY = 256
+_SAMPLE_EVERY, _HEAD_BYTES = 256, 20
 _ONE = np.uint64(1)
 
 
@@ -29,7 +29,8 @@ class EliasFano:
         positions = (values >> np.uint64(low_width)).astype(np.int64) + np.arange(count)
         high_bits = np.zeros(positions[-1] + 1 if count else 0, np.uint8)
         high_bits[positions] = 1
-        return cls(count, low_width, _pack(low_bits.ravel()), _pack(high_bits), positions[::_SAMPLE_EVERY].astype("<u4"))
+        samples = positions[::_SAMPLE_EVERY].astype("<u4")
+        return cls(count, low_width, _pack(low_bits.ravel()), _pack(high_bits), samples)
 
     def to_bytes(self) -> bytes:
         """Five 32-bit numbers (count, low width and the lengths of the three arrays), then the arrays."""
@@ -39,8 +40,9 @@ class EliasFano:
     @classmethod
     def from_bytes(cls, data: bytes) -> "EliasFano":
         count, low_width, n_low, n_high, n_samples = np.frombuffer(data, "<u4", 5).tolist()
-        bits = np.frombuffer(data, "<u8", n_low + n_high, 20)
-        return cls(count, low_width, bits[:n_low], bits[n_low:], np.frombuffer(data, "<u4", n_samples, 20 + bits.nbytes))
+        bits = np.frombuffer(data, "<u8", n_low + n_high, _HEAD_BYTES)
+        samples = np.frombuffer(data, "<u4", n_samples, _HEAD_BYTES + bits.nbytes)
+        return cls(count, low_width, bits[:n_low], bits[n_low:], samples)
 
     def values_at(self, ranks: np.ndarray) -> np.ndarray:
         """The values with the given numbers, without decoding any others."""

@@ -73,7 +73,7 @@ def resemblance(one: Column, other: Column, k: int = K) -> Column:
 
 
 def containment(one: Column, other: Column, k: int = K) -> Column:
-    """The estimated share of the first text's shingles that the second has too; 1 if the sketches show none it lacks."""
+    """The estimated share of the first text's shingles that the second has too; 1 if none is seen to be missing."""
     return _compare(one, other, k, lambda shared, first, _: F.try_divide(shared, first))
 
 

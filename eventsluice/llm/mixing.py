@@ -35,7 +35,8 @@ _TOLERANCE, _MAX_ITERATIONS, _ROUNDED_TOGETHER = 1e-5, 100, 256
 
 def repeating(*weights: float) -> Weigh:
     """Give the sources these weights in turn."""
-    return lambda _, position: F.get(F.lit([float(weight) for weight in weights]), (position % len(weights)).cast("int"))
+    turns = [float(weight) for weight in weights]
+    return lambda _, position: F.get(F.lit(turns), (position % len(turns)).cast("int"))
 
 
 def by_name(weights: Mapping[str, float], default: float = 0) -> Weigh:
@@ -44,11 +45,12 @@ def by_name(weights: Mapping[str, float], default: float = 0) -> Weigh:
 
 
 def plan_mix(docs: DataFrame, weigh: Weigh, budget: float = 1.5, max_copies: int = 2) -> DataFrame:
-    """For each document: ``doc_id``, ``source``, ``text_key``, ``size`` (words), ``source_size``, ``target``, ``rate``,
-    ``copies`` and ``taken``, which is ``size * copies``.
+    """How often each document goes into the mix.
 
-    The sources share ``budget`` times all words by weight. A target stops at ``max_copies`` times the source's size, and
-    the excess is shared among the others. Copies are the rates rounded so that the targets hold; reruns agree.
+    The columns are ``doc_id``, ``source``, ``text_key``, ``size`` (words), ``source_size``, ``target``, ``rate``,
+    ``copies`` and ``taken``, which is ``size * copies``. The sources share ``budget`` times all words by weight. A
+    target stops at ``max_copies`` times the source's size, and the excess is shared among the others. Copies are the
+    rates rounded so that the targets hold; reruns agree.
 
     Rows equal in ``doc_id``, ``source`` and ``text`` are one document. Null is a source like any other. A document
     without words has the rate 1, and all documents of a source whose target is 0 have the rate 0.
@@ -65,7 +67,8 @@ def plan_mix(docs: DataFrame, weigh: Weigh, budget: float = 1.5, max_copies: int
 
 def mix(docs: DataFrame, weigh: Weigh, budget: float = 1.5, max_copies: int = 2) -> DataFrame:
     """The documents with all their columns, each as often as ``plan_mix`` says. Copies keep their ``doc_id``."""
-    plan = plan_mix(docs, weigh, budget, max_copies).where("copies > 0").select("doc_id", "source", "text_key", "copies")
+    plan = plan_mix(docs, weigh, budget, max_copies).where("copies > 0")
+    plan = plan.select("doc_id", "source", "text_key", "copies")
     keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "text_key": text_key()}
     planned, found = look_up(without_repeated_rows(docs, "source", "text"), shuffled(plan), keys, "inner")
     copy = unused_name(planned, "copy")
@@ -79,11 +82,13 @@ def _set_targets(cells: DataFrame, weigh: Weigh, budget: float, max_copies: int,
     )
     sources = with_total_before(sources, [F.asc_nulls_last("source")], F.lit(1), "position", save)
     weight = F.greatest(weigh(F.col("source"), F.col("position")).cast("double"), F.lit(0.0))
-    sources, totals = save_with_totals(sources.withColumn("weight", weight), save, "sources", words=F.sum("source_size"))
+    weighed = sources.withColumn("weight", weight)
+    sources, totals = save_with_totals(weighed, save, "sources", words=F.sum("source_size"))
     limit, level = max_copies * F.col("source_size"), 0.0
     while True:
         is_open = level * F.col("weight") < limit
-        open_weight, used = sources.agg(_exact_sum(F.when(is_open, F.col("weight"))), F.sum(F.when(~is_open, limit))).first()
+        sums = _exact_sum(F.when(is_open, F.col("weight"))), F.sum(F.when(~is_open, limit))
+        open_weight, used = sources.agg(*sums).first()
         raised = (budget * totals["words"] - (used or 0)) / open_weight if open_weight else level
         if raised <= level:
             return sources.withColumn("target", F.least(level * F.col("weight"), limit.cast("double")))
@@ -149,9 +154,8 @@ def _round_into_copies(rated: DataFrame, max_copies: int) -> DataFrame:
     start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<long>").alias("copies"))
     strata = strata.withColumn("copies", F.aggregate("members", start, round_next)["copies"])
     rows = strata.select("source", "source_size", "target", F.inline(F.arrays_zip("members", "copies")))
-    return rows.select(
-        "members.doc_id", "source", "members.text_key", "members.size", "source_size", "target", "members.rate", "copies"
-    ).withColumn("taken", F.col("size") * F.col("copies"))
+    rows = rows.select("*", "members.*").withColumn("taken", F.col("size") * F.col("copies"))
+    return rows.select("doc_id", "source", "text_key", "size", "source_size", "target", "rate", "copies", "taken")
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:

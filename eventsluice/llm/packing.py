@@ -229,7 +229,8 @@ def _packer(capacity: int, is_first: bool):
         sizes = np.diff(firsts, append=len(keys))
         first = np.repeat(firsts, sizes)
         # A sequence is named after the key of its first piece, which no other sequence holds.
-        columns = [keys, lengths, keys[first], ends[:-1] - ends[first], ends[first + np.repeat(sizes, sizes)] - ends[first]]
-        return pa.table(columns, ["key", "length", "sequence_id", "offset", "fill"])
+        sequence_ids, offsets = keys[first], ends[:-1] - ends[first]
+        fills = np.repeat(ends[firsts + sizes] - ends[firsts], sizes)
+        return pa.table({"key": keys, "length": lengths, "sequence_id": sequence_ids, "offset": offsets, "fill": fills})
 
     return pack_group

@@ -73,9 +73,9 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
     judged = counts.withColumns({"base_failed": base_failed, "failed": failed})
     # Both sides are saved, so Spark broadcasts the hosts only if they are few, and else splits a dominant host's rows.
     hosts = materialize(judge_hosts(judged, rules).select("host", "host_failure_rate", "host_blocked"), "hosts")
-    blocked = F.coalesce("host_blocked", F.lit(False))
-    verdicts = judged.join(hosts, "host", "left").select(*judged.columns, "host_failure_rate", blocked.alias("host_blocked"))
-    return verdicts.withColumn("kept", ~F.col("failed") & ~F.col("host_blocked"))
+    verdicts = judged.join(hosts, "host", "left").fillna(False, "host_blocked")
+    kept = ~F.col("failed") & ~F.col("host_blocked")
+    return verdicts.select(*judged.columns, "host_failure_rate", "host_blocked", kept.alias("kept"))
 
 
 def judge_hosts(judged: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -143,7 +143,8 @@ def _starts_of_equal(keyed: Column) -> Column:
 
     def with_equal_neighbour(ordered: Column) -> Column:
         def is_repeated(entry: Column, index: Column) -> Column:
-            return (entry["key"] == F.get(ordered, index - 1)["key"]) | (entry["key"] == F.get(ordered, index + 1)["key"])
+            before, after = (F.get(ordered, index + step)["key"] for step in (-1, 1))
+            return (entry["key"] == before) | (entry["key"] == after)
 
         return F.filter(ordered, is_repeated)["start"]
 
@@ -151,5 +152,5 @@ def _starts_of_equal(keyed: Column) -> Column:
 
 
 def _words_covered(starts: Column) -> Column:
-    new_words = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(_REPEAT_WORDS)))
-    return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
+    gaps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_REPEAT_WORDS)))

@@ -27,9 +27,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier documents."""
-    return suffix_dedup.remove_repeated_bytes(documents(spark, data_dir)).select(
-        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
-    )
+    cut = suffix_dedup.remove_repeated_bytes(documents(spark, data_dir))
+    n_spans, digest = F.size("spans").cast("long"), F.sha2("kept", 256)
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and show where each document lies in them and what they hold for it."""
     path = lasting_scratch_folder(spark, "tokens")
     token_files.write_token_files(documents(spark, data_dir), path, SharedTokenizer(spark), FILE_END_ID)
-    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    read_back = token_files.read_token_files(spark, path)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,9 @@ def _windows(docs: DataFrame, width: int, broadcast_passages: int) -> Windows:
     starts = range(0, len(passages), _PASSAGES_PER_SHARD)
     shards = [_reference_shard(passages.slice(start, _PASSAGES_PER_SHARD), width, gram) for start in starts]
     known = partial(_match_references, docs.sparkSession.sparkContext.broadcast(shards), width)
-    return Windows(width, gram, _read_words, first_equal_windows, within_text=True, bytes_per_unit=6, known_repeats=known)
+    return Windows(
+        width, gram, _read_words, first_equal_windows, within_text=True, bytes_per_unit=6, known_repeats=known
+    )
 
 
 def _popular_passages(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

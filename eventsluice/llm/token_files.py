@@ -141,7 +141,8 @@ def _shard_parts(
 
 def _write_shard(uri: str, parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> dict[str, int]:
     doc_ids, ids, lengths = zip(*parts)
-    doc_ids, ids, lengths = pa.concat_arrays(doc_ids).drop_null().to_numpy(), np.concatenate(ids), np.concatenate(lengths)
+    doc_ids = pa.concat_arrays(doc_ids).drop_null().to_numpy()
+    ids, lengths = np.concatenate(ids), np.concatenate(lengths)
     first_id = doc_ids[0] if len(doc_ids) else 0
     index = [EliasFano.of(values).to_bytes() for values in (offsets_of(lengths), (doc_ids - first_id).view(np.uint64))]
     files, path = fs.FileSystem.from_uri(uri)

@@ -70,10 +70,11 @@ class Encoder:
         return np.insert(pieces.ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces, as bytes. The memory is matched against them, so only the smaller side is hashed."""
+        """The ids of distinct pieces, as bytes. The memory is matched against them, so the smaller side is hashed."""
         if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             newer = np.argsort(self._last_used, kind="stable")[len(self._last_used) // 2 + 1 :]
-            self._pieces, self._ids, self._last_used = self._pieces.take(newer), self._ids.take(newer), self._last_used[newer]
+            self._pieces, self._ids = self._pieces.take(newer), self._ids.take(newer)
+            self._last_used = self._last_used[newer]
         asked_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
         known, places = np.flatnonzero(asked_as >= 0), np.full(len(pieces), -1)
         places[asked_as[known]] = known

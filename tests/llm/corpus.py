@@ -48,7 +48,8 @@ def overlapping_texts(seed: int, count: int) -> list[str | None]:
         elif kind < 0.3:
             texts.append(" ".join(word if random.random() < 0.97 else "edit" for word in earlier))
         else:
-            parts = [random.choice([*passages, prose(random, 30), prose(random, 25, 2)]) for _ in range(random.randint(1, 4))]
+            choices = [*passages, prose(random, 30), prose(random, 25, 2)]
+            parts = random.choices(choices, k=random.randint(1, 4))
             texts.append("".join(part + random.choice([" ", "\n", "  ", f" {prose(random, 2)} "]) for part in parts))
     random.shuffle(texts)
     return texts

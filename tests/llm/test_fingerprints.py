@@ -18,8 +18,10 @@ def test_estimates_match_the_sets(spark, n_words, error):
     pairs = [(" ".join(words[:n_words]), " ".join(words[n_words * shift // 4 :][:n_words])) for shift in range(5)]
     pairs.append((" ".join(words[: n_words // 2]), " ".join(words)))
     one, other = fingerprints.sketch(F.col("_1")), fingerprints.sketch(F.col("_2"))
-    estimates = fingerprints.resemblance(one, other), fingerprints.containment(one, other), fingerprints.distinct_shingles(one)
-    for (resemblance, containment, count), texts in zip(spark.createDataFrame(pairs).select(*estimates).collect(), pairs):
+    estimates = spark.createDataFrame(pairs).select(
+        fingerprints.resemblance(one, other), fingerprints.containment(one, other), fingerprints.distinct_shingles(one)
+    )
+    for (resemblance, containment, count), texts in zip(estimates.collect(), pairs):
         first, second = map(shingles, texts)
         assert resemblance == pytest.approx(len(first & second) / len(first | second), abs=error)
         assert containment == pytest.approx(len(first & second) / len(first), abs=error)

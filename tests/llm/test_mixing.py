@@ -49,7 +49,7 @@ def test_mixed_documents_keep_their_columns_and_repeated_rows_count_once(spark):
     docs = documents(spark, ["a b", "a b", "c d", "e f", None], ["up", "up", "up", None, "up"], ids=[1, 1, None, 2, 3])
     mixed = mix(docs, by_name({"up": 1}))
     assert mixed.columns == docs.columns
-    assert Counter((row.doc_id, row["copy"]) for row in mixed.collect()) == {(1, "extra"): 2, (None, "extra"): 2, (3, "extra"): 1}
+    assert Counter(row.doc_id for row in mixed.where("copy = 'extra'").collect()) == {1: 2, None: 2, 3: 1}
 
 
 def test_empty_table(spark):

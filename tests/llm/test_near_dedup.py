@@ -26,7 +26,8 @@ def expected_groups(texts):
 def hard_texts():
     """A chain of drifting copies, a passage with tails of all lengths, a pair right at the limit, and a long text."""
     random = Random(7)
-    drifting, passage, edge, long = words_of(prose(random, 500)), prose(random, 64), prose(random, 34), prose(random, 30_000)
+    drifting = words_of(prose(random, 500))
+    passage, edge, long = prose(random, 64), prose(random, 34), prose(random, 30_000)
     texts = [" ".join(drifting[start : start + 100]) for start in range(0, 400, 12)]
     texts += [f"{passage} {prose(random, random.randint(1, 30))}" for _ in range(90)]
     texts += [f"{edge} a b c d e", f"{edge} f g h i j", f"{edge} k l m n o p", long, f"{long} more", "ONE", "É", "é"]
@@ -38,13 +39,15 @@ def hard_texts():
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(tile_shingles=3000)], ids=["usual", "small tiles"])
 def test_groups_match_brute_force(spark, similarity):
     texts = hard_texts()
-    assert sorted(map(tuple, find_near_duplicates(documents(spark, texts), similarity).collect())) == expected_groups(texts)
+    groups = find_near_duplicates(documents(spark, texts), similarity)
+    assert sorted(map(tuple, groups.collect())) == expected_groups(texts)
 
 
 def test_signatures_estimate_similarity_with_less_variance_than_minhash():
     random = np.random.default_rng(1)
     pools = [random.integers(0, 2**64, 80, np.uint64) for _ in range(600)]
-    agreement = (signatures([pool[:70] for pool in pools], 128) == signatures([pool[10:] for pool in pools], 128)).mean(1)
+    one, other = (signatures([pool[part] for pool in pools], 128) for part in (slice(70), slice(10, 80)))
+    agreement = (one == other).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.75, abs=0.005)
     assert agreement.var() < 0.7 * 0.75 * 0.25 / 128
 

@@ -10,7 +10,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, ids_of, prose
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     random = Random(1)
     clean, passage = [prose(random, 80) for _ in range(30)], prose(random, 60)
-    planted = [clean[0], f"{clean[1]} more", clean[2].replace(" ", " | "), f"{clean[3]}\n{passage}", f"{passage}\n{clean[4]}"]
+    junk = clean[2].replace(" ", " | ")
+    planted = [clean[0], f"{clean[1]} more", junk, f"{clean[3]}\n{passage}", f"{passage}\n{clean[4]}"]
     texts = [*clean[:3], *planted, *clean[5:], prose(random, 5000), *ODD_TEXTS, clean[9]]
     ids, sources = [*range(len(texts) - 1), 12], ["a", "b", None] * 20
     docs, stages = documents(spark, texts, [*sources[: len(texts) - 1], "a"], ids), {}
@@ -24,10 +25,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(row.doc_id for row in stages["quality_rules"]) == sorted([*good, 12])
     assert sorted(row.doc_id for row in stages["near_dedup"]) == sorted(good - {3, 4})
     cut = {row.doc_id: (row.text, row.n_chars) for row in stages["substring_dedup"]}
-    assert cut == {doc_id: (text, len(text)) for doc_id in good - {3, 4} for text in [clean[4] if doc_id == 7 else texts[doc_id]]}
+    expected = {doc_id: texts[doc_id] for doc_id in good - {3, 4}} | {7: clean[4]}
+    assert cut == {doc_id: (text, len(text)) for doc_id, text in expected.items()}
     assert max(Counter(row.doc_id for row in stages["mix_sources"]).values()) == 2
     mixed = Counter((row.doc_id, token) for row in stages["mix_sources"] for token in [*ids_of(row.text), 0])
-    packed = ((row.doc_id, token) for row in stages["pack_sequences"] for token in np.frombuffer(row.ids, "<u4").tolist())
+    packed = ((row.doc_id, token) for row in stages["pack_sequences"] for token in np.frombuffer(row.ids, "<u4"))
     assert Counter(packed) == mixed
 
 

@@ -28,14 +28,16 @@ def test_counts_match_brute_force(spark):
 
 def test_only_a_host_with_enough_evidence_loses_its_good_documents(spark):
     random, texts, sources = Random(2), [], []
-    hosts = {"spam": (36, 4), "unlucky": (2, 1), None: (30, 2)} | {f"site{number}": (number % 4, 40) for number in range(20)}
+    hosts = {"spam": (36, 4), "unlucky": (2, 1), None: (30, 2)}
+    hosts |= {f"site{number}": (number % 4, 40) for number in range(20)}
     for host, (n_bad, n_good) in hosts.items():
         texts += [prose(random, 30).replace(" ", " | ")] * n_bad + [prose(random, 30) for _ in range(n_good)]
         sources += [host] * (n_bad + n_good)
     docs = documents(spark, texts, sources, ids=[1, None] * len(texts))
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert Counter(row.source for row in kept.collect()) == {host: good for host, (_, good) in hosts.items() if host != "spam"}
+    expected = {host: n_good for host, (_, n_good) in hosts.items() if host != "spam"}
+    assert Counter(row.source for row in kept.collect()) == expected
     rates = dict(judge_documents(docs).select("host", "host_failure_rate").collect())
     assert rates[None] is None and 0.7 < rates["spam"] < 0.9 and 0.1 < rates["unlucky"] < 0.5
 

@@ -39,14 +39,15 @@ def removed_units(rows, width, within_text):
 
 def expected_bytes(ids, texts):
     rows = [(doc_id, (text or "").encode()) for doc_id, text in zip(ids, texts)]
-    return Counter(
-        (doc_id, len(data), sum(gone), sum(flag for flag, _ in groupby(gone)), bytes(b for b, g in zip(data, gone) if not g))
-        for doc_id, data, gone in removed_units(rows, 50, False)
-    )
+    expected = Counter()
+    for doc_id, data, gone in removed_units(rows, 50, False):
+        kept = bytes(byte for byte, flag in zip(data, gone) if not flag)
+        expected[doc_id, len(data), sum(gone), sum(flag for flag, _ in groupby(gone)), kept] += 1
+    return expected
 
 
 def actual_bytes(result):
-    return Counter((row.doc_id, row.n_bytes, row.n_removed, len(row.spans), bytes(row.kept)) for row in result.collect())
+    return Counter((*row[:3], len(row.spans), bytes(row.kept)) for row in result.collect())
 
 
 def expected_words(ids, texts):
@@ -91,7 +92,7 @@ def test_repeated_words_match_brute_force(spark, sizes, broadcast):
     texts, ids = overlapping_texts(2, 250), [*range(-100, 148), 3, 3]
     texts[-2:] = [texts[103]] * 2
     with session_settings(spark, SMALL_BATCHES):
-        result = find_repeated_words(documents(spark, texts, ids=ids), broadcast_passages=broadcast, sizes=sizes).collect()
+        result = find_repeated_words(documents(spark, texts, ids=ids), 20, broadcast, sizes).collect()
     assert Counter(map(tuple, result)) == expected_words(ids, texts)
 
 
