@@ -98,7 +98,9 @@ def _pack_members(valid_object: Column) -> Column:
     return rewrite_outermost(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), marked, lambda container: container)
 
 
-def rewrite_outermost(tokens: Column, loose: Callable[[Column], Column], container: Callable[[Column], Column]) -> Column:
+def rewrite_outermost(
+    tokens: Column, loose: Callable[[Column], Column], container: Callable[[Column], Column]
+) -> Column:
     """Join tokens, passing the text of each outermost container through ``container`` and all else through ``loose``.
 
     This takes linear time at any depth: the k-th closing bracket returns to depth zero exactly if it comes before
@@ -110,7 +112,8 @@ def rewrite_outermost(tokens: Column, loose: Callable[[Column], Column], contain
             return F.slice(tokens, start + 1, stop - start)
 
         def loose_after(close_number: Column, stop: Column) -> Column:
-            return F.array_join(F.transform(between(F.coalesce(F.get(closes, close_number) + 1, F.lit(0)), stop), loose), "")
+            start = F.coalesce(F.get(closes, close_number) + 1, F.lit(0))
+            return F.array_join(F.transform(between(start, stop), loose), "")
 
         def joined(lasts: Column) -> Column:
             def part(last: Column, index: Column) -> Column:
@@ -122,12 +125,16 @@ def rewrite_outermost(tokens: Column, loose: Callable[[Column], Column], contain
             rest = loose_after(F.try_element_at(lasts, F.lit(-1)), F.size(tokens))
             return F.concat(F.array_join(F.transform(lasts, part), ""), rest)
 
-        is_matched = F.transform(closes, lambda close, number: F.coalesce(F.get(opens, number) < close, F.lit(False)))
+        def has_opened(number: Column, close: Column) -> Column:
+            return F.coalesce(F.get(opens, number) < close, F.lit(False))
+
+        is_matched = F.transform(closes, lambda close, number: has_opened(number, close))
         matched = F.slice(closes, 1, F.array_position(F.array_append(is_matched, False), False).cast("int") - 1)
-        return _let(_positions(matched, lambda close, number: ~F.coalesce(F.get(opens, number + 1) < close, F.lit(False))), joined)
+        return _let(_positions(matched, lambda close, number: ~has_opened(number + 1, close)), joined)
 
     def with_brackets(tokens: Column) -> Column:
-        opens, closes = (_positions(tokens, lambda token, _, kind=kind: token.isin(*kind)) for kind in ("[{", "]}"))
+        opens = _positions(tokens, lambda token, _: token.isin("[", "{"))
+        closes = _positions(tokens, lambda token, _: token.isin("]", "}"))
         return _let(F.array(opens, closes), lambda brackets: rewrite(tokens, brackets[0], brackets[1]))
 
     return _let(tokens, with_brackets)

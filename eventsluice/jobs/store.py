@@ -117,10 +117,14 @@ class EventTable:
         """Merge deliveries into the table and return the number of this version."""
         version = self._table.next_version()
         own, digest = F.lit(version).cast("long"), record_digest(EVENT_FIELDS).alias("digest")
-        offered = records.select(digest, F.struct(*EVENT_FIELDS).alias("event"), F.struct("tsl", "headers").alias("new"))
+        event, delivery = F.struct(*EVENT_FIELDS).alias("event"), F.struct("tsl", "headers").alias("new")
         held = self._table.scan().select("digest", F.struct("latest.tsl", "latest.headers").alias("old"))
-        both = offered.unionByName(held, allowMissingColumns=True).groupBy("digest")
-        both = both.agg(F.first("event", ignorenulls=True).alias("event"), F.max("new").alias("new"), F.max("old").alias("old"))
+        both = (
+            records.select(digest, event, delivery)
+            .unionByName(held, allowMissingColumns=True)
+            .groupBy("digest")
+            .agg(F.first("event", True).alias("event"), F.max("new").alias("new"), F.max("old").alias("old"))
+        )
         is_insert = F.isnull("old")
         changes = both.where(is_insert | (F.col("new") > F.col("old"))).select(
             "digest",
@@ -135,7 +139,8 @@ class EventTable:
         """The events, with the ``action`` (``inserted``, ``updated`` or ``kept``) of the merges after a version."""
         rows, is_update = self._table.scan(), F.isnull("inserted_by")
         updates = rows.where(is_update).groupBy("digest").agg(F.max("latest").alias("update"))
-        events = rows.where(~is_update).join(updates, "digest", "left").withColumn("latest", F.coalesce("update", "latest"))
+        events = rows.where(~is_update).join(updates, "digest", "left")
+        events = events.withColumn("latest", F.coalesce("update", "latest"))
         action = (
             F.when(F.col("inserted_by") > since_version, "inserted")
             .when(F.col("latest.version") > since_version, "updated")

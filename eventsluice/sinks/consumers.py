@@ -42,8 +42,9 @@ class Consumers:
 
     def taken_in(self, files: Sequence[DataFile]) -> list[DataFile]:
         """Those of some files whose records every stream has had."""
+        days = {file.name.partition("/")[0] for file in files}
         for job_id, checkpoint in self._checkpoints.items():
-            committed = self._committed(Folder(self._spark, checkpoint), {file.name.partition("/")[0] for file in files})
+            committed = self._committed(Folder(self._spark, checkpoint), days)
             files = [file for file in files if file.name in committed or job_id in (file.write_id or "").split(".")]
         return list(files)
 

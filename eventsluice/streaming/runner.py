@@ -161,7 +161,8 @@ class StreamJob:
         if self.options.drain:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=f"{self.options.trigger_seconds or self.options.interval_seconds} seconds")
+            seconds = self.options.trigger_seconds or self.options.interval_seconds
+            writer = writer.trigger(processingTime=f"{seconds} seconds")
         # The query takes a copy of the session's settings as it starts.
         with settings(self.spark, self._state_settings() if stateful else {}):
             return writer.start(checkpointLocation=self.checkpoint)

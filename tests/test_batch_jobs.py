@@ -309,6 +309,7 @@ def test_a_repeated_merge_writes_no_rows(spark, tmp_path):
 
 
 def test_the_number_of_rules_is_bounded_by_the_caller(spark):
-    rules = spark.createDataFrame([(number, "spin", "bet", "bet", "long", None) for number in (1, 2)], TABLES["promotion_rules"])
+    rows = [(number, "spin", "bet", "bet", "long", None) for number in (1, 2)]
+    rules = spark.createDataFrame(rows, TABLES["promotion_rules"])
     with pytest.raises(ValueError, match="more than 1 "):
         load_rules(rules, max_rules=1)

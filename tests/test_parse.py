@@ -159,9 +159,13 @@ def test_broken_payloads_give_what_they_plainly_say(spark):
         '{"value":"a","ts_client_device":17095': ("truncated", "a", None, None, None, True),
         '{"ts_client_device":"7"': ("truncated", None, 7, 70, None, True),
         '{"ts_client_device":7,"value":"ha': ("truncated", None, 7, 70, None, True),
-        '{"x":{"a":{"b":{"c":1}}},"value":"shop","ts_client_device":5} junk': ("trailing_text", "shop", 5, 50, "", True),
+        '{"x":{"a":{"b":{"c":1}}},"value":"shop","ts_client_device":5} junk': (
+            ("trailing_text", "shop", 5, 50, "", True)
+        ),
         '{"value":"old","x":[[[1]]],"value":"new","ts_client_device":5}]}': ("trailing_text", "new", 5, 50, "", True),
-        '{"value":[[[["]"]], 1]],"x":[[[1,]]],"event_name":"a"}': ("truncated", '[[[["]"]],1]]', None, None, None, True),
+        '{"value":[[[["]"]], 1]],"x":[[[1,]]],"event_name":"a"}': (
+            ("truncated", '[[[["]"]],1]]', None, None, None, True)
+        ),
         "{'value':1.50,'event_name':1e3}": ("single_quoted", "1.50", 0, 0, "1e3", True),
         """{'value':'a "b" \\\\',"event_name":"it's"}""": ("single_quoted", 'a "b" \\', 0, 0, "it's", True),
         '{"fps":30,"val': ("truncated", None, None, None, None, False),
