@@ -12,15 +12,17 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.llm.arrays import list_array, offsets_of, text_slices
-from eventsluice.llm.columns import look_up, save_with_totals, text_key
+from eventsluice.llm.columns import look_up, save_with_totals, shuffled, text_key
 from eventsluice.llm.superminhash import band_keys, shingle_sets, signatures
 from eventsluice.operators.graph import connected_components
 from eventsluice.session import Save, materialize, workspace
@@ -29,6 +31,8 @@ _TEXT = ["doc_id", "text_key"]
 _MEMBER = [*_TEXT, "n_shingles"]
 # What a document weighs in a tile beyond its shingles, which bounds the number of short documents there.
 _DOCUMENT_WEIGHT = 500
+# At most this many of the most common shingles are collected and broadcast, to be put last in the order of rarity.
+_COMMON_SHINGLES = 200_000
 
 
 @dataclass(frozen=True)
@@ -53,11 +57,23 @@ class Similarity:
             }
             yield pa.record_batch({name: batch[name] for name in _TEXT} | sketches)
 
-    def shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The shingles that several documents within a few megabytes have, with the number of these."""
         for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"], self.shingle_words)
-            shingles = list_array(np.concatenate(sets).view(np.int64), offsets_of([len(one) for one in sets]))
-            yield batch.drop_columns("text").append_column("shingles", shingles)
+            shingles, holders = np.unique(np.concatenate(shingle_sets(batch["text"], self.shingle_words)), return_counts=True)
+            yield pa.record_batch({"shingle": shingles[holders > 1].view(np.int64), "holders": holders[holders > 1]})
+
+    def prefixes(self, common: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each of a document's rarest shingles. Any order finds all links, as long as all documents share it."""
+        shingles, holders = common.value
+        for batch in text_slices(batches):
+            prefixes = []
+            for elements in shingle_sets(batch["text"], self.shingle_words):
+                places = np.searchsorted(shingles[:-1], elements)
+                rarest_first = np.argsort(holders[places] * (shingles[places] == elements), kind="stable")
+                prefixes.append(elements[rarest_first[: _prefix_size(len(elements), self.min_percent)]])
+            rows = batch.drop_columns("text").take(np.repeat(np.arange(len(prefixes)), list(map(len, prefixes))))
+            yield rows.append_column("bucket", pa.array(np.concatenate(prefixes).view(np.int64)))
 
     def confirm(self, tile: pa.Table) -> pa.Table:
         """Link each document of a tile to the smallest one that it is connected to there."""
@@ -95,7 +111,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group, with all its columns. Of repeated rows, one stays."""
-    dropped = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
+    dropped = shuffled(find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"))
     return look_up(docs.dropDuplicates(["doc_id", "text"]), dropped, {"doc_id": F.col("doc_id")}, "left_anti")[0]
 
 
@@ -120,7 +136,7 @@ def group_similar(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
         return index
 
     for index, (elements, size) in enumerate(zip(ranked, sizes)):
-        prefix, candidates, own_bit = np.sort(elements)[: size * (100 - min_percent) // 100 + 1], 0, 1 << index
+        prefix, candidates, own_bit = np.sort(elements)[: _prefix_size(size, min_percent)], 0, 1 << index
         for element in prefix[prefix >= n_unique].tolist():
             earlier = holders.get(element, 0)
             holders[element], candidates = earlier | own_bit, candidates | earlier
@@ -138,9 +154,14 @@ def group_similar(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
     return np.array([find(index) for index in range(len(sets))])
 
 
+def _prefix_size(size: int, min_percent: int) -> int:
+    """One more than a set can have outside of a similar one, so any part of that size holds a shared element."""
+    return size * (100 - min_percent) // 100 + 1
+
+
 def _similar_links(banded: DataFrame, all_texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    members = save(_canopies(banded, F.count("*") > 1), "canopies")
-    texts = save(all_texts.join(members, _TEXT, "left_semi").dropDuplicates(_TEXT), "candidates")
+    members = save(_canopies(banded, F.count("*") > 1, save), "canopies")
+    texts = save(all_texts.join(shuffled(members), _TEXT, "left_semi").dropDuplicates(_TEXT), "candidates")
     tiling = members.groupBy("canopy").agg(_n_tiles(_weight(), similarity).alias("n_tiles"))
     tiling, totals = save_with_totals(tiling, save, "tiling", most=F.max("n_tiles"))
     members, n_tiles = members.join(tiling, "canopy"), F.col("n_tiles")
@@ -150,22 +171,22 @@ def _similar_links(banded: DataFrame, all_texts: DataFrame, similarity: Similari
         return links
     labels = links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("label"))
     crowd = members.where(n_tiles > 1).select(*_MEMBER).distinct().join(labels, "doc_id", "left")
-    crowd = crowd.withColumn("label", F.coalesce("label", "doc_id")).join(texts, _TEXT)
+    crowd = save(shuffled(crowd.withColumn("label", F.coalesce("label", "doc_id"))).join(texts, _TEXT), "crowd")
     return links.union(_confirm(_cells_across_labels(crowd, similarity, save), texts, similarity))
 
 
 def _cells_across_labels(crowd: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
     """Cells in which any two similar documents of the crowd meet, unless their ``label`` shows them to be connected."""
-    schema = "doc_id long, text_key long, n_shingles long, label long, shingles array<long>"
-    sets = save(crowd.select(*_MEMBER, "label", "text").mapInArrow(similarity.shingles, schema), "shingles")
-    shingles = sets.select(*_MEMBER, "label", F.explode("shingles").alias("bucket"))
-    frequencies = save(shingles.groupBy("bucket").agg(F.count("*").alias("holders")).where("holders > 1"), "frequencies")
-    # Shingles of a single document are its rarest, so the others are counted from the most frequent one down.
-    from_last = F.row_number().over(Window.partitionBy(*_TEXT).orderBy(F.desc("holders"), F.desc("bucket")))
-    prefixes = shingles.join(frequencies, "bucket").withColumn("from_last", from_last)
-    prefixes = prefixes.where(100 * F.col("from_last") >= similarity.min_percent * F.col("n_shingles"))
-    prefixes = save(prefixes.select(*_MEMBER, "label", "bucket"), "prefixes")
-    members = save(_canopies(prefixes, F.min("label") != F.max("label")), "canopies")
+    counts = crowd.select("text").mapInArrow(similarity.count_shingles, "shingle long, holders long").groupBy("shingle")
+    counts = counts.agg(F.sum("holders").alias("holders")).orderBy(F.desc("holders"), "shingle").limit(_COMMON_SHINGLES)
+    shingles, holders = (column.to_numpy() for column in counts.toArrow().columns)
+    order = np.argsort(shingles.view(np.uint64))
+    # A last entry without holders answers for the shingles beyond all others.
+    common = np.append(shingles[order], 0).view(np.uint64), np.append(holders[order], 0)
+    find_prefixes = partial(similarity.prefixes, crowd.sparkSession.sparkContext.broadcast(common))
+    schema = "doc_id long, text_key long, n_shingles long, label long, bucket long"
+    prefixes = save(crowd.select(*_MEMBER, "label", "text").mapInArrow(find_prefixes, schema), "prefixes")
+    members = save(_canopies(prefixes, F.min("label") != F.max("label"), save), "canopies")
 
     # The documents with a canopy's heaviest label fill its last tiles, which needn't meet each other.
     labels = members.groupBy("canopy", "label").agg(F.sum(_weight()).alias("weight"))
@@ -183,14 +204,16 @@ def _cells_across_labels(crowd: DataFrame, similarity: Similarity, save: Save) -
     return members.select(*_TEXT, "canopy", F.explode(cells).alias("cell"))
 
 
-def _canopies(rows: DataFrame, is_wanted: Column) -> DataFrame:
+def _canopies(rows: DataFrame, is_wanted: Column, save: Save) -> DataFrame:
     """The rows of the wanted buckets, once for each ``canopy``, which is the smallest id of a bucket."""
     buckets = rows.groupBy("bucket").agg(F.min("doc_id").alias("canopy"), is_wanted.alias("wanted"))
-    return rows.join(buckets.where("wanted").select("bucket", "canopy"), "bucket").drop("bucket").distinct()
+    # Joined as a saved table, so that Spark is free to split the rows of a very large bucket.
+    buckets = save(buckets.where("wanted").select("bucket", "canopy"), "buckets")
+    return rows.join(shuffled(buckets), "bucket").drop("bucket").distinct()
 
 
 def _confirm(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    tiles = cells.join(texts, _TEXT).select("canopy", "cell", "doc_id", "text").groupBy("canopy", "cell")
+    tiles = shuffled(cells).join(texts, _TEXT).select("canopy", "cell", "doc_id", "text").groupBy("canopy", "cell")
     return tiles.applyInArrow(lambda tile: similarity.confirm(tile), "a long, b long")
 
 
