@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.llm.arrays import list_array, offsets_of, text_slices
-from eventsluice.llm.columns import look_up, save_with_totals, shuffled, text_key
+from eventsluice.llm.columns import look_up, save_with_totals, shuffled, text_key, without_repeated_rows
 from eventsluice.llm.superminhash import band_keys, shingle_sets, signatures
 from eventsluice.operators.graph import connected_components
 from eventsluice.session import Save, materialize, workspace
@@ -60,11 +60,12 @@ class Similarity:
     def count_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The shingles that several documents within a few megabytes have, with the number of these."""
         for batch in text_slices(batches):
-            shingles, holders = np.unique(np.concatenate(shingle_sets(batch["text"], self.shingle_words)), return_counts=True)
+            sets = shingle_sets(batch["text"], self.shingle_words)
+            shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
             yield pa.record_batch({"shingle": shingles[holders > 1].view(np.int64), "holders": holders[holders > 1]})
 
     def prefixes(self, common: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each of a document's rarest shingles. Any order finds all links, as long as all documents share it."""
+        """A row for each of a document's rarest shingles. Any order that all documents share finds all links."""
         shingles, holders = common.value
         for batch in text_slices(batches):
             prefixes = []
@@ -112,7 +113,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group, with all its columns. Of repeated rows, one stays."""
     dropped = shuffled(find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"))
-    return look_up(docs.dropDuplicates(["doc_id", "text"]), dropped, {"doc_id": F.col("doc_id")}, "left_anti")[0]
+    return look_up(without_repeated_rows(docs, "text"), dropped, {"doc_id": F.col("doc_id")}, "left_anti")[0]
 
 
 def group_similar(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
@@ -165,7 +166,8 @@ def _similar_links(banded: DataFrame, all_texts: DataFrame, similarity: Similari
     tiling = members.groupBy("canopy").agg(_n_tiles(_weight(), similarity).alias("n_tiles"))
     tiling, totals = save_with_totals(tiling, save, "tiling", most=F.max("n_tiles"))
     members, n_tiles = members.join(tiling, "canopy"), F.col("n_tiles")
-    tiles = F.when(F.col("doc_id") == F.col("canopy"), F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(_tile(n_tiles)))
+    is_smallest = F.col("doc_id") == F.col("canopy")
+    tiles = F.when(is_smallest, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(_tile(n_tiles)))
     links = save(_confirm(members.select(*_TEXT, "canopy", F.explode(tiles).alias("cell")), texts, similarity), "links")
     if totals["most"] <= 1:
         return links
