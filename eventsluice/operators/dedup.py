@@ -113,9 +113,10 @@ def collapse_equivalent_payloads(records: DataFrame) -> DataFrame:
     Exact copies go first. Few events then share their common fields with another, and only their payloads are read. A
     payload that is no strict JSON object equals only itself.
     """
-    data, common = F.col("data"), record_hash(COMMON_FIELDS)
-    spellings = materialize(count_copies(records.select(*EVENT_FIELDS)).withColumn("_common", common), "spellings")
-    shared = materialize(spellings.groupBy("_common").count().where("count > 1").select("_common"), "shared")
+    data, common = F.col("data"), record_hash(COMMON_FIELDS).alias("_common")
+    counted = records.groupBy(common).agg(F.count_distinct(record_digest(["data"])).alias("spellings"))
+    shared = materialize(counted.where("spellings > 1").select("_common"), "shared")
+    spellings = count_copies(records.select(*EVENT_FIELDS)).select("*", common)
     alone = spellings.join(shared, "_common", "left_anti")
     merged = (
         with_members(spellings.join(shared, "_common", "left_semi"), "data")
