@@ -31,7 +31,7 @@ from eventsluice.llm.columns import look_up, save_with_totals, shuffled, text_ke
 from eventsluice.session import materialize, workspace
 
 _LAST_ID = 2**63 - 1
-_CHUNK_UNITS = 1 << 16
+_CHUNK_UNITS, _ROWS_PER_STEP = 1 << 16, 1000
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SPANS = "doc_id long, text_key long, start int, stop int"
 _SEGMENTS = f"{_SPANS}, route long, segment binary"
@@ -78,11 +78,11 @@ class Windows:
 
 @dataclass(frozen=True)
 class Sizes:
-    """How the work is divided. None of these changes the result; a task holds about 50 times the bytes named."""
+    """How the work is divided. None of these changes the result; a task needs about 100 MB with these."""
 
-    block_bytes: int = 4 << 20
+    block_bytes: int = 3 << 20
     census_anchors: int = 500_000
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 1 << 19
     crowded_runs: int = 4096
 
 
@@ -105,7 +105,8 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, sizes: Sizes) -> tupl
         steps = _Steps(windows, sizes, max(n_anchors // sizes.census_anchors + 1, min(n_blocks, 64)))
         block = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(n_blocks)).alias("block")
         originals = texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
-        copies = texts.join(originals.where("count > 1"), "digest").where("doc_id > first")
+        # Joined as a saved table, so that Spark is free to split the rows of a text with very many copies.
+        copies = texts.join(save(originals.where("count > 1"), "originals"), "digest").where("doc_id > first")
         copies = save(copies.select(block, "doc_id", "text_key"), "copies")
 
         def by_block(notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -217,7 +218,9 @@ class _Steps:
     def search_shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows arrive sorted by route. A shard is closed, between two routes, once it is large enough."""
         held: list[pa.RecordBatch] = []
-        for batch in batches:
+        # Workers are reused, and NumPy can't have the memory that Arrow kept from the step before.
+        pa.default_memory_pool().release_unused()
+        for batch in (whole.slice(row, _ROWS_PER_STEP) for whole in batches for row in range(0, len(whole), _ROWS_PER_STEP)):
             held.append(batch)
             if sum(part["segment"].nbytes for part in held) < self.sizes.shard_bytes:
                 continue
