@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from eventsluice.llm import main_text, mixing, near_dedup, packing, quality, substring_dedup, suffix_dedup, token_files
 from eventsluice.llm.tokenizer import SharedTokenizer
-from eventsluice.session import lasting_scratch_folder
+from eventsluice.session import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 2048
@@ -40,7 +40,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and show where each document lies in them and what they hold for it."""
-    path = lasting_scratch_folder(spark, "tokens")
+    path = scratch_folder(spark, "tokens")
     token_files.write_token_files(documents(spark, data_dir), path, SharedTokenizer(spark), FILE_END_ID)
     read_back = token_files.read_token_files(spark, path)
     return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
