@@ -9,7 +9,7 @@ from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsluice.filesystem import Folder, in_parallel
@@ -24,7 +24,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 # By session and key: the value from before the first open block, then that of each open block.
 _overrides: dict[tuple[int, str], dict[object, str | None]] = {}
-_overrides_lock = threading.Lock()
+_scratch_roots: dict[tuple[SparkContext, str], str] = {}
+_lock = threading.Lock()
 
 
 def build_session(name: str) -> SparkSession:
@@ -51,7 +52,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     Blocks of several threads may overlap and end in any order: the earlier value returns when the last of them ends.
     """
     block, session = object(), spark._jsparkSession.hashCode()
-    with _overrides_lock:
+    with _lock:
         for key, value in values.items():
             earlier = _overrides.get((session, key)) or {None: spark.conf.get(key, None)}
             spark.conf.set(key, value)
@@ -59,7 +60,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     try:
         yield
     finally:
-        with _overrides_lock:
+        with _lock:
             for key in values:
                 del _overrides[session, key][block]
                 *others, value = _overrides[session, key].values()
@@ -95,30 +96,29 @@ def _own_local_folder() -> tempfile.TemporaryDirectory:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder below the cluster's shared folder, ``spark.checkpoint.dir``.
 
-    Only a local session may leave that setting out. It then gets a temporary folder that lasts as long as the process.
+    It is removed when the application ends. Only a local session may leave that setting out, and then gets a temporary
+    folder.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = f"file:{Path(_own_local_folder().name).resolve()}"
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    with _lock:
+        if (spark.sparkContext, shared) not in _scratch_roots:
+            root = Folder(spark, f"{shared.rstrip('/')}/eventsluice-{uuid.uuid4().hex}")
+            root.create_until_exit()
+            _scratch_roots[spark.sparkContext, shared] = root.root
+    return f"{_scratch_roots[spark.sparkContext, shared]}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read that. The table is removed when the application ends.
+    """Compute ``rows`` once into a scratch table and read that.
 
     This cuts the lineage, outlives any executor, and tells the optimizer the true size, so that it broadcasts the
     table in a join only if it is small.
     """
-    return _write_and_read(rows, lasting_scratch_folder(rows.sparkSession, label) + "/rows")
-
-
-def lasting_scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new scratch folder for what a lazy result still has to read. It is removed when the application ends."""
-    folder = Folder(spark, scratch_folder(spark, label))
-    folder.create_until_exit()
-    return folder.root
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
 
 
 @contextmanager
