@@ -99,13 +99,6 @@ class Folder:
         """Remove a file or folder that the caller has made in this run, under a name of its own invention."""
         self._fs.delete(self._hadoop_path(name), True)
 
-    def create_until_exit(self) -> None:
-        """Create this folder, which must be new, and have the file system remove it when the application ends."""
-        if self.exists(""):
-            raise FileExistsError(self.root)
-        self.mark("")
-        self._fs.deleteOnExit(self._hadoop_path(""))
-
     def _move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._hadoop_path(source), self._hadoop_path(target)) and not self.exists(target):
             raise OSError(f"Could not move {self.path(source)} to {self.path(target)}")

@@ -1,5 +1,7 @@
 """Session settings, and scratch space that every executor can reach."""
 
+import atexit
+import logging
 import tempfile
 import threading
 import uuid
@@ -9,11 +11,15 @@ from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import SparkContext, inheritable_thread_target
+from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventsluice.filesystem import Folder, in_parallel
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 Save = Callable[[DataFrame, str], DataFrame]
 
@@ -24,7 +30,8 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 
 # By session and key: the value from before the first open block, then that of each open block.
 _overrides: dict[tuple[int, str], dict[object, str | None]] = {}
-_scratch_roots: dict[tuple[SparkContext, str], str] = {}
+# By shared folder: the mark that this run puts into the names of the folders that it makes there.
+_scratch_marks: dict[str, str] = {}
 _lock = threading.Lock()
 
 
@@ -105,11 +112,19 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = f"file:{Path(_own_local_folder().name).resolve()}"
     with _lock:
-        if (spark.sparkContext, shared) not in _scratch_roots:
-            root = Folder(spark, f"{shared.rstrip('/')}/eventsluice-{uuid.uuid4().hex}")
-            root.create_until_exit()
-            _scratch_roots[spark.sparkContext, shared] = root.root
-    return f"{_scratch_roots[spark.sparkContext, shared]}/{label}-{uuid.uuid4().hex}"
+        if shared not in _scratch_marks:
+            _scratch_marks[shared] = uuid.uuid4().hex
+            atexit.register(_remove_scratch, spark, shared, _scratch_marks[shared])
+    return f"{shared.rstrip('/')}/{label}-{_scratch_marks[shared]}-{uuid.uuid4().hex[:12]}"
+
+
+def _remove_scratch(spark: SparkSession, shared: str, mark: str) -> None:
+    try:
+        folder = Folder(spark, shared)
+        for name in folder.glob(f"*-{mark}-*"):
+            folder.discard_own(name)
+    except (OSError, Py4JError, PySparkException):
+        log.info("Scratch folders are left behind in %s", shared)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
