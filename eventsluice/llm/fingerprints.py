@@ -7,7 +7,7 @@ containment and the number of distinct shingles, with an error of about ``1 / sq
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventsluice.llm.columns import let, words
@@ -41,7 +41,8 @@ def sketch(text: Column, k: int = K) -> Column:
 
 def merge(one: Column, other: Column, k: int = K) -> Column:
     """The sketch of the union of two sets of shingles. A null sketch counts as empty."""
-    return _smallest(F.concat(F.coalesce(one, _empty()), F.coalesce(other, _empty())), k)
+    hashes = F.concat(F.coalesce(one, _empty()), F.coalesce(other, _empty()))
+    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, k)
 
 
 def fingerprint_documents(docs: DataFrame, k: int = K) -> DataFrame:
@@ -51,20 +52,17 @@ def fingerprint_documents(docs: DataFrame, k: int = K) -> DataFrame:
     return sketches.withColumns({"fingerprint": to_hex(hashes), "n_shingles": distinct_shingles(hashes, k)})
 
 
-def merge_by(sketches: DataFrame, keys: Sequence[str], k: int = K, fan_in: int = 1024) -> DataFrame:
+def merge_by(sketches: DataFrame, keys: Sequence[str], k: int = K) -> DataFrame:
     """One ``sketch`` for each value of ``keys``, such as the parts of a book or the documents of a source.
 
-    Hashes are dealt into ``fan_in`` lanes twice over, and each lane is cut to ``k``, so no task holds a whole group.
-    Null keys form a group of their own.
+    For ``k`` up to 1000, Spark lets each task send only its own ``k`` smallest hashes of a group, so none gets a whole
+    group. Null keys form a group of their own.
     """
     names = [f"key_{index}" for index in range(len(keys))]
-    hashes = sketches.select(*keys, F.explode_outer("sketch")).toDF(*names, "hash")
-    merged = hashes.withColumn("lane", F.pmod("hash", F.lit(fan_in * fan_in))).groupBy(*names, "lane")
-    merged = merged.agg(_smallest(F.collect_set("hash"), k).alias("sketch"))
-    for lane in (F.floor(F.col("lane") / fan_in), F.lit(0)):
-        lanes = merged.withColumn("lane", lane).groupBy(*names, "lane")
-        merged = lanes.agg(_smallest(F.flatten(F.collect_list("sketch")), k).alias("sketch"))
-    return merged.drop("lane").toDF(*keys, "sketch")
+    hashes = sketches.select(*keys, F.explode_outer("sketch")).toDF(*names, "hash").distinct()
+    rank = F.row_number().over(Window.partitionBy(*names).orderBy(F.asc_nulls_last("hash")))
+    smallest = hashes.withColumn("rank", rank).where(F.col("rank") <= k)
+    return smallest.groupBy(*names).agg(F.sort_array(F.collect_list("hash"))).toDF(*keys, "sketch")
 
 
 def resemblance(one: Column, other: Column, k: int = K) -> Column:
@@ -108,9 +106,5 @@ def _compare(one: Column, other: Column, k: int, ratio: Callable[[Column, Column
     return let(F.array(F.coalesce(one, _empty()), F.coalesce(other, _empty())), of_pair)
 
 
-def _smallest(hashes: Column, k: int) -> Column:
-    return F.slice(F.sort_array(F.array_distinct(hashes)), 1, k)
-
-
 def _empty() -> Column:
     return F.array().cast("array<long>")

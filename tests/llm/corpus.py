@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from eventsluice.llm.tokenizer import DEFAULT_FILE
+from tests.support import plan_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for columns of their own.
@@ -69,4 +70,4 @@ def ids_of(text: str | None, name: str = DEFAULT_FILE) -> list[int]:
 
 
 def assert_native(rows: DataFrame) -> None:
-    assert not re.search("Python|Pandas|Arrow", rows._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Pandas|Arrow", plan_of(rows))

@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.sql import functions as F
 
 from eventsluice.llm import fingerprints
 from tests.llm.corpus import ODD_TEXTS, assert_native, documents, prose, words_of
+from tests.support import plan_of
 
 
 def shingles(text):
@@ -32,7 +34,8 @@ def test_merged_parts_give_the_sketch_of_the_whole(spark):
     words = words_of(prose(Random(2), 10_000))
     parts = [" ".join(words[start : start + 504]) for start in range(0, len(words), 500)]
     docs = documents(spark, [*parts, None, None], [None] * (len(parts) + 1) + ["empty"])
-    merged = fingerprints.merge_by(docs.withColumn("sketch", fingerprints.sketch(F.col("text"))), ["source"], fan_in=4)
+    merged = fingerprints.merge_by(docs.withColumn("sketch", fingerprints.sketch(F.col("text"))), ["source"])
+    assert re.search("WindowGroupLimit .* Partial", plan_of(merged))
     [whole] = spark.range(1).select(fingerprints.sketch(F.lit(" ".join(words)))).first()
     assert dict(merged.collect()) == {None: whole, "empty": []}
     assert len(whole) == fingerprints.K and whole == sorted(set(whole))
