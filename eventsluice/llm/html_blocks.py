@@ -6,9 +6,13 @@ from html import unescape
 
 FEATURES = (
     "words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density",
-    "heading_level", "is_paragraph", "in_article", "in_furniture", "in_core", "page_has_article", "core_is_page",
+    "heading_level", "is_paragraph", "in_article", "in_furniture", "in_core", "on_bare_page", "page_has_article",
+    "core_has_title",
 )
 
+# Beyond this many words a block is simply long, so that no tree can learn an upper limit from its examples.
+_LONG_BLOCK = 50
+
 # Elements that end a text block; all others are inline.
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
@@ -77,19 +81,19 @@ def text_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
     reader = _Reader(html)
     blocks = reader.blocks
     core = _mark_regions(reader.elements, blocks)
-    core_is_page = core.tag in _WHOLE_PAGE
+    # If nothing but the page holds the article together, its blocks lie among all others and get a mark of their own.
+    is_bare = core.tag in _WHOLE_PAGE and len(blocks) > 1
     has_article = any(block.element.in_article and not block.element.in_furniture for block in blocks)
-    densities = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
+    densities = [(0, 0.0), *((min(block.words, _LONG_BLOCK), block.link_density) for block in blocks), (0, 0.0)]
     features = []
     for index, block in enumerate(blocks):
         element = block.element
         markup = _HEADING_LEVELS.get(element.tag, 0), element.tag in _PARAGRAPHS
-        # If nothing but the page holds the article together, only the page's own blocks count as its core.
-        in_core = _container(element) is core if core_is_page else element.in_core
         is_free = not element.in_furniture
-        regions = element.in_article and is_free, element.in_furniture, in_core and is_free
+        in_core, on_bare_page = element.in_core and not is_bare, is_bare and _container(element) is core
+        regions = element.in_article and is_free, not is_free, in_core and is_free, on_bare_page and is_free
         neighbourhood = *densities[index + 1], *densities[index], *densities[index + 2]
-        features.append((*neighbourhood, *markup, *regions, has_article, core_is_page))
+        features.append((*neighbourhood, *markup, *regions, has_article, core.holds_title))
     return [block.text for block in blocks], features
 
 

@@ -1,7 +1,8 @@
 """A starter table of labelled pages, for users who have none of their own.
 
-The pages are made up. They arrange filler text in common layouts and in three styles of markup: HTML5 elements, named
-``div`` elements, and ``div`` elements that say nothing, where only words, links and neighbours tell the parts apart.
+The pages are made up. They arrange filler text in common layouts and in four styles of markup: HTML5 elements; named
+``div`` elements; plain ones, where only words, links and neighbours tell the parts apart; and bare pages, whose
+paragraphs lie directly in the body.
 """
 
 from random import Random
@@ -18,23 +19,28 @@ _PARTS = {
     "form": ("form", "newsletter"),
     "footer": ("footer", "footer"),
 }
+_PARAGRAPH_WORDS = (1, 6), (5, 30), (20, 90), (60, 200)
 
 
-def starter_pages(count: int = 900, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 1600, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page and its main text, with one line per block."""
     random = Random(seed)
-    return [_Page(random, ("elements", "names", "plain")[number % 3]).render() for number in range(count)]
+    return [_Page(random, ("elements", "names", "plain", "bare")[number % 4]).render() for number in range(count)]
 
 
 class _Page:
     def __init__(self, random: Random, style: str):
         self._random, self._style, self._lines = random, style, []
+        self._is_marked = style in ("elements", "names")
 
     def render(self) -> tuple[str, str]:
+        if self._style == "plain" and self._random.random() < 0.15:
+            text = self._words(*self._random.choice(_PARAGRAPH_WORDS))
+            return self._random.choice(("{}", "<body><div>{}</div></body>")).format(text), text
         top = self._some(self._header, self._menu, self._notice, self._advert, self._sidebar)
         article = self._article()
         bottom = self._some(self._advert, self._sidebar, self._comments, self._form, self._notice, self._footer)
-        if self._random.random() < 0.3:
+        if self._style != "bare" and self._random.random() < 0.3:
             article = f"<div>{article}{self._some(self._advert, self._comments)}</div>"
         return f"<html><body>{top}{article}{bottom}</body></html>", "\n".join(self._lines)
 
@@ -53,12 +59,12 @@ class _Page:
                 blocks.append(f"<ul>{''.join(self._main('li', self._words(1, 15)) for _ in range(3))}</ul>")
             elif extra < 0.22:
                 blocks.append(self._links())
-            elif extra < 0.32 and self._style != "plain":
+            elif extra < 0.32 and self._is_marked:
                 blocks.append(random.choice((self._advert, self._sidebar, self._form, self._comments))())
         layouts = ["{}{}", "{}{}", "{}<div>{}</div>"]
-        if self._style != "plain":
+        if self._is_marked:
             layouts.append("<div>{}</div><div><div>{}</div></div>")
-        if self._style == "plain" and random.random() < 0.25:
+        if self._style == "bare":
             return head + "".join(blocks)
         return self._part("article", random.choice(layouts).format(head, "".join(blocks)))
 
@@ -69,8 +75,8 @@ class _Page:
         return "<{0}>{1}</{0}>".format(self._heading(), self._words(1, 3))
 
     def _paragraph(self) -> str:
-        text = self._words(*self._random.choice(((1, 6), (5, 30), (20, 90), (60, 200))))
-        tag = self._random.choice(("p",) * 8 + ("div", "blockquote"))
+        text = self._words(*self._random.choice(_PARAGRAPH_WORDS))
+        tag = self._random.choice(("p",) * 8 + ("blockquote", "p" if self._style == "bare" else "div"))
         if self._random.random() < 0.75:
             return self._main(tag, text)
         link = self._words(1, min(len(text.split()), 6))
@@ -114,7 +120,7 @@ class _Page:
         tag = tag if self._style == "elements" else "div"
         # Even a well-marked page leaves some of its surroundings unnamed.
         is_unnamed = part in ("header", "notice", "advert") and not self._lines and self._random.random() < 0.2
-        if self._style == "plain" or is_unnamed:
+        if not self._is_marked or is_unnamed:
             return f"<div>{content}</div>"
         return f'<{tag} class="{name}">{content}</{tag}>'
 
@@ -127,7 +133,8 @@ class _Page:
 
     def _text(self, fewest: int, most: int) -> str:
         link = f' <a href="/more">{self._words(1, 4)}</a>' if self._random.random() < 0.3 else ""
-        return self._random.choice(("<p>{}</p>", "<div>{}</div>", " {} ")).format(self._words(fewest, most) + link)
+        text = self._words(fewest, most if self._random.random() < 0.9 else 2 * most)
+        return self._random.choice(("<p>{}</p>", "<div>{}</div>", " {} ")).format(text + link)
 
     def _words(self, fewest: int, most: int) -> str:
         return " ".join(f"w{self._random.getrandbits(24):x}" for _ in range(self._random.randint(fewest, most)))

@@ -29,6 +29,7 @@ LAYOUTS = {
     "sections": f"<div>{MENU}</div><div>{SECTIONS}</div><div>{OTHER}</div>",
     "parts": f"<article><header><h1>{LINES[0]}</h1></header><div><p>{LINES[1]}</div><div><div>{REST}</article>{OTHER}",
     "long comments": f"<div>{MENU}</div><div><div>{BODY}</div>{COMMENTS}</div>",
+    "long furniture": f"<div class=notice>{OTHER * 5}</div><main>{BODY}</main><footer><p>{OTHER * 9}</footer>",
     "hidden": f"<script>a='<p>{OTHER}'</script><!-- <p>old --><article>{BODY}<p hidden>{OTHER}</article><style>p{{",
 }
 
