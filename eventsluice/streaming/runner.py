@@ -47,6 +47,7 @@ class StreamOptions:
     :param interval_seconds: the length of a batch.
     :param trigger_seconds: the time between two looks for new files; by default the length of a batch.
     :param drain: take in what has landed and then end, instead of running until stopped.
+    :param resumes: another run follows this drain at once, so its end doesn't mean that a batch is complete.
     :param first_start: files that landed earlier are never read. It defaults to the moment of the job's first start,
         and is remembered from then on; a restart can't change it.
     :param dates: the dated folders to watch, as a list or a glob; all by default.
@@ -59,6 +60,7 @@ class StreamOptions:
     interval_seconds: int = clock.BATCH_SECONDS
     trigger_seconds: float | None = None
     drain: bool = False
+    resumes: bool = False
     first_start: datetime | None = None
     dates: Dates = None
     max_files_per_trigger: int | None = 20_000
@@ -183,7 +185,7 @@ def run_on_recent_dates(
     Each time it first drains all folders, so a file that lands in an older one is delayed but not lost.
     """
     while True:
-        start(replace(options, drain=True)).awaitTermination()
+        start(replace(options, drain=True, resumes=not options.drain)).awaitTermination()
         if options.drain:
             return
         now = clock.utc_now()
