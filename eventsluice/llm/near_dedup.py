@@ -172,9 +172,11 @@ def _similar_links(banded: DataFrame, all_texts: DataFrame, similarity: Similari
     if totals["most"] <= 1:
         return links
     labels = links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("label"))
-    crowd = members.where(n_tiles > 1).select(*_MEMBER).distinct().join(labels, "doc_id", "left")
-    crowd = save(shuffled(crowd.withColumn("label", F.coalesce("label", "doc_id"))).join(texts, _TEXT), "crowd")
-    return links.union(_confirm(_cells_across_labels(crowd, similarity, save), texts, similarity))
+    crowd = members.where(n_tiles > 1).join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    crowd = crowd.select(*_MEMBER, "label").distinct()
+    crowd = save(shuffled(crowd).join(texts, _TEXT), "crowd")
+    cells = _cells_across_labels(crowd, similarity, save)
+    return links.union(save(_confirm(cells, crowd.select(*_TEXT, "text"), similarity), "links"))
 
 
 def _cells_across_labels(crowd: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
