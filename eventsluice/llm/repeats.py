@@ -13,7 +13,8 @@ its shorter grams, so equal windows have equal anchors. Consecutive windows most
 
 Anchors only route; the index compares the text itself, so a collision costs time and never changes the result. The runs
 of a crowded anchor are split into single windows that are dealt by their whole content, so a passage that is in every
-document still spreads over all tasks.
+document still spreads over all tasks. If a text holds such a window many times, only the first is sent, as the *leader*
+whose verdict the others follow.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -26,15 +27,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventsluice.llm.arrays import binary_array, flat, hash_grams, hash_strings, is_in, offsets_of, ranges, run_starts, scramble
-from eventsluice.llm.columns import look_up, save_with_totals, shuffled, text_key, text_or_empty
+from eventsluice.llm.arrays import (
+    binary_array,
+    flat,
+    hash_grams,
+    hash_strings,
+    is_in,
+    offsets_of,
+    ranges,
+    run_starts,
+    scramble,
+)
+from eventsluice.llm.columns import let, look_up, save_with_totals, shuffled, text_key, text_or_empty
 from eventsluice.session import materialize, workspace
 
 _LAST_ID = 2**63 - 1
-_CHUNK_UNITS, _ROWS_PER_STEP = 1 << 16, 1000
+_CHUNK_UNITS, _STEP_ROWS = 1 << 16, 1000
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 _SPANS = "doc_id long, text_key long, start int, stop int"
-_SEGMENTS = f"{_SPANS}, route long, segment binary"
+_SPAN_COLUMNS = ["doc_id", "text_key", "start", "stop"]
+_SEGMENTS = f"{_SPANS}, route long, segment binary, leader int"
 _CENSUS, _ANSWERS = "bucket long, block long, entries binary", "block long, shared binary, crowded binary"
 _ENTRY = np.dtype([("key", "<u4"), ("count", "<u2")])
 
@@ -118,11 +130,10 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, sizes: Sizes) -> tupl
         answers = save(census.applyInArrow(lambda bucket: steps.find_shared(bucket), _ANSWERS), "anchors")
         segments = by_block(answers.unionByName(copies, allowMissingColumns=True), steps.cut_segments, _SEGMENTS)
         segments = save(segments, "segments")
-        dealt = segments.where(F.isnotnull("segment")).repartition("route").sortWithinPartitions("route")
-        settled = segments.where(F.isnull("segment")).drop("route", "segment")
-        spans = dealt.mapInArrow(steps.search_shards, _SPANS).union(settled).groupBy("doc_id", "text_key")
-        spans = spans.agg(F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
-        spans = materialize(spans, "spans")
+        sent = segments.where(F.isnotnull("segment")).drop("leader").repartition("route").sortWithinPartitions("route")
+        others = segments.where(F.isnull("segment")).drop("route", "segment")
+        spans = sent.mapInArrow(steps.search_shards, _SPANS).unionByName(others, allowMissingColumns=True)
+        spans = materialize(_by_text(spans, windows.width), "spans")
     joined, found = look_up(docs, shuffled(spans), _keys(), "left")
     return joined, F.col(found)["starts"], F.col(found)["stops"], found
 
@@ -147,6 +158,23 @@ def anchored_runs(units: Units, width: int, gram: int) -> Runs:
     return Runs(text, start, stop - start, scramble(anchor)).take(stop > start)
 
 
+def _by_text(spans: DataFrame, width: int) -> DataFrame:
+    """The ``starts`` and ``stops`` of each text. A window with a leader counts if a span starts at that leader."""
+    is_decided = F.isnull("leader")
+    texts = spans.groupBy("doc_id", "text_key").agg(
+        F.collect_list(F.when(is_decided, F.col("start"))).alias("starts"),
+        F.collect_list(F.when(is_decided, F.col("stop"))).alias("stops"),
+        F.collect_list(F.when(~is_decided, F.struct("start", "leader"))).alias("followers"),
+    )
+
+    def starts_following(leaders: Column) -> Column:
+        return F.filter("followers", lambda follower: F.array_contains(leaders, follower["leader"]))["start"]
+
+    texts = texts.withColumn("more", let(F.array_intersect("starts", "followers.leader"), starts_following))
+    stops = F.concat("stops", F.transform("more", lambda start: start + width))
+    return texts.select("doc_id", "text_key", F.concat("starts", "more").alias("starts"), stops.alias("stops"))
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do."""
@@ -179,7 +207,7 @@ class _Steps:
         return answers.filter(pc.greater(pc.binary_length(answers["shared"]), 0))
 
     def cut_segments(self, block: pa.Table, notes: pa.Table) -> pa.Table:
-        """A block's segments for the shards, and, with null for the segment, the spans that are settled already."""
+        """A block's segments for the shards, and without a segment the spans that are settled or have a leader."""
         block, copies = _split_off_copies(block, notes.filter(notes["doc_id"].is_valid()))
         units, runs, keys = self._read(block)
         shared, crowded = (np.sort(_joined(notes[name].drop_null(), np.int64)) for name in ("shared", "crowded"))
@@ -212,7 +240,8 @@ class _Steps:
         singles = rows(busy.take(one_each)._replace(start=ranges(busy.start, busy.n_windows), n_windows=1))
         is_single_copy = self._is_later_copy(singles)
         settled = _merge_spans(pa.concat_tables([whole.filter(is_settled), singles.filter(is_single_copy)]))
-        parts = whole.filter(~is_crowded & ~is_settled), singles.filter(~is_single_copy), settled, self._whole_texts(copies)
+        sent = whole.filter(~is_crowded & ~is_settled)
+        parts = sent, *_leaders_and_followers(singles.filter(~is_single_copy)), settled, self._whole_texts(copies)
         return pa.concat_tables(parts, promote_options="default")
 
     def search_shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +249,8 @@ class _Steps:
         held: list[pa.RecordBatch] = []
         # Workers are reused, and NumPy can't have the memory that Arrow kept from the step before.
         pa.default_memory_pool().release_unused()
-        for batch in (whole.slice(row, _ROWS_PER_STEP) for whole in batches for row in range(0, len(whole), _ROWS_PER_STEP)):
-            held.append(batch)
+        for step in (batch.slice(row, _STEP_ROWS) for batch in batches for row in range(0, len(batch), _STEP_ROWS)):
+            held.append(step)
             if sum(part["segment"].nbytes for part in held) < self.sizes.shard_bytes:
                 continue
             rows = pa.Table.from_batches(held).combine_chunks()
@@ -230,7 +259,7 @@ class _Steps:
             # The last route may go on. If it is a window of every block, only its first occurrence has to wait.
             rest = rows.slice(last_route)
             is_copy = self._is_later_copy(rest) if not last_route else np.zeros(len(rest), bool)
-            yield from _merge_spans(rest.filter(is_copy)).to_batches()
+            yield from rest.filter(is_copy).select(_SPAN_COLUMNS).to_batches()
             held = rest.filter(~is_copy).to_batches()
         if held:
             yield from self._search(pa.Table.from_batches(held)).to_batches()
@@ -250,7 +279,7 @@ class _Steps:
     def _search(self, rows: pa.Table) -> pa.Table:
         """The spans of a shard's windows that occur earlier. Equal segments are indexed once, in order of place."""
         if not len(rows):
-            return _merge_spans(rows)
+            return rows.select(_SPAN_COLUMNS)
         places = self._places(rows)
         order = np.argsort(places, kind="stable")
         rows, places = rows.take(order), places[order]
@@ -267,8 +296,8 @@ class _Steps:
         # The windows of a run all overlap, so its repeats cover one span.
         first = np.minimum.reduceat(np.where(is_repeat, within, self.windows.width), offsets[:-1])
         last = np.maximum.reduceat(np.where(is_repeat, within, -1), offsets[:-1])
-        spans = {"start": (start + first).astype(np.int32), "stop": (start + last + self.windows.width).astype(np.int32)}
-        return pa.table({"doc_id": rows["doc_id"], "text_key": rows["text_key"], **spans}).filter(last >= 0)
+        edges = (start + first).astype(np.int32), (start + last + self.windows.width).astype(np.int32)
+        return pa.table([rows["doc_id"], rows["text_key"], *edges], _SPAN_COLUMNS).filter(last >= 0)
 
     def _places(self, rows: pa.Table) -> np.ndarray:
         """Numbers that are smaller for earlier rows. If starts count, one more is the next start in the same text."""
@@ -297,13 +326,23 @@ def _split_off_copies(block: pa.Table, copies: pa.Table) -> tuple[pa.Table, pa.T
     return block.take(np.array(others, np.int64)), block.take(np.array(found, np.int64))
 
 
+def _leaders_and_followers(windows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The first of a text's equal windows, and the spans of the others with the start of that ``leader``."""
+    segment = flat(windows["segment"]).dictionary_encode().indices.to_numpy().astype(np.int64)
+    text = np.unique(windows["text_key"].to_numpy(), return_inverse=True)[1]
+    # Equal windows that are left here have the same ``doc_id``, so the key alone tells their texts apart.
+    _, firsts, groups = np.unique(segment << 32 | text, return_index=True, return_inverse=True)
+    followers = windows.select(_SPAN_COLUMNS).append_column("leader", windows["start"].take(firsts[groups]))
+    return windows.take(firsts), followers.filter(firsts[groups] != np.arange(len(windows)))
+
+
 def _joined(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype)
 
 
 def _merge_spans(rows: pa.Table) -> pa.Table:
     """The spans of some rows, with those that touch in the same text joined."""
-    rows = rows.select(["doc_id", "text_key", "start", "stop"])
+    rows = rows.select(_SPAN_COLUMNS)
     if not len(rows):
         return rows
     rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "text_key", "start")])
