@@ -38,7 +38,15 @@ from eventsluice.llm.arrays import (
     run_starts,
     scramble,
 )
-from eventsluice.llm.columns import let, look_up, save_with_totals, shuffled, text_key, text_or_empty
+from eventsluice.llm.columns import (
+    let,
+    look_up,
+    save_with_totals,
+    shuffled,
+    text_key,
+    text_or_empty,
+    without_repeated_rows,
+)
 from eventsluice.session import materialize, workspace
 
 _LAST_ID = 2**63 - 1
@@ -109,8 +117,9 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, sizes: Sizes) -> tupl
     The spans cover exactly the units in windows that occur earlier. They may overlap, and are null where there is none.
     """
     spark, digest = docs.sparkSession, F.unhex(F.sha2("text", 256)).alias("digest")
+    distinct = without_repeated_rows(keyed_texts(docs), "text_key")
     with workspace(spark, "repeats") as save:
-        texts = keyed_texts(docs).select("doc_id", "text_key", digest, F.octet_length("text").alias("size"))
+        texts = distinct.select("doc_id", "text_key", digest, F.octet_length("text").alias("size"))
         texts, totals = save_with_totals(texts, save, "digests", bytes=F.sum("size"))
         n_blocks = max(totals["bytes"] // sizes.block_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
         n_anchors = 2 * totals["bytes"] // windows.bytes_per_unit // (windows.width - windows.gram + 2)
@@ -122,7 +131,7 @@ def with_repeated_spans(docs: DataFrame, windows: Windows, sizes: Sizes) -> tupl
         copies = save(copies.select(block, "doc_id", "text_key"), "copies")
 
         def by_block(notes: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-            blocks = keyed_texts(docs).select("*", block).groupBy("block")
+            blocks = distinct.select("*", block).groupBy("block")
             # Spark counts a function's parameters to see whether it wants the key, so methods go in through lambdas.
             return blocks.cogroup(notes.groupBy("block")).applyInArrow(lambda rows, noted: work(rows, noted), schema)
 
@@ -319,11 +328,11 @@ def _keys() -> dict[str, Column]:
 
 
 def _split_off_copies(block: pa.Table, copies: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """The rows of a block that ``copies`` doesn't list, and those that it does, each without repeated rows."""
+    """The rows of a block that ``copies`` doesn't list, and those that it does."""
     listed = set(zip(copies["doc_id"].to_pylist(), copies["text_key"].to_pylist()))
-    rows = {text: row for row, text in enumerate(zip(block["doc_id"].to_pylist(), block["text_key"].to_pylist()))}
-    others, found = ([row for text, row in rows.items() if (text in listed) == side] for side in (False, True))
-    return block.take(np.array(others, np.int64)), block.take(np.array(found, np.int64))
+    texts = zip(block["doc_id"].to_pylist(), block["text_key"].to_pylist())
+    is_copy = np.array([text in listed for text in texts], bool)
+    return block.filter(~is_copy), block.filter(is_copy)
 
 
 def _leaders_and_followers(windows: pa.Table) -> tuple[pa.Table, pa.Table]:
