@@ -47,6 +47,11 @@ _USUAL_MEMBER = (
 )
 _TOKEN = rf"{STRING}{SPACE}:|{SHALLOW_VALUE}|[\[\]{{}},]"
 
+# What may follow what, in a text whose strings are emptied and that has no empty container.
+_KEY = rf'{SPACE}""{SPACE}:'
+_LEAF = rf"""(?:{SPACE}(?:\[|\{{{_KEY}))*+{SPACE}{_value_pattern(0, '""')}{SPACE}(?:[\]}}]{SPACE})*+"""
+_TOKEN_ORDER = rf"\A{_LEAF}(?:,(?:{_KEY})?+{_LEAF})*+\z"
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
@@ -69,18 +74,37 @@ def members(text: Column) -> Column:
 
 
 def is_strict_object(text: Column) -> Column:
-    """Collapse the innermost containers to a number until only that is left, or nothing more collapses."""
-    number, innermost = " 0 ", _container_pattern(2, '""')
+    """Whether ``text`` is one JSON object. At any depth this costs a few passes and one sort of its brackets.
+
+    Shallow containers collapse to a number. In what is left, the tokens must be in order and the brackets must match.
+    """
 
-    def collapse(skeleton: Column, _: Column) -> Column:
-        collapsed = F.regexp_replace(skeleton, innermost, number)
-        return F.when(skeleton == number, skeleton).when(collapsed != skeleton, collapsed)
+    def is_one_value(skeleton: Column) -> Column:
+        # A comma counts as closing and reopening its container, so that it too must stand in one of the right kind.
+        reopened = F.replace(F.regexp_replace(skeleton, f",{_KEY}", "}{"), F.lit(","), F.lit("]["))
+        brackets = F.regexp_extract_all(reopened, F.lit(r"[\[\]{}]"), 0)
+        return (skeleton == " 0 ") | (skeleton.rlike(_TOKEN_ORDER) & _let(brackets, _are_matched))
 
     trimmed = F.btrim(text, F.lit(" \t\r\n"))
     # A string that is not valid swallows the rest of the text, closing brace and all.
     without_strings = F.regexp_replace(trimmed, f'{STRING}|"(?s:.*+)', '""')
-    enough_steps = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[\]}]")))
-    return trimmed.startswith("{") & (F.aggregate(enough_steps, without_strings, collapse) == number)
+    collapsed = F.regexp_replace(without_strings, _container_pattern(2, '""'), " 0 ")
+    return trimmed.startswith("{") & _let(collapsed, is_one_value)
+
+
+def _are_matched(brackets: Column) -> Column:
+    """Sorted by the depth outside them and by position, the k-th opening bracket pairs with the k-th closing one."""
+
+    def by_depth(square: str, curly: str, depth: Callable[[Column, Column], Column]) -> Column:
+        def entry(position: Column, number: Column) -> Column:
+            is_square = F.get(brackets, position) == square
+            return F.struct(depth(position, number).alias("depth"), position.alias("at"), is_square.alias("is_square"))
+
+        return F.sort_array(F.transform(_positions(brackets, lambda one, _: one.isin(square, curly)), entry))
+
+    opens = by_depth("[", "{", lambda position, number: 2 * number - position)
+    closes = by_depth("]", "}", lambda position, number: position - 2 * number - 1)
+    return _let(opens, lambda opens: (F.get(opens, 0)["depth"] == 0) & (opens["is_square"] == closes["is_square"]))
 
 
 def _pack_members(valid_object: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import time
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,24 @@ def test_a_wide_payload_with_deep_members_takes_linear_time(spark):
     assert time.monotonic() - began < 30
 
 
+def test_a_very_deep_payload_is_checked_quickly(spark):
+    opened, closed = '{"k":[' * 100_000, "]}" * 100_000
+    texts = [f"{opened}1{closed}", f"{opened}1{closed[:-1]}", f"{opened}1{closed[:1000]}}}]{closed[1002:]}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "number int, data string")
+    began = time.monotonic()
+    assert_same_rows(with_members(rows, "data").where(is_object()).select("number"), [(0,)])
+    assert time.monotonic() - began < 30
+
+
+def test_every_short_run_of_tokens_is_judged_rightly_between_deep_members(spark):
+    tokens = "[", "]", "{", "}", ",", '"k":', "[[[1]]]"
+    runs = ("".join(run) for length in range(6) for run in product(tokens, repeat=length))
+    texts = [text for run in runs for text in (f'{{"a":[[[1]]]{run}}}', f'{{"a":[{run}]}}')]
+    rows = spark.createDataFrame([(text,) for text in texts], "data string")
+    valid = [(text,) for text in texts if json_model.is_object(text)]
+    assert_same_rows(rows.where(json_text.is_strict_object(F.col("data"))), valid)
+
+
 def test_an_exponent_of_any_length_is_compared_by_value():
     nines = "9" * 5000
     assert digest_of(f"[10e{nines}]") == digest_of(f"[1e1{'0' * 5000}]") != digest_of(f"[1e{nines}]")
