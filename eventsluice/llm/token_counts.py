@@ -10,12 +10,13 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventsluice.llm.arrays import offsets_of, ranges, text_slices
 from eventsluice.llm.columns import shuffled, text_or_empty
 from eventsluice.llm.tokenizer import Encoder, SharedTokenizer
+from eventsluice.session import materialize, workspace
 
 LEAF_PIECES = 32
 
@@ -37,24 +38,49 @@ def build_trees(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(build, _TREES)
 
 
-def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
+def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer: SharedTokenizer, pass_edits: int = 10_000) -> DataFrame:
     """The rows of ``trees`` after ``edits``, plus ``n_tokens_before``, ``n_edits`` and ``n_chars_encoded``.
 
     An edit has ``doc_id``, ``step``, ``start``, ``n_deleted`` and ``inserted``: it replaces ``n_deleted`` code points
     from ``start`` on, counted from 0 in the text that the earlier steps left. Positions are clamped to the text, and
     nulls count as 0 or empty. Edits of one step run by ascending position, a repeated edit runs twice, an edit applies
-    to every row with its id, and one whose id is null or unknown is ignored. A task holds all edits of a document.
+    to every row with its id, and one whose id is null or unknown is ignored. No edits leave the trees as they are.
+
+    A task holds at most ``pass_edits`` edits of a document at once. The few documents with more take several passes of
+    their own, each saved to the shared folder; the result is the same for any bound.
     """
-    numbers = [F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in ("step", "start", "n_deleted")]
-    edit = F.struct(*numbers, text_or_empty("inserted").alias("inserted"))
-    scripts = edits.groupBy("doc_id").agg(F.sort_array(F.collect_list(edit)).alias("script"))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             yield _edit_batch(batch, tokenizer.encoder())
 
+    def run_pass(rows: DataFrame, scripts: DataFrame, number: int) -> DataFrame:
+        due = scripts.where(F.col("pass") == number).drop("pass")
+        return rows.join(shuffled(due), "doc_id", "left").mapInArrow(apply, _EDITED)
+
+    edits, zero = edits.where(F.isnotnull("doc_id")), F.lit(0).cast("long")
     rows = trees.select("doc_id", "text", "n_tokens", "char_tree", "token_tree")
-    return rows.join(shuffled(scripts), "doc_id", "left").mapInArrow(apply, _EDITED)
+    rows = rows.withColumns({"n_tokens_before": F.col("n_tokens"), "n_edits": zero, "n_chars_encoded": zero})
+    scripts, busy = _scripts(edits, pass_edits), edits.groupBy("doc_id").count().where(F.col("count") > pass_edits)
+    most_edits = busy.agg(F.max("count")).first()[0]
+    if not most_edits:
+        return run_pass(rows, scripts, 0)
+    scripts, busy = materialize(scripts, "scripts"), materialize(busy, "busy-documents")
+    pending, last_pass = rows.join(busy, "doc_id", "left_semi"), (most_edits - 1) // pass_edits
+    with workspace(trees.sparkSession, "edits") as save:
+        for number in range(last_pass):
+            pending = save(run_pass(pending, scripts, number), "trees")
+        finished = materialize(run_pass(pending, scripts, last_pass), "trees")
+    return run_pass(rows.join(busy, "doc_id", "left_anti"), scripts, 0).union(finished)
+
+
+def _scripts(edits: DataFrame, pass_edits: int) -> DataFrame:
+    """For each ``doc_id`` and ``pass``, the ``script`` of the edits that are due, in their order."""
+    numbers = [F.coalesce(F.col(name).cast("long"), F.lit(0)).alias(name) for name in ("step", "start", "n_deleted")]
+    edits = edits.select("doc_id", F.struct(*numbers, text_or_empty("inserted").alias("inserted")).alias("edit"))
+    earlier = F.row_number().over(Window.partitionBy("doc_id").orderBy("edit")) - 1
+    passes = edits.withColumn("pass", F.floor(earlier / pass_edits)).groupBy("doc_id", "pass")
+    return passes.agg(F.sort_array(F.collect_list("edit")).alias("script"))
 
 
 class SegmentTree:
@@ -121,7 +147,7 @@ def _edit_batch(batch: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
     texts = [text.decode(errors="replace") for text in batch["text"].cast(pa.binary()).to_pylist()]
     trees = list(map(SegmentTree, batch["char_tree"].to_pylist(), batch["token_tree"].to_pylist()))
     scripts = [script or [] for script in batch["script"].to_pylist()]
-    encoded, active = [0] * len(texts), range(len(texts))
+    encoded, active = batch["n_chars_encoded"].to_pylist(), range(len(texts))
     for step in count():
         active = [row for row in active if step < len(scripts[row])]
         if not active:
@@ -145,8 +171,8 @@ def _edit_batch(batch: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
             "doc_id": batch["doc_id"],
             "text": pa.array(texts, pa.string()),
             **_tree_columns(trees),
-            "n_tokens_before": batch["n_tokens"],
-            "n_edits": pa.array(map(len, scripts), pa.int64()),
+            "n_tokens_before": batch["n_tokens_before"],
+            "n_edits": batch["n_edits"].to_numpy() + list(map(len, scripts)),
             "n_chars_encoded": pa.array(encoded, pa.int64()),
         }
     )

@@ -20,6 +20,8 @@ from eventsluice.llm.arrays import binary_array, bytes_of
 DEFAULT_FILE = "word_bpe_49k.json"
 
 _MEMORY_BYTES, _PIECES_PER_CALL = 48 << 20, 1024
+# Encoding a piece takes about as long as matching this many remembered ones.
+_MATCHES_PER_ENCODING = 1000
 _PROBE = "It's  a\ttest,\n\n isn't it? Né, a.b%c 12 é \u00a0  x. "
 # Punctuation that opens a new piece after a letter. The marks that spell contractions and special tokens aren't here.
 _PUNCTUATION = b'!"#$%&()*,.:;?'
@@ -71,6 +73,8 @@ class Encoder:
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
         """The ids of distinct pieces, as bytes. The memory is matched against them, so the smaller side is hashed."""
+        if 0 < len(pieces) <= min(len(self._pieces) // _MATCHES_PER_ENCODING, _PIECES_PER_CALL):
+            return self._encode(pieces)
         if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             newer = np.argsort(self._last_used, kind="stable")[len(self._last_used) // 2 + 1 :]
             self._pieces, self._ids = self._pieces.take(newer), self._ids.take(newer)
