@@ -176,14 +176,24 @@ def _by_text(spans: DataFrame, width: int) -> DataFrame:
         F.collect_list(F.when(~is_decided, F.struct("start", "leader"))).alias("followers"),
     )
 
-    def starts_following(leaders: Column) -> Column:
-        return F.filter("followers", lambda follower: F.array_contains(leaders, follower["leader"]))["start"]
+    def starts_following(marks: Column) -> Column:
+        return F.filter("followers", lambda one: F.substr(marks, one["leader"] + 1, F.lit(1)) == F.lit(b"x"))["start"]
 
-    texts = texts.withColumn("more", let(F.array_intersect("starts", "followers.leader"), starts_following))
+    repeated_leaders = F.sort_array(F.array_intersect("followers.leader", "starts"))
+    texts = texts.withColumn("more", let(let(repeated_leaders, _marks_at), starts_following))
     stops = F.concat("stops", F.transform("more", lambda start: start + width))
     return texts.select("doc_id", "text_key", F.concat("starts", "more").alias("starts"), stops.alias("stops"))
 
 
+def _marks_at(positions: Column) -> Column:
+    """Bytes with an ``x`` at some ascending positions. Unlike a search of the array, a look-up takes constant time."""
+
+    def up_to(position: Column, index: Column) -> Column:
+        return F.lpad(F.lit("x"), position - F.coalesce(F.get(positions, index - 1), F.lit(-1)), F.lit(" "))
+
+    return F.array_join(F.transform(positions, up_to), "").cast("binary")
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do."""

@@ -104,6 +104,13 @@ def test_very_long_texts(spark):
     assert Counter(map(tuple, find_repeated_words(docs).collect())) == expected_words(range(5), texts)
 
 
+def test_texts_that_each_repeat_a_crowded_passage_follow_their_leaders(spark):
+    passage = prose(Random(6), 200)
+    texts = [passage[:500], *(f"{number} {f'{passage} ' * 8}" for number in range(1, 12))]
+    result = remove_repeated_bytes(documents(spark, texts), sizes=TINY)
+    assert actual_bytes(result) == expected_bytes(range(12), texts)
+
+
 def test_a_row_without_an_id_comes_last(spark):
     docs = documents(spark, [prose(Random(4), 30)] * 2, ids=[None, 5])
     assert {row.doc_id: row.n_removed > 0 for row in remove_repeated_bytes(docs).collect()} == {None: True, 5: False}
