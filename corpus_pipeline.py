@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, de-duplicate twice, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return the
-columns of the documents. Nulls, repeated rows and empty tables are treated as each operator's docstring says.
+columns of the documents, extra ones too, whatever their names; the last ignores them. Every stage reads whole texts of
+any length, turns an empty table into an empty one, and can be used without the stages before it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +16,26 @@ from eventsluice.session import materialize, workspace
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a rule, null and empty ones among them, and those of sources that mostly fail."""
+    """Drop the documents that fail a rule, null and empty ones among them, and those of sources that mostly fail.
+
+    Repeated rows all stay or all go. A null id changes nothing, and a row without a source is judged by its text alone.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one of any repeated rows."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows.
+
+    Rows without an id or without words are linked with nothing, and so stay. Texts that share an id share their fate.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 20 words or more that occur earlier, renew ``n_chars``, and drop emptied documents."""
+    """Cut out passages of 20 words or more that occur earlier, renew ``n_chars``, and drop documents without words.
+
+    Null and empty texts go with these. A null id counts as the largest, and repeated rows take nothing from each other.
+    """
     cut = substring_dedup.remove_repeated_words(docs)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast("long"))
@@ -33,12 +43,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that the sources reach their weights. Copies keep their ``doc_id``."""
+    """Repeat or drop documents so that the sources reach their weights. Copies keep their ``doc_id``.
+
+    Repeated rows count once, and null is an id or a source like any other. A document without words is taken once,
+    unless its source has no words at all.
+    """
     return mixing.mix(docs, mixing.repeating(*SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of each copy, with its token ids and its place in a sequence of 2048 tokens."""
+    """One row for each piece of each copy, with its token ids and its place in a sequence of 2048 tokens.
+
+    Every row is packed, whether its id is repeated or null. A null or empty text is just the end id.
+    """
     pieces = packing.cut_pieces(docs, SharedTokenizer(spark), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
