@@ -2,6 +2,8 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, ids_of, prose
@@ -33,6 +35,61 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(packed) == mixed
 
 
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Nulls in every column, a repeated row, ids at both ends of their range, a long text and awkward extra columns."""
+    random = Random(2)
+    first, second, third, long = (prose(random, size) for size in (60, 60, 60, 30_000))
+    rows = [
+        (-(2**63), first, "a"),
+        (1, None, "a"),
+        (2, "", "a"),
+        (3, second, None),
+        (3, second, None),
+        (4, long, "a"),
+        (5, f"{first} more", ""),
+        (None, second, "a"),
+        (2**63 - 1, third, None),
+    ]
+    ids, texts, sources = zip(*rows)
+    extras = {name: F.lit("extra") for name in ("a", "b", "Copies", "component_id", "length", "ids", "x.y")}
+    extras |= {"tags": F.create_map(F.lit("k"), F.lit(1)), "n_chars": F.lit(None).cast("long")}
+    return documents(spark, texts, sources, ids).withColumns(extras)
+
+
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.filter_by_quality, [-(2**63), 3, 3, 4, 5, None, 2**63 - 1]),
+        (corpus_pipeline.drop_near_duplicates, [-(2**63), 1, 2, 3, 4, None, 2**63 - 1]),
+        (corpus_pipeline.cut_repeated_passages, [-(2**63), 3, 3, 4, 5, 2**63 - 1]),
+    ],
+    ids=["quality", "near", "passages"],
+)
+def test_a_filtering_stage_alone_takes_odd_rows(spark, tmp_path, odd_docs, stage, kept):
+    result = stage(spark, odd_docs, str(tmp_path))
+    rows = result.collect()
+    assert result.dtypes == odd_docs.dtypes
+    assert Counter(row.doc_id for row in rows) == Counter(kept)
+    assert {(row["Copies"], row["x.y"], row.tags["k"]) for row in rows} == {("extra", "extra", 1)}
+
+
+def test_the_mixing_stage_alone_takes_odd_rows(spark, tmp_path, odd_docs):
+    mixed = corpus_pipeline.mix_sources(spark, odd_docs, str(tmp_path))
+    copies = Counter(row.doc_id for row in mixed.collect())
+    assert mixed.dtypes == odd_docs.dtypes
+    # The two small sources are taken twice over, and the documents without words once.
+    assert [copies[doc_id] for doc_id in (5, 3, 2**63 - 1, 1, 2)] == [2, 2, 2, 1, 1]
+    assert max(copies.values()) == 2
+
+
+def test_the_packing_stage_alone_takes_odd_rows(spark, tmp_path, odd_docs):
+    pieces = corpus_pipeline.pack_sequences(spark, odd_docs, str(tmp_path)).collect()
+    packed = Counter((row.doc_id, token) for row in pieces for token in np.frombuffer(row.ids, "<u4"))
+    assert packed == Counter((row.doc_id, token) for row in odd_docs.collect() for token in [*ids_of(row.text), 0])
+    assert max(row.offset + row.length for row in pieces) == 2048
+
+
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
