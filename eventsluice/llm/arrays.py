@@ -90,6 +90,26 @@ def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray
     return pieces.filter(pa.array(is_word)), offsets_of(is_word)[offsets_of(lists.value_lengths().to_numpy())]
 
 
+def split_terms(texts: pa.Array | pa.ChunkedArray, alphabet: str) -> tuple[pa.Array, np.ndarray]:
+    """Like ``split_words``, for runs of ``alphabet`` and all beyond ASCII, with A-Z in lower case, as bytes."""
+    folded = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+    data, text_offsets = bytes_of(texts)
+    data = np.where(np.isin(folded, list(alphabet.encode())) | (folded >= 0x80), folded, 0)[data]
+    inside = data > 0
+    follows_term = np.concatenate([[False], inside])
+    follows_term[text_offsets] = False
+    is_start = inside & ~follows_term[:-1]
+    offsets = np.append(np.flatnonzero(is_start[inside]), np.count_nonzero(inside))
+    return binary_array(data[inside], offsets), np.searchsorted(np.flatnonzero(is_start), text_offsets)
+
+
+def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the exact sum of the integer values of each."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return keys[order[starts]], np.add.reduceat(values[order], starts, dtype=np.int64)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     coded = strings.dictionary_encode()
     distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
