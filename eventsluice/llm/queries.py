@@ -1,4 +1,4 @@
-"""Ready-made queries of ``(spark, data_dir)`` over ``documents.parquet`` and ``pages.parquet``.
+"""Ready-made queries of ``(spark, data_dir)`` over the Parquet tables of documents, pages and embeddings.
 
 Each applies one operator to a whole table. Where the operator returns texts or ids, the query gives their digest.
 """
@@ -6,13 +6,26 @@ Each applies one operator to a whole table. Where the operator returns texts or
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsluice.llm import main_text, mixing, near_dedup, packing, quality, substring_dedup, suffix_dedup, token_files
+from eventsluice.llm import (
+    divergence,
+    main_text,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    resampling,
+    substring_dedup,
+    suffix_dedup,
+    token_files,
+)
 from eventsluice.llm.tokenizer import SharedTokenizer
 from eventsluice.session import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SEQUENCE_TOKENS = 2048
 FILE_END_ID, SEQUENCE_END_ID = 1, 0
+QUERY_EVERY = 100
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +81,20 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document, or of each piece of a long one, in sequences of 2048 tokens."""
     pieces = packing.cut_pieces(documents(spark, data_dir), SharedTokenizer(spark), SEQUENCE_END_ID, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of each one whose id is divisible by 100."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's terms are from those of the other sources of its language, and its 200 most telling."""
+    return divergence.audit_sources(documents(spark, data_dir))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark's texts, and its rank if it is among the tenth that is drawn."""
+    drawn = resampling.resample(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
