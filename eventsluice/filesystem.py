@@ -3,9 +3,9 @@
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from posixpath import dirname
+from posixpath import basename, dirname
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -26,6 +26,26 @@ def in_parallel(action: Callable[[T], object], items: Iterable[T]) -> None:
         list(pool.map(action, items))
 
 
+class HadoopFile:
+    """An open file that can be read at any position, like one of PyArrow's."""
+
+    def __init__(self, stream, size: int):
+        self._stream, self._size = stream, size
+
+    def __enter__(self) -> "HadoopFile":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._stream.close()
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, n_bytes: int, position: int) -> bytes:
+        self._stream.seek(position)
+        return bytes(self._stream.readNBytes(n_bytes))
+
+
 class Folder:
     """A folder on a Hadoop file system. Its methods take and return paths relative to it."""
 
@@ -56,6 +76,25 @@ class Folder:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path[len(self.root) + 1 :] for path in joined.split("\0"))
 
+    def numbers(self, name: str) -> list[int]:
+        """The entries of a folder whose name is a whole number."""
+        entries = map(basename, self.glob(f"{literal_glob(name)}/*"))
+        return [int(entry) for entry in entries if re.fullmatch("-?[0-9]+", entry)]
+
+    def walk(self, name: str) -> Iterator[str]:
+        """The files below a folder, at any depth and in no order. Names are fetched only as they are asked for."""
+        for entry, is_folder in self._entries(name):
+            yield from self.walk(f"{name}/{entry}") if is_folder else [f"{name}/{entry}"]
+
+    def open(self, name: str) -> HadoopFile:
+        path = self._hadoop_path(name)
+        return HadoopFile(self._fs.open(path), self._fs.getFileStatus(path).getLen())
+
+    def copy(self, name: str, other: "Folder", target: str) -> None:
+        """Copy a file to a name in a folder on any file system, replacing an earlier attempt at that."""
+        source, copy = (self._fs, self._hadoop_path(name)), (other._fs, other._hadoop_path(target))
+        getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").copy(*source, *copy, False, self._fs.getConf())
+
     def mark(self, name: str) -> None:
         """Leave a marker. It is an empty folder, since two jobs can create the same one at once without conflict."""
         if not self._fs.mkdirs(self._hadoop_path(name)):
@@ -99,6 +138,17 @@ class Folder:
         """Remove a file or folder that the caller has made in this run, under a name of its own invention."""
         self._fs.delete(self._hadoop_path(name), True)
 
+    def _entries(self, name: str) -> Iterator[tuple[str, bool]]:
+        if self.mounted_path:
+            if os.path.isdir(path := f"{self.mounted_path}/{name}"):
+                with os.scandir(path) as entries:
+                    yield from ((entry.name, entry.is_dir()) for entry in entries)
+        elif self.exists(name):
+            entries = self._fs.listStatusIterator(self._hadoop_path(name))
+            while entries.hasNext():
+                entry = entries.next()
+                yield entry.getPath().getName(), entry.isDirectory()
+
     def _move(self, source: str, target: str) -> None:
         if not self._fs.rename(self._hadoop_path(source), self._hadoop_path(target)) and not self.exists(target):
             raise OSError(f"Could not move {self.path(source)} to {self.path(target)}")

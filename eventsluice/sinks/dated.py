@@ -8,9 +8,10 @@
     <root>/_replaced/<write id>/<yyyy-MM-dd>/             files that a write has superseded
 
 Spark writes to a pending folder, and nothing becomes visible until all of its tasks have succeeded. Then the attempt is
-marked as complete and its files move into place. Whoever writes next finishes the moves of a stopped job, and a write
-id that has a receipt is not written again. So a batch can be replayed after any crash without changing what readers,
-downstream streams included, have already seen. No stored record is ever deleted.
+marked as complete and its files move into place; unless they are few, tasks find and move them. Whoever writes next
+finishes the moves of a stopped job, and a write id that has a receipt is not written again. So a batch can be replayed
+after any crash without changing what readers, downstream streams included, have already seen. No stored record is ever
+deleted.
 """
 
 import logging
@@ -21,6 +22,7 @@ from collections.abc import Iterable
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import batched
 from posixpath import basename
 from urllib.parse import unquote
 
@@ -36,6 +38,7 @@ from eventsluice.operators.conform import conform
 from eventsluice.session import settings
 from eventsluice.sources.avro import read_avro, write_avro
 from eventsluice.sources.folders import ANY_DATE, Dates, folder_pattern, read_folders
+from eventsluice.task_files import PAGE_FILES, move_tree
 
 log = logging.getLogger(__name__)
 
@@ -49,20 +52,48 @@ _FOLDER = "_folder"
 _COMPLETE = "_COMPLETE"
 _FILE_NAME = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]+(?:\.[0-9]+){3})-([^-]+)-")
 _SPARK_PART = re.compile(r"part-([0-9]+)-.*[.-](c[0-9]+)\.")
+# The write id of a stream begins with the id of its job and the number of its trigger.
+_STREAM_WRITE = r"([0-9a-f]{12})\.([0-9]+)\b"
+# Beyond this many stamps, listing a whole date is faster than matching every name against each of them.
+_STAMPS_PER_PATTERN = 200
 
 
 def new_write_id(kind: str = "batch") -> str:
     return f"{kind}.{uuid.uuid4().hex[:16]}"
 
 
+def stream_write_id(job_id: str, trigger: int) -> str:
+    return f"{job_id}.{trigger}"
+
+
+def written_by(file_name: Column) -> tuple[Column, Column]:
+    """``job_id`` and ``trigger`` of the stream that wrote a file; null for other files."""
+    write_id = F.get(F.split(file_name, "-"), 4)
+    job_id, trigger = (F.regexp_extract(write_id, f"^{_STREAM_WRITE}", group) for group in (1, 2))
+    return F.nullif(job_id, F.lit("")).alias("job_id"), trigger.try_cast("long").alias("trigger")
+
+
+def batch_of(file_name: Column) -> Column:
+    """The ``batch_time`` that a file is stamped with, or null."""
+    return clock.stamp_time(F.substring_index(file_name, "-", 4)).alias("batch_time")
+
+
 @dataclass(frozen=True)
 class DataFile:
-    """A file of a data set. ``batch_time`` and ``write_id`` are None if its name carries no stamp."""
+    """A file of a data set, and what its name tells: its stamp and write, and for a stream's its job and trigger."""
 
     name: str
     batch_time: datetime | None
     write_id: str | None
 
+    @property
+    def job_id(self) -> str | None:
+        return parts[1] if (parts := re.match(_STREAM_WRITE, self.write_id or "")) else None
+
+    @property
+    def trigger(self) -> int | None:
+        return int(parts[2]) if (parts := re.match(_STREAM_WRITE, self.write_id or "")) else None
+
     @classmethod
     def named(cls, name: str) -> "DataFile":
         if parts := _FILE_NAME.match(basename(name)):
@@ -85,14 +116,14 @@ class DatedDataSet:
         rows: DataFrame,
         at: datetime | Column | None = None,
         *,
-        folder: date | Column | None = None,
+        folder: date | str | Column | None = None,
         write_id: str | None = None,
         gather: bool = False,
     ) -> int:
         """Add ``rows`` and return how many were written. No rows give no file and no dated folder.
 
         :param at: the batch time that stamps the files: one time, a column, or None for now.
-        :param folder: one date, or a column with each row's folder below the root; by default the date of ``at``.
+        :param folder: one date or name, or a column with each row's folder; by default the date of ``at``.
         :param write_id: letters, digits, dots and underscores. Repeating a write with the same id adds nothing.
         :param gather: shuffle first, so that rows spread over many folders or stamps don't leave a file per task in
             each. Spark splits a folder that is too large for one task.
@@ -125,7 +156,8 @@ class DatedDataSet:
 
     def set_aside(self, files: Iterable[DataFile], write_id: str) -> None:
         """Take files out of the data set. They stay below ``_replaced`` for as long as its keepers see fit."""
-        self.folder.move_all({file.name: f"_replaced/{write_id}/{file.name}" for file in files})
+        for page in batched(files, PAGE_FILES):
+            self.folder.move_all({file.name: f"_replaced/{write_id}/{file.name}" for file in page})
 
     def is_empty(self) -> bool:
         self.finish_pending()
@@ -162,8 +194,12 @@ class DatedDataSet:
         by_date = defaultdict(list)
         for start in starts:
             by_date[start[:10]].append(start)
-        patterns = (f"{day}/{{{','.join(of_day)}}}*" for day, of_day in by_date.items())
-        return [DataFile.named(name) for pattern in patterns for name in self.folder.glob(pattern)]
+        files = []
+        for day, of_day in by_date.items():
+            choice = f"{{{','.join(of_day)}}}" if len(of_day) <= _STAMPS_PER_PATTERN else ""
+            names, wanted = self.folder.glob(f"{day}/{choice}*"), tuple(of_day)
+            files += [DataFile.named(name) for name in names if basename(name).startswith(wanted)]
+        return files
 
     def files_of(self, write_id: str) -> list[DataFile]:
         """The files that one write put directly into dated folders."""
@@ -187,11 +223,10 @@ class DatedDataSet:
         """The records of exactly these files, followed by ``dt`` and ``batch_time``."""
         records = read_avro(self.spark, [literal_glob(self.folder.path(file.name)) for file in files], self.schema)
         day = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1).try_cast("date")
-        stamp = F.substring_index("_metadata.file_name", "-", 4)
-        return records.withColumns({"dt": day, "batch_time": clock.stamp_time(stamp)})
+        return records.withColumns({"dt": day, "batch_time": batch_of(F.col("_metadata.file_name"))})
 
     def _write(
-        self, rows: DataFrame, at: datetime | Column, folder: date | Column | None, gather: bool, attempt: str
+        self, rows: DataFrame, at: datetime | Column, folder: date | str | Column | None, gather: bool, attempt: str
     ) -> int:
         """Write below ``<attempt>/_millis=<batch time>/_folder=<folder>``, in either order.
 
@@ -217,16 +252,21 @@ class DatedDataSet:
         return counted.get["rows"]
 
     def _publish(self, attempt: str) -> None:
-        write_id, moves = self._write_id(attempt), {}
-        for name in self.folder.glob(f"{attempt}/{{*=*,*=*/*=*}}/part-*"):
-            *levels, part = name.removeprefix(f"{attempt}/").split("/")
-            place = dict(level.split("=") for level in levels)
-            time, number = clock.from_epoch_millis(int(place[_MILLIS])), ".".join(_SPARK_PART.match(part).groups())
-            folder = unquote(place.get(_FOLDER, time.date().isoformat()))
-            moves[name] = f"{folder}/{clock.format_stamp(time)}-{write_id}-{number}.avro"
-        self.folder.move_all(moves)
-        self.folder.mark(f"_finished/{write_id}")
+        move_tree(self.spark, self.folder, attempt, _final_name)
+        self.folder.mark(f"_finished/{self._write_id(attempt)}")
 
     @staticmethod
     def _write_id(attempt: str) -> str:
         return basename(attempt).partition("-")[0]
+
+
+def _final_name(name: str) -> str | None:
+    """Where a file of a pending write belongs; None unless it holds records."""
+    _, attempt, *levels, file = name.split("/")
+    part = _SPARK_PART.match(file)
+    if not part or not all("=" in level for level in levels):
+        return None
+    place = dict(level.split("=") for level in levels)
+    time = clock.from_epoch_millis(int(place[_MILLIS]))
+    folder = unquote(place.get(_FOLDER, time.date().isoformat()))
+    return f"{folder}/{clock.format_stamp(time)}-{attempt.partition('-')[0]}-{'.'.join(part.groups())}.avro"
