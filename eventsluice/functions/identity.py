@@ -4,13 +4,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
+
+from eventsluice.functions.names import column
+
+# Left to itself, Spark writes times in the session's zone and only to the millisecond.
+_EXACT_JSON = {
+    "ignoreNullFields": "true",
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 
 
 def record_digest(fields: Sequence[str]) -> Column:
     """The 32-byte SHA-256 digest of text and integer fields; it stands for them in state and in repeated shuffles."""
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), 256))
-    # It is never null. Unless Spark can see that, a join computes it a second time to filter on.
-    return F.coalesce(digest, F.lit(b""))
+    return _digest(F.struct(*fields))
+
+
+def row_digest(schema: StructType) -> Column:
+    """Like :func:`record_digest`, for fields of any type. Rows that de-duplication takes for copies get the same."""
+    return _digest(F.struct(*(_canonical(column(field.name), field.dataType).alias(field.name) for field in schema)))
 
 
 def record_hash(fields: Sequence[str], seed: int = 0) -> Column:
@@ -19,3 +33,20 @@ def record_hash(fields: Sequence[str], seed: int = 0) -> Column:
     Spark's hash skips nulls, so ``(null, 'a')`` would equal ``('a', null)`` without the flags.
     """
     return F.xxhash64(F.lit(seed), *fields, *(F.isnull(field) for field in fields))
+
+
+def _digest(record: Column) -> Column:
+    # It is never null. Unless Spark can see that, a join computes it a second time to filter on.
+    return F.coalesce(F.unhex(F.sha2(F.to_json(record, _EXACT_JSON), 256)), F.lit(b""))
+
+
+def _canonical(value: Column, kind: DataType) -> Column:
+    """The value with its maps sorted by key and its zeros without a sign."""
+    if isinstance(kind, StructType):
+        fields = (_canonical(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda item: _canonical(item, kind.elementType))
+    if isinstance(kind, MapType):
+        return F.sort_array(F.map_entries(F.transform_values(value, lambda _, item: _canonical(item, kind.valueType))))
+    return F.when(value == 0, F.abs(value)).otherwise(value) if isinstance(kind, FloatType | DoubleType) else value

@@ -1,60 +1,81 @@
-"""The streams that read a store, and which of its files they have taken in.
+"""The streams that use a store, and which of its files they still need.
 
-A stream signs up in ``<store>/_consumers/<job id>`` with the path of its checkpoint. Compaction takes only files that
-all of them have committed, and names them in the files that it writes. So each passes over the compacted files whose
-records it has had, and a stream that signs up later reads them. Retire a stream by removing its entry.
+A stream signs up with the folder of its progress: in ``<store>/_consumers/<job id>`` if it reads the store, and in
+``<store>/_writers/<job id>`` if it appends to it. Retire a stream by removing its entry.
+
+A writer holds a *lease* on the files of a trigger until it has committed that trigger, because a replay reads them
+back. The lease is its checkpoint's own word, so there is nothing to take or release that a crash could leave undone.
+
+Compaction takes only files that are free of leases and that all consumers have committed, and names these consumers in
+the files that it writes. So each passes over the rewritten files whose records it has had, and a stream that signs up
+later reads them.
 """
 
 import json
 from collections.abc import Sequence
+from datetime import date
 from posixpath import basename
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from eventsluice.filesystem import Folder, literal_glob
+from eventsluice.filesystem import Folder
 from eventsluice.sinks.dated import DataFile, new_write_id
+from eventsluice.sources.progress import Progress
 
-COMPACTION = "compacted"
+COMPACTION, RESTORATION = "compacted", "restored"
 
 
-def is_compacted_for(file_name: Column, job_id: str) -> Column:
+def is_rewritten_for(file_name: Column, job_id: str) -> Column:
     """Whether a file holds only records that this job has taken in from other files."""
-    return file_name.rlike(rf"-{COMPACTION}\.[^-]*{job_id}")
+    return file_name.rlike(rf"[-.]({COMPACTION}|{RESTORATION})\.[^-]*{job_id}")
+
+
+class _Roster:
+    """The ``progress`` of each stream that has signed up by now, by its job's id."""
+
+    folder_name: str
+
+    def __init__(self, spark: SparkSession, store_root: str):
+        store = Folder(spark, store_root)
+        entries = [name for name in store.glob(f"{self.folder_name}/*") if "." not in basename(name)]
+        self.progress = {basename(name): Progress(spark, json.loads(store.read_text(name))) for name in entries}
 
+    @classmethod
+    def sign_up(cls, store: Folder, job_id: str, progress: Progress) -> None:
+        if not store.exists(f"{cls.folder_name}/{job_id}"):
+            store.write_text(f"{cls.folder_name}/{job_id}", json.dumps(progress.folder.root))
 
-class Consumers:
-    """The streams that have signed up for a store by now."""
+
+class Writers(_Roster):
+    """The streams that append to a store. ``open_triggers`` has the first trigger that each has yet to commit."""
+
+    folder_name = "_writers"
 
     def __init__(self, spark: SparkSession, store_root: str):
-        self._spark = spark
-        self._store = Folder(spark, store_root)
-        entries = [name for name in self._store.glob("_consumers/*") if "." not in basename(name)]
-        self._checkpoints = {basename(name): json.loads(self._store.read_text(name)) for name in entries}
+        super().__init__(spark, store_root)
+        # A job whose folder another has taken over will never replay. One whose folder can't be found keeps its leases.
+        alive = {job_id: one for job_id, one in self.progress.items() if one.job_id() in (job_id, None)}
+        self.open_triggers = {job_id: progress.n_committed() for job_id, progress in alive.items()}
+
+    def is_leased(self, file: DataFile) -> bool:
+        return file.job_id in self.open_triggers and file.trigger >= self.open_triggers[file.job_id]
+
 
-    def sign_up(self, job_id: str, checkpoint: str) -> None:
-        if job_id not in self._checkpoints:
-            self._store.write_text(f"_consumers/{job_id}", json.dumps(checkpoint))
-            self._checkpoints[job_id] = checkpoint
+class Consumers(_Roster):
+    """The streams that read a store."""
+
+    folder_name = "_consumers"
 
     def compaction_id(self) -> str:
-        return new_write_id(".".join([COMPACTION, *self._checkpoints]))
-
-    def taken_in(self, files: Sequence[DataFile]) -> list[DataFile]:
-        """Those of some files whose records every stream has had."""
-        days = {file.name.partition("/")[0] for file in files}
-        for job_id, checkpoint in self._checkpoints.items():
-            committed = self._committed(Folder(self._spark, checkpoint), days)
-            files = [file for file in files if file.name in committed or job_id in (file.write_id or "").split(".")]
-        return list(files)
+        return new_write_id(".".join([COMPACTION, *self.progress]))
 
-    def _committed(self, checkpoint: Folder, days: set[str]) -> set[str]:
-        """The files of some dates that Spark's log of the stream's source lists up to its last committed trigger."""
-        commits = [int(number) for name in checkpoint.glob("commits/[0-9]*") if (number := basename(name)).isdigit()]
-        if not commits:
-            return set()
-        last_offset = json.loads(checkpoint.read_text(f"offsets/{max(commits)}").splitlines()[-1])["logOffset"]
-        entries = self._spark.read.schema("path string, batchId long").json(literal_glob(checkpoint.path("sources/0")))
-        name = F.url_decode(F.replace(F.substring_index("path", "/", -2), F.lit("+"), F.lit("%2B")))
-        wanted = entries.where((F.col("batchId") <= last_offset) & F.substring_index(name, "/", 1).isin(*days))
-        return {row[0] for row in wanted.select(name).distinct().collect()}
+    def taken_in(self, day: date, files: Sequence[DataFile]) -> list[DataFile]:
+        """Those of one date's files whose records every stream has had."""
+        name = F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
+        for job_id, progress in self.progress.items():
+            unsure = {basename(file.name) for file in files if job_id not in (file.write_id or "").split(".")}
+            if unsure:
+                unsure -= {taken for (taken,) in progress.taken_files([day]).select(name).collect()}
+            files = [file for file in files if basename(file.name) not in unsure]
+        return list(files)

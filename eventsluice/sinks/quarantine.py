@@ -1,4 +1,4 @@
-"""Rejected records, kept unchanged in ``<root>/<yyyy-MM-dd>/<reason>/``."""
+"""Rejected records and damaged files, kept unchanged with the reason."""
 
 from collections.abc import Iterable
 from datetime import date, datetime
@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.functions.clock import as_utc
 from eventsluice.operators.promote import REASON
 from eventsluice.sinks.dated import DatedDataSet
-from eventsluice.sources.folders import Dates, folder_pattern
+from eventsluice.sources.folders import BINARY_FILE_COLUMNS, Dates, folder_pattern
+from eventsluice.task_files import AnyFolder, map_files
+
+_KEPT_FILE = "reason string, batch_time timestamp_ntz, path string, landed_at timestamp_ntz, copy string"
 
 
 def default_quarantine(output_root: str) -> str:
@@ -19,7 +23,7 @@ def default_quarantine(output_root: str) -> str:
 
 
 class Quarantine:
-    """Avro files with the rejected rows' own columns, one of which is the ``reason``, so that any row can be kept."""
+    """Avro files in ``<root>/<yyyy-MM-dd>/<reason>/`` with the rows' own columns, so that any row can be kept."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.data_set = DatedDataSet(spark, root)
@@ -41,3 +45,40 @@ class Quarantine:
     def _folder(at: datetime | Column) -> Column:
         day = F.lit(as_utc(at).date()) if isinstance(at, datetime) else at.cast("date")
         return F.concat(day.cast("string"), F.lit("/"), F.col(REASON))
+
+
+class FileQuarantine:
+    """Copies of damaged files in ``<root>/files/``, and a quarantine of rows that say where each lay and why."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._rows = Quarantine(spark, root)
+        self._spark, self._folder, self.root = spark, self._rows.data_set.folder, self._rows.root
+
+    def keep(self, files: DataFrame, source_root: str, write_id: str | None = None) -> int:
+        """Copy listed files that have a ``reason`` and a ``batch_time``, piece by piece, and return their number.
+
+        The name of a copy follows from the file's path and time, so keeping it again replaces the first copy.
+        """
+        if files.isEmpty():
+            return 0
+        source = Folder(self._spark, source_root)
+        prefix = f"{source.root}/"
+
+        def copy(file: dict, source: AnyFolder, target: AnyFolder) -> dict:
+            name = f"files/{file['folder_date']}/{file['mark'] % 2**64:016x}.damaged"
+            source.copy(file["path"].removeprefix(prefix), target, name)
+            return {"copy": name}
+
+        marked = files.withColumn("mark", F.xxhash64("path", "landed_at"))
+        kept = map_files(marked, [source, self._folder], copy, "copy string")
+        return self._rows.keep(kept.select(*StructType.fromDDL(_KEPT_FILE).names), F.col("landed_at"), write_id)
+
+    def read(self) -> DataFrame:
+        """``reason``, ``batch_time``, ``path`` and ``landed_at`` of each file, and its ``copy`` below the root."""
+        return self._rows.read(StructType.fromDDL(_KEPT_FILE)).distinct()
+
+    def read_with_content(self) -> DataFrame:
+        """Like :meth:`read`, with each file's ``content``. A file whose content is selected must fit into memory."""
+        folders = [literal_glob(self._folder.path(name)) for name in self._folder.glob("files/*")]
+        copies = self._spark.read.format("binaryFile").schema(BINARY_FILE_COLUMNS).load(folders)
+        return self.read().join(copies.select(F.substring_index("path", "/", -3).alias("copy"), "content"), "copy")

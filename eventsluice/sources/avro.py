@@ -54,13 +54,15 @@ def _note_defaults(spark_type: DataType, avro_type: Any, records: dict[str, Any]
             _note_defaults(field.dataType, avro_field["type"], records)
 
 
-def read_avro(spark: SparkSession, paths: str | list[str], schema: str | StructType | None = None) -> DataFrame:
+def read_avro(
+    spark: SparkSession, paths: str | list[str], schema: str | StructType | None = None, **options: str
+) -> DataFrame:
     """Read Avro files or folders of them, each file by the schema embedded in it.
 
     With ``schema``, as Avro JSON text or as a Spark type, fields are matched by name: ints widen to longs and a field
     that a file lacks is null. Without it, the columns are those of one of the files.
     """
-    reader = spark.read.format(AVRO)
+    reader = spark.read.format(AVRO).options(**options)
     if schema is not None:
         reader = reader.schema(struct_type(spark, schema) if isinstance(schema, str) else schema)
     return reader.load(paths)

@@ -10,6 +10,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.functions.clock import from_epoch_micros, to_epoch_millis
@@ -17,12 +18,13 @@ from eventsluice.functions.names import is_hidden
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.sources.avro import AVRO, read_avro, struct_type
 
+STAGING = "staging"
 ORIGIN_COLUMNS = ("file_id", "folder_date", "file_name", "landed_at")
+BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 ANY_DATE = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
 # In days. Left to itself, Spark passes over a file whose modification time is a week older than the newest one's.
 _FOR_GOOD = 36_500
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 Dates = Iterable[date] | str | None
 
@@ -55,6 +57,14 @@ def read_folders(
     return _with_origin(read_avro(spark, paths, schema), suffix)
 
 
+def list_folders(spark: SparkSession, root: str, dates: Dates = None, suffix: str = "") -> DataFrame:
+    """One row per file of some dates, with the four origin columns and its ``path``. No file is opened."""
+    folder = Folder(spark, root)
+    paths = [literal_glob(folder.path(name)) for name in folder.glob(folder_pattern(dates, suffix))]
+    scan = spark.read.format("binaryFile").schema(BINARY_FILE_COLUMNS).load(paths)
+    return _with_origin(scan, suffix).select(*ORIGIN_COLUMNS, "path")
+
+
 def watch_folders(
     spark: SparkSession,
     root: str,
@@ -63,22 +73,17 @@ def watch_folders(
     schema: str = ENVELOPE_SCHEMA,
     since: datetime | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of the landed records in files that arrive from ``since`` on, oldest file first.
 
-    Folders are followed as they appear, past midnight too. Every trigger lists all that match ``dates``, so give a
-    narrower glob where the root keeps a long history. Spark remembers the name of every file it has read, so that it
-    needn't pass over one whose time is old.
+    Folders are followed as they appear, past midnight too. Every trigger lists all that match ``dates``, and Spark
+    remembers the name of every file it has read, so that it needn't pass over one whose time is old. See
+    :mod:`eventsluice.streaming.rolling` for keeping both bounded. A bound on bytes replaces that on files.
     """
-    reader = spark.readStream.format(AVRO).schema(struct_type(spark, schema))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    scan = reader.option("maxFileAge", f"{_FOR_GOOD}d").load(_pattern(spark, root, dates, suffix))
-    if since:
-        # Compared on the file's own attribute, so that Spark passes over older files without opening them.
-        start = F.timestamp_millis(F.lit(to_epoch_millis(since)))
-        scan = scan.where(F.col("_metadata.file_modification_time") >= start)
-    return _with_origin(scan, suffix)
+    reader = _stream_reader(spark, max_files_per_trigger, max_bytes_per_trigger)
+    scan = reader.format(AVRO).schema(struct_type(spark, schema)).load(_pattern(spark, root, dates, suffix))
+    return _with_origin(_landed_since(scan, since), suffix)
 
 
 def watch_listing(
@@ -86,21 +91,35 @@ def watch_listing(
     root: str,
     dates: Dates = None,
     suffix: str = "",
+    since: datetime | None = None,
     max_files_per_trigger: int | None = None,
-    with_content: bool = False,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream with one row per arriving file, even one without records: the four origin columns and its ``path``."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    scan = reader.option("maxFileAge", f"{_FOR_GOOD}d").load(_pattern(spark, root, dates, suffix))
-    return _with_origin(scan, suffix).select(*ORIGIN_COLUMNS, "path", *["content"] * with_content)
+    """Like :func:`watch_folders`, with a row of :func:`list_folders` for each file, even one without records."""
+    reader = _stream_reader(spark, max_files_per_trigger, max_bytes_per_trigger)
+    scan = reader.format("binaryFile").schema(BINARY_FILE_COLUMNS).load(_pattern(spark, root, dates, suffix))
+    return _with_origin(_landed_since(scan, since), suffix).select(*ORIGIN_COLUMNS, "path")
 
 
-def read_listed(files: DataFrame, schema: str = ENVELOPE_SCHEMA) -> DataFrame:
-    """The records of the files in one batch of :func:`watch_listing`, after their ``file_id``."""
+def read_listed(files: DataFrame, schema: str = ENVELOPE_SCHEMA, **options: str) -> DataFrame:
+    """The records of some listed files, after their ``file_id``. ``options`` go to Spark's reader."""
     paths = [literal_glob(file.path) for file in files.select("path").collect()]
-    return read_avro(files.sparkSession, paths, schema).select(_file_id().alias("file_id"), "*")
+    return read_avro(files.sparkSession, paths, schema, **options).select(_file_id().alias("file_id"), "*")
+
+
+def _stream_reader(spark: SparkSession, max_files: int | None, max_bytes: int | None) -> DataStreamReader:
+    # Every trigger lists anew, so that it holds the oldest of all files that are visible by then.
+    reader = spark.readStream.options(maxFileAge=f"{_FOR_GOOD}d", maxCachedFiles=0)
+    if max_bytes:
+        return reader.option("maxBytesPerTrigger", max_bytes)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
+def _landed_since(scan: DataFrame, since: datetime | None) -> DataFrame:
+    """Compared on the file's own attribute, so that Spark passes over older files without opening them."""
+    if not since:
+        return scan
+    return scan.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(to_epoch_millis(since))))
 
 
 def _pattern(spark: SparkSession, root: str, dates: Dates, suffix: str) -> str:

@@ -1,33 +1,34 @@
-"""De-duplication that goes on past cut-off files.
-
-Spark's Avro reader stops at a file whose header is cut off, and ends without a word at a block that is. So this job
-reads each file's bytes first, sets aside those whose framing is broken, and hands only whole files to the reader.
-"""
+"""De-duplication that goes on past cut-off and corrupt files, of any size."""
 
 import logging
+from contextlib import ExitStack
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from eventsluice.functions.clock import time_literal
 from eventsluice.operators.promote import REASON
-from eventsluice.schemas import ENVELOPE_SCHEMA, RECORD_FIELDS
+from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.session import cached
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.keyed import KeyedTable
-from eventsluice.sinks.quarantine import Quarantine
-from eventsluice.sources.folders import read_listed, watch_listing
+from eventsluice.sinks.quarantine import FileQuarantine
+from eventsluice.sources.integrity import read_checked
 from eventsluice.streaming.dedup import STAGING, DedupStage
 from eventsluice.streaming.runner import StreamJob, StreamOptions
 
 log = logging.getLogger(__name__)
 
-# An Avro container is these bytes, a map of metadata and a marker, and then blocks that each end in that marker.
-_MAGIC, _MARKER_BYTES = b"Obj\x01", 16
-_KEPT = "reason string, batch_time timestamp_ntz, path string, landed_at timestamp_ntz, content binary"
+
+def guarded_dedup_job(
+    spark: SparkSession,
+    input_root: str,
+    output_root: str,
+    staging_suffix: str = STAGING,
+    options: StreamOptions = StreamOptions(),
+) -> StreamJob:
+    """The job that :func:`start_guarded_dedup_job` runs for the same arguments."""
+    return StreamJob(spark, "guarded-dedup", output_root, options, reads=f"{input_root}/{staging_suffix}")
 
 
 def start_guarded_dedup_job(
@@ -39,93 +40,44 @@ def start_guarded_dedup_job(
 ) -> StreamingQuery:
     """Like :func:`~eventsluice.streaming.dedup.start_dedup_job`, but a damaged file contributes no record.
 
-    It is kept, byte for byte, with its path and the reason; see :func:`read_damaged_files`. A file must fit in a task's
-    memory, and one that was cut exactly between two blocks looks whole.
+    It is kept, byte for byte, with its path and the reason; see :func:`read_damaged_files`, and
+    :mod:`eventsluice.sources.integrity` for what counts as damage.
     """
-    job = StreamJob(spark, "guarded-dedup", output_root, options, reads=f"{input_root}/{staging_suffix}")
+    job = guarded_dedup_job(spark, input_root, output_root, staging_suffix, options)
     stage = DedupStage(job, DatedDataSet(spark, output_root, ENVELOPE_SCHEMA), None)
-    time, is_whole = F.col("batch_time"), F.isnull(REASON)
-
-    def handle(rows: DataFrame, trigger: int) -> None:
-        judged = rows.withColumn(REASON, F.arrow_udf(_damage_of_each, "string")("content"))
-        with cached(judged.withColumn("content", F.when(~is_whole, F.col("content")))) as files:
-            damaged = files.where(~is_whole).select(*StructType.fromDDL(_KEPT).names)
-            if count := _quarantine(spark, output_root).keep(damaged, time, job.write_id(trigger)):
+    quarantine, intake, time = _quarantine(spark, output_root), _intake_log(spark, output_root), F.col("batch_time")
+
+    def handle(listed: DataFrame, trigger: int) -> None:
+        with ExitStack() as caches:
+            files, records = read_checked(
+                listed, input_root, ENVELOPE_SCHEMA, keep=lambda rows: caches.enter_context(cached(rows))
+            )
+            if count := quarantine.keep(files.where(F.isnotnull(REASON)), input_root, job.write_id(trigger)):
                 log.warning("%d damaged files were set aside below %s", count, output_root)
-            whole = files.where(is_whole)
-            with cached(read_listed(whole).join(whole.select("file_id", time), "file_id")) as records:
-                stage.handle(records.select(time, *RECORD_FIELDS), trigger)
-                one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-                counted = files.select(time, one.alias("files"), none.alias("records_in"))
-                _intake_log(spark, output_root).upsert(counted.union(records.select(time, none, one)), trigger)
+            stage.handle(stage.rows_of(records, time), trigger)
+            one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+            counted = files.select(time, one.alias("files"), none.alias("records_in"))
+            intake.upsert(counted.union(records.select(time, none, one)), trigger)
 
-    files = watch_listing(spark, input_root, options.dates, staging_suffix, options.max_files_per_trigger, True)
-    files = files.where(F.col("landed_at") >= time_literal(job.first_start))
-    return job.start(files.withColumn("batch_time", job.batch_time()), handle)
+    return job.start(job.watch_listing(input_root, staging_suffix).withColumn("batch_time", job.batch_time()), handle)
 
 
 def read_damaged_files(spark: SparkSession, output_root: str) -> DataFrame:
-    """``reason``, ``batch_time``, ``path``, ``landed_at`` and ``content`` of each file that was set aside."""
-    return _quarantine(spark, output_root).read(StructType.fromDDL(_KEPT))
+    """The files that were set aside; see :meth:`~eventsluice.sinks.quarantine.FileQuarantine.read_with_content`."""
+    return _quarantine(spark, output_root).read_with_content()
 
 
 def read_intake_log(spark: SparkSession, output_root: str) -> DataFrame:
     """Each batch's ``files`` and ``damaged_files``, and its whole files' ``records_in`` and stored ``records_out``."""
     stored = DatedDataSet(spark, output_root, ENVELOPE_SCHEMA).read()
     batches = _intake_log(spark, output_root).read()
-    for name, rows in (("damaged_files", read_damaged_files(spark, output_root)), ("records_out", stored)):
+    for name, rows in (("damaged_files", _quarantine(spark, output_root).read()), ("records_out", stored)):
         batches = batches.join(rows.groupBy("batch_time").agg(F.count("*").alias(name)), "batch_time", "left")
     return batches.fillna(0).select("batch_time", "files", "damaged_files", "records_in", "records_out")
 
 
-def damage_of(content: bytes) -> str | None:
-    """``not_avro``, ``cut_header`` or ``cut_block``, or None if the header and all blocks of a container are whole."""
-    position = len(_MAGIC)
-
-    def number() -> int:
-        nonlocal position
-        value = 0
-        for shift in range(0, 70, 7):
-            byte, position = content[position], position + 1
-            value |= (byte & 0x7F) << shift
-            if byte < 0x80:
-                break
-        return value >> 1 ^ -(value & 1)
-
-    def skip(size: int) -> None:
-        nonlocal position
-        if not 0 <= size <= len(content) - position:
-            raise IndexError
-        position += size
-
-    if not _MAGIC.startswith(content[: len(_MAGIC)]):
-        return "not_avro"
-    marker = None
-    try:
-        while entries := number():
-            if entries < 0:
-                skip(number())
-            for _ in range(2 * entries):
-                skip(number())
-        skip(_MARKER_BYTES)
-        marker = content[position - _MARKER_BYTES : position]
-        while position < len(content):
-            number()
-            skip(number())
-            if not content.startswith(marker, position):
-                return "cut_block"
-            position += _MARKER_BYTES
-    except IndexError:
-        return "cut_block" if marker else "cut_header"
-    return None
-
-
-def _damage_of_each(contents: pa.Array) -> pa.Array:
-    return pa.array([damage_of(content.as_py()) for content in contents], pa.string())
-
-
-def _quarantine(spark: SparkSession, output_root: str) -> Quarantine:
-    return Quarantine(spark, f"{output_root}/damaged")
+def _quarantine(spark: SparkSession, output_root: str) -> FileQuarantine:
+    return FileQuarantine(spark, f"{output_root}/damaged")
 
 
 def _intake_log(spark: SparkSession, output_root: str) -> KeyedTable:

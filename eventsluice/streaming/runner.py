@@ -10,20 +10,25 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
-from posixpath import basename
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventsluice.filesystem import Folder
+from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.functions import clock
 from eventsluice.functions.identity import record_digest
+from eventsluice.functions.names import column
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.session import cached, settings
-from eventsluice.sinks.dated import FEW_TARGETS
-from eventsluice.sources.folders import Dates, date_range, watch_folders
+from eventsluice.sinks.dated import FEW_TARGETS, DataFile, stream_write_id
+from eventsluice.sources.folders import Dates, date_range, watch_folders, watch_listing
+from eventsluice.sources.progress import Progress
+
+# The name under which a trigger's first and last batch, in epoch milliseconds, appear in Spark's progress reports.
+BATCH_METRICS = "batches"
 
 # State that grows with the data belongs on the executors' disks, and only its changes in the checkpoint.
 _STATE_DEFAULTS = {
@@ -47,25 +52,29 @@ class StreamOptions:
     :param interval_seconds: the length of a batch.
     :param trigger_seconds: the time between two looks for new files; by default the length of a batch.
     :param drain: take in what has landed and then end, instead of running until stopped.
-    :param resumes: another run follows this drain at once, so its end doesn't mean that a batch is complete.
     :param first_start: files that landed earlier are never read. It defaults to the moment of the job's first start,
         and is remembered from then on; a restart can't change it.
     :param dates: the dated folders to watch, as a list or a glob; all by default.
+    :param own_date: watch just this date, under a checkpoint of its own; see :mod:`eventsluice.streaming.rolling`.
     :param max_files_per_trigger: a bound on the size of one trigger. Files beyond it wait for the next.
+    :param max_bytes_per_trigger: a bound on a trigger's bytes instead. A larger file gets a trigger to itself.
     :param state_partitions: into how many parts a job with state divides it, for good, at its first start; by default
         ``spark.sql.shuffle.partitions``. Every part has a fixed cost in every trigger.
     :param checkpoint: the folder for the job's progress; by default a hidden one in its output.
+    :param now: the UTC clock by which batches are sealed and dates closed; another one replays the past.
     """
 
     interval_seconds: int = clock.BATCH_SECONDS
     trigger_seconds: float | None = None
     drain: bool = False
-    resumes: bool = False
     first_start: datetime | None = None
     dates: Dates = None
+    own_date: date | None = None
     max_files_per_trigger: int | None = 20_000
+    max_bytes_per_trigger: int | None = None
     state_partitions: int | None = None
     checkpoint: str | None = None
+    now: Callable[[], datetime] = clock.utc_now
 
 
 @dataclass(frozen=True)
@@ -77,6 +86,28 @@ class BatchSpan:
     is_backlog: bool
 
 
+class Frontier:
+    """A saved time that only moves forward, kept as the name of a marker in a folder."""
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder, self._name, self._own_marker = folder, name, None
+
+    def get(self) -> datetime | None:
+        times = self._folder.numbers(self._name)
+        return clock.from_epoch_millis(max(times)) if times else None
+
+    def advance(self, time: datetime) -> datetime:
+        """Move on to ``time``, unless that lies behind, and return where the frontier now is."""
+        saved, millis = self.get(), clock.to_epoch_millis(time)
+        if saved and clock.to_epoch_millis(saved) >= millis:
+            return saved
+        self._folder.mark(f"{self._name}/{millis}")
+        if self._own_marker:
+            self._folder.discard_own(self._own_marker)
+        self._own_marker = f"{self._name}/{millis}"
+        return clock.from_epoch_millis(millis)
+
+
 class StreamJob:
     """One job's identity and progress. ``reads`` tells apart jobs of the same name that share an output."""
 
@@ -84,32 +115,58 @@ class StreamJob:
         if reads:
             name += "-" + hashlib.sha256(Folder(spark, reads).root.encode()).hexdigest()[:12]
         self.spark = spark
-        self.name = name
         self.options = options
+        self.progress = Progress(spark, options.checkpoint or f"{output_root}/_checkpoints/{name}")
         self._output_root = output_root
-        self._folder = Folder(spark, options.checkpoint or f"{output_root}/_checkpoints/{name}")
+        self._folder = self.progress.folder
         if not self._folder.exists("job.json"):
             # File times are whole milliseconds.
-            start = clock.as_utc(options.first_start or clock.utc_now()).isoformat(timespec="milliseconds")
+            start = clock.as_utc(options.first_start or options.now()).isoformat(timespec="milliseconds")
             self._folder.write_text("job.json", json.dumps({"id": uuid.uuid4().hex[:12], "first_start": start}))
         memory = json.loads(self._folder.read_text("job.json"))
         self.id: str = memory["id"]
-        self.checkpoint = self._folder.path("stream")
+        self.query_name = f"{name}-{self.id}"
         self.first_start = datetime.fromisoformat(memory["first_start"])
 
     def watch(self, root: str, suffix: str = "", schema: str = ENVELOPE_SCHEMA) -> DataFrame:
         """The landed records of the files that arrive from the job's first start on."""
+        return self._watch(partial(watch_folders, schema=schema), root, suffix)
+
+    def watch_listing(self, root: str, suffix: str = "") -> DataFrame:
+        """One row for each of the files that :meth:`watch` would read."""
+        return self._watch(watch_listing, root, suffix)
+
+    def _watch(self, watch: Callable[..., DataFrame], root: str, suffix: str) -> DataFrame:
         if not suffix.strip("/") and Folder(self.spark, root).root == Folder(self.spark, self._output_root).root:
             raise ValueError(f"A job that watches the dated folders of {root} can't write to them as well")
-        limit = self.options.max_files_per_trigger
-        return watch_folders(self.spark, root, self.options.dates, suffix, schema, self.first_start, limit)
+        options, day = self.options, self.options.own_date
+        landed = watch(
+            self.spark,
+            root,
+            [day] if day else options.dates,
+            suffix,
+            since=self.first_start,
+            max_files_per_trigger=options.max_files_per_trigger,
+            max_bytes_per_trigger=options.max_bytes_per_trigger,
+        )
+        if not day or not self.progress.has_begun(None):
+            return landed
+        # The job once had one checkpoint for all dates. What that took in from this date is looked up only once.
+        if not self._folder.exists(f"inherited/{day}/_COMPLETE"):
+            taken = self.progress.taken_files([day], by_date=False).select("file_name")
+            taken.write.parquet(self._folder.path(f"inherited/{day}"), mode="append")
+            self._folder.mark(f"inherited/{day}/_COMPLETE")
+        taken = self.spark.read.schema("file_name string").parquet(literal_glob(self._folder.path(f"inherited/{day}")))
+        return landed.join(taken, "file_name", "left_anti").select(*map(column, landed.columns))
 
     def catch_up_time(self, requested: datetime | None) -> datetime | None:
         """The latest time up to which this or an earlier start was asked to merge a backlog into one batch."""
-        if requested:
-            self._folder.mark(f"catch-up/{clock.to_epoch_millis(requested)}")
-        times = [int(basename(name)) for name in self._folder.glob("catch-up/*")]
-        return clock.from_epoch_millis(max(times)) if times else None
+        frontier = Frontier(self._folder, "catch-up")
+        return frontier.advance(requested) if requested else frontier.get()
+
+    def is_sweep(self) -> bool:
+        """Whether this run takes in files that have reached a closed date."""
+        return self.progress.is_closed(self.options.own_date)
 
     def perhaps_begun(self, batches: Collection[datetime], trigger: int) -> list[datetime]:
         """Those of a trigger's batches that an earlier trigger may have held part of; as a rule there are none.
@@ -137,18 +194,27 @@ class StreamJob:
 
     def write_id(self, trigger: int) -> str:
         """The same id for every attempt at a trigger, so that a replay writes nothing twice."""
-        return f"{self.id}.{trigger}"
+        return stream_write_id(self.id, trigger)
 
-    def wrote_earlier(self, write_id: str | None, trigger: int) -> bool:
-        """Whether a write id is this job's, from another trigger."""
-        return bool(write_id) and write_id.startswith(f"{self.id}.") and write_id != self.write_id(trigger)
+    def wrote_earlier(self, file: DataFile, trigger: int) -> bool:
+        """Whether a file is this job's, from another trigger."""
+        return file.job_id == self.id and file.trigger != trigger
 
     def start(
         self, stream: DataFrame, handle: Callable[[DataFrame, int], object], stateful: bool = False
     ) -> StreamingQuery:
         """Call ``handle`` with each trigger's rows and number. After a crash the last trigger is handled again."""
-
-        def on_trigger(rows: DataFrame, trigger: int) -> None:
+        day = self.options.own_date
+        if day and stateful:
+            raise ValueError("A job with state can't leave it behind in the checkpoint of one date")
+        if not day and self.progress.is_by_date():
+            raise ValueError(f"{self._folder.root} has a checkpoint for each date, and can't watch all dates again")
+        if "batch_time" in stream.columns:
+            first, last = (clock.epoch_millis(end("batch_time")) for end in (F.min, F.max))
+            stream = stream.observe(BATCH_METRICS, first.alias("first"), last.alias("last"))
+
+        def on_trigger(rows: DataFrame, batch: int) -> None:
+            trigger = self.progress.trigger_number(day, batch) if day else batch
             with settings(rows.sparkSession, _TRIGGER_SETTINGS):
                 if not stateful:
                     handle(rows, trigger)
@@ -158,7 +224,7 @@ class StreamJob:
                     rows.count()
                     handle(rows, trigger)
 
-        writer = stream.writeStream.queryName(f"{self.name}-{self.id}").foreachBatch(on_trigger)
+        writer = stream.writeStream.queryName(self.query_name).foreachBatch(on_trigger)
         writer = writer.outputMode("update" if stateful else "append")
         if self.options.drain:
             writer = writer.trigger(availableNow=True)
@@ -167,7 +233,7 @@ class StreamJob:
             writer = writer.trigger(processingTime=f"{seconds} seconds")
         # The query takes a copy of the session's settings as it starts.
         with settings(self.spark, self._state_settings() if stateful else {}):
-            return writer.start(checkpointLocation=self.checkpoint)
+            return writer.start(checkpointLocation=self.progress.checkpoint(day))
 
     def _state_settings(self) -> dict[str, str]:
         chosen = {key: value for key, value in _STATE_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
@@ -182,10 +248,11 @@ def run_on_recent_dates(
     """Run a job until it is stopped, with triggers that list only the folders of the last ``days`` days.
 
     A stream's folders are fixed when it starts, so the job is restarted from its checkpoint every ``renew_seconds``.
-    Each time it first drains all folders, so a file that lands in an older one is delayed but not lost.
+    Each time it first drains all folders, so a file that lands in an older one is delayed but not lost. This is for
+    jobs that need one checkpoint; others are better off with a :class:`~eventsluice.streaming.rolling.RollingWatch`.
     """
     while True:
-        start(replace(options, drain=True, resumes=not options.drain)).awaitTermination()
+        start(replace(options, drain=True)).awaitTermination()
         if options.drain:
             return
         now = clock.utc_now()
