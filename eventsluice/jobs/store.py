@@ -1,11 +1,9 @@
 """Upkeep of the de-duplicated store, and other arrangements of its records."""
 
 import json
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from functools import partial
-from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +11,15 @@ from pyspark.sql import functions as F
 from eventsluice.functions.clock import as_utc, event_date, utc_now
 from eventsluice.functions.identity import record_digest
 from eventsluice.functions.names import folder_name
-from eventsluice.operators.dedup import drop_copies, unseen_records
+from eventsluice.operators.dedup import drop_copies
 from eventsluice.schemas import COMMON_TYPES, ENVELOPE_SCHEMA, EVENT_FIELDS, field_names, optional, record_schema
 from eventsluice.session import run_jobs, settings
-from eventsluice.sinks.consumers import COMPACTION, Consumers
+from eventsluice.sinks.batches import Journal, Members
+from eventsluice.sinks.bucketed import BucketedTable
+from eventsluice.sinks.consumers import COMPACTION, Consumers, Writers
 from eventsluice.sinks.dated import DataFile, DatedDataSet, new_write_id
-from eventsluice.sinks.keyed import KeyedTable
-from eventsluice.sources.folders import ANY_DATE
+from eventsluice.sinks.digests import DigestIndex
+from eventsluice.sources.folders import ANY_DATE, folder_pattern
 
 UNKNOWN_DATE = "unknown"
 
@@ -42,35 +42,48 @@ def compact(
 
     Each date is a job of its own with a single shuffle. Only the files that were read are set aside, and only once
     their successors are in place. So a stream may append meanwhile, a stop at any point loses nothing, and another run
-    does the dates that are left. A file that a parse job has yet to take in stays as it is until a later run.
+    does the dates that are left. A file that a stream still needs stays as it is until a later run: one that a parse
+    job has yet to take in, and one whose writer may replay its trigger. Before any file moves, the members of its batch
+    are noted, so that a late file still adds only what that batch lacks.
     """
     store = DatedDataSet(spark, store_root, schema)
-    consumers, by_date = Consumers(spark, store_root), defaultdict(list)
-    for file in consumers.taken_in(store.files(dates)):
-        by_date[date.fromisoformat(dirname(file.name))].append(file)
-    due = sorted(day for day, files in by_date.items() if not _is_compact(files))
+    store.finish_pending()
+    consumers, done = Consumers(spark, store_root), []
 
     def compact_date(day: date) -> None:
-        records = drop_copies(store.read_files(by_date[day]).select(*field_names(schema)))
-        store.replace(by_date[day], records, folder=day, write_id=consumers.compaction_id())
+        if _is_compact(listed := store.files([day])):
+            return
+        # Writers sign up before they write, so those of all listed files are known by now.
+        writers = Writers(spark, store_root)
+        if _is_compact(files := consumers.taken_in(day, [file for file in listed if not writers.is_leased(file)])):
+            return
+        if Journal(store).covers(day):
+            Members(store).keep(day, files)
+        records = drop_copies(store.read_files(files).select(*field_names(schema)))
+        store.replace(files, records, folder=day, write_id=consumers.compaction_id())
+        done.append(day)
 
     with settings(spark, _LARGE_FILES):
-        run_jobs(spark, compact_date, due)
-    return due
+        run_jobs(spark, compact_date, map(date.fromisoformat, store.folder.glob(folder_pattern(dates))))
+    return sorted(done)
 
 
 def _is_compact(files: Sequence[DataFile]) -> bool:
     write_ids = {file.write_id or "" for file in files}
-    return len(write_ids) == 1 and write_ids.pop().startswith(f"{COMPACTION}.")
+    return len(write_ids) <= 1 and all(write_id.startswith(f"{COMPACTION}.") for write_id in write_ids)
 
 
-def merge_unseen(landed: DataFrame, store_root: str) -> list[DataFile]:
-    """Add the records that the store holds under no date, each under the date it first landed; return the new files."""
-    store = DatedDataSet(landed.sparkSession, store_root, ENVELOPE_SCHEMA)
-    store.finish_pending()
-    write_id = new_write_id("merged")
-    new = unseen_records(landed, store.read())
-    store.append(new, folder=F.col("landed_at").cast("date"), write_id=write_id, gather=True)
+def merge_unseen(landed: DataFrame, store_root: str, n_buckets: int | None = None) -> list[DataFile]:
+    """Add the records that the store holds under no date, each under the date it first landed; return the new files.
+
+    The first merge builds a :class:`~eventsluice.sinks.digests.DigestIndex` of ``n_buckets``. From then on only the
+    offered records, and the digests of files that the store has gained, are shuffled.
+    """
+    store, write_id = DatedDataSet(landed.sparkSession, store_root, ENVELOPE_SCHEMA), new_write_id("merged")
+    index = DigestIndex(store, n_buckets)
+    new = index.unseen(landed)
+    with index.table.aligned():
+        store.append(new, folder=F.col("landed_at").cast("date"), write_id=write_id, gather=True)
     return store.files_of(write_id)
 
 
@@ -101,39 +114,37 @@ def route(rows: DataFrame, by: Sequence[str], output_root: str, at: datetime | N
 class EventTable:
     """One row per event, with the ``headers`` and ``tsl`` of its latest delivery: the greatest ``tsl``, then headers.
 
-    Events are keyed by their digest. A merge reads only the digests and deliveries of the table, and writes only what
-    is new: an event's fields once, and after that just its later deliveries. An older delivery never replaces a newer
-    one, so merges can be repeated and come in any order.
+    Events are keyed and bucketed by their digest. A merge reads only the digests and deliveries of the table, shuffles
+    none of them, and writes only what is new: an event's fields once, and after that just its later deliveries. An
+    older delivery never replaces a newer one, so merges can be repeated and come in any order.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, n_buckets: int | None = None):
         event = ", ".join(f"{name}: {kind}" for name, kind in (COMMON_TYPES | {"data": "string"}).items())
         latest = "tsl: long, headers: string, version: long"
         columns = f"digest binary, event struct<{event}>, inserted_by long, latest struct<{latest}>"
         merge = {"event": partial(F.first, ignorenulls=True), "inserted_by": F.min, "latest": F.max}
-        self._table = KeyedTable(spark, path, columns, ["digest"], merge)
+        self._table = BucketedTable(spark, path, columns, ["digest"], merge, n_buckets)
 
     def merge(self, records: DataFrame) -> int:
         """Merge deliveries into the table and return the number of this version."""
         version = self._table.next_version()
+        with self._table.aligned():
+            self._table.upsert(self._changes(records, version), version)
+        return version
+
+    def _changes(self, records: DataFrame, version: int) -> DataFrame:
         own, digest = F.lit(version).cast("long"), record_digest(EVENT_FIELDS).alias("digest")
-        event, delivery = F.struct(*EVENT_FIELDS).alias("event"), F.struct("tsl", "headers").alias("new")
-        held = self._table.scan().select("digest", F.struct("latest.tsl", "latest.headers").alias("old"))
-        both = (
-            records.select(digest, event, delivery)
-            .unionByName(held, allowMissingColumns=True)
-            .groupBy("digest")
-            .agg(F.first("event", True).alias("event"), F.max("new").alias("new"), F.max("old").alias("old"))
-        )
-        is_insert = F.isnull("old")
-        changes = both.where(is_insert | (F.col("new") > F.col("old"))).select(
+        event, delivery = F.first(F.struct(*EVENT_FIELDS)), F.max(F.struct("tsl", "headers"))
+        offered = records.groupBy(digest).agg(event.alias("event"), delivery.alias("new"))
+        held = self._table.scan().groupBy("digest").agg(F.max(F.struct("latest.tsl", "latest.headers")).alias("old"))
+        both, is_insert = offered.join(held.hint("merge"), "digest", "left"), F.isnull("old")
+        return both.where(is_insert | (F.col("new") > F.col("old"))).select(
             "digest",
             F.when(is_insert, F.col("event")).alias("event"),
             F.when(is_insert, own).alias("inserted_by"),
             F.struct("new.tsl", "new.headers", own.alias("version")).alias("latest"),
         )
-        self._table.upsert(changes, version)
-        return version
 
     def read(self, since_version: int = 0) -> DataFrame:
         """The events, with the ``action`` (``inserted``, ``updated`` or ``kept``) of the merges after a version."""
