@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from functools import partial, wraps
+from functools import partial
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventsluice.functions.clock import BATCH_SECONDS, HOUR, utc_now
 from eventsluice.jobs import parse as parse_jobs
-from eventsluice.jobs import store
+from eventsluice.jobs import scrub, store
 from eventsluice.plans import copies, estimates, feeds, payloads, writes
+from eventsluice.reports.store import daily_balance
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.session import build_session
+from eventsluice.sinks.keyed import finish_snapshots
 from eventsluice.sinks.quarantine import default_quarantine
 from eventsluice.sources.avro import read_schema
 from eventsluice.sources.folders import date_range, read_folders
-from eventsluice.streaming import damaged, dedup, monitors, parse
+from eventsluice.streaming import damaged, dedup, monitors, pace, parse, strict
+from eventsluice.streaming.rolling import RollingWatch
 from eventsluice.streaming.runner import StreamJob, StreamOptions, run_on_recent_dates
 
 log = logging.getLogger(__name__)
@@ -52,64 +55,77 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("eventsluice").setLevel(logging.INFO)
     args.run(build_session(f"eventsluice {args.job}"), args)
-
-
-def _streaming(start: Callable[[SparkSession, argparse.Namespace, StreamOptions], StreamingQuery]) -> Callable:
-    """Turn a function that starts a stream into a command that runs it."""
-
-    @wraps(start)
-    def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    finish_snapshots()
+
+
+def _run_stream(
+    spark: SparkSession,
+    args: argparse.Namespace,
+    start: Callable[[StreamOptions], StreamingQuery],
+    job: Callable[[StreamOptions], StreamJob] | None = None,
+) -> None:
+    """Run a stream and record its pace. One whose ``job`` is given gets a checkpoint for each date."""
+    options = _options(args)
+    with pace.recording(spark, args.output_root, args.interval if args.slow_after is None else args.slow_after):
         if args.dates:
-            start(spark, args, _options(args)).awaitTermination()
+            start(options).awaitTermination()
+        elif job:
+            RollingWatch(job(options), args.input_root, start).run(args.recent_days, args.sweep_seconds)
         else:
-            run_on_recent_dates(partial(start, spark, args), _options(args), args.recent_days)
+            run_on_recent_dates(start, options, args.recent_days)
 
-    return run
 
-
-@_streaming
-def _dedup(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
+def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the staging folders and append each batch's distinct records to the store."""
-    paths = args.input_root, args.output_root, args.staging_suffix
-    if args.set_damaged_aside:
-        if args.schema or args.catch_up_at:
-            raise SystemExit("--set-damaged-aside can't be combined with --schema or --merge-backlog")
-        return damaged.start_guarded_dedup_job(spark, *paths, options)
-    return dedup.start_dedup_job(spark, *paths, options, schema=_schema(spark, args), catch_up_at=args.catch_up_at)
+    where = spark, args.input_root, args.output_root, args.staging_suffix
+    if not args.set_damaged_aside:
+        start = partial(dedup.start_dedup_job, *where, schema=_schema(spark, args), catch_up_at=args.catch_up_at)
+        _run_stream(spark, args, start, partial(dedup.dedup_job, *where))
+    elif args.schema or args.catch_up_at:
+        raise SystemExit("--set-damaged-aside can't be combined with --schema or --merge-backlog")
+    else:
+        start = partial(damaged.start_guarded_dedup_job, *where)
+        _run_stream(spark, args, start, partial(damaged.guarded_dedup_job, *where))
 
 
-@_streaming
-def _dedup_across(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
+def _dedup_across(spark: SparkSession, args: argparse.Namespace) -> None:
     """Like dedup, but also drop copies of what was written within a horizon, or ever."""
-    landed = StreamJob(spark, "intake", args.output_root, options).watch(args.input_root, args.staging_suffix)
-    if args.forever:
-        return dedup.start_global_dedup_job(landed, args.output_root, options)
-    return dedup.start_horizon_dedup_job(landed, args.output_root, options, args.horizon)
 
+    def start(options: StreamOptions) -> StreamingQuery:
+        if args.forever:
+            return dedup.start_global_dedup_job(_intake(spark, args, options), args.output_root, options)
+        return dedup.start_horizon_dedup_job(_intake(spark, args, options), args.output_root, options, args.horizon)
 
-@_streaming
-def _parse(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
+    _run_stream(spark, args, start)
+
+
+def _parse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the store and append parsed events; rejected records go to a quarantine."""
+    where = spark, args.input_root, args.output_root
     if args.strict:
-        return parse.start_strict_parse_job(spark, args.input_root, args.output_root, options)
-    return parse.start_parse_job(spark, args.input_root, args.output_root, args.quarantine, options)
+        _run_stream(spark, args, partial(strict.start_strict_parse_job, *where, grace_seconds=args.grace))
+    else:
+        start = partial(parse.start_parse_job, *where, args.quarantine)
+        _run_stream(spark, args, start, partial(parse.parse_job, *where))
 
 
-@_streaming
-def _dedup_and_parse(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
+def _dedup_and_parse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run both stages in one stream."""
-    paths = args.input_root, args.store_root, args.output_root, args.quarantine, args.staging_suffix
-    return parse.start_dedup_and_parse_job(spark, *paths, options)
+    where = spark, args.input_root, args.store_root
+    start = partial(parse.start_dedup_and_parse_job, *where, args.output_root, args.quarantine, args.staging_suffix)
+    _run_stream(spark, args, start, partial(dedup.dedup_job, *where, args.staging_suffix))
 
 
-@_streaming
-def _monitor(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> StreamingQuery:
+def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date from the staging folders."""
-    monitor = MONITORS[args.monitor](spark, args.table)
+    monitor = MONITORS[args.monitor](spark, args.output_root)
     if isinstance(monitor, monitors.NewPayloadKeys) and monitor.is_new():
         monitor.learn(read_folders(spark, args.store_root or args.input_root))
-    landed = StreamJob(spark, "intake", args.table, options).watch(args.input_root, args.staging_suffix)
-    return monitor.start(landed, options)
+    _run_stream(spark, args, lambda options: monitor.start(_intake(spark, args, options), options))
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> DataFrame:
+    return StreamJob(spark, "intake", args.output_root, options).watch(args.input_root, args.staging_suffix)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -136,7 +152,27 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the staged records of a range of dates that the store doesn't hold yet."""
     staged = read_folders(spark, args.input_root, date_range(args.first, args.last), args.staging_suffix)
-    log.info("Added %d files", len(store.merge_unseen(staged, args.store_root)))
+    log.info("Added %d files", len(store.merge_unseen(staged, args.store_root, args.buckets)))
+
+
+def _scrub(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check a range of the store's dates, set corrupt files aside and rebuild harmed batches from staging."""
+    roots, dates = (args.input_root, args.store_root, args.quarantine_root), date_range(args.first, args.last)
+    report = scrub.scrub(spark, *roots, dates, args.staging_suffix, _schema(spark, args))
+    report.where("status != 'ok'").orderBy("batch_time").show()
+    if not report.where("lost > 0").isEmpty():
+        raise SystemExit("Some records are no longer in staging either")
+
+
+def _balance(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show for each date how many records dedup-and-parse has added, holds in the store and has passed on."""
+    balance = daily_balance(spark, args.store_root, args.output_root)
+    balance.orderBy("dt", ascending=False).show(args.rows)
+
+
+def _pace(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the slowest triggers of the stream that writes to a root."""
+    pace.read_triggers(spark, args.output_root).orderBy("seconds", ascending=False).show(args.rows, truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,6 +195,7 @@ def _options(args: argparse.Namespace) -> StreamOptions:
         first_start=args.first_start,
         dates=args.dates,
         max_files_per_trigger=args.max_files_per_trigger,
+        max_bytes_per_trigger=args.max_bytes_per_trigger,
         state_partitions=args.state_partitions,
         checkpoint=args.checkpoint,
     )
@@ -168,14 +205,20 @@ def _parser() -> argparse.ArgumentParser:
     def shared() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stream, staging, quarantine, days, schema = shared(), shared(), shared(), shared(), shared()
+    stream, staging, quarantine, days, schema, shown = (shared() for _ in range(6))
     stream.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch (default %(default)s)")
     stream.add_argument("--drain", action="store_true", help="take in what has landed, then end")
-    stream.add_argument("--dates", help="a glob for the dated folders to watch, such as '2024-03-*' (default all)")
+    stream.add_argument("--dates", help="watch the folders that match this glob, such as '2024-03-*', all at once")
     stream.add_argument(
         "--recent-days", type=int, default=3, help="list older folders only once a day (default %(default)s)"
     )
     stream.add_argument(
+        "--sweep-seconds", type=float, default=900, help="time between sweeps of recent dates (default %(default)s)"
+    )
+    stream.add_argument("--slow-after", type=float, help="flag triggers that take more seconds (default the interval)")
+    bound = stream.add_mutually_exclusive_group()
+    bound.add_argument("--max-bytes-per-trigger", type=int, help="bound a trigger by its bytes instead of its files")
+    bound.add_argument(
         "--max-files-per-trigger",
         type=int,
         default=StreamOptions.max_files_per_trigger,
@@ -189,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     staging.add_argument("--staging-suffix", default=dedup.STAGING, help="folder below each date (default %(default)s)")
     quarantine.add_argument("--quarantine", help="root for rejected records (default <output_root>/quarantine)")
     schema.add_argument("--schema", help="an Avro schema file, for records other than the envelope")
+    shown.add_argument("--rows", type=int, default=30, help="how many rows to show (default %(default)s)")
     days.add_argument("--first", type=date.fromisoformat, required=True, help="first date, yyyy-mm-dd")
     days.add_argument("--last", type=date.fromisoformat, required=True, help="last date, included")
 
@@ -210,22 +254,29 @@ def _parser() -> argparse.ArgumentParser:
         const=utc_now(),
         help="make one batch of what landed during a stop",
     )
-    command.add_argument("--set-damaged-aside", action="store_true", help="keep cut-off files of envelopes apart")
+    command.add_argument("--set-damaged-aside", action="store_true", help="keep cut-off and corrupt files apart")
     command = job("dedup-across", _dedup_across, "input_root output_root", stream, staging)
     scope = command.add_mutually_exclusive_group()
     scope.add_argument("--horizon", type=int, default=HOUR, help="seconds to remember a record (default %(default)s)")
     scope.add_argument("--forever", action="store_true", help="never forget a record")
     command = job("parse", _parse, "input_root output_root", stream, quarantine)
     command.add_argument("--strict", action="store_true", help="let one bad record fail its whole batch")
+    command.add_argument(
+        "--grace", type=int, default=strict.GRACE_SECONDS, help="seconds a strict batch waits (default %(default)s)"
+    )
     job("dedup-and-parse", _dedup_and_parse, "input_root store_root output_root", stream, staging, quarantine)
-    command = job("monitor", _monitor, "input_root table", stream, staging)
+    command = job("monitor", _monitor, "input_root output_root", stream, staging)
     command.add_argument("--monitor", choices=MONITORS, required=True)
     command.add_argument("--store-root", help="where new-payload-keys learns the known keys (default input_root)")
     job("backfill", _backfill, "store_root output_root", days, quarantine)
     command = job("replay", _replay, "output_root", quarantine)
     command.add_argument("--salvage", action="store_true", help="also repair broken payloads whose meaning is plain")
     job("compact", _compact, "store_root", days, schema)
-    job("merge", _merge, "input_root store_root", days, staging)
+    command = job("merge", _merge, "input_root store_root", days, staging)
+    command.add_argument("--buckets", type=int, help="parts of the index of digests, fixed at the first merge")
+    job("scrub", _scrub, "input_root store_root quarantine_root", days, staging, schema)
+    job("balance", _balance, "store_root output_root", shown)
+    job("pace", _pace, "output_root", shown)
     command = job("query", _query, "")
     command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
     command.add_argument("data_dir")
