@@ -1,10 +1,13 @@
 import os
+import uuid
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from eventsluice.session import settings
 from eventsluice.sources.tables import TABLES
+from tests.streams import Site
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +42,16 @@ def duck(data_dir):
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
     return connection
+
+
+@pytest.fixture
+def site(spark, tmp_path):
+    return Site(spark, tmp_path)
+
+
+@pytest.fixture
+def hadoop_only_path(spark, tmp_path):
+    """The test's folder, by an address that only Hadoop's client can open."""
+    table = f"test{uuid.uuid4().hex}"
+    with settings(spark, {f"fs.viewfs.mounttable.{table}.link./data": tmp_path.as_uri()}):
+        yield f"viewfs://{table}/data"

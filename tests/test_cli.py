@@ -1,7 +1,12 @@
+import time
+
+import pytest
+
 from eventsluice.cli import QUERIES, main
 from eventsluice.schemas import OLD_ENVELOPE_SCHEMA, PARSED_EVENT_SCHEMA
 from eventsluice.sources.folders import read_folders
 from eventsluice.streaming.monitors import PlayerState
+from eventsluice.streaming.pace import read_triggers
 from tests.support import DAY, assert_same_rows, at, land, record
 
 FROM_THE_START = ["--drain", "--first-start", "2024-01-01"]
@@ -35,12 +40,32 @@ def test_the_other_streams_start_from_the_command_line(spark, tmp_path):
     source = ["--staging-suffix", "in"]
     main(["dedup", root, str(tmp_path / "old"), "--schema", str(schema), *source, *FROM_THE_START])
     main(["dedup-across", root, root, "--horizon", "60", *source, *FROM_THE_START])
-    main(["parse", root, str(tmp_path / "parsed"), "--strict", "--recent-days", "2", *FROM_THE_START])
+    # The store's files were written just now, and their batch must have ended before it can be sealed.
+    time.sleep(1)
+    strictly = ["--strict", "--interval", "1", "--grace", "0", "--recent-days", "2"]
+    main(["parse", root, str(tmp_path / "parsed"), *strictly, *FROM_THE_START])
     main(["monitor", root, str(tmp_path / "players"), "--monitor", "player-state", *source, *FROM_THE_START])
     assert [read_folders(spark, str(tmp_path / name)).count() for name in ("old", "root", "parsed")] == [1, 2, 2]
     assert PlayerState(spark, str(tmp_path / "players")).read().count() == 1
 
 
+def test_a_plain_run_records_its_pace_and_its_store_can_be_scrubbed(spark, site, capsys):
+    staged = site.stage("10:00", record())
+    main(["dedup-and-parse", site.root, site.root, site.parsed, "--slow-after", "0", *FROM_THE_START])
+    assert_same_rows(read_triggers(spark, site.parsed).select("first_batch", "too_slow"), [(at("10:00"), True)])
+    scrub = ["scrub", site.root, site.root, str(site.path / "corrupt"), *ONE_DAY]
+    site.store_files()[0].unlink()
+    main(scrub)
+    main(["pace", site.parsed])
+    main(["balance", site.root, site.parsed])
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|missing|1|1|0|" in shown and "|true|" in shown and f"|{DAY}|1|1|1|" in shown
+    site.store_files()[0].unlink()
+    staged.unlink()
+    with pytest.raises(SystemExit, match="no longer in staging"):
+        main(scrub)
+
+
 def test_a_query_is_saved_by_name(spark, data_dir, tmp_path):
     assert "staged" not in QUERIES
     main(["query", "staging_file_audit", data_dir, "--output", str(tmp_path / "audit")])

@@ -1,15 +1,17 @@
 import os
+from contextlib import suppress
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from eventsluice import task_files
 from eventsluice.filesystem import Folder
 from eventsluice.schemas import ENVELOPE_SCHEMA, optional_fields, record_schema
 from eventsluice.session import run_jobs
 from eventsluice.sinks.dated import DatedDataSet
-from eventsluice.sinks.keyed import KeyedTable
+from eventsluice.sinks.keyed import KeyedTable, finish_snapshots
 from eventsluice.sources.avro import read_avro
 from tests.support import assert_same_rows, at, data_files, landed, record
 
@@ -89,6 +91,64 @@ def test_a_write_that_stopped_among_its_moves_is_finished_not_repeated(
     assert all(os.stat(tmp_path / name).st_ino == inode for name, inode in seen.items())
 
 
+@pytest.fixture
+def many_batches(spark, monkeypatch):
+    """Rows for 40 files, and the names that the driver lists and moves while it may hold only eight at once."""
+    monkeypatch.setattr(task_files, "PAGE_FILES", 8)
+    walk, move_all, listed, pages = Folder.walk, Folder.move_all, set(), []
+
+    def noting_walk(folder, name):
+        for found in walk(folder, name):
+            listed.add(found)
+            yield found
+
+    monkeypatch.setattr(Folder, "walk", noting_walk)
+    monkeypatch.setattr(Folder, "move_all", lambda folder, moves: pages.append(len(moves)) or move_all(folder, moves))
+    return landed(spark, [record(chid=minute, landed_at=at(f"07:{minute:02}")) for minute in range(40)]), listed, pages
+
+
+def test_tasks_publish_a_write_of_many_files(spark, tmp_path, many_batches):
+    (rows, listed, pages), data_set = many_batches, DatedDataSet(spark, str(tmp_path / "a b%20[c]"), ENVELOPE_SCHEMA)
+    assert data_set.append(rows, F.col("landed_at")) == 40
+    assert not pages and len(listed) <= 9
+    assert_same_rows(data_set.read().select("chid", "batch_time"), rows.select("chid", "landed_at"))
+
+
+def test_files_that_tasks_cannot_reach_are_published_a_page_at_a_time(spark, hadoop_only_path, many_batches):
+    (rows, _, pages), data_set = many_batches, DatedDataSet(spark, f"{hadoop_only_path}/set", ENVELOPE_SCHEMA)
+    assert data_set.append(rows, F.col("landed_at")) == 40 and pages == [8] * 5
+    assert_same_rows(data_set.read().select("chid", "batch_time"), rows.select("chid", "landed_at"))
+
+
+def test_a_publication_whose_tasks_die_midway_is_finished_by_the_next_writer(spark, tmp_path, many_batches):
+    rows, data_set = many_batches[0], DatedDataSet(spark, str(tmp_path), ENVELOPE_SCHEMA)
+
+    def move_some(spark, folder, below, target_of):
+        first, *_, last = (name for name in folder.walk(below) if target_of(name))
+        with suppress(PySparkException):
+            task_files.move_tree(spark, folder, below, lambda name: 1 / 0 if name == last else target_of(name))
+        folder.move_all({first: target_of(first)})
+        raise ConnectionError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr("eventsluice.sinks.dated.move_tree", move_some)
+        data_set.append(rows, F.col("landed_at"), write_id="w")
+    assert 0 < len(data_files(tmp_path)) < 40
+    assert data_set.append(rows, F.col("landed_at"), write_id="w") == 0
+    assert_same_rows(data_set.read().select("chid"), rows.select("chid"))
+
+
+@pytest.mark.parametrize("at_the_end", [True, False], ids=["when the application ends", "at the next upsert"])
+def test_a_failed_snapshot_reaches_the_writer(spark, tmp_path, monkeypatch, at_the_end):
+    table = KeyedTable(spark, str(tmp_path), "id long, n long", ["id"], {"n": F.sum}, snapshot_every=1)
+    monkeypatch.setattr(KeyedTable, "compact", lambda _: 1 / 0)
+    with pytest.raises(RuntimeError, match="snapshot"):
+        for version in range(50):
+            table.upsert(spark.sql("SELECT 1L AS id, 1L AS n"), version)
+            if at_the_end:
+                finish_snapshots()
+
+
 def test_jobs_can_append_to_one_data_set_at_the_same_time(spark, tmp_path, three_batches):
     def append(_):
         DatedDataSet(spark, str(tmp_path), ENVELOPE_SCHEMA).append(three_batches, F.col("landed_at"))
