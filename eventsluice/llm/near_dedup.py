@@ -4,24 +4,25 @@
 2. Documents that agree in a band of their signatures share a bucket. Buckets with the same smallest document are joined
    into one *canopy*, so that a group of near copies is compared once rather than in every band.
 3. A task confirms the links of a canopy on the full sets and joins them by union-find. It returns one link per
-   document, not pairs. A canopy too large for a task is split into tiles, which each get its smallest document too.
+   document, not pairs. A canopy too large for a task is split into tiles, which each get its first and its shortest
+   document too.
 4. Links between the tiles of such canopies are found exactly, by prefix filtering: similar sets share one of their
-   rarest shingles. Documents that are already known to be connected aren't brought together again.
+   rarest shingles. Where that shingle stands bounds the size of a partner, so pages that share only a template meet
+   nobody. Nor are documents that are known to be connected brought together again.
 5. The links are merged into components across the cluster.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventsluice.llm.arrays import list_array, offsets_of, text_slices
+from eventsluice.llm.arrays import list_array, offsets_of, ranges, text_slices
 from eventsluice.llm.columns import look_up, save_with_totals, shuffled, text_key, without_repeated_rows
 from eventsluice.llm.superminhash import band_keys, shingle_sets, signatures
 from eventsluice.operators.graph import connected_components
@@ -31,8 +32,8 @@ _TEXT = ["doc_id", "text_key"]
 _MEMBER = [*_TEXT, "n_shingles"]
 # What a document weighs in a tile beyond its shingles, which bounds the number of short documents there.
 _DOCUMENT_WEIGHT = 500
-# At most this many of the most common shingles are collected and broadcast, to be put last in the order of rarity.
-_COMMON_SHINGLES = 200_000
+# Shingles that no more documents than this hold count as equally rare, which spares sending their counts back.
+_RARE_HOLDERS = 8
 
 
 @dataclass(frozen=True)
@@ -57,24 +58,27 @@ class Similarity:
             }
             yield pa.record_batch({name: batch[name] for name in _TEXT} | sketches)
 
-    def count_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The shingles that several documents within a few megabytes have, with the number of these."""
-        for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"], self.shingle_words)
-            shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
-            yield pa.record_batch({"shingle": shingles[holders > 1].view(np.int64), "holders": holders[holders > 1]})
+    def count_shingles(self, block: pa.Table) -> pa.Table:
+        """Each shingle of a block of documents, with the number of these that hold it."""
+        sets = shingle_sets(block["text"], self.shingle_words)
+        shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+        number = np.full(len(shingles), block["block"][0].as_py())
+        return pa.table({"block": number, "shingle": shingles.view(np.int64), "holders": holders})
 
-    def prefixes(self, common: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def prefixes(self, block: pa.Table, common: pa.Table) -> pa.Table:
         """A row for each of a document's rarest shingles. Any order that all documents share finds all links."""
-        shingles, holders = common.value
-        for batch in text_slices(batches):
-            prefixes = []
-            for elements in shingle_sets(batch["text"], self.shingle_words):
-                places = np.searchsorted(shingles[:-1], elements)
-                rarest_first = np.argsort(holders[places] * (shingles[places] == elements), kind="stable")
-                prefixes.append(elements[rarest_first[: _prefix_size(len(elements), self.min_percent)]])
-            rows = batch.drop_columns("text").take(np.repeat(np.arange(len(prefixes)), list(map(len, prefixes))))
-            yield rows.append_column("bucket", pa.array(np.concatenate(prefixes).view(np.int64)))
+        order = np.argsort(shingles := common["shingle"].to_numpy().view(np.uint64))
+        # A last entry without holders answers for the shingles beyond all others.
+        shingles, holders = np.append(shingles[order], np.uint64(0)), np.append(common["holders"].to_numpy()[order], 0)
+        prefixes = []
+        for elements in shingle_sets(block["text"], self.shingle_words):
+            places = np.searchsorted(shingles[:-1], elements)
+            rarest_first = np.argsort(holders[places] * (shingles[places] == elements), kind="stable")
+            prefixes.append(elements[rarest_first[: _prefix_size(len(elements), self.min_percent)]])
+        sizes = np.array(list(map(len, prefixes)))
+        rows = block.select([*_MEMBER, "label"]).take(np.repeat(np.arange(len(sizes)), sizes))
+        reach = _reach(rows["n_shingles"].to_numpy(), ranges(0, sizes), self.min_percent)
+        return rows.append_column("bucket", [np.concatenate(prefixes).view(np.int64)]).append_column("reach", [reach])
 
     def confirm(self, tile: pa.Table) -> pa.Table:
         """Link each document of a tile to the smallest one that it is connected to there."""
@@ -90,7 +94,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Shingles are compared by 64-bit hashes; see ``shingle_sets`` for short texts. A text that is null or has no words is
     linked with nothing. Rows that share an id are one node with the links of all its texts. A row without an id is
-    linked with nothing, has no component and is kept.
+    linked with nothing, has no component and is kept. An empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     schema = "doc_id long, text_key long, n_shingles long, digest binary, buckets array<long>"
@@ -119,9 +123,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def group_similar(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
     """The root of each set in a union-find over all pairs that are similar enough.
 
-    A set is compared only with earlier ones that share one of its rarest elements and aren't yet in its group. Both
-    kinds of sets of sets are integers with one bit for each.
+    Sets are taken from the smallest on. One is compared only with earlier ones of a fitting size that share one of its
+    rarest elements and aren't yet in its group. All these sets of sets are integers with one bit for each.
     """
+    by_size = np.argsort([len(elements) for elements in sets], kind="stable")
+    sets = [sets[index] for index in by_size]
     sizes = [len(elements) for elements in sets]
     _, numbers, frequency = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     ranks = np.empty(len(frequency), np.int64)
@@ -138,9 +144,15 @@ def group_similar(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
 
     for index, (elements, size) in enumerate(zip(ranked, sizes)):
         prefix, candidates, own_bit = np.sort(elements)[: _prefix_size(size, min_percent)], 0, 1 << index
-        for element in prefix[prefix >= n_unique].tolist():
-            earlier = holders.get(element, 0)
-            holders[element], candidates = earlier | own_bit, candidates | earlier
+        n_own = int(np.searchsorted(prefix, n_unique))
+        for position, element in enumerate(prefix[n_own:].tolist(), n_own):
+            earlier, reach = holders.get(element, 0), _reach(size, position, min_percent)
+            if reach >= size:
+                holders[element] = earlier | own_bit
+            else:
+                earlier &= (1 << bisect_right(sizes, reach)) - 1
+            candidates |= earlier
+        candidates &= -1 << bisect_left(sizes, size * min_percent / 100)
         is_own[elements] = True
         while candidates:
             other = candidates.bit_length() - 1
@@ -152,7 +164,7 @@ def group_similar(sets: list[np.ndarray], min_percent: int) -> np.ndarray:
                 members[index] |= members[root]
                 candidates &= ~members[index]
         is_own[elements] = False
-    return np.array([find(index) for index in range(len(sets))])
+    return by_size[[find(index) for index in np.argsort(by_size).tolist()]]
 
 
 def _prefix_size(size: int, min_percent: int) -> int:
@@ -160,60 +172,87 @@ def _prefix_size(size: int, min_percent: int) -> int:
     return size * (100 - min_percent) // 100 + 1
 
 
+def _reach(size: int | np.ndarray, position: int | np.ndarray, min_percent: int) -> int | np.ndarray:
+    """The size of the largest set that can be similar to one whose first ``position`` elements it lacks."""
+    return (size - position) * (100 + min_percent) // min_percent - size
+
+
 def _similar_links(banded: DataFrame, all_texts: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    members = save(_canopies(banded, F.count("*") > 1, save), "canopies")
+    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("canopy"), F.count("*").alias("size"))
+    members = _in_buckets(banded, buckets.where("size > 1").drop("size"), save)
+    members = save(members.select(*_MEMBER, "canopy").distinct(), "canopies")
     texts = save(all_texts.join(shuffled(members), _TEXT, "left_semi").dropDuplicates(_TEXT), "candidates")
-    tiling = members.groupBy("canopy").agg(_n_tiles(_weight(), similarity).alias("n_tiles"))
+    shortest = F.min(F.struct("n_shingles", *_TEXT))["doc_id"].alias("shortest")
+    tiling = members.groupBy("canopy").agg(_n_tiles(F.sum(_weight()), similarity).alias("n_tiles"), shortest)
     tiling, totals = save_with_totals(tiling, save, "tiling", most=F.max("n_tiles"))
     members, n_tiles = members.join(tiling, "canopy"), F.col("n_tiles")
-    is_smallest = F.col("doc_id") == F.col("canopy")
-    tiles = F.when(is_smallest, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(_tile(n_tiles)))
+    is_in_all = F.col("doc_id").isin(F.col("canopy"), F.col("shortest"))
+    tiles = F.when(is_in_all, F.sequence(F.lit(0), n_tiles - 1)).otherwise(F.array(_tile(n_tiles)))
     links = save(_confirm(members.select(*_TEXT, "canopy", F.explode(tiles).alias("cell")), texts, similarity), "links")
     if totals["most"] <= 1:
         return links
-    labels = links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("label"))
-    crowd = members.where(n_tiles > 1).join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-    crowd = crowd.select(*_MEMBER, "label").distinct()
+    labels = connected_components(links, save).toDF("doc_id", "label")
+    tiled = members.where(n_tiles > 1).join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    tiled = save(tiled, "tiled")
+    divided = tiled.groupBy("canopy").agg((F.min("label") != F.max("label")).alias("divided")).where("divided")
+    # Each document goes into one block, with others of its kind, so that a block holds few distinct shingles.
+    block = F.xxhash64(F.max(F.struct(n_tiles, "canopy", _tile(n_tiles)))).alias("block")
+    crowd = tiled.join(save(divided, "divided"), "canopy").groupBy(*_MEMBER, "label").agg(block)
     crowd = save(shuffled(crowd).join(texts, _TEXT), "crowd")
-    cells = _cells_across_labels(crowd, similarity, save)
+    cells = _cells_across_labels(_prefixes(crowd, similarity, save), similarity, save)
     return links.union(save(_confirm(cells, crowd.select(*_TEXT, "text"), similarity), "links"))
 
 
-def _cells_across_labels(crowd: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
-    """Cells in which any two similar documents of the crowd meet, unless their ``label`` shows them to be connected."""
-    counts = crowd.select("text").mapInArrow(similarity.count_shingles, "shingle long, holders long").groupBy("shingle")
-    counts = counts.agg(F.sum("holders").alias("holders")).orderBy(F.desc("holders"), "shingle").limit(_COMMON_SHINGLES)
-    shingles, holders = (column.to_numpy() for column in counts.toArrow().columns)
-    order = np.argsort(shingles.view(np.uint64))
-    # A last entry without holders answers for the shingles beyond all others.
-    common = np.append(shingles[order], 0).view(np.uint64), np.append(holders[order], 0)
-    find_prefixes = partial(similarity.prefixes, crowd.sparkSession.sparkContext.broadcast(common))
-    schema = "doc_id long, text_key long, n_shingles long, label long, bucket long"
-    prefixes = save(crowd.select(*_MEMBER, "label", "text").mapInArrow(find_prefixes, schema), "prefixes")
-    members = save(_canopies(prefixes, F.min("label") != F.max("label"), save), "canopies")
-
-    # The documents with a canopy's heaviest label fill its last tiles, which needn't meet each other.
-    labels = members.groupBy("canopy", "label").agg(F.sum(_weight()).alias("weight"))
-    tiling = labels.groupBy("canopy").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / similarity.tile_shingles).alias("n_mixed"),
-        F.ceil(F.max("weight") / similarity.tile_shingles).alias("n_main"),
+def _prefixes(crowd: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+    """Count the crowd's shingles, and send each block the counts of its common ones. Nothing is broadcast."""
+    blocks = crowd.groupBy("block")
+    held = blocks.applyInArrow(lambda block: similarity.count_shingles(block), "block long, shingle long, holders long")
+    held = save(held, "shingles")
+    common = held.groupBy("shingle").agg(F.sum("holders").alias("holders")).where(F.col("holders") > _RARE_HOLDERS)
+    answers = held.drop("holders").join(shuffled(save(common, "common")), "shingle").groupBy("block")
+    schema = "doc_id long, text_key long, n_shingles long, label long, bucket long, reach long"
+    prefixes = blocks.cogroup(answers).applyInArrow(lambda block, common: similarity.prefixes(block, common), schema)
+    return save(prefixes, "prefixes")
+
+
+def _cells_across_labels(prefixes: DataFrame, similarity: Similarity, save: Save) -> DataFrame:
+    """Cells in which any two similar documents meet, unless their ``label`` shows them to be connected.
+
+    In the bucket of their rarest shared shingle each is within the other's reach. So the smaller is within its own, and
+    is called a *lead* there. A document stays in a bucket only if it and some lead of another label may fit.
+    """
+    size, reach, label, is_lead = F.col("n_shingles"), F.col("reach"), F.col("label"), F.col("is_lead")
+    prefixes = prefixes.withColumn("is_lead", reach >= size)
+    leads = prefixes.where(is_lead).groupBy("bucket").agg(F.min(size).alias("least"), F.max(reach).alias("most"))
+    fitting = _in_buckets(prefixes, leads, save).where((reach >= F.col("least")) & (size <= F.col("most")))
+    fitting = save(fitting.select(*_MEMBER, "label", "is_lead", "bucket"), "fitting")
+    buckets = fitting.groupBy("bucket").agg(F.min("doc_id").alias("canopy"), F.min(label) != F.max(label))
+    buckets = buckets.toDF("bucket", "canopy", "divided").where("divided").drop("divided")
+    members = _in_buckets(fitting, buckets, save).groupBy(*_MEMBER, "label", "canopy")
+    members = save(members.agg(F.max(is_lead).alias("is_lead")), "canopies")
+
+    # Neither documents of one label nor those that aren't leads need meet each other. The heaviest such class of a
+    # canopy fills its last tiles, which meet only the others.
+    classes = members.select("canopy", "n_shingles", F.explode(F.array(label, F.lit(None))).alias("idle"), "is_lead")
+    classes = classes.where(F.isnotnull("idle") | ~is_lead).groupBy("canopy", "idle")
+    classes, weight = classes.agg(F.sum(_weight()).alias("weight")), F.col("weight")
+    tiling = classes.groupBy("canopy").agg(
+        F.max(F.struct(weight, "idle"))["idle"].alias("idle"),
+        _n_tiles(F.sum(F.when(F.isnotnull("idle"), weight)) - F.max(weight), similarity).alias("n_busy"),
+        _n_tiles(F.max(weight), similarity).alias("n_idle"),
     )
-    n_mixed, n_main, tile = F.col("n_mixed"), F.col("n_main"), F.col("tile")
-    is_main = F.col("label") == F.col("main")
+    n_busy, n_idle, tile = F.col("n_busy"), F.col("n_idle"), F.col("tile")
+    is_idle = F.coalesce(label == F.col("idle"), ~is_lead)
     members = members.join(save(tiling, "tiling"), "canopy")
-    members = members.withColumn("tile", F.when(is_main, n_mixed + _tile(n_main)).otherwise(_tile(n_mixed)))
-    partners = F.sequence(F.lit(0), F.when(is_main, n_mixed).otherwise(n_mixed + n_main) - 1)
-    cells = F.transform(partners, lambda other: F.least(tile, other) * (n_mixed + n_main) + F.greatest(tile, other))
+    members = members.withColumn("tile", F.when(is_idle, n_busy + _tile(n_idle)).otherwise(_tile(n_busy)))
+    partners = F.sequence(F.lit(0), F.when(is_idle, n_busy).otherwise(n_busy + n_idle) - 1)
+    cells = F.transform(partners, lambda other: F.least(tile, other) * (n_busy + n_idle) + F.greatest(tile, other))
     return members.select(*_TEXT, "canopy", F.explode(cells).alias("cell"))
 
 
-def _canopies(rows: DataFrame, is_wanted: Column, save: Save) -> DataFrame:
-    """The rows of the wanted buckets, once for each ``canopy``, which is the smallest id of a bucket."""
-    buckets = rows.groupBy("bucket").agg(F.min("doc_id").alias("canopy"), is_wanted.alias("wanted"))
-    # Joined as a saved table, so that Spark is free to split the rows of a very large bucket.
-    buckets = save(buckets.where("wanted").select("bucket", "canopy"), "buckets")
-    return rows.join(shuffled(buckets), "bucket").drop("bucket").distinct()
+def _in_buckets(rows: DataFrame, buckets: DataFrame, save: Save) -> DataFrame:
+    """Joined as a saved table, so that Spark is free to split the rows of a very large bucket."""
+    return rows.join(shuffled(save(buckets, "buckets")), "bucket")
 
 
 def _confirm(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -226,7 +265,7 @@ def _weight() -> Column:
 
 
 def _n_tiles(weight: Column, similarity: Similarity) -> Column:
-    return F.ceil(F.sum(weight) / similarity.tile_shingles)
+    return F.ceil(weight / similarity.tile_shingles)
 
 
 def _tile(n_tiles: Column) -> Column:

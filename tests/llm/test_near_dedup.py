@@ -3,8 +3,11 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from eventsluice.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
+from eventsluice.llm import near_dedup
+from eventsluice.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates, group_similar
 from eventsluice.llm.superminhash import signatures
 from tests.llm.corpus import documents, overlapping_texts, prose, words_of
 
@@ -15,9 +18,13 @@ def shingles(text):
 
 
 def expected_groups(texts):
-    sets, component = list(map(shingles, texts)), list(range(len(texts)))
-    for one, other in combinations(range(len(texts)), 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= 75 * len(sets[one] | sets[other]):
+    return components(list(map(shingles, texts)), 75)
+
+
+def components(sets, percent):
+    component = list(range(len(sets)))
+    for one, other in combinations(range(len(sets)), 2):
+        if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other]):
             low, high = sorted((component[one], component[other]))
             component = [low if name == high else name for name in component]
     return [(index, len(sets[index]), name, index == name) for index, name in enumerate(component)]
@@ -43,6 +50,38 @@ def test_groups_match_brute_force(spark, similarity):
     assert sorted(map(tuple, groups.collect())) == expected_groups(texts)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sets(st.integers(0, 13), min_size=1), min_size=1, max_size=25), st.sampled_from([40, 60, 75, 100]))
+def test_the_filters_of_a_tile_lose_no_link(sets, percent):
+    roots = group_similar([np.array(sorted(elements), np.uint64) for elements in sets], percent).tolist()
+    assert [roots.index(root) for root in roots] == [row[2] for row in components(sets, percent)]
+
+
+def test_the_exact_pass_finds_the_links_that_no_tile_sees(spark):
+    """Pages of one template are linked only where they share the start of their own text too."""
+    random = Random(3)
+    template, stems = prose(random, 84), [words_of(prose(random, 30)) for _ in range(40)]
+    own = (" ".join(random.choice(stems)[: random.randint(3, 12)]) for _ in range(300))
+    texts = [f"{template} {stem} {prose(random, random.randint(11, 19))}" for stem in own]
+    expected = expected_groups(texts)
+    assert 50 < sum(row[3] for row in expected) < 250
+    groups = find_near_duplicates(documents(spark, texts), Similarity(tile_shingles=6000))
+    assert sorted(map(tuple, groups.collect())) == expected
+
+
+@pytest.mark.parametrize("own_words", [(20, 20), (8, 40)], ids=["none alike", "the shorter ones alike"])
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch, own_words):
+    random, sent, confirm = Random(4), [], near_dedup._confirm
+    template, sizes = prose(random, 84), [random.randint(*own_words) for _ in range(3000)]
+    docs = documents(spark, [f"{template} {prose(random, size, 10**9)}" for size in sizes])
+    monkeypatch.setattr(near_dedup, "_confirm", lambda *args: sent.append(args[0].count()) or confirm(*args))
+    groups = sorted(find_near_duplicates(docs, Similarity(tile_shingles=30_000)).collect())
+    # Two such pages are alike if they have 26 words of their own between them at most.
+    linked = [index for index, size in enumerate(sizes) if size + min(sizes) <= 26]
+    assert [row.doc_id for row in groups if not row.kept] == linked[1:]
+    assert sent[0] < 12 * len(sizes) and sum(sent[1:]) < len(sizes)
+
+
 def test_signatures_estimate_similarity_with_less_variance_than_minhash():
     random = np.random.default_rng(1)
     pools = [random.integers(0, 2**64, 80, np.uint64) for _ in range(600)]
