@@ -2,24 +2,30 @@
 
 Pieces are dealt at random into groups of bounded size. Each group is packed by best-fit decreasing and then improved by
 local search. The bins that are still underfull are dealt into new groups and searched again, so that free space is
-gathered across groups. Only lengths take part; the token ids join their places at the end.
+gathered across groups, until a pass empties no bin. Only lengths take part. The token ids stay where they were saved,
+and their places are brought to them.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventsluice.filesystem import literal_glob
 from eventsluice.llm.arrays import binary_array, offsets_of, ranges, run_starts, text_slices
-from eventsluice.llm.columns import save_with_totals, shuffled, unused_name
+from eventsluice.llm.columns import save_with_totals, unused_name
 from eventsluice.llm.tokenizer import SharedTokenizer
-from eventsluice.session import materialize, workspace
+from eventsluice.session import Save, materialize, scratch_folder, workspace
+from eventsluice.sinks.bucketed import read_bucketed, write_bucketed
 
-_RESTARTS, _RESTART_BINS = 40, 25
+_FRUITLESS_RESTARTS, _RESTART_BINS = 40, 25
+# The places of this many consecutive pieces travel as one row.
+_CHUNK_BITS = 16
 _PLACES = "key long, length long, sequence_id long, offset long, fill long"
 
 
@@ -50,34 +56,63 @@ def cut_pieces(docs: DataFrame, tokenizer: SharedTokenizer, end_id: int, capacit
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, capacity: int, group_size: int = 20_000, passes: int = 2) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> DataFrame:
     """The rows of ``pieces`` with ``sequence_id`` and ``offset``, which replace any columns of those names.
 
     The ``length`` values of a sequence add up to at most ``capacity`` and lie without gaps from offset 0. Each row is
-    placed, repeated ones too. A null or negative length takes no room; one above ``capacity`` is an error. A task holds
-    about ``group_size`` lengths. The same input files give the same packing.
+    placed, repeated ones too, and an empty table gives an empty result. A null or negative length takes no room; one
+    above ``capacity`` is an error. A task holds about ``group_size`` lengths. The same input files give the same
+    packing.
     """
-    key = unused_name(pieces, "key")
+    key, chunk, places = (unused_name(pieces, stem) for stem in ("key", "chunk", "places"))
     numbered = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
-    saved, totals = save_with_totals(numbered, materialize, "pieces", count=F.count("*"), longest=F.max("length"))
+    numbered = numbered.withColumn(chunk, _chunk_of(F.col(key)))
+    saved, totals = save_with_totals(numbered, _save_by_chunk, chunk, count=F.count("*"), longest=F.max("length"))
     if totals["longest"] > capacity:
         raise ValueError(f"A piece of length {totals['longest']} doesn't fit into {capacity}")
-    length = F.greatest(F.col("length").cast("long"), F.lit(0))
-    loose = saved.select(F.col(key).alias("key"), length.alias("length"), F.col(key).alias("sequence_id"))
-    remaining, settled = totals["count"], []
+    lengths = saved.select(F.col(key).alias("key"), F.greatest(F.col("length").cast("long"), F.lit(0)).alias("length"))
     with workspace(pieces.sparkSession, "packing") as save:
-        for number in range(passes):
-            group = F.pmod(F.xxhash64("sequence_id", F.lit(number)), F.lit(remaining // group_size + 1))
-            groups = loose.select("key", "length", "sequence_id", group.alias("group")).groupBy("group")
-            searched = groups.applyInArrow(_packer(capacity, is_first=number == 0), _PLACES)
-            is_underfull = F.col("fill") < capacity
-            places, totals = save_with_totals(searched, save, "places", loose=F.count_if(is_underfull))
-            settled.append(places.where(~is_underfull))
-            loose, remaining = places.where(is_underfull), totals["loose"]
-        for places in settled:
-            loose = loose.union(places)
-        layout = materialize(loose.select(F.col("key").alias(key), "sequence_id", "offset"), "layout")
-    return saved.join(shuffled(layout), key).drop(key)
+        chunks = _search(lengths, totals["count"], capacity, group_size, save).groupBy(_chunk_of(F.col("key")))
+        layout = chunks.agg(F.sort_array(F.collect_list(F.struct("key", "sequence_id", "offset"))))
+        layout = materialize(layout.toDF(chunk, places), "layout")
+    place = F.get(places, (F.col(key) % (1 << _CHUNK_BITS)).cast("int"))
+    placed = saved.join(layout.hint("shuffle_hash"), chunk)
+    return placed.withColumns({name: place[name] for name in ("sequence_id", "offset")}).drop(key, chunk, places)
+
+
+def _chunk_of(key: Column) -> Column:
+    return F.shiftright(key, _CHUNK_BITS)
+
+
+def _save_by_chunk(pieces: DataFrame, chunk: str) -> DataFrame:
+    """A task's pieces form one chunk or a few, so they can be bucketed by it as they are."""
+    spark, path = pieces.sparkSession, scratch_folder(pieces.sparkSession, "pieces")
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = min(n_buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    write_bucketed(pieces, path, chunk, n_buckets)
+    return read_bucketed(spark, literal_glob(path), pieces.schema.toNullable().toDDL(), chunk, n_buckets)
+
+
+def _search(lengths: DataFrame, n_pieces: int, capacity: int, group_size: int, save: Save) -> DataFrame:
+    """The places of all pieces. Passes go on while they empty a bin, and fewer bins could hold the loose pieces."""
+    loose, settled, n_bins = lengths.withColumn("sequence_id", F.col("key")), [], n_pieces + 1
+    is_underfull, is_first = F.col("fill") < capacity, F.col("key") == F.col("sequence_id")
+    for number in count():
+        group = F.pmod(F.xxhash64("sequence_id", F.lit(number)), F.lit(n_pieces // group_size + 1))
+        groups = loose.select("key", "length", "sequence_id", group.alias("group")).groupBy("group")
+        places, totals = save_with_totals(
+            groups.applyInArrow(_packer(capacity, is_first=number == 0), _PLACES),
+            save,
+            "places",
+            bins=F.count_if(is_first),
+            loose_bins=F.count_if(is_first & is_underfull),
+            loose_pieces=F.count_if(is_underfull),
+            room=F.sum(F.when(is_first, capacity - F.col("fill"))),
+        )
+        if totals["bins"] >= n_bins or totals["room"] < capacity:
+            return reduce(DataFrame.union, settled, places)
+        settled.append(places.where(~is_underfull))
+        loose, n_pieces, n_bins = places.where(is_underfull), totals["loose_pieces"], totals["loose_bins"]
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -123,13 +158,14 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
 
     That sum grows when free space gathers in few bins, which in the end empties them. Where the search gets stuck above
     the fewest bins that the lengths allow, the emptiest bins and some others are packed anew in a random order and
-    searched again; that is kept if the sum has grown.
+    searched again; that is kept if the sum has grown. This ends once many restarts in a row have emptied no bin.
     """
     bins, random = _climb(lengths, bins, capacity), np.random.default_rng(0)
     fewest = max(-(-lengths.sum() // capacity), np.count_nonzero(2 * lengths > capacity))
-    for _ in range(_RESTARTS):
+    fruitless = 0
+    while fruitless < _FRUITLESS_RESTARTS:
         fills = np.bincount(bins, lengths)
-        used = np.flatnonzero(fills)
+        used, fruitless = np.flatnonzero(fills), fruitless + 1
         if len(used) <= fewest:
             break
         emptiest = used[np.argsort(fills[used], kind="stable")[:_RESTART_BINS]]
@@ -139,6 +175,7 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
         names, trial = np.unique(trial, return_inverse=True)
         if len(names) <= len(chosen) and (np.bincount(trial, lengths[items]) ** 2).sum() > (fills[chosen] ** 2).sum():
             bins[items] = chosen[trial]
+            fruitless = 0 if len(names) < len(chosen) else fruitless
     return bins
 
 
