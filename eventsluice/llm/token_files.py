@@ -1,13 +1,15 @@
 """Token ids as binary files that a trainer can map into memory.
 
-A data set is a folder of shards and a Parquet ``manifest`` that lists them with ``start``, the number of ids in all
-shards before. Only listed shards count, and the manifest is written last. A shard holds, in little-endian order:
+A data set is a folder of files ``shard-<start>.tokens``, where ``start`` counts the ids in all shards before, and a
+Parquet ``manifest`` of them, which is written last. Spark writes and reads the shards, so they may lie on any Hadoop
+file system. A shard holds, in little-endian order:
 
 - a 32-byte header: ``TOKENEF1``; then as 32-bit numbers the bytes per id (2 if all fit, else 4), the number of ids and
   the sizes in bytes of the two sequences below; then the first ``doc_id`` in 64 bits
 - the ids of its documents, one document after the other
 - the documents' boundaries in that array, from 0 to the number of ids, Elias-Fano coded
 - the documents' ``doc_id`` less the first one, Elias-Fano coded; documents beyond these have none
+- a line feed
 """
 
 import struct
@@ -16,21 +18,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventsluice.filesystem import Folder
+from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.llm.arrays import binary_array, offsets_of, text_slices
 from eventsluice.llm.columns import text_or_empty, with_total_before
 from eventsluice.llm.elias_fano import EliasFano
 from eventsluice.llm.tokenizer import SharedTokenizer
 from eventsluice.session import workspace
+from eventsluice.sources.folders import BINARY_FILE_COLUMNS
+from eventsluice.task_files import AnyFolder, map_files
 
-_MAGIC, _HEADER, _HEADER_BYTES, _MANIFEST = b"TOKENEF1", "<8sIIIIq", 32, "manifest"
+_MAGIC, _HEADER, _HEADER_BYTES, _END, _MANIFEST = b"TOKENEF1", "<8sIIIIq", 32, "\n", "manifest"
 _SHARD_DOCUMENTS, _DOCUMENTS_PER_READ = 200_000, 1024
-_SHARDS = "file string, n_docs long, n_ids long, n_index_bytes long"
+_SIZES = "n_docs long, n_ids long, n_index_bytes long"
 
 
 def write_token_files(
@@ -40,68 +42,75 @@ def write_token_files(
 
     A null or empty text is just the end id. Rows that share an id are all written, ordered by their text, and rows
     without an id come last. An empty table gives an empty manifest. A shard is closed soon after ``shard_ids`` ids.
-    Tasks write the shards, so ``path`` must be on a file system that PyArrow reaches from every executor. A task that
-    runs again writes the same shards under the same names, each by an atomic rename.
     """
-    folder = Folder(docs.sparkSession, path)
+    spark, folder, pending = docs.sparkSession, Folder(docs.sparkSession, path), f"pending-{uuid.uuid4().hex}"
     if folder.glob("*"):
         raise FileExistsError(f"{path} isn't empty")
-    folder.mark("")
-    root = _arrow_uri(folder)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, parts in enumerate(_shard_parts(batches, tokenizer, end_id, shard_ids)):
-            name = f"shard-{TaskContext.get().partitionId():07d}-{number:06d}.tokens"
-            yield pa.RecordBatch.from_pylist([{"file": name, **_write_shard(f"{root}/{name}", parts)}])
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in _shard_parts(batches, tokenizer, end_id, shard_ids):
+            yield pa.record_batch({"content": [_shard_bytes(parts)]})
+
+    def publish(shard: dict, opened: AnyFolder) -> dict:
+        name = f"shard-{shard['start']:016d}.tokens"
+        opened.move_all({f"{pending}/{shard['name']}": name})
+        return {"file": name}
 
     by_id = F.asc_nulls_last("doc_id")
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    with workspace(docs.sparkSession, "token-files") as save:
-        ordered = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
-        shards = save(ordered.mapInArrow(write, _SHARDS), "shards")
-        with_total_before(shards, [F.col("file")], F.col("n_ids"), "start", save).write.parquet(folder.path(_MANIFEST))
+    with workspace(spark, "token-files") as save:
+        shards = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text").mapInArrow(encode, "content binary")
+        # The text format writes a value's bytes as they are, so one row to a file makes a binary file.
+        writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
+        writer.text(folder.path(pending), compression="none", lineSep=_END)
+        written = _contents(spark, folder.path(pending), "part-*")
+        sizes = save(written.mapInArrow(_sizes, f"name string, {_SIZES}"), "sizes")
+        in_order = [_number_in_name(r"^part-(\d+)"), _number_in_name(r"-c(\d+)\.txt$")]
+        placed = save(with_total_before(sizes, in_order, F.col("n_ids"), "start", save), "starts")
+        map_files(placed, [folder], publish, "file string").drop("name").write.parquet(folder.path(_MANIFEST))
+    folder.discard_own(pending)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{_SHARDS}, start long").parquet(f"{path}/{_MANIFEST}")
+    return spark.read.schema(f"file string, {_SIZES}, start long").parquet(f"{literal_glob(path)}/{_MANIFEST}")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before), ``n_tokens`` and ``ids``, as little-endian 32-bit bytes."""
-    root = _arrow_uri(Folder(spark, path))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for listed in (row for batch in batches for row in batch.to_pylist()):
-            with Shard(f"{root}/{listed['file']}") as shard:
-                for first in range(0, shard.n_docs, _DOCUMENTS_PER_READ):
-                    stop = min(first + _DOCUMENTS_PER_READ, shard.n_docs)
-                    ids, offsets = shard.read(first, stop)
-                    yield pa.record_batch(
-                        {
-                            "doc_id": shard.doc_ids(first, stop),
-                            "start": listed["start"] + offsets[:-1],
-                            "n_tokens": np.diff(offsets),
-                            "ids": binary_array(ids.astype("<u4"), offsets - offsets[0]),
-                        }
-                    )
-
-    shards = read_manifest(spark, path).select("file", "start")
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return shards.repartition(tasks, "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+        for start, content in (row for batch in batches for row in zip(*batch.columns)):
+            shard = Shard(pa.BufferReader(content.as_buffer()))
+            for first in range(0, shard.n_docs, _DOCUMENTS_PER_READ):
+                stop = min(first + _DOCUMENTS_PER_READ, shard.n_docs)
+                ids, offsets = shard.read(first, stop)
+                yield pa.record_batch(
+                    {
+                        "doc_id": shard.doc_ids(first, stop),
+                        "start": start.as_py() + offsets[:-1],
+                        "n_tokens": np.diff(offsets),
+                        "ids": binary_array(ids.astype("<u4"), offsets - offsets[0]),
+                    }
+                )
+
+    shards = _contents(spark, path, "shard-*.tokens")
+    if shards.count() != read_manifest(spark, path).count():
+        raise FileNotFoundError(f"{path} doesn't hold the shards that its manifest lists")
+    shards = shards.select(_number_in_name(r"(\d+)"), "content")
+    return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 class Shard:
-    """Random access to the documents of one shard. Only its header and its two coded sequences are held in memory."""
-
-    def __init__(self, uri: str):
-        files, path = fs.FileSystem.from_uri(uri)
-        self._file = files.open_input_file(path)
-        header = struct.unpack(_HEADER, self._file.read(_HEADER_BYTES))
-        magic, self._width, n_ids, n_bounds, n_doc_ids, self._first_id = header
-        index_at = _HEADER_BYTES + self._width * n_ids
-        if magic != _MAGIC or self._file.size() != index_at + n_bounds + n_doc_ids:
+    """Random access to the documents of a local or an open file. Only its header and index are held in memory."""
+
+    def __init__(self, file: str | pa.NativeFile):
+        self._file = pa.memory_map(file) if isinstance(file, str) else file
+        header = struct.unpack(_HEADER, self._file.read_at(_HEADER_BYTES, 0))
+        magic, self._width, self.n_ids, n_bounds, n_doc_ids, self._first_id = header
+        index_at, self.n_index_bytes = _HEADER_BYTES + self._width * self.n_ids, n_bounds + n_doc_ids
+        if magic != _MAGIC or self._file.size() != index_at + self.n_index_bytes + len(_END):
             self._file.close()
-            raise ValueError(f"{uri} isn't a whole token shard")
+            raise ValueError(f"{file} isn't a whole token shard")
         self._bounds = EliasFano.from_bytes(self._file.read_at(n_bounds, index_at))
         self._doc_ids = EliasFano.from_bytes(self._file.read_at(n_doc_ids, index_at + n_bounds))
         self.n_docs = self._bounds.count - 1
@@ -139,20 +148,26 @@ def _shard_parts(
         yield parts
 
 
-def _write_shard(uri: str, parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> dict[str, int]:
+def _shard_bytes(parts: list[tuple[pa.Array, np.ndarray, np.ndarray]]) -> bytes:
     doc_ids, ids, lengths = zip(*parts)
     doc_ids = pa.concat_arrays(doc_ids).drop_null().to_numpy()
     ids, lengths = np.concatenate(ids), np.concatenate(lengths)
     first_id = doc_ids[0] if len(doc_ids) else 0
     index = [EliasFano.of(values).to_bytes() for values in (offsets_of(lengths), (doc_ids - first_id).view(np.uint64))]
-    files, path = fs.FileSystem.from_uri(uri)
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    with files.open_output_stream(draft, compression=None) as output:
-        for part in (struct.pack(_HEADER, _MAGIC, ids.itemsize, len(ids), *map(len, index), first_id), ids, *index):
-            output.write(part)
-    files.move(draft, path)
-    return {"n_docs": len(lengths), "n_ids": len(ids), "n_index_bytes": sum(map(len, index))}
+    return b"".join([struct.pack(_HEADER, _MAGIC, ids.itemsize, len(ids), *map(len, index), first_id), ids, *index])
+
+
+def _contents(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    files = spark.read.load(literal_glob(folder), "binaryFile", BINARY_FILE_COLUMNS, pathGlobFilter=pattern)
+    return files.where("length > 0").select(F.col("_metadata.file_name").alias("name"), "content")
+
+
+def _sizes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, content in (row for batch in batches for row in zip(*batch.columns)):
+        shard = Shard(pa.BufferReader(content.as_buffer()))
+        sizes = {"n_docs": shard.n_docs, "n_ids": shard.n_ids, "n_index_bytes": shard.n_index_bytes}
+        yield pa.RecordBatch.from_pylist([{"name": name.as_py(), **sizes}])
 
 
-def _arrow_uri(folder: Folder) -> str:
-    return folder.mounted_path or folder.root.replace("s3a://", "s3://", 1)
+def _number_in_name(pattern: str) -> Column:
+    return F.regexp_extract("name", pattern, 1).cast("long")
