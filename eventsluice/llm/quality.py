@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventsluice.llm.columns import WORD, let, look_up, shuffled, text_key, text_or_empty, words
+from eventsluice.llm.columns import WORD, let, text_key, text_or_empty, words
 from eventsluice.session import materialize
 
 _SYMBOL = r"[#*$%&|<>]"
@@ -28,6 +28,19 @@ class Rules:
     max_mean_word_length: float = 20
     max_host_failure_rate: float = 0.5
 
+    def base_failed(self, counts: Column) -> Column:
+        n_words = counts["n_words"]
+        return (n_words < self.min_words) | (100 * counts["n_repeat_words"] > self.max_repeat_percent * n_words)
+
+    def failed(self, counts: Column) -> Column:
+        n_words = counts["n_words"]
+        return (
+            self.base_failed(counts)
+            | (counts["n_symbols"] > self.max_symbols_per_word * n_words)
+            | (counts["n_dup_lines"] > self.max_duplicate_line_share * counts["n_lines"])
+            | ~counts["word_chars"].between(self.min_mean_word_length * n_words, self.max_mean_word_length * n_words)
+        )
+
 
 def measure(text: Column) -> Column:
     """A struct of ``n_words``, ``word_chars``, ``n_symbols``, ``n_lines``, ``n_dup_lines`` and ``n_repeat_words``.
@@ -56,21 +69,15 @@ def judge_documents(docs: DataFrame, host: str = "source", rules: Rules = Rules(
 
     ``base_failed`` is set for too few or too many repeated words, so for null and empty texts too, and ``failed`` if
     any rule fails. ``host_failure_rate`` and ``host_blocked`` are those of ``judge_hosts``. Rows without a host have no
-    rate and are judged by their own text. Repeated rows are each judged and each count for their host.
+    rate and are judged by their own text. Repeated rows are each judged and each count for their host. An empty table
+    gives an empty result.
     """
     measured = docs.select(
         "doc_id", F.col(host).alias("host"), text_key().alias("text_key"), measure(text_or_empty()).alias("counts")
     )
-    n_words = F.col("n_words")
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    failed = (
-        base_failed
-        | (F.col("n_symbols") > rules.max_symbols_per_word * n_words)
-        | (F.col("n_dup_lines") > rules.max_duplicate_line_share * F.col("n_lines"))
-        | ~F.col("word_chars").between(rules.min_mean_word_length * n_words, rules.max_mean_word_length * n_words)
-    )
-    counts = materialize(measured.select("doc_id", "host", "text_key", "counts.*"), "text-counts")
-    judged = counts.withColumns({"base_failed": base_failed, "failed": failed})
+    counts = F.col("counts")
+    verdicts = rules.base_failed(counts).alias("base_failed"), rules.failed(counts).alias("failed")
+    judged = materialize(measured, "text-counts").select("doc_id", "host", "text_key", "counts.*", *verdicts)
     # Both sides are saved, so Spark broadcasts the hosts only if they are few, and else splits a dominant host's rows.
     hosts = materialize(judge_hosts(judged, rules).select("host", "host_failure_rate", "host_blocked"), "hosts")
     verdicts = judged.join(hosts, "host", "left").fillna(False, "host_blocked")
@@ -95,10 +102,16 @@ def judge_hosts(judged: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -> DataFrame:
-    """The rows that ``judge_documents`` keeps, with all their columns."""
-    rejected = judge_documents(docs, host, rules).where(~F.col("kept")).select("doc_id", "host", "text_key")
-    keys = {"doc_id": F.col("doc_id"), "host": F.col(host), "text_key": text_key()}
-    return look_up(docs, shuffled(rejected), keys, "left_anti")[0]
+    """The rows that ``judge_documents`` keeps, with all their columns.
+
+    Each row is saved beside its own verdict, so only the blocked hosts are joined back, and no text is shuffled unless
+    those are too many for Spark to broadcast.
+    """
+    passed = F.when(~let(measure(text_or_empty()), rules.failed), F.struct("*"))
+    judged = materialize(docs.select(F.col(host).alias("host"), passed.alias("passed")), "judged")
+    hosts = judge_hosts(judged.select("host", F.isnull("passed").alias("failed")), rules)
+    blocked = materialize(hosts.where("host_blocked").select("host").hint("rebalance"), "blocked")
+    return judged.where(F.isnotnull("passed")).join(blocked, "host", "left_anti").select("passed.*")
 
 
 def _fit_beta_prior(hosts: DataFrame) -> tuple[float, float]:

@@ -5,7 +5,8 @@ from random import Random
 import pytest
 
 from eventsluice.llm.quality import drop_low_quality, judge_documents
-from tests.llm.corpus import documents, overlapping_texts, prose, words_of
+from tests.llm.corpus import assert_native, documents, overlapping_texts, prose, words_of
+from tests.support import plan_of
 
 
 def expected_counts(text):
@@ -18,6 +19,43 @@ def expected_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), base_failed
 
 
+def expected_verdicts(texts, hosts):
+    """Each document's host rate and whether it is kept, with the prior fitted by an analysis of variance."""
+
+    def fails(text):
+        n_words, chars, symbols, duplicates, _, base_failed = expected_counts(text)
+        n_lines = sum(bool(words_of(line)) for line in (text or "").split("\n"))
+        return base_failed or 10 * symbols > n_words or 2 * duplicates > n_lines or not 2 <= chars / n_words <= 20
+
+    failed = list(map(fails, texts))
+    sizes = Counter(host for host in hosts if host is not None)
+    failures = Counter(host for host, bad in zip(hosts, failed) if bad and host is not None)
+    total, mean = sizes.total(), failures.total() / sizes.total()
+    spread = sum(size * (failures[host] / size - mean) ** 2 for host, size in sizes.items()) / (mean * (1 - mean))
+    correlation = (spread - len(sizes) + 1) / sum((size - 1) * (1 - size / total) for size in sizes.values())
+    strength = max(1 / max(correlation, 1e-9) - 1, 2)
+    rates = {host: (failures[host] + mean * strength) / (size + strength) for host, size in sizes.items()}
+    deviations = {host: (rate * (1 - rate) / (sizes[host] + strength + 1)) ** 0.5 for host, rate in rates.items()}
+    blocked = {host for host, rate in rates.items() if rate > 0.5 and rate - 2 * deviations[host] > mean}
+    return [(rates.get(host), not bad and host not in blocked) for host, bad in zip(hosts, failed)]
+
+
+def test_rates_and_verdicts_match_brute_force(spark):
+    random = Random(5)
+    junk_shares = {None: 0.5} | {f"site{number}": random.betavariate(1, 2) for number in range(25)}
+    hosts = random.choices(list(junk_shares), range(1, 27), k=700)
+    junk = ["few words", "a | " * 9 + prose(random, 20), "same line\n" * 4 + prose(random, 30), " ".join("abcdefghijk")]
+    texts = [random.choice(junk) if random.random() < junk_shares[host] else prose(random, 20) for host in hosts]
+    docs, (rates, kept) = documents(spark, texts, hosts), zip(*expected_verdicts(texts, hosts))
+    assert 0 < sum(kept) < sum(text not in junk for text in texts)
+    rows = sorted(judge_documents(docs).collect())
+    assert [row.host_failure_rate for row in rows] == pytest.approx(rates) and tuple(row.kept for row in rows) == kept
+    result = drop_low_quality(docs)
+    assert_native(result)
+    assert "Exchange hashpartitioning" not in plan_of(result)
+    assert sorted(result.collect()) == [row for row, stays in zip(sorted(docs.collect()), kept) if stays]
+
+
 def test_counts_match_brute_force(spark):
     texts = [*overlapping_texts(1, 150), "a b\n\na b\n \n \na b \n#|<&", "x " * 6, prose(Random(1), 50_000, 4)]
     judged = judge_documents(documents(spark, texts)).orderBy("doc_id")

@@ -12,7 +12,7 @@ from eventsluice.llm import queries
 from tests.llm.corpus import ids_of, words_of
 from tests.llm.test_mixing import expected_targets
 from tests.llm.test_near_dedup import expected_groups
-from tests.llm.test_quality import expected_counts
+from tests.llm.test_quality import expected_counts, expected_verdicts
 from tests.llm.test_repeats import expected_bytes, expected_words
 from tests.support import assert_same_rows
 
@@ -62,6 +62,8 @@ def test_quality_verdicts_agree_with_the_labels(spark, data_dir, docs):
     verdicts = queries.quality_verdicts(spark, data_dir)
     expected = [(doc.doc_id, *expected_counts(doc.text)) for doc in docs]
     assert_same_rows(verdicts.select(verdicts.columns[:7]), expected)
+    _, kept = zip(*expected_verdicts([doc.text for doc in docs], [doc.source for doc in docs]))
+    assert_same_rows(verdicts.select("doc_id", "kept"), zip((doc.doc_id for doc in docs), kept))
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").dropna(subset="quality")
     labelled = verdicts.where("NOT base_failed").join(labels, "doc_id")
     assert labelled.where("kept = (quality = 1)").count() > 0.97 * labelled.count()
