@@ -10,13 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventsluice.llm.columns import let, words
+from eventsluice.llm.columns import let, text_or_empty, without_repeated_rows, words
 
 K = 128
 SHINGLE_WORDS = 5
 
 _PART_SHINGLES = 4096
-_LARGEST_HASH = 2**63 - 1
+_LARGEST_LONG = 2**63 - 1
+_RANGES_PER_PARTITION = 4
 
 
 def sketch(text: Column, k: int = K) -> Column:
@@ -46,12 +47,65 @@ def merge(one: Column, other: Column, k: int = K) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, k: int = K) -> DataFrame:
-    """``doc_id``, ``sketch``, ``fingerprint`` and ``n_shingles``, an estimate, for each row, repeated ones too."""
+    """``doc_id``, ``sketch``, ``fingerprint`` and ``n_shingles``, an estimate, for each row.
+
+    Repeated rows and null ids are rows like any other, and an empty table gives an empty result.
+    """
     sketches = docs.select("doc_id", sketch(F.col("text"), k).alias("sketch"))
     hashes = F.col("sketch")
     return sketches.withColumns({"fingerprint": to_hex(hashes), "n_shingles": distinct_shingles(hashes, k)})
 
 
+def sketch_with_next(docs: DataFrame, k: int = K) -> DataFrame:
+    """``doc_id``, ``text`` and ``sketch`` of each document, with the ``next_text`` and ``next_sketch`` by ascending id.
+
+    This shows where a corpus holds versions or parts of a text side by side. The last document is followed by the
+    first, so a single one by itself. A null text is empty, a null id counts as the largest, and different texts with
+    one id are in the order of their text. Repeated rows count once, and an empty table gives an empty result.
+
+    Texts are shuffled once, into ranges of ids, and each range's first id also goes to the range before as a guest.
+    """
+    rows = without_repeated_rows(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")), "text")
+    place = F.coalesce("doc_id", F.lit(_LARGEST_LONG))
+    n_ranges = _RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = _array_literal([index / n_ranges for index in range(1, n_ranges)], "double")
+    smallest, others = rows.agg(F.min(place), F.percentile_approx(place, shares, 10 * n_ranges)).first()
+    starts = sorted({smallest or 0, *(others or [])})
+    firsts, own = _array_literal(starts, "long"), F.col("own")
+
+    def search(found: Column, step: Column) -> Column:
+        return F.when(F.get(firsts, found + step) <= place, found + step).otherwise(found)
+
+    steps = F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))])
+    ranges = F.when(F.get(firsts, own) == place, F.array(own, F.pmod(own - 1, len(starts)))).otherwise(F.array(own))
+    dealt = rows.withColumn("own", F.aggregate(steps, F.lit(0), search))
+    dealt = dealt.select("doc_id", "text", F.posexplode(ranges).alias("is_guest", "range"))
+    sketched = dealt.repartition("range").withColumn("sketch", sketch(F.col("text"), k))
+    in_order = Window.partitionBy("range").orderBy("is_guest", F.asc_nulls_last("doc_id"), "text")
+    pairs = sketched.withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("text", "sketch")})
+    return pairs.where("is_guest = 0").drop("is_guest", "range")
+
+
+def compare_with_edited(pairs: DataFrame, k: int = K) -> DataFrame:
+    """How like its ``edited`` text, and like the next document, each row of ``sketch_with_next`` is.
+
+    The columns are ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, the
+    resemblances ``near_edited`` and ``near_next``, ``contained_in_edited`` and the estimate ``n_shingles``.
+    """
+    own, edited = F.col("sketch"), F.col("edited_sketch")
+    return pairs.withColumn("edited_sketch", sketch(F.col("edited"), k)).select(
+        "doc_id",
+        F.length("text").cast("long").alias("n_chars"),
+        F.sha2(text_or_empty("edited"), 256).alias("edited_sha256"),
+        to_hex(own).alias("fingerprint"),
+        to_hex(edited).alias("edited_fingerprint"),
+        resemblance(own, edited, k).alias("near_edited"),
+        resemblance(own, F.col("next_sketch"), k).alias("near_next"),
+        containment(own, edited, k).alias("contained_in_edited"),
+        distinct_shingles(own, k).alias("n_shingles"),
+    )
+
+
 def merge_by(sketches: DataFrame, keys: Sequence[str], k: int = K) -> DataFrame:
     """One ``sketch`` for each value of ``keys``, such as the parts of a book or the documents of a source.
 
@@ -101,10 +155,15 @@ def _compare(one: Column, other: Column, k: int, ratio: Callable[[Column, Column
             sizes = [F.size(F.filter(side, lambda value: value <= limit)) for side in (first, second)]
             return F.coalesce(ratio(F.size(F.array_intersect(first, second)), *sizes), F.lit(1.0))
 
-        return let(F.least(F.get(first, k - 1), F.get(second, k - 1), F.lit(_LARGEST_HASH)), up_to)
+        return let(F.least(F.get(first, k - 1), F.get(second, k - 1), F.lit(_LARGEST_LONG)), up_to)
 
     return let(F.array(F.coalesce(one, _empty()), F.coalesce(other, _empty())), of_pair)
 
 
 def _empty() -> Column:
     return F.array().cast("array<long>")
+
+
+def _array_literal(numbers: list, kind: str) -> Column:
+    """One constant, however long; a column for each number would take a call to the JVM each."""
+    return F.split(F.lit(" ".join(map(str, numbers))), " ").cast(f"array<{kind}>")

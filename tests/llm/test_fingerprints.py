@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventsluice.llm import fingerprints
-from tests.llm.corpus import ODD_TEXTS, assert_native, documents, prose, words_of
-from tests.support import plan_of
+from tests.llm.corpus import ODD_TEXTS, assert_native, documents, overlapping_texts, prose, words_of
+from tests.support import assert_same_rows, plan_of
 
 
 def shingles(text):
@@ -51,3 +51,23 @@ def test_odd_and_repeated_texts(spark):
     assert [row.fingerprint for row in rows[: len(ODD_TEXTS)]] == [row.fingerprint for row in rows[len(ODD_TEXTS) :]]
     assert {row.likeness for row in rows} == {1.0}
     assert fingerprints.fingerprint_documents(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("count", [0, 1, 150])
+def test_each_document_is_compared_with_the_next(spark, count):
+    random = Random(3)
+    texts = [" ".join(words_of(text)[:100]) if text else text for text in overlapping_texts(4, 150)][:count]
+    ids = [random.choice([None, 2**63 - 1, -(2**63), *range(-20, 40)]) for _ in texts]
+    pairs = fingerprints.sketch_with_next(documents(spark, texts + texts[:9], ids=ids + ids[:9]))
+    compared = fingerprints.compare_with_edited(pairs.withColumn("edited", F.substring("text", 9, 300)))
+    assert_native(compared)
+
+    def likeness(one, other):
+        return len(shingles(one) & shingles(other)) / len(both) if (both := shingles(one) | shingles(other)) else 1.0
+
+    distinct = {(doc_id, text or "") for doc_id, text in zip(ids, texts)}
+    ordered = sorted(distinct, key=lambda row: (row[0] is None, row[0] or 0, row[1].encode()))
+    expected = [(*row, following) for row, (_, following) in zip(ordered, ordered[1:] + ordered[:1])]
+    assert_same_rows(pairs.select("doc_id", "text", "next_text"), expected)
+    exact = [(doc_id, likeness(text, text[8:308]), likeness(text, following)) for doc_id, text, following in expected]
+    assert_same_rows(compared.select("doc_id", "near_edited", "near_next"), exact)
