@@ -53,7 +53,8 @@ def plan_mix(docs: DataFrame, weigh: Weigh, budget: float = 1.5, max_copies: int
     rates rounded so that the targets hold; reruns agree.
 
     Rows equal in ``doc_id``, ``source`` and ``text`` are one document. Null is a source like any other. A document
-    without words has the rate 1, and all documents of a source whose target is 0 have the rate 0.
+    without words has the rate 1, and all documents of a source whose target is 0 have the rate 0. An empty table gives
+    an empty plan.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     sized = docs.select("doc_id", "source", text_key().alias("text_key"), size.alias("size")).distinct()

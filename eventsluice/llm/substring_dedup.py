@@ -57,6 +57,7 @@ def find_repeated_words(
     smaller ``doc_id``, or before it in the same one. Windows are judged on the input. Null texts are empty, and a null
     id counts as the largest. Repeated rows get the same result; different texts with one id are ordered by their hash.
     At most ``broadcast_passages`` passages of 2 KB each are collected and broadcast. A task holds whole documents.
+    An empty table gives an empty result.
     """
     joined, starts, stops, _ = with_repeated_spans(docs, _windows(docs, min_words, broadcast_passages), sizes)
     rows = joined.select(F.col("doc_id").cast("long"), "text", starts.alias("starts"), stops.alias("stops"))

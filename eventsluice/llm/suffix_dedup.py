@@ -24,7 +24,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, sizes: Sizes = S
     A byte of ``text``, in UTF-8, goes if it lies in a string of ``min_bytes`` that also starts in a document with a
     smaller ``doc_id``. Strings are judged on the input and never cross documents. A cut may fall inside a character, so
     ``kept`` is binary. Null texts are empty. Rows that share an id take nothing from each other, and a null id counts
-    as the largest. A task holds whole documents.
+    as the largest. An empty table gives an empty result. A task holds whole documents.
     """
     windows = Windows(min_bytes, max(min_bytes // 2 - 1, 1), _read_bytes, first_equal_strings, within_text=False)
     joined, starts, stops, _ = with_repeated_spans(docs, windows, sizes)

@@ -27,7 +27,8 @@ _EDITED = f"{_TREES}, n_tokens_before long, n_edits long, n_chars_encoded long"
 def build_trees(docs: DataFrame, tokenizer: SharedTokenizer) -> DataFrame:
     """``doc_id``, ``text``, ``n_tokens``, ``char_tree`` and ``token_tree`` for each row of ``doc_id`` and ``text``.
 
-    A null text becomes the empty one, with no tokens. Repeated rows and null ids pass like any other.
+    A null text becomes the empty one, with no tokens. Repeated rows and null ids pass like any other, and an empty
+    table gives no trees.
     """
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

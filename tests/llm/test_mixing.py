@@ -21,6 +21,19 @@ def expected_targets(sizes):
             del weights[name]
 
 
+def expected_rates(sizes, target):
+    """The rates closest to 1 in relative entropy, with their one multiplier found by plain bisection."""
+
+    def rates(tilt):
+        return [math.exp(min(tilt * size, math.log(2))) for size in sizes]
+
+    low, high = -50.0, 1.0
+    for _ in range(80):
+        middle = (low + high) / 2
+        low, high = (middle, high) if math.sumprod(rates(middle), sizes) < target else (low, middle)
+    return rates(high) if target else [0] * len(sizes)
+
+
 def test_sources_reach_their_targets_by_tilted_rates(spark):
     random = Random(1)
     sources = random.choices(["B", "a", "hot", "é", "z", "😀", None], [1, 2, 8, 1, 2, 1, 2], k=1500) + ["", "Z"]
@@ -41,6 +54,8 @@ def test_sources_reach_their_targets_by_tilted_rates(spark):
         assert sum(row.size for row in members if abs(row.copies - row.rate) >= 1) <= max(row.size for row in members)
         tilts = [math.log(row.rate) / row.size for row in members if row.size and 1e-100 < row.rate < 2]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
+        expected = expected_rates([row.size for row in members], target)
+        assert [row.rate for row in members] == pytest.approx(expected, abs=0.005)
     assert all(row.copies in (0, 1, 2) and row.taken == row.copies * row.size for row in rows)
     assert sorted(plan_mix(docs.repartition(5), repeating(5, 2, 1)).collect()) == rows
 
