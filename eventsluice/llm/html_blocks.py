@@ -1,17 +1,10 @@
-"""Flatten a web page into text blocks, each with the features that tell the article from what surrounds it."""
+"""Flatten a web page into text blocks, each with the element that holds it and what that element's markup hints at."""
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from enum import IntEnum
 from html import unescape
-
-FEATURES = (
-    "words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density",
-    "heading_level", "is_paragraph", "in_article", "in_furniture", "in_core", "on_bare_page", "page_has_article",
-    "core_has_title",
-)
-
-# Beyond this many words a block is simply long, so that no tree can learn an upper limit from its examples.
-_LONG_BLOCK = 50
+from itertools import filterfalse
 
 # Elements that end a text block; all others are inline.
 _BLOCK_TAGS = frozenset(
@@ -19,22 +12,22 @@ _BLOCK_TAGS = frozenset(
     "figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
-# Elements that a new one of the same kind closes, and wrappers whose text counts for the element around them.
+# Elements without content, and those that a new one of the same kind closes.
+_VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
 _SELF_ENDING = frozenset("p li dd dt td th tr".split())
-_PASS_THROUGH = frozenset("ul ol dl blockquote figure".split())
-_PARAGRAPHS = frozenset("p li pre blockquote dd dt".split())
-_WHOLE_PAGE = ("", "body")
-_HEADING_LEVELS = {f"h{level}": level for level in range(1, 7)}
-# Tags, and words in a class, id or role, that name the article or the things around it.
+# Tags, and words in a class, id or role, that name the article, what surrounds it, or possibly either.
 _ARTICLE_TAGS = frozenset("article main".split())
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav".split())
+_FURNITURE_TAGS = frozenset("aside button dialog footer form label menu nav".split())
 _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads adv advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs byline comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
-    "header legal login masthead menu meta modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "rail recommended related replies reply responses search share sharing side sidebar signup social sponsor "
-    "sponsored subscribe tags teaser toolbar topbar widget".split()
+    "ad ads adsbygoogle adv advert adverts advertisement advertising banner breadcrumb breadcrumbs byline comment "
+    "comments complementary consent contentinfo cookie cookies copyright dialog foot footer gdpr login masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo share sharing sidebar signup sponsor "
+    "sponsored subscribe toolbar topbar".split()
+)
+_DOUBTFUL_WORDS = frozenset(
+    "alert aside disclaimer discussion header legal meta rail recommended related replies reply responses search side "
+    "social tags teaser widget".split()
 )
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
@@ -46,66 +39,57 @@ _MARKUP = re.compile(
     r"|<[!?/][^>]*+>?",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
-_NAME_WORD = re.compile(r"\b(?:has|with|no)[-_]\S+|[A-Z]?[a-z]+|[A-Z]+")
+_NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names that tell what an element has or is about, not what it is.
+_DESCRIPTIVE = re.compile(r"(?:has|with|no|tag|category)[-_]")
 _HIDDEN = re.compile(r"""\shidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 
 
+class Hint(IntEnum):
+    """How strongly an element's markup suggests that it is no part of the article."""
+
+    NONE = 0
+    DOUBTFUL_NAME = 1
+    FURNITURE_NAME = 2
+    FURNITURE_TAG = 3
+
+
+@dataclass(slots=True)
+class _Text:
+    parts: list[str] = field(default_factory=list)
+    linked_words: int = 0
+
+
 @dataclass(slots=True, eq=False)
-class _Element:
+class Element:
+    """A block element, or an inline one whose markup sets it apart from the text around it."""
+
     tag: str
-    parent: "_Element | None"
-    in_article: bool = False
-    in_furniture: bool = False
-    in_core: bool = False
-    holds_title: bool = False
-    plain_words: int = 0
-    own_words: int = 0
-    nested_words: int = 0
+    parent: "Element | None"
+    hint: Hint = Hint.NONE
+    is_article: bool = False
+    interrupted: _Text | None = None
+    """For an inline element, the text before it, which goes on after it."""
+    n_nested: int = 0
 
 
 @dataclass(slots=True)
-class _Block:
+class Block:
     text: str
-    element: _Element
+    element: Element
     words: int
-    link_density: float
-
-
-def text_blocks(html: str) -> tuple[list[str], list[tuple[float, ...]]]:
-    """The texts of a page's blocks in page order, and their ``FEATURES``. Any string is read, however broken.
-
-    The *core* is the element whose blocks hold most of the unlinked words outside menus, comments and the like. Its own
-    blocks count in full, and those of its sections by half.
-    """
-    reader = _Reader(html)
-    blocks = reader.blocks
-    core = _mark_regions(reader.elements, blocks)
-    # If nothing but the page holds the article together, its blocks lie among all others and get a mark of their own.
-    is_bare = core.tag in _WHOLE_PAGE and len(blocks) > 1
-    has_article = any(block.element.in_article and not block.element.in_furniture for block in blocks)
-    densities = [(0, 0.0), *((min(block.words, _LONG_BLOCK), block.link_density) for block in blocks), (0, 0.0)]
-    features = []
-    for index, block in enumerate(blocks):
-        element = block.element
-        markup = _HEADING_LEVELS.get(element.tag, 0), element.tag in _PARAGRAPHS
-        is_free = not element.in_furniture
-        in_core, on_bare_page = element.in_core and not is_bare, is_bare and _container(element) is core
-        regions = element.in_article and is_free, not is_free, in_core and is_free, on_bare_page and is_free
-        neighbourhood = *densities[index + 1], *densities[index], *densities[index + 2]
-        features.append((*neighbourhood, *markup, *regions, has_article, core.holds_title))
-    return [block.text for block in blocks], features
-
-
-class _Reader:
-    """One pass over the markup, which keeps the open block elements and forgives missing and stray end tags."""
+    linked_words: int
+
+
+class Page:
+    """A page's ``blocks`` in order, and its ``elements`` with parents first. Any string is read, however broken."""
 
     def __init__(self, html: str):
-        self._current = _Element("", None)
+        self._current = Element("", None)
         self.elements, self.blocks = [self._current], []
         self._open: dict[str, int] = {}
-        self._texts: list[str] = []
-        self._linked_words, self._link_in = 0, None
+        self._text, self._link_in = _Text(), None
         position = 0
         for match in _MARKUP.finditer(html):
             if match.start() > position:
@@ -114,101 +98,89 @@ class _Reader:
             if match[3]:
                 self._read_tag(match[3].lower(), bool(match[2]), match[4])
         self._add_text(html[position:])
+        while self._current.parent:
+            self._leave()
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        self._texts.append(unescape(text))
+        self._text.parts.append(unescape(text))
         if self._link_in:
-            self._linked_words += len(text.split())
+            self._text.linked_words += len(text.split())
 
     def _read_tag(self, tag: str, is_end: bool, attributes: str) -> None:
-        if tag == "a":
-            self._link_in = self._current if not is_end and "href" in attributes.lower() else None
-        elif tag == "br":
-            self._texts.append(" ")
+        if tag == "br":
+            self._text.parts.append(" ")
         elif tag == "hr":
             self._end_block()
-        elif tag in _BLOCK_TAGS:
+        elif tag not in _BLOCK_TAGS:
+            self._read_inline_tag(tag, is_end, attributes)
+        elif is_end:
             self._end_block()
-            if is_end:
-                self._close(tag)
-                return
-            if self._current.tag == "p":
-                self._close("p")
+            self._close(tag)
+        else:
+            self._end_block()
+            self._close("p")
             if self._current.tag == tag and tag in _SELF_ENDING:
                 self._close(tag)
-            names = _names(attributes) if attributes and tag != "body" else frozenset()
-            is_furniture = tag in _FURNITURE_TAGS or bool(names & _FURNITURE_WORDS or _HIDDEN.search(attributes))
-            is_article = not is_furniture and (tag in _ARTICLE_TAGS or bool(names & _ARTICLE_WORDS))
-            self._current = _Element(tag, self._current, is_article, is_furniture, holds_title=tag == "h1")
-            self.elements.append(self._current)
-            self._open[tag] = self._open.get(tag, 0) + 1
+            self._enter(Element(tag, self._current, *_read_markup(tag, attributes)))
+
+    def _read_inline_tag(self, tag: str, is_end: bool, attributes: str) -> None:
+        current = self._current
+        if current.tag == tag and is_end and not current.n_nested:
+            self._leave()
+        elif current.tag == tag:
+            current.n_nested += -1 if is_end else 1
+        elif (attributes or "-" in tag) and not (is_end or tag in _VOID_TAGS or attributes.endswith("/")):
+            hint, _ = _read_markup(tag, attributes)
+            if hint >= Hint.FURNITURE_NAME:
+                self._enter(Element(tag, current, hint, interrupted=self._text))
+                self._text = _Text()
+        if tag == "a":
+            self._link_in = self._current if not is_end and "href" in attributes.lower() else None
+
+    def _enter(self, element: Element) -> None:
+        self._current = element
+        self.elements.append(element)
+        self._open[element.tag] = self._open.get(element.tag, 0) + 1
+
+    def _leave(self) -> str:
+        self._end_block()
+        left, self._current = self._current, self._current.parent
+        self._open[left.tag] -= 1
+        self._text = left.interrupted or self._text
+        if self._link_in is left:
+            self._link_in = None
+        return left.tag
 
     def _close(self, tag: str) -> None:
         closed = None
         while self._open.get(tag) and closed != tag:
-            if self._link_in is self._current:
-                self._link_in = None
-            closed, self._current = self._current.tag, self._current.parent
-            self._open[closed] -= 1
+            closed = self._leave()
 
     def _end_block(self) -> None:
-        if self._texts and (words := "".join(self._texts).split()):
-            density = min(self._linked_words / len(words), 1.0)
-            self.blocks.append(_Block(" ".join(words), self._current, len(words), density))
-        self._texts, self._linked_words = [], 0
-
-
-def _names(attributes: str) -> frozenset[str]:
-    values = " ".join("".join(value) for value in _NAMING.findall(attributes))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(values))
-
-
-def _mark_regions(elements: list[_Element], blocks: list[_Block]) -> _Element:
-    """Hand what an element's name says down to the elements in it, and return the core. Parents come first."""
-    plain_words = [round(block.words * (1 - block.link_density)) for block in blocks]
-    for block, count in zip(blocks, plain_words):
-        block.element.plain_words += count
-    root, *nested = elements
-    for element in reversed(nested):
-        element.parent.plain_words += element.plain_words
-        element.parent.holds_title |= element.holds_title
-    for element in nested:
-        # What holds the title and most of the text wraps the page, whatever it is called; so does an article's heading.
-        if element.holds_title and (2 * element.plain_words > root.plain_words or element.parent.in_article):
-            element.in_furniture = False
-        element.in_furniture |= element.parent.in_furniture
-        element.in_article |= element.parent.in_article
-    core = _find_core(elements, blocks, plain_words)
-    core.in_core = True
-    for element in nested:
-        element.in_core |= element.parent.in_core
-    return core
-
-
-def _find_core(elements: list[_Element], blocks: list[_Block], plain_words: list[int]) -> _Element:
-    for block, count in zip(blocks, plain_words):
-        if not block.element.in_furniture:
-            container = _container(block.element)
-            container.own_words += count
-            if container.parent and container.parent.tag not in _WHOLE_PAGE:
-                container.parent.nested_words += count
-    titled = _under_title(elements)
-    # An article starts with its title, which outweighs all but a much longer text elsewhere.
-    core = max(elements, key=lambda one: one.own_words * (4 if one is titled else 1) + one.nested_words / 2)
-    # Sections belong to the title above them, even if one of them holds most of the text.
-    return titled if titled and core.parent is titled and titled.tag not in _WHOLE_PAGE else core
-
-
-def _container(element: _Element) -> _Element:
-    container = element.parent or element
-    return container.parent if container.tag in _PASS_THROUGH else container
-
-
-def _under_title(elements: list[_Element]) -> _Element | None:
-    """The element that the last main heading is the title of, beyond any wrappers that hold only the heading."""
-    heading = next((one for one in reversed(elements) if one.tag == "h1" and not one.in_furniture), None)
-    element = heading and heading.parent
-    while element and element.plain_words == heading.plain_words and element.tag not in _WHOLE_PAGE:
-        element = element.parent
-    return element
+        if self._text.parts:
+            if words := "".join(self._text.parts).split():
+                linked = min(self._text.linked_words, len(words))
+                self.blocks.append(Block(" ".join(words), self._current, len(words), linked))
+            self._text = _Text()
+
+
+def _read_markup(tag: str, attributes: str) -> tuple[Hint, bool]:
+    """An element's hint, and whether it calls itself the article. A custom element's tag counts as a name."""
+    if tag in ("html", "body"):
+        return Hint.NONE, False
+    if tag in _FURNITURE_TAGS or _HIDDEN.search(attributes):
+        return Hint.FURNITURE_TAG, False
+    hint, is_article, has_article_name = Hint.NONE, tag in _ARTICLE_TAGS, False
+    names = [name for value in _NAMING.findall(attributes) for name in "".join(value).split()]
+    for name in filterfalse(_DESCRIPTIVE.match, names if is_article else [tag, *names]):
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        if words & _FURNITURE_WORDS:
+            hint = Hint.FURNITURE_NAME
+        elif words & _DOUBTFUL_WORDS:
+            hint = max(hint, Hint.DOUBTFUL_NAME)
+        else:
+            has_article_name |= bool(words & _ARTICLE_WORDS)
+    if has_article_name:
+        return min(hint, Hint.DOUBTFUL_NAME), True
+    return hint, is_article and hint < Hint.FURNITURE_NAME

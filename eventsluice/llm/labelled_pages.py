@@ -1,113 +1,155 @@
 """A starter table of labelled pages, for users who have none of their own.
 
-The pages are made up. They arrange filler text in common layouts and in four styles of markup: HTML5 elements; named
-``div`` elements; plain ones, where only words, links and neighbours tell the parts apart; and bare pages, whose
-paragraphs lie directly in the body.
+The pages are made up. They arrange filler text in common layouts and in five styles of markup: HTML5 elements; named
+``div`` elements; misleading names; plain ones, where only words, links and neighbours tell the parts apart; and bare
+pages, whose paragraphs lie directly in the body.
 """
 
 from random import Random
 
-# The element and the class name of each part of a page.
+STYLES = "elements", "names", "misleading", "plain", "bare"
+
+# The element and some class names of each part of a page.
 _PARTS = {
-    "header": ("header", "masthead"),
+    "header": ("header", "masthead header"),
     "menu": ("nav", "menu"),
-    "notice": ("div", "cookie-notice"),
+    "notice": ("div", "cookie-notice alert"),
     "advert": ("div", "ad"),
     "article": ("article", "post-content"),
-    "sidebar": ("aside", "sidebar"),
-    "comments": ("section", "comments"),
+    "sidebar": ("aside", "sidebar related"),
+    "comments": ("section", "comments discussion"),
     "form": ("form", "newsletter"),
-    "footer": ("footer", "footer"),
+    "footer": ("footer", "footer legal"),
 }
-_PARAGRAPH_WORDS = (1, 6), (5, 30), (20, 90), (60, 200)
+# A thread of comments, and one of them with its author, its text and a link for replying.
+_THREADS = (
+    *[("{}", "<div>{}<p>{}</p>{}</div>")] * 3,
+    ("<ol>{}</ol>", "<li>{}<p>{}</p>{}</li>"),
+    ("<table>{}</table>", "<tr><td>{}</td><td>{} {}</td></tr>"),
+)
+_PARAGRAPH_WORDS = *[(1, 6), (5, 30), (20, 90), (60, 200)] * 15, (200, 3000)
 
 
-def starter_pages(count: int = 1600, seed: int = 0) -> list[tuple[str, str]]:
+def starter_pages(count: int = 2000, seed: int = 0, styles: tuple[str, ...] = STYLES) -> list[tuple[str, str]]:
     """Pairs of a page and its main text, with one line per block."""
     random = Random(seed)
-    return [_Page(random, ("elements", "names", "plain", "bare")[number % 4]).render() for number in range(count)]
+    return [_Page(random, styles[number % len(styles)]).render() for number in range(count)]
 
 
 class _Page:
     def __init__(self, random: Random, style: str):
         self._random, self._style, self._lines = random, style, []
         self._is_marked = style in ("elements", "names")
+        self._has_article = not self._is_marked or self._chance(0.9)
 
     def render(self) -> tuple[str, str]:
-        if self._style == "plain" and self._random.random() < 0.15:
+        if self._style == "plain" and self._chance(0.15):
             text = self._words(*self._random.choice(_PARAGRAPH_WORDS))
-            return self._random.choice(("{}", "<body><div>{}</div></body>")).format(text), text
-        top = self._some(self._header, self._menu, self._notice, self._advert, self._sidebar)
-        article = self._article()
+            return self._pick("{}", "<p>{}", "<main>{}", "<body><div>{}</div></body>").format(text), text
+        top = self._some(self._header, self._menu, self._notice, self._advert, self._sidebar) * self._chance(0.8)
+        article = self._article() if self._has_article else ""
         bottom = self._some(self._advert, self._sidebar, self._comments, self._form, self._notice, self._footer)
-        if self._style != "bare" and self._random.random() < 0.3:
-            article = f"<div>{article}{self._some(self._advert, self._comments)}</div>"
-        return f"<html><body>{top}{article}{bottom}</body></html>", "\n".join(self._lines)
+        bottom *= self._chance(0.8)
+        if self._style != "bare" and self._chance(0.3):
+            tag = self._pick("div", "main", "form") if self._style == "elements" else "div"
+            article = f"<{tag}>{article}{self._some(self._advert, self._comments, self._sidebar)}</{tag}>"
+        frames = ["{}{}{}"] * 3
+        if self._style != "bare":
+            frames += ["<div>{}{}{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>{}"]
+        return f"<html><body>{self._pick(*frames).format(top, article, bottom)}</body></html>", "\n".join(self._lines)
 
     def _article(self) -> str:
-        random = self._random
-        head, blocks = self._main("h1", self._words(1, 12)) if random.random() < 0.85 else "", []
-        if random.random() < 0.3:
+        title = self._pick("h1", "h1", "h1", "h2") if self._is_marked else "h1"
+        head = self._main(title, self._words(1, 12)) if self._chance(0.85) else ""
+        if head and self._chance(0.3):
             head += self._paragraph()
-        for _ in range(random.choice((1, 2, 3, 5, 8, 14))):
-            blocks.append(self._paragraph())
-            extra = random.random()
-            if extra < 0.1:
-                section = self._main(self._heading(), self._words(1, 8)) + self._paragraph()
-                blocks.append(random.choice(("{}", "<section>{}</section>")).format(section))
-            elif extra < 0.16:
-                blocks.append(f"<ul>{''.join(self._main('li', self._words(1, 15)) for _ in range(3))}</ul>")
-            elif extra < 0.22:
-                blocks.append(self._links())
-            elif extra < 0.32 and self._is_marked:
-                blocks.append(random.choice((self._advert, self._sidebar, self._form, self._comments))())
-        layouts = ["{}{}", "{}{}", "{}<div>{}</div>"]
-        if self._is_marked:
-            layouts.append("<div>{}</div><div><div>{}</div></div>")
+        blocks = [self._paragraph() + self._insert() for _ in range(self._pick(1, 2, 3, 5, 8, 14))]
         if self._style == "bare":
             return head + "".join(blocks)
-        return self._part("article", random.choice(layouts).format(head, "".join(blocks)))
+        layouts = ["{}{}", "{}{}", "{}<div>{}</div>"]
+        if self._is_marked:
+            layouts += ["<div>{}</div><div><div>{}</div></div>", "<header>{}</header>{}", "{}<div><div>{}</div></div>"]
+        body = "".join(map(("<div>{}</div>" if self._chance(0.1) else "{}").format, blocks))
+        return self._part("article", self._pick(*layouts).format(head, body))
+
+    def _insert(self) -> str:
+        """What may follow a paragraph inside the article."""
+        if not self._chance(0.35):
+            return ""
+        inserts = [self._section, self._section, self._list, self._links, self._pointer]
+        if self._is_marked:
+            inserts += [self._advert, self._sidebar, self._form, self._marked_line]
+        if self._style != "bare":
+            inserts += [self._comments]
+        return self._pick(*inserts)()
+
+    def _section(self) -> str:
+        content = self._main(self._heading(), self._words(1, 8))
+        content += "".join(self._paragraph() for _ in range(self._pick(1, 1, 3))) + self._some(self._list)
+        wrappers = "<section>{}</section>", '<section id="discussion">{}</section>'
+        return self._pick("{}", *wrappers * (self._style != "bare")).format(content)
+
+    def _list(self) -> str:
+        outer, inner = self._pick(*[("<ul>{}</ul>", "li")] * 3, ("<table><tr>{}</tr></table>", "td"))
+        return outer.format("".join(self._main(inner, self._words(1, self._pick(4, 15, 120))) for _ in range(3)))
+
+    def _pointer(self) -> str:
+        return f'<div>{self._words(1, 2)} <a href="/other">{self._words(2, 12)}</a></div>'
+
+    def _marked_line(self) -> str:
+        return f"<p {self._pick('hidden', 'class=ad', 'class=byline')}>{self._words(2, 60)}</p>"
 
     def _heading(self) -> str:
-        return self._random.choice(("h2", "h3", "h4"))
+        return self._pick("h2", "h3", "h4")
 
     def _side_heading(self) -> str:
-        return "<{0}>{1}</{0}>".format(self._heading(), self._words(1, 3))
+        return "<{0}>{1}</{0}>".format(self._heading(), self._words(1, 3)) if self._chance(0.7) else ""
 
     def _paragraph(self) -> str:
         text = self._words(*self._random.choice(_PARAGRAPH_WORDS))
-        tag = self._random.choice(("p",) * 8 + ("blockquote", "p" if self._style == "bare" else "div"))
-        if self._random.random() < 0.75:
-            return self._main(tag, text)
-        link = self._words(1, min(len(text.split()), 6))
+        tag = self._pick(*"p" * 8, "blockquote", "div" if self._style != "bare" and text.count(" ") > 8 else "p")
+        if self._chance(0.7):
+            aside = f'<span class="ad">{self._words(1, 20)}</span>' if self._is_marked and self._chance(0.05) else ""
+            return self._main(tag, text, aside)
+        link = self._words(1, 25 if tag == "p" and self._chance(0.3) else min(len(text.split()), 6))
         self._lines.append(f"{text} {link}")
         return f'<{tag}>{text} <a href="/more">{link}</a></{tag}>'
 
-    def _main(self, tag: str, text: str) -> str:
+    def _main(self, tag: str, text: str, aside: str = "") -> str:
         self._lines.append(text)
-        return f"<{tag}>{text}</{tag}>"
+        return f"<{tag}>{text}{aside}</{tag}>"
 
     def _header(self) -> str:
-        return self._part("header", self._text(1, 8) + self._some(self._links))
+        name = f"<h1>{self._words(1, 3)}</h1>" if self._is_marked and self._chance(0.3) else self._text(1, 8)
+        return self._part("header", name + self._some(self._links))
 
     def _menu(self) -> str:
         return self._part("menu", self._links())
 
     def _notice(self) -> str:
-        return self._part("notice", self._text(8, 45) + self._some(self._links))
+        return self._part("notice", self._text(4, 45) + self._some(self._links))
 
     def _advert(self) -> str:
-        return self._part("advert", self._text(3, 30))
+        return self._part("advert", self._text(1, 30))
 
     def _sidebar(self) -> str:
-        return self._part("sidebar", self._side_heading() + self._links(8) + self._text(5, 50))
+        if self._chance(0.6):
+            entries = self._links(8) + self._some(lambda: self._text(5, 50))
+        else:
+            teaser = self._pick('<div><h3><a href="/other">{}</a></h3>{}</div>', '<a href="/other">{}</a>{}<hr>')
+            entries = "".join(teaser.format(self._words(2, 10), self._text(5, 30)) for _ in range(self._pick(2, 3, 5)))
+        return self._part("sidebar", self._side_heading() + entries)
 
     def _comments(self) -> str:
-        comments = "".join(
-            f'<div><a href="/user">{self._words(1, 2)}</a>{self._text(3, 70)}</div>'
-            for _ in range(self._random.randint(1, 5))
-        )
-        return self._part("comments", self._side_heading() + comments)
+        author = self._pick('<a href="/user">{}</a>', "<div>{}</div>", "{}", *[""] * self._is_marked)
+        reply = self._pick("", '<a href="/reply">Reply</a>')
+        thread, entry = self._pick(*_THREADS)
+        count = self._random.randint(1, 7)
+        entries = (entry.format(author.format(self._words(1, 4)), self._words(3, 70), reply) for _ in range(count))
+        comments = thread.format("".join(entries))
+        if thread != "{}" and not self._is_marked and self._chance(0.5):
+            return comments
+        return self._part("comments", self._side_heading() + comments, is_clear=not author)
 
     def _form(self) -> str:
         return self._part("form", f"{self._text(4, 20)}<input><button>{self._words(1, 2)}</button>")
@@ -115,26 +157,39 @@ class _Page:
     def _footer(self) -> str:
         return self._part("footer", self._some(self._links) + self._text(3, 35))
 
-    def _part(self, part: str, content: str) -> str:
-        tag, name = _PARTS[part]
-        tag = tag if self._style == "elements" else "div"
+    def _part(self, part: str, content: str, is_clear: bool = False) -> str:
+        tag, names = _PARTS[part]
+        name = names.split()[0] if is_clear or not self._has_article else self._pick(*names.split())
+        if self._style == "misleading" and (part == "article" or self._chance(0.3)):
+            name = self._pick("widget", "post sidebar", "sidebar") if part == "article" else self._pick("content", name)
+            return f'<div class="{name}">{content}</div>'
         # Even a well-marked page leaves some of its surroundings unnamed.
-        is_unnamed = part in ("header", "notice", "advert") and not self._lines and self._random.random() < 0.2
-        if not self._is_marked or is_unnamed:
+        is_unnamed = part in ("header", "notice", "advert") and not self._lines and self._chance(0.2)
+        if not self._is_marked or is_unnamed and self._has_article:
             return f"<div>{content}</div>"
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        if self._style == "names":
+            return f'<div class="{name}">{content}</div>'
+        naming = f' class="{name}"' if tag in ("div", "section") or self._chance(0.5) else ""
+        return f"<{tag}{naming}>{content}</{tag}>"
 
     def _some(self, *parts) -> str:
-        return "".join(part() for part in parts if self._random.random() < 0.6)
+        return "".join(part() for part in parts if self._chance(0.6))
 
     def _links(self, longest: int = 2) -> str:
-        items = (f'<li><a href="/page">{self._words(1, longest)}</a></li>' for _ in range(self._random.randint(2, 6)))
-        return f"<ul>{''.join(items)}</ul>"
+        links = [f'<a href="/page">{self._words(1, longest)}</a>' for _ in range(self._random.randint(2, 6))]
+        return f"<ul><li>{'<li>'.join(links)}</ul>" if self._chance(0.8) else f"<div>{' | '.join(links)}</div>"
 
     def _text(self, fewest: int, most: int) -> str:
-        link = f' <a href="/more">{self._words(1, 4)}</a>' if self._random.random() < 0.3 else ""
-        text = self._words(fewest, most if self._random.random() < 0.9 else 2 * most)
-        return self._random.choice(("<p>{}</p>", "<div>{}</div>", " {} ")).format(text + link)
+        link = f' <a href="/more">{self._words(1, 4)}</a>' if self._chance(0.3) else ""
+        text = self._words(fewest, most if self._chance(0.9) else (8 if self._is_marked else 2) * most)
+        return self._pick("<p>{}</p>", "<div>{}</div>", " {} ").format(text + link)
 
     def _words(self, fewest: int, most: int) -> str:
-        return " ".join(f"w{self._random.getrandbits(24):x}" for _ in range(self._random.randint(fewest, most)))
+        """Filler whose first word tells it from every other block."""
+        return f"w{self._random.getrandbits(40):x}" + " w" * (self._random.randint(fewest, most) - 1)
+
+    def _chance(self, probability: float) -> bool:
+        return self._random.random() < probability
+
+    def _pick(self, *choices):
+        return self._random.choice(choices)

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.llm.arrays import text_slices
+from eventsluice.llm.block_features import Features, text_blocks
 from eventsluice.llm.decision_tree import Split, fit, predict
-from eventsluice.llm.html_blocks import FEATURES, text_blocks
 from eventsluice.llm.labelled_pages import starter_pages
 
-_MAX_DEPTH, _MIN_LEAF = 7, 15
+_MAX_DEPTH, _MIN_LEAF = 16, 8
 
 
 def train(labelled: DataFrame, max_pages: int = 2000) -> Split | bool:
@@ -36,7 +36,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
     """``page_id``, ``url`` and ``text`` for each row of ``page_id``, ``url`` and ``html``, repeated ones too.
 
     Character references are decoded, white space inside a block becomes one space, and the blocks are joined by line
-    feeds. A page that is null or has no main text gives the empty text. Broken markup is read as far as it goes.
+    feeds. A page that is null or has no main text gives the empty text. Broken markup is read as far as it goes. An
+    empty table gives an empty result.
     """
     tree = starter_tree() if tree is None else tree
 
@@ -54,11 +55,16 @@ def main_text(html: str, tree: Split | bool) -> str:
     return "\n".join(text for text, features in zip(*text_blocks(html)) if predict(tree, features))
 
 
-def _fit_pages(pages: Iterable[tuple[str, str]]) -> Split | bool:
+def labelled_blocks(pages: Iterable[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all blocks of some pages, and whether each is a line of its page's main text."""
     rows, labels = [], []
     for html, text in pages:
         blocks, features = text_blocks(html)
         lines = set(text.split("\n"))
         rows += features
         labels += [block in lines for block in blocks]
-    return fit(np.array(rows, float).reshape(-1, len(FEATURES)), np.array(labels, bool), _MAX_DEPTH, _MIN_LEAF)
+    return np.array(rows, float).reshape(-1, len(Features._fields)), np.array(labels, bool)
+
+
+def _fit_pages(pages: Iterable[tuple[str, str]]) -> Split | bool:
+    return fit(*labelled_blocks(pages), _MAX_DEPTH, _MIN_LEAF)

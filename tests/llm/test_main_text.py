@@ -4,16 +4,21 @@ import re
 from html import unescape
 from random import Random
 
+import numpy as np
 import pytest
 
+from eventsluice.llm.block_features import Features
+from eventsluice.llm.decision_tree import fit, predict
 from eventsluice.llm.labelled_pages import starter_pages
-from eventsluice.llm.main_text import extract_main_text, main_text, starter_tree, train
+from eventsluice.llm.main_text import extract_main_text, labelled_blocks, main_text, starter_tree, train
 from eventsluice.llm.queries import page_texts
 from tests.llm.corpus import prose
 
 PAGES = "page_id long, url string, html string, text int"
 LINES = ["A short title", prose(Random(1), 60), "Yes.", prose(Random(2), 25), prose(Random(3), 90)]
-BODY = f"<h1>{LINES[0]}</h1>" + "".join(f"<p>{line}</p>" for line in LINES[1:])
+FIRST, OTHERS = LINES[3].split(" ", 1)
+PARAGRAPHS = "".join(f"<p>{line}</p>" for line in LINES[1:])
+BODY = f"<h1>{LINES[0]}</h1>{PARAGRAPHS}"
 MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>All the news</a><li><a href='/about'>About</a></ul>"
 OTHER = prose(Random(4), 35)
 SECTIONS = f"<h1>{LINES[0]}</h1>" + "".join(f"<div><p>{line}</p></div>" for line in LINES[1:])
@@ -31,6 +36,22 @@ LAYOUTS = {
     "long comments": f"<div>{MENU}</div><div><div>{BODY}</div>{COMMENTS}</div>",
     "long furniture": f"<div class=notice>{OTHER * 5}</div><main>{BODY}</main><footer><p>{OTHER * 9}</footer>",
     "hidden": f"<script>a='<p>{OTHER}'</script><!-- <p>old --><article>{BODY}<p hidden>{OTHER}</article><style>p{{",
+    "linked": f"<div>{MENU}</div><article>{BODY.replace(LINES[3], f'{FIRST} <a href=/report>{OTHERS}</a>')}</article>",
+    "subtitle": f"<header><h1>Site</h1></header><article><header><h2>{LINES[0]}</h2></header>{PARAGRAPHS}</article>",
+    "article in a sidebar": f"<div>{MENU}</div><div class=sidebar>{BODY}</div><div class=content>{MENU}</div>",
+}
+LAYOUTS |= {
+    f"untitled {name}": f"<nav>{MENU}</nav><article class='post {name}'><p>{LINES[0]}{PARAGRAPHS}</article>{OTHER}"
+    for name in ("category-legal", "tag-social-media", "comments-open")
+}
+LAYOUTS |= {
+    f"section on {name}": f"<article><h1>{LINES[0]}</h1><p>{LINES[1]}<section id={name}>{REST}</section></article>"
+    for name in ("discussion", "related-work")
+}
+LAYOUTS |= {
+    f"{tag} {place}": f"<article>{BODY.replace(before, f'{before}<{tag}>{OTHER}</{tag.split()[0]}>')}</article>"
+    for tag in ("span class=ad", "ins class=ad", "x-thread class=comments", "ad-slot")
+    for place, before in (("between paragraphs", "Yes.</p>"), ("in a sentence", f"{FIRST} "))
 }
 
 
@@ -44,13 +65,66 @@ def test_text_is_decoded_and_spaced():
     assert main_text(page, starter_tree()) == "a&bé<i> cd 1 < 2 e and more\nx"
 
 
-def test_held_out_accuracy_of_a_tree_trained_on_a_table(spark):
-    tree = train(spark.createDataFrame([*starter_pages(300, seed=1), (None, "x")], "html string, text string"))
+def accuracy(pages, tree):
+    """Precision and recall, by words."""
     shared = found = wanted = 0
-    for html, text in starter_pages(150, seed=2):
-        actual, expected = set(main_text(html, tree).split()), set(text.split())
-        shared, found, wanted = shared + len(actual & expected), found + len(actual), wanted + len(expected)
-    assert shared / found > 0.98 and shared / wanted > 0.98
+    for html, text in pages:
+        actual, expected = set(main_text(html, tree).split("\n")), set(text.split("\n"))
+        counts = [sum(len(line.split()) for line in lines) for lines in (actual & expected, actual, expected)]
+        shared, found, wanted = shared + counts[0], found + counts[1], wanted + counts[2]
+    return shared / found, shared / wanted
+
+
+def other_pages(layout, names):
+    """Pages in layouts that were written apart from the starter table, whose elements get class names at random."""
+    random = Random(5)
+
+    def box(*parts, tag="div"):
+        return f"<{tag} class='{random.choice(names)}'>{''.join(parts)}</{tag}>"
+
+    def text(fewest, most):
+        return prose(random, random.randint(fewest, most))
+
+    def link(most):
+        return f"<a href=/x>{text(1, most)}</a>"
+
+    for _ in range(70):
+        title, *lines = text(3, 10), *(text(15, 120) for _ in range(random.randint(3, 9)))
+        story = f"<h1>{title}</h1>" + "".join(f"<p>{line}" for line in lines)
+        top = box(box(link(2)), box(" / ".join(link(2) for _ in range(6))), box(text(10, 30), link(2)))
+        teasers = box(*(box(f"<h4>{link(9)}</h4><p>{text(8, 25)}") for _ in range(random.randint(2, 6))))
+        thread = box(*(f"<li><b>{text(1, 3)}</b><p>{text(5, 60)}</p>{link(1)}" for _ in range(5)), tag="ol")
+        replies = "".join(f"<tr><td>{link(2)}<br>{text(2, 3)}<td>{text(5, 70)}" for _ in range(random.randint(1, 8)))
+        end = box(box(text(5, 20)), f"<p>{link(2)} {link(2)}")
+        layouts = (
+            f"<body>{top}{box(box(story), teasers)}{thread}{end}",
+            f"<table><tr><td>{top}<tr><td>{teasers}{box(story, tag='td')}<tr><td>{thread}{end}</table>",
+            box(top, box(teasers, box(box(story, tag="section"), thread)), end),
+            f"<center>{top}</center><dl><dt>{link(3)}<dd>{text(10, 30)}</dl>{box(box(box(story)), end)}{teasers}",
+            box(box(story, f"<hr><div>{link(1)} {link(1)}</div>"), f"<table>{replies}</table>", top, end),
+            f"{top}<details><summary>{text(1, 3)}</summary>{text(20, 50)}</details>{box(story, teasers)}{thread}",
+        )
+        yield layouts[layout], "\n".join([title, *lines])
+
+
+def test_held_out_accuracy_of_a_tree_trained_on_a_table(spark):
+    tree = train(spark.createDataFrame([*starter_pages(2000, seed=1), (None, "x")], "html string, text string"))
+    assert min(accuracy(starter_pages(1000, seed=2), tree)) > 0.98
+
+
+@pytest.mark.parametrize("names", [["x"], ["x", "content", "widget", "sidebar", "post"]], ids=["none", "wrong"])
+def test_other_layouts_need_no_true_names(names):
+    pages = (page for layout in range(6) for page in other_pages(layout, names))
+    assert min(accuracy(pages, starter_tree())) > 0.95
+
+
+@pytest.mark.parametrize("left_out", ["^(words|link_density|previous_|next_)", "words|link_density|short_lines"])
+def test_the_tree_is_worse_without_words_and_links(left_out):
+    (features, labels), (tests, expected) = (labelled_blocks(starter_pages(1000, seed)) for seed in (1, 2))
+    is_kept = np.array([not re.search(left_out, name) for name in Features._fields])
+    trees = fit(features, labels, 16, 8), fit(features * is_kept, labels, 16, 8)
+    errors, more_errors = (sum(predict(tree, row) != label for row, label in zip(tests, expected)) for tree in trees)
+    assert more_errors > 1.1 * errors
 
 
 def test_articles_of_the_page_table(spark, data_dir):
