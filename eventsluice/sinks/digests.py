@@ -11,41 +11,54 @@ from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.keyed import KeyedTable
 from eventsluice.sources.folders import list_folders, read_listed
 
+_FILE = ["folder_date", "file_name", "landed_at"]
+
 
 class DigestIndex:
-    """The digest and date of every stored record, in ``<store>/_digests``, and the names of the files read so far.
+    """The digest of every stored record, in ``<store>/_digests``, and the files that have been read for that so far.
 
-    It catches up with whatever has written to the store, so no job has to know of it. One process may use it at a time.
+    It catches up with whatever has happened to the store, so no other job has to know of it. A date's digests belong to
+    a *generation*. New files add to it; once a file has gone, the date's other files begin a new one and the old one is
+    ignored. One process may use the index at a time. It can be removed at any other time, and is then built anew.
     """
 
     def __init__(self, store: DatedDataSet, n_buckets: int | None = None):
         spark, path = store.spark, store.folder.path("_digests")
         self._store = store
-        columns, keys = "digest binary, folder_date date", ["digest", "folder_date"]
-        self.table = BucketedTable(spark, f"{path}/records", columns, keys, {}, n_buckets)
-        columns, keys = "folder_date date, file_name string, landed_at timestamp_ntz", ["folder_date", "file_name"]
-        self._files = KeyedTable(spark, f"{path}/files", columns, keys, {"landed_at": F.max})
+        columns = "digest binary, generation long"
+        self.table = BucketedTable(spark, f"{path}/records", columns, ["digest", "generation"], {}, n_buckets)
+        columns = "folder_date date, file_name string, landed_at timestamp_ntz, generation long"
+        self._files = KeyedTable(spark, f"{path}/files", columns, _FILE, {"generation": F.max})
 
     def unseen(self, landed: DataFrame) -> DataFrame:
         """The distinct records of ``landed`` that the store doesn't hold, after their earliest ``landed_at``.
 
-        Of the store, only files that are new since the last call are read. A date without any file left counts as
-        expired. Compute the result inside ``table.aligned()``: then ``landed`` is shuffled once, and the index never.
+        Compute the result inside ``table.aligned()``: then ``landed`` is shuffled once, and the index never.
         """
-        self._store.finish_pending()
-        with cached(list_folders(self._store.spark, self._store.root)) as listed:
-            self._add(listed.join(self._files.scan(), ["folder_date", "file_name", "landed_at"], "left_anti"))
-            dates = [day for (day,) in listed.select("folder_date").distinct().collect()]
-        held = self.table.scan().where(F.col("folder_date").isin(dates))
+        is_current = F.col("generation").isin(self._catch_up())
         offered = landed.groupBy(record_digest(RECORD_FIELDS).alias("digest"))
         offered = offered.agg(F.min(F.struct("landed_at", *RECORD_FIELDS)).alias("delivery"))
-        return offered.join(held.hint("merge"), "digest", "left_anti").select("delivery.*")
-
-    def _add(self, files: DataFrame) -> None:
-        """A stop between the two writes makes the next call read the same files again, which changes no answer."""
-        with cached(files):
-            if not files.isEmpty():
-                digests = read_listed(files).select("file_id", record_digest(RECORD_FIELDS).alias("digest"))
-                digests = digests.join(files.select("file_id", "folder_date"), "file_id").drop("file_id")
-                self.table.upsert(digests.distinct(), self.table.next_version())
-                self._files.upsert(files, self._files.next_version())
+        held = self.table.scan().where(is_current).hint("merge")
+        return offered.join(held, "digest", "left_anti").select("delivery.*")
+
+    def _catch_up(self) -> list[int]:
+        """Read the files that their date's generation lacks, and return the current generation of each date.
+
+        A stop between the two writes makes the next call read the same files again, which changes no answer.
+        """
+        self._store.finish_pending()
+        version, known = self.table.next_version(), self._files.scan()
+        latest = known.groupBy("folder_date").agg(F.max("generation").alias("generation"))
+        known = known.join(latest, "generation", "left_semi").withColumnRenamed("generation", "read_into")
+        renewed = F.lit(version << 32).cast("long") + F.unix_date("folder_date")
+        generation = F.coalesce(F.when(F.count("path") == F.count("*"), F.max("read_into")), renewed)
+        with cached(list_folders(self._store.spark, self._store.root).join(known, _FILE, "full")) as files:
+            dates = files.groupBy("folder_date").agg(generation.alias("generation"))
+            is_due = F.isnotnull("path") & ~F.col("generation").eqNullSafe(F.col("read_into"))
+            current = [row.generation for row in dates.collect()]
+            with cached(files.join(dates, "folder_date").where(is_due)) as due:
+                if not due.isEmpty():
+                    digests = read_listed(due).select("file_id", record_digest(RECORD_FIELDS).alias("digest"))
+                    self.table.upsert(digests.join(due, "file_id").select("digest", "generation").distinct(), version)
+                    self._files.upsert(due, self._files.next_version())
+        return current

@@ -62,6 +62,8 @@ def test_the_index_reads_each_file_once_and_follows_the_store(spark, site, monke
     assert (merge(), read) == (0, [2, 1])
     site.store_files("*compacted*")[0].unlink()
     assert (merge(), merge()) == (1, 0)
+    site.store_files("1")[0].unlink()
+    assert (merge(), merge()) == (1, 0)
     assert_same_rows(site.stored().select("rid"), "ab")
 
 
