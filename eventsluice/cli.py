@@ -70,7 +70,7 @@ def _run_stream(
         if args.dates:
             start(options).awaitTermination()
         elif job:
-            RollingWatch(job(options), args.input_root, start).run(args.recent_days, args.sweep_seconds)
+            RollingWatch(job(options), start).run(args.recent_days, args.sweep_seconds)
         else:
             run_on_recent_dates(start, options, args.recent_days)
 

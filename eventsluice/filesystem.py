@@ -66,6 +66,14 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._fs.getFileStatus(self._hadoop_path(name)).isDirectory()
 
+    def last_change(self, name: str) -> int | None:
+        """When a folder last gained or lost an entry, in epoch milliseconds; None on object stores, which can't say."""
+        if not self.exists(name):
+            return None
+        path = self._hadoop_path(name)
+        has_real_folders = self._fs.resolvePath(path).toUri().getScheme() in ("file", "hdfs")
+        return self._fs.getFileStatus(path).getModificationTime() if has_real_folders else None
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted names of the files and folders that match a Hadoop glob pattern."""
         found = self._fs.globStatus(self._new_path(f"{literal_glob(self.root)}/{pattern}"))

@@ -55,7 +55,7 @@ class Progress:
         return self._next_batch(day, "offsets") > 0
 
     def is_by_date(self) -> bool:
-        return self.folder.exists("turns")
+        return self.folder.exists("dates")
 
     def n_committed(self) -> int:
         """All triggers below this number are done for good; the one of this number may be handled again."""
@@ -67,6 +67,11 @@ class Progress:
         turn = self._last_turn()
         return turn if self._next_batch(turn.day, "offsets") > self._next_batch(turn.day, "commits") else None
 
+    def check_turn(self, day: date | None) -> None:
+        """Fail unless it may be this checkpoint's turn."""
+        if (turn := self.unfinished_turn()) and turn.day != day:
+            raise RuntimeError(f"{self.checkpoint(turn.day)} must finish its last trigger first")
+
     def trigger_number(self, day: date | None, batch: int) -> int:
         """The number of a checkpoint's batch, which is the same when it is replayed. It may begin a turn."""
         own = self._own_turn
@@ -74,8 +79,7 @@ class Progress:
             return own.trigger(batch)
         turn = self._last_turn()
         if turn.day != day:
-            if self.unfinished_turn():
-                raise RuntimeError(f"{self.checkpoint(turn.day)} must finish its last trigger first")
+            self.check_turn(day)
             turn = Turn(day, self.n_committed(), batch)
             self.folder.write_text(f"turns/{turn.first_trigger}", json.dumps([day.isoformat(), batch]))
         self._own_turn = turn

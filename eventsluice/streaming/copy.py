@@ -24,7 +24,7 @@ def start_mirror_job(
     schema: str = ENVELOPE_SCHEMA,
 ) -> StreamingQuery:
     """Deliver the records of every file that lands in ``<input_root>/<date>/<suffix>`` once, under the same date."""
-    job = StreamJob(spark, "mirror", output_root, options, reads=f"{input_root}/{suffix}")
+    job = StreamJob(spark, "mirror", output_root, options, input_root, suffix)
     output = DatedDataSet(spark, output_root, schema)
 
     def handle(rows: DataFrame, trigger: int) -> None:
@@ -49,7 +49,7 @@ def start_transform_job(
     The transformation must keep ``landed_at``, which decides the batch that a row is stamped with. Any other column
     that ``output_schema`` lacks is dropped.
     """
-    job = StreamJob(spark, "transform", output_root, options, reads=f"{input_root}/{suffix}")
+    job = StreamJob(spark, "transform", output_root, options, input_root, suffix)
     output = DatedDataSet(spark, output_root, output_schema)
 
     def handle(rows: DataFrame, trigger: int) -> None:

@@ -28,7 +28,7 @@ def guarded_dedup_job(
     options: StreamOptions = StreamOptions(),
 ) -> StreamJob:
     """The job that :func:`start_guarded_dedup_job` runs for the same arguments."""
-    return StreamJob(spark, "guarded-dedup", output_root, options, reads=f"{input_root}/{staging_suffix}")
+    return StreamJob(spark, "guarded-dedup", output_root, options, input_root, staging_suffix)
 
 
 def start_guarded_dedup_job(

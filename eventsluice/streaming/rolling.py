@@ -3,7 +3,8 @@
 Spark lists all that a stream watches in every trigger, and remembers the name of every file that it has read. A job
 that follows only the current date's folder, and hands over to a new checkpoint at midnight, therefore lists and holds
 one day's files however long it has run. The checkpoint of a closed date stays on disk. *Sweeping* a date runs that
-checkpoint once more, so Spark's own log tells which files were missed, and each is taken in exactly once.
+checkpoint once more, so Spark's own log tells which files were missed, and each is taken in exactly once. Where
+folders tell when they last changed, a sweep doesn't even list those that haven't.
 """
 
 import time
@@ -19,6 +20,8 @@ from eventsluice.sources.folders import date_range, folder_pattern
 from eventsluice.streaming.runner import Frontier, StreamJob, StreamOptions
 
 _POLL_SECONDS = 0.1
+# A folder's time may be too coarse to show a second change this soon after one.
+_SETTLING_TIME = timedelta(minutes=1)
 
 
 class RollingWatch:
@@ -28,9 +31,9 @@ class RollingWatch:
     sweep take turns; they must not run at the same time.
     """
 
-    def __init__(self, job: StreamJob, input_root: str, start: Callable[[StreamOptions], StreamingQuery]):
+    def __init__(self, job: StreamJob, start: Callable[[StreamOptions], StreamingQuery]):
         self.job = job
-        self._input, self._start = Folder(job.spark, input_root), start
+        self._input, self._start = Folder(job.spark, job.reads), start
         self._opened = Frontier(job.progress.folder, "opened")
 
     def open_date(self) -> date:
@@ -56,26 +59,32 @@ class RollingWatch:
         self._finish_last_trigger()
         open_date = self.open_date()
         for day in (day for day in self._with_folders(dates) if day < open_date):
-            self.job.progress.close(day)
-            self._drain(day)
+            changed = self._input.last_change(f"{day}/{self.job.suffix}")
+            if not self.job.progress.folder.exists(marker := f"swept/{day}/{changed}"):
+                is_settled = changed and clock.from_epoch_millis(changed) < clock.utc_now() - _SETTLING_TIME
+                self.job.progress.close(day)
+                self._drain(day)
+                if is_settled:
+                    self.job.progress.folder.mark(marker)
 
     def run(self, recent_days: int = 3, sweep_seconds: float = clock.HOUR / 4) -> None:
         """Run until the stream is stopped. A drain ends after one sweep.
 
-        The last ``recent_days`` closed dates are swept every ``sweep_seconds``, and all of them after each midnight.
+        The last ``recent_days`` closed dates are swept every ``sweep_seconds``, and all of them once a day.
         """
         if self.job.options.drain:
             self.follow().awaitTermination()
             self.sweep()
             return
+        all_swept_on = None
         while True:
             query, day = self.follow(), self.open_date()
             until_midnight = datetime.combine(day + timedelta(days=1), datetime.min.time()) - self.job.options.now()
             if query.awaitTermination(max(min(sweep_seconds, until_midnight.total_seconds()), _POLL_SECONDS)):
                 return
             self._stop_between_triggers(query)
-            is_same_day = self.job.options.now().date() <= day
-            self.sweep(date_range(day - timedelta(days=recent_days), day) if is_same_day else None)
+            self.sweep(date_range(day - timedelta(days=recent_days), day) if all_swept_on == day else None)
+            all_swept_on = day
 
     def _stop_between_triggers(self, query: StreamingQuery) -> None:
         """A trigger that is still running after a whole interval is cut short, and replayed before anything else."""
@@ -89,7 +98,10 @@ class RollingWatch:
             self._drain(turn.day)
 
     def _drain(self, day: date | None) -> None:
-        self._start(replace(self.job.options, drain=True, own_date=day)).awaitTermination()
+        query = self._start(replace(self.job.options, drain=True, own_date=day))
+        query.awaitTermination()
+        if query.status["isDataAvailable"]:
+            raise InterruptedError(f"{query.name} was stopped before it had taken in {day}")
 
     def _with_folders(self, dates: Iterable[date] | None) -> list[date]:
         return [date.fromisoformat(name) for name in self._input.glob(folder_pattern(dates))]

@@ -109,11 +109,23 @@ class Frontier:
 
 
 class StreamJob:
-    """One job's identity and progress. ``reads`` tells apart jobs of the same name that share an output."""
+    """One job's identity and progress.
 
-    def __init__(self, spark: SparkSession, name: str, output_root: str, options: StreamOptions, reads: str = ""):
+    The root that it ``reads``, and the ``suffix`` below each date there, tell it from namesakes with the same output.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        output_root: str,
+        options: StreamOptions,
+        reads: str = "",
+        suffix: str = "",
+    ):
         if reads:
-            name += "-" + hashlib.sha256(Folder(spark, reads).root.encode()).hexdigest()[:12]
+            name += "-" + hashlib.sha256(Folder(spark, f"{reads}/{suffix}").root.encode()).hexdigest()[:12]
+        self.reads, self.suffix = reads, suffix
         self.spark = spark
         self.options = options
         self.progress = Progress(spark, options.checkpoint or f"{output_root}/_checkpoints/{name}")
@@ -140,6 +152,8 @@ class StreamJob:
         if not suffix.strip("/") and Folder(self.spark, root).root == Folder(self.spark, self._output_root).root:
             raise ValueError(f"A job that watches the dated folders of {root} can't write to them as well")
         options, day = self.options, self.options.own_date
+        if day:
+            self.progress.check_turn(day)
         landed = watch(
             self.spark,
             root,

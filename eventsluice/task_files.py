@@ -42,13 +42,13 @@ class TaskFolder:
     def walk(self, name: str, share: int = 0, n_shares: int = 1) -> Iterator[str]:
         """One share of the files below a folder. Where there are enough folders, only that share of them is listed."""
         entries = self._fs.get_file_info(fs.FileSelector(self._path(name), allow_not_found=True))
-        has_few_folders = sum(not entry.is_file for entry in entries) < n_shares
+        folders = {entry.base_name for entry in entries if entry.type == fs.FileType.Directory}
         for entry in entries:
-            child = f"{name}/{entry.base_name}"
-            if not entry.is_file and has_few_folders:
+            child, is_folder = f"{name}/{entry.base_name}", entry.base_name in folders
+            if is_folder and len(folders) < n_shares:
                 yield from self.walk(child, share, n_shares)
             elif crc32(child.encode()) % n_shares == share:
-                yield from [child] if entry.is_file else self.walk(child)
+                yield from self.walk(child) if is_folder else [child]
 
     def move_all(self, moves: Mapping[str, str]) -> None:
         for name in set(map(dirname, moves.values())):
