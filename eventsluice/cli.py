@@ -77,15 +77,15 @@ def _run_stream(
 
 def _dedup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the staging folders and append each batch's distinct records to the store."""
-    where = spark, args.input_root, args.output_root, args.staging_suffix
-    if not args.set_damaged_aside:
-        start = partial(dedup.start_dedup_job, *where, schema=_schema(spark, args), catch_up_at=args.catch_up_at)
-        _run_stream(spark, args, start, partial(dedup.dedup_job, *where))
-    elif args.schema or args.catch_up_at:
-        raise SystemExit("--set-damaged-aside can't be combined with --schema or --merge-backlog")
-    else:
-        start = partial(damaged.start_guarded_dedup_job, *where)
-        _run_stream(spark, args, start, partial(damaged.guarded_dedup_job, *where))
+    _run_dedup(spark, args, args.output_root, schema=_schema(spark, args), catch_up_at=args.catch_up_at)
+
+
+def _run_dedup(spark: SparkSession, args: argparse.Namespace, store_root: str, **more) -> None:
+    start, job = dedup.start_dedup_job, dedup.dedup_job
+    if args.set_damaged_aside:
+        start, job = damaged.start_guarded_dedup_job, damaged.guarded_dedup_job
+    where = spark, args.input_root, store_root, args.staging_suffix
+    _run_stream(spark, args, partial(start, *where, **more), partial(job, *where))
 
 
 def _dedup_across(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -111,9 +111,7 @@ def _parse(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dedup_and_parse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run both stages in one stream."""
-    where = spark, args.input_root, args.store_root
-    start = partial(parse.start_dedup_and_parse_job, *where, args.output_root, args.quarantine, args.staging_suffix)
-    _run_stream(spark, args, start, partial(dedup.dedup_job, *where, args.staging_suffix))
+    _run_dedup(spark, args, args.store_root, next_stage=parse.parse_stage(args.output_root, args.quarantine))
 
 
 def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -205,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     def shared() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    stream, staging, quarantine, days, schema, shown = (shared() for _ in range(6))
+    stream, staging, quarantine, days, schema, guard, shown = (shared() for _ in range(7))
     stream.add_argument("--interval", type=int, default=BATCH_SECONDS, help="seconds per batch (default %(default)s)")
     stream.add_argument("--drain", action="store_true", help="take in what has landed, then end")
     stream.add_argument("--dates", help="watch the folders that match this glob, such as '2024-03-*', all at once")
@@ -232,6 +230,7 @@ def _parser() -> argparse.ArgumentParser:
     staging.add_argument("--staging-suffix", default=dedup.STAGING, help="folder below each date (default %(default)s)")
     quarantine.add_argument("--quarantine", help="root for rejected records (default <output_root>/quarantine)")
     schema.add_argument("--schema", help="an Avro schema file, for records other than the envelope")
+    guard.add_argument("--set-damaged-aside", action="store_true", help="keep files that can't be read apart")
     shown.add_argument("--rows", type=int, default=30, help="how many rows to show (default %(default)s)")
     days.add_argument("--first", type=date.fromisoformat, required=True, help="first date, yyyy-mm-dd")
     days.add_argument("--last", type=date.fromisoformat, required=True, help="last date, included")
@@ -246,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(path)
         return command
 
-    command = job("dedup", _dedup, "input_root output_root", stream, staging, schema)
+    command = job("dedup", _dedup, "input_root output_root", stream, staging, schema, guard)
     command.add_argument(
         "--merge-backlog",
         dest="catch_up_at",
@@ -254,7 +253,6 @@ def _parser() -> argparse.ArgumentParser:
         const=utc_now(),
         help="make one batch of what landed during a stop",
     )
-    command.add_argument("--set-damaged-aside", action="store_true", help="keep cut-off and corrupt files apart")
     command = job("dedup-across", _dedup_across, "input_root output_root", stream, staging)
     scope = command.add_mutually_exclusive_group()
     scope.add_argument("--horizon", type=int, default=HOUR, help="seconds to remember a record (default %(default)s)")
@@ -264,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument(
         "--grace", type=int, default=strict.GRACE_SECONDS, help="seconds a strict batch waits (default %(default)s)"
     )
-    job("dedup-and-parse", _dedup_and_parse, "input_root store_root output_root", stream, staging, quarantine)
+    job("dedup-and-parse", _dedup_and_parse, "input_root store_root output_root", stream, staging, quarantine, guard)
     command = job("monitor", _monitor, "input_root output_root", stream, staging)
     command.add_argument("--monitor", choices=MONITORS, required=True)
     command.add_argument("--store-root", help="where new-payload-keys learns the known keys (default input_root)")

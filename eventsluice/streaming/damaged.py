@@ -2,6 +2,7 @@
 
 import logging
 from contextlib import ExitStack
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.keyed import KeyedTable
 from eventsluice.sinks.quarantine import FileQuarantine
 from eventsluice.sources.integrity import read_checked
-from eventsluice.streaming.dedup import STAGING, DedupStage
+from eventsluice.streaming.dedup import STAGING, DedupStage, NextStage
 from eventsluice.streaming.runner import StreamJob, StreamOptions
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,10 @@ def start_guarded_dedup_job(
     output_root: str,
     staging_suffix: str = STAGING,
     options: StreamOptions = StreamOptions(),
+    *,
+    schema: str = ENVELOPE_SCHEMA,
+    catch_up_at: datetime | None = None,
+    next_stage: NextStage | None = None,
 ) -> StreamingQuery:
     """Like :func:`~eventsluice.streaming.dedup.start_dedup_job`, but a damaged file contributes no record.
 
@@ -44,14 +49,12 @@ def start_guarded_dedup_job(
     :mod:`eventsluice.sources.integrity` for what counts as damage.
     """
     job = guarded_dedup_job(spark, input_root, output_root, staging_suffix, options)
-    stage = DedupStage(job, DatedDataSet(spark, output_root, ENVELOPE_SCHEMA), None)
+    stage = DedupStage(job, DatedDataSet(spark, output_root, schema), next_stage)
     quarantine, intake, time = _quarantine(spark, output_root), _intake_log(spark, output_root), F.col("batch_time")
 
     def handle(listed: DataFrame, trigger: int) -> None:
         with ExitStack() as caches:
-            files, records = read_checked(
-                listed, input_root, ENVELOPE_SCHEMA, keep=lambda rows: caches.enter_context(cached(rows))
-            )
+            files, records = read_checked(listed, input_root, schema, lambda rows: caches.enter_context(cached(rows)))
             if count := quarantine.keep(files.where(F.isnotnull(REASON)), input_root, job.write_id(trigger)):
                 log.warning("%d damaged files were set aside below %s", count, output_root)
             stage.handle(stage.rows_of(records, time), trigger)
@@ -59,7 +62,8 @@ def start_guarded_dedup_job(
             counted = files.select(time, one.alias("files"), none.alias("records_in"))
             intake.upsert(counted.union(records.select(time, none, one)), trigger)
 
-    return job.start(job.watch_listing(input_root, staging_suffix).withColumn("batch_time", job.batch_time()), handle)
+    listing = job.watch_listing(input_root, staging_suffix)
+    return job.start(listing.withColumn("batch_time", job.batch_time(catch_up_at)), handle)
 
 
 def read_damaged_files(spark: SparkSession, output_root: str) -> DataFrame:

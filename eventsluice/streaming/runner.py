@@ -173,11 +173,6 @@ class StreamJob:
         taken = self.spark.read.schema("file_name string").parquet(literal_glob(self._folder.path(f"inherited/{day}")))
         return landed.join(taken, "file_name", "left_anti").select(*map(column, landed.columns))
 
-    def catch_up_time(self, requested: datetime | None) -> datetime | None:
-        """The latest time up to which this or an earlier start was asked to merge a backlog into one batch."""
-        frontier = Frontier(self._folder, "catch-up")
-        return frontier.advance(requested) if requested else frontier.get()
-
     def is_sweep(self) -> bool:
         """Whether this run takes in files that have reached a closed date."""
         return self.progress.is_closed(self.options.own_date)
@@ -196,8 +191,12 @@ class StreamJob:
             self._folder.write_text(note, max([newest, *batches]).isoformat())
         return [batch for batch in batches if batch <= newest]
 
-    def batch_time(self) -> Column:
-        return clock.batch_time(F.col("landed_at"), self.options.interval_seconds)
+    def batch_time(self, catch_up_at: datetime | None = None) -> Column:
+        """A row's batch. All that landed up to the ``catch_up_at`` of this or an earlier start is in one."""
+        frontier, landed_at = Frontier(self._folder, "catch-up"), F.col("landed_at")
+        if catch_up_at := frontier.advance(catch_up_at) if catch_up_at else frontier.get():
+            landed_at = F.greatest(landed_at, clock.time_literal(catch_up_at))
+        return clock.batch_time(landed_at, self.options.interval_seconds)
 
     def span(self, rows: DataFrame) -> BatchSpan | None:
         """The range of ``batch_time`` in a trigger's rows; None without any."""
