@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +22,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
         starts = run_starts(offsets_of(sizes)[:-1] // SLICE_BYTES)
         for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -1,14 +1,24 @@
 """DataFrame and Column helpers that the operators share."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventsluice.session import Save
+from eventsluice.session import Save, settings, workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+@contextmanager
+def text_workspace(spark: SparkSession, label: str) -> Iterator[Save]:
+    """A workspace in which texts travel to Python a few megabytes at a time, so that neither side buffers more."""
+    with settings(spark, _SMALL_BATCHES), workspace(spark, label) as save:
+        yield save
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))

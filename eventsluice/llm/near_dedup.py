@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventsluice.llm.arrays import list_array, offsets_of, ranges, text_slices
-from eventsluice.llm.columns import look_up, save_with_totals, shuffled, text_key, without_repeated_rows
+from eventsluice.llm.columns import look_up, save_with_totals, shuffled, text_key, text_workspace, without_repeated_rows
 from eventsluice.llm.superminhash import band_keys, shingle_sets, signatures
 from eventsluice.operators.graph import connected_components
-from eventsluice.session import Save, materialize, workspace
+from eventsluice.session import Save, materialize
 
 _TEXT = ["doc_id", "text_key"]
 _MEMBER = [*_TEXT, "n_shingles"]
@@ -98,7 +98,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     schema = "doc_id long, text_key long, n_shingles long, digest binary, buckets array<long>"
-    with workspace(docs.sparkSession, "near-dedup") as save:
+    with text_workspace(docs.sparkSession, "near-dedup") as save:
         sketches = save(texts.mapInArrow(similarity.sketch, schema), "sketches")
         linkable = sketches.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
         firsts = linkable.groupBy("digest").agg(F.min(F.struct(*_MEMBER, "buckets")).alias("first"))

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from eventsluice.filesystem import literal_glob
 from eventsluice.llm.arrays import binary_array, offsets_of, ranges, run_starts, text_slices
-from eventsluice.llm.columns import save_with_totals, unused_name
+from eventsluice.llm.columns import save_with_totals, text_workspace, unused_name
 from eventsluice.llm.tokenizer import SharedTokenizer
-from eventsluice.session import Save, materialize, scratch_folder, workspace
+from eventsluice.session import Save, materialize, scratch_folder
 from eventsluice.sinks.bucketed import read_bucketed, write_bucketed
 
 _FRUITLESS_RESTARTS, _RESTART_BINS = 40, 25
@@ -67,11 +67,12 @@ def pack(pieces: DataFrame, capacity: int, group_size: int = 20_000) -> DataFram
     key, chunk, places = (unused_name(pieces, stem) for stem in ("key", "chunk", "places"))
     numbered = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
     numbered = numbered.withColumn(chunk, _chunk_of(F.col(key)))
-    saved, totals = save_with_totals(numbered, _save_by_chunk, chunk, count=F.count("*"), longest=F.max("length"))
-    if totals["longest"] > capacity:
-        raise ValueError(f"A piece of length {totals['longest']} doesn't fit into {capacity}")
-    lengths = saved.select(F.col(key).alias("key"), F.greatest(F.col("length").cast("long"), F.lit(0)).alias("length"))
-    with workspace(pieces.sparkSession, "packing") as save:
+    length = F.greatest(F.col("length").cast("long"), F.lit(0))
+    with text_workspace(pieces.sparkSession, "packing") as save:
+        saved, totals = save_with_totals(numbered, _save_by_chunk, chunk, count=F.count("*"), longest=F.max("length"))
+        if totals["longest"] > capacity:
+            raise ValueError(f"A piece of length {totals['longest']} doesn't fit into {capacity}")
+        lengths = saved.select(F.col(key).alias("key"), length.alias("length"))
         chunks = _search(lengths, totals["count"], capacity, group_size, save).groupBy(_chunk_of(F.col("key")))
         layout = chunks.agg(F.sort_array(F.collect_list(F.struct("key", "sequence_id", "offset"))))
         layout = materialize(layout.toDF(chunk, places), "layout")
