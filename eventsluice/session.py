@@ -11,6 +11,8 @@ from functools import cache
 from pathlib import Path
 from typing import TypeVar
 
+from py4j.clientserver import ClientServer
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
@@ -32,26 +34,53 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 _overrides: dict[tuple[int, str], dict[object, str | None]] = {}
 # By shared folder: the mark that this run puts into the names of the folders that it makes there.
 _scratch_marks: dict[str, str] = {}
+# By the Python thread that serves it: a thread of the JVM that has called back, and its connection.
+_callbacks: dict[threading.Thread, tuple[JavaObject, JavaObject]] = {}
 _lock = threading.Lock()
 
 
-def build_session(name: str) -> SparkSession:
-    """A session for running the jobs. Master, memory and the rest come from ``spark-submit``."""
+def build_session(name: str, endless: bool = False) -> SparkSession:
+    """A session for running the jobs. Master, memory and the rest come from ``spark-submit``.
+
+    An ``endless`` job does without Avro's fast reader, which never frees what it has prepared for a file.
+    """
     builder = (
         SparkSession.builder.appName(name)
         .config("spark.ui.enabled", "false")
         # Noting the Python line behind every expression triples the time it takes to build a trigger's plans.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
-    return tune_for_small_files(builder.getOrCreate())
+    if endless:
+        # Through the environment, so that it adds to the executors' Java options instead of replacing them.
+        builder = builder.config("spark.executorEnv.JDK_JAVA_OPTIONS", "-Dorg.apache.avro.fastread=false")
+    spark = builder.getOrCreate()
+    if endless:
+        # Under a local master the files are read in this JVM, which is running already.
+        getattr(spark._jvm, "org.apache.avro.generic.GenericData").get().setFastReaderEnabled(False)
+    return tune_for_small_files(spark)
 
 
 def tune_for_small_files(spark: SparkSession) -> SparkSession:
-    """List files with one task per core. Spark's default of one task per file dominates a batch of small files."""
+    """List files with one task per core instead of one per file, and don't cache listings that nobody reads again."""
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.hive.filesourcePartitionFileCacheSize", 0)
     return spark
 
 
+def close_ended_callbacks(spark: SparkSession) -> None:
+    """Call this in a function that Spark calls back, to close the connections of earlier callers that have ended.
+
+    Every run of a stream calls back from a new thread, whose socket and Python thread would otherwise stay for good.
+    """
+    gateway, own = spark.sparkContext._gateway, threading.current_thread()
+    with _lock:
+        if own not in _callbacks and isinstance(gateway, ClientServer):
+            for ended in [thread for thread, (caller, _) in _callbacks.items() if not caller.isAlive()]:
+                _callbacks.pop(ended)[1].shutdown()
+            connection = gateway.java_gateway_server.getCallbackClient().getPerThreadConnection()
+            _callbacks[own] = spark._jvm.Thread.currentThread(), connection
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block.

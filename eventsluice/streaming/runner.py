@@ -22,7 +22,7 @@ from eventsluice.functions import clock
 from eventsluice.functions.identity import record_digest
 from eventsluice.functions.names import column
 from eventsluice.schemas import ENVELOPE_SCHEMA
-from eventsluice.session import cached, settings
+from eventsluice.session import cached, close_ended_callbacks, settings
 from eventsluice.sinks.dated import FEW_TARGETS, DataFile, stream_write_id
 from eventsluice.sources.folders import Dates, date_range, watch_folders, watch_listing
 from eventsluice.sources.progress import Progress
@@ -227,6 +227,7 @@ class StreamJob:
             stream = stream.observe(BATCH_METRICS, first.alias("first"), last.alias("last"))
 
         def on_trigger(rows: DataFrame, batch: int) -> None:
+            close_ended_callbacks(self.spark)
             trigger = self.progress.trigger_number(day, batch) if day else batch
             with settings(rows.sparkSession, _TRIGGER_SETTINGS):
                 if not stateful:
