@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.llm.arrays import binary_array, offsets_of, text_slices
-from eventsluice.llm.columns import text_or_empty, with_total_before
+from eventsluice.llm.columns import text_or_empty, text_workspace, with_total_before
 from eventsluice.llm.elias_fano import EliasFano
 from eventsluice.llm.tokenizer import SharedTokenizer
-from eventsluice.session import workspace
 from eventsluice.sources.folders import BINARY_FILE_COLUMNS
 from eventsluice.task_files import AnyFolder, map_files
 
@@ -58,7 +57,7 @@ def write_token_files(
 
     by_id = F.asc_nulls_last("doc_id")
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    with workspace(spark, "token-files") as save:
+    with text_workspace(spark, "token-files") as save:
         shards = rows.repartitionByRange(by_id).sortWithinPartitions(by_id, "text").mapInArrow(encode, "content binary")
         # The text format writes a value's bytes as they are, so one row to a file makes a binary file.
         writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)

@@ -12,16 +12,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from eventsluice.llm.arrays import binary_array, bytes_of
+from eventsluice.llm.arrays import binary_array, bytes_of, run_starts
 
 DEFAULT_FILE = "word_bpe_49k.json"
 
-_MEMORY_BYTES, _PIECES_PER_CALL = 48 << 20, 1024
-# Encoding a piece takes about as long as matching this many remembered ones.
-_MATCHES_PER_ENCODING = 1000
+_MEMORY_BYTES, _PIECES_PER_CALL = 48 << 20, 256
+# Encoding a piece takes about as long as copying this many remembered ones.
+_COPIES_PER_ENCODING = 1000
+# A space and then Latin-1 letters, in UTF-8.
+_PLAIN_WORD = r"\A (?:[A-Za-z]|\xC3[^\x97\xB7])+\z"
 _PROBE = "It's  a\ttest,\n\n isn't it? Né, a.b%c 12 é \u00a0  x. "
 # Punctuation that opens a new piece after a letter. The marks that spell contractions and special tokens aren't here.
 _PUNCTUATION = b'!"#$%&()*,.:;?'
@@ -55,6 +58,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._pieces = self._ids = pa.array([], pa.binary())
         self._last_used, self._calls = np.zeros(0, np.int32), 0
+        # The hashes of the remembered pieces in ascending order, and where each piece lies.
+        self._hashes, self._places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         if self.pieces(pa.array([_PROBE])).ids.tolist() != self._tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError("This tokenizer doesn't encode a text as it encodes its words")
 
@@ -72,25 +77,48 @@ class Encoder:
         return np.insert(pieces.ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        """The ids of distinct pieces, as bytes. The memory is matched against them, so the smaller side is hashed."""
-        if 0 < len(pieces) <= min(len(self._pieces) // _MATCHES_PER_ENCODING, _PIECES_PER_CALL):
+        """The ids of distinct pieces, as bytes. A hash only finds a remembered piece, which is then compared."""
+        if 0 < len(pieces) <= min(len(self._pieces) // _COPIES_PER_ENCODING, _PIECES_PER_CALL):
             return self._encode(pieces)
         if self._pieces.nbytes + self._ids.nbytes > _MEMORY_BYTES:
-            newer = np.argsort(self._last_used, kind="stable")[len(self._last_used) // 2 + 1 :]
-            self._pieces, self._ids = self._pieces.take(newer), self._ids.take(newer)
-            self._last_used = self._last_used[newer]
-        asked_as = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        known, places = np.flatnonzero(asked_as >= 0), np.full(len(pieces), -1)
-        places[asked_as[known]] = known
-        new = np.flatnonzero(places < 0)
-        places[new] = len(self._pieces) + np.arange(len(new))
-        parts = [pieces.take(new[start : start + _PIECES_PER_CALL]) for start in range(0, len(new), _PIECES_PER_CALL)]
-        self._pieces = pa.concat_arrays([self._pieces, *parts])
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode, parts)])
-        self._last_used, self._calls = np.append(self._last_used, np.zeros(len(new), np.int32)), self._calls + 1
+            self._forget_older_half()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces.to_numpy(False)), np.uint64, len(pieces))
+        order, places = np.argsort(hashes), np.full(len(pieces), -1)
+        if len(self._pieces):
+            nearest = self._places[np.searchsorted(self._hashes[:-1], hashes[order])]
+            places[order] = np.where(pc.equal(self._pieces.take(nearest), pieces.take(order)), nearest, -1)
+        if len(new := order[places[order] < 0]):
+            places[new] = self._remember(pieces.take(new), hashes[new])
+        self._calls += 1
         self._last_used[places] = self._calls
         return self._ids.take(places)
 
+    def _remember(self, pieces: pa.Array, ascending_hashes: np.ndarray) -> np.ndarray:
+        is_plain = pc.match_substring_regex(pieces, _PLAIN_WORD).to_numpy(False)
+        words, others = pieces.filter(is_plain), pieces.filter(~is_plain)
+        places = len(self._pieces) + np.where(is_plain, np.cumsum(is_plain), len(words) + np.cumsum(~is_plain)) - 1
+        ids = *map(self._encode_words, _in_calls(words)), *map(self._encode, _in_calls(others))
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, words, others]), pa.concat_arrays([self._ids, *ids])
+        self._last_used = np.append(self._last_used, np.zeros(len(pieces), np.int32))
+        at = np.searchsorted(self._hashes, ascending_hashes)
+        self._hashes, self._places = np.insert(self._hashes, at, ascending_hashes), np.insert(self._places, at, places)
+        return places
+
+    def _forget_older_half(self) -> None:
+        newer = np.argsort(self._last_used, kind="stable")[len(self._last_used) // 2 + 1 :]
+        renumbered = np.full(len(self._last_used), -1, np.int32)
+        renumbered[newer] = np.arange(len(newer))
+        self._pieces, self._ids = self._pieces.take(newer), self._ids.take(newer)
+        self._last_used, places = self._last_used[newer], renumbered[self._places]
+        self._hashes, self._places = self._hashes[places >= 0], places[places >= 0]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """As one text, which takes half the time, if the tokenizer then tells exactly these words apart."""
+        text = bytes_of(words)[0].tobytes().decode(errors="replace")
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        ids, starts = np.array(encoding.ids, "<u4"), run_starts(np.array(encoding.word_ids))
+        return binary_array(ids, np.append(starts, len(ids))) if len(starts) == len(words) else self._encode(words)
+
     def _encode(self, pieces: pa.Array) -> pa.Array:
         texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -119,6 +147,10 @@ class SharedTokenizer:
         return local["encoder"]
 
 
+def _in_calls(pieces: pa.Array) -> list[pa.Array]:
+    return [pieces.slice(start, _PIECES_PER_CALL) for start in range(0, len(pieces), _PIECES_PER_CALL)]
+
+
 def _cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """The edges of the texts, ASCII white space after any other character, and punctuation after a Latin-1 letter."""
     is_cut = np.zeros(len(data) + 1, bool)
