@@ -305,7 +305,8 @@ def test_a_repeated_merge_writes_no_rows(spark, tmp_path):
     events, records = store.EventTable(spark, str(tmp_path)), landed(spark, [record(tsl=1), record(rid="b")])
     events.merge(records)
     events.merge(records)
-    assert spark.read.parquet(*map(str, tmp_path.glob("*1-changes-*"))).count() == 0
+    [second_merge] = tmp_path.glob("*1-changes-*")
+    assert spark.read.schema("digest binary").parquet(str(second_merge)).count() == 0
 
 
 def test_the_number_of_rules_is_bounded_by_the_caller(spark):
