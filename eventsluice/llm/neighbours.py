@@ -7,15 +7,16 @@ smallest number that finds enough of their true neighbours. Vectors with little
 recall.
 """
 
+import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.llm.arrays import flat, list_array, offsets_of, ranges, run_starts
 from eventsluice.llm.learned_partitions import Router, fit_router
 from eventsluice.session import materialize
@@ -84,6 +85,13 @@ class Index:
         n_true, n_found = truth.agg(F.count("*"), F.count("found")).first()
         return n_found / n_true if n_true else 1.0
 
+    def write(self, path: str) -> None:
+        """Keep the index beyond the application, in a new folder; see ``read_index``."""
+        folder = Folder(self.rows.sparkSession, path)
+        self.rows.write.parquet(folder.path("rows"))
+        description = {"router": self.router, "n_probes": self.n_probes, "options": asdict(self.options)}
+        folder.write_text("index.json", json.dumps(description, default=np.ndarray.tolist))
+
     def _grid(self, visits: DataFrame) -> DataFrame:
         """Into how many blocks the vectors and the queries of each visited part are dealt."""
         is_row = F.col("is_row")
@@ -112,6 +120,15 @@ def build_index(vectors: DataFrame, options: IndexOptions = IndexOptions()) -> I
     return Index(rows, router, n_probes, options)
 
 
+def read_index(spark: SparkSession, path: str) -> Index:
+    folder = Folder(spark, path)
+    description = json.loads(folder.read_text("index.json"))
+    centre, scale, weights = description["router"]
+    router = Router(np.array(centre), scale, np.array(weights, np.float32))
+    rows = spark.read.parquet(literal_glob(folder.path("rows")))
+    return Index(rows, router, description["n_probes"], IndexOptions(**description["options"]))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     # Spark orders NaN above infinity, and can't say that an array lacks a value if it holds a null.
     lowest, highest, infinity = F.array_min("embedding"), F.array_max("embedding"), float("inf")
@@ -137,6 +154,7 @@ def _probes_needed(
     rows: DataFrame, router: Router, tests: pa.Table, training: np.ndarray, options: IndexOptions
 ) -> int:
     """The fewest parts that hold enough of the test vectors' neighbours, and more than ``k`` vectors for any query."""
+    # Copied, since a slice would take the whole sample along to every task.
     tests, k = tests.take(np.arange(tests.num_rows)), options.k
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventsluice.llm import queries
 from eventsluice.llm.learned_partitions import balanced_parts, neighbour_graph
-from eventsluice.llm.neighbours import IndexOptions, build_index
+from eventsluice.llm.neighbours import IndexOptions, build_index, read_index
 from tests.support import assert_same_rows, bag
 
 
@@ -65,6 +65,13 @@ def test_visiting_all_parts_is_exact_with_a_hot_vector_and_small_blocks(spark):
     assert_same_rows(index.search(table(spark, asking)), one_block.search(table(spark, asking)))
 
 
+def test_an_index_that_is_read_back_finds_the_same(spark, tmp_path):
+    vectors = table(spark, list(enumerate(clustered(200).tolist())))
+    index = build_index(vectors, IndexOptions(k=3))
+    index.write(str(tmp_path))
+    assert_same_rows(read_index(spark, str(tmp_path)).search(vectors), index.search(vectors))
+
+
 def test_odd_rows(spark):
     vectors = [[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0], [1.0, 0.0], [2.0], [5.0], [1.0, 2.0, 3.0], [3e38, 1.0]]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
