@@ -1,13 +1,14 @@
 """Suffix arrays by induced sorting (SA-IS; Nong, Zhang and Chan, 2009) and permuted common prefixes, in NumPy.
 
 The induction scans place one suffix after another. Here each step takes all suffixes up to the first slot that is still
-waiting for its own, which gives the same order with a few thousand array operations for a million symbols.
+waiting for its own, which gives the same order with a few thousand array operations for a million symbols. Where steps
+get too short for that to pay, a plain loop takes over for a while.
 """
 
 import numpy as np
 
 _WAITING = -1
-_LONGEST_STEP = 1 << 15
+_LONGEST_STEP, _SHORT_STEP, _LOOP_SLOTS = 1 << 15, 96, 384
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -121,11 +122,27 @@ def _scan(slots: np.ndarray, heads: np.ndarray, symbol_before: np.ndarray) -> No
         inducing = (symbols >= 0).nonzero()[0]
         if len(inducing):
             _append(slots, heads, symbols.take(inducing), ready.take(inducing) - 1)
+        if len(ready) < _SHORT_STEP:
+            _scan_one_by_one(*map(memoryview, (slots, heads, symbol_before)), position)
+            position += _LOOP_SLOTS
+
+
+def _scan_one_by_one(slots: memoryview, heads: memoryview, symbol_before: memoryview, position: int) -> None:
+    for suffix in slots[position : position + _LOOP_SLOTS]:
+        if (symbol := symbol_before[suffix]) >= 0:
+            head = heads[symbol]
+            slots[head], heads[symbol] = suffix - 1, head + 1
 
 
 def _append(slots: np.ndarray, heads: np.ndarray, symbols: np.ndarray, suffixes: np.ndarray) -> None:
     """Put suffixes, in their order, at the heads of the buckets of their symbols, and advance the heads."""
     numbers = np.arange(len(symbols))
+    if len(heads) <= 256:
+        counts = np.bincount(symbols, minlength=len(heads))
+        heads += counts
+        order = symbols.astype(np.uint8).argsort(kind="stable")
+        slots[(heads - counts.cumsum()).repeat(counts) + numbers] = suffixes.take(order)
+        return
     keys = symbols.astype(np.int64) << 32 | numbers
     keys.sort()
     symbols = keys >> 32
