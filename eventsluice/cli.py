@@ -62,15 +62,15 @@ def _run_stream(
     spark: SparkSession,
     args: argparse.Namespace,
     start: Callable[[StreamOptions], StreamingQuery],
-    job: Callable[[StreamOptions], StreamJob] | None = None,
+    watch: Callable[[StreamOptions], RollingWatch] | None,
 ) -> None:
-    """Run a stream and record its pace. One whose ``job`` is given gets a checkpoint for each date."""
+    """Run a stream and record its pace. One that has a ``watch`` gets a checkpoint for each date."""
     options = _options(args)
     with pace.recording(spark, args.output_root, args.interval if args.slow_after is None else args.slow_after):
         if args.dates:
             start(options).awaitTermination()
-        elif job:
-            RollingWatch(job(options), start).run(args.recent_days, args.sweep_seconds)
+        elif watch:
+            watch(options).run(args.recent_days, args.sweep_seconds)
         else:
             run_on_recent_dates(start, options, args.recent_days)
 
@@ -85,28 +85,28 @@ def _run_dedup(spark: SparkSession, args: argparse.Namespace, store_root: str, *
     if args.set_damaged_aside:
         start, job = damaged.start_guarded_dedup_job, damaged.guarded_dedup_job
     where = spark, args.input_root, store_root, args.staging_suffix
-    _run_stream(spark, args, partial(start, *where, **more), partial(job, *where))
+    start = partial(start, *where, **more)
+    _run_stream(spark, args, start, lambda options: RollingWatch(job(*where, options), start))
 
 
 def _dedup_across(spark: SparkSession, args: argparse.Namespace) -> None:
     """Like dedup, but also drop copies of what was written within a horizon, or ever."""
-
-    def start(options: StreamOptions) -> StreamingQuery:
-        if args.forever:
-            return dedup.start_global_dedup_job(_intake(spark, args, options), args.output_root, options)
-        return dedup.start_horizon_dedup_job(_intake(spark, args, options), args.output_root, options, args.horizon)
-
-    _run_stream(spark, args, start)
+    job, start = dedup.horizon_dedup_job, partial(dedup.start_horizon_dedup_job, horizon_seconds=args.horizon)
+    if args.forever:
+        job, start = dedup.global_dedup_job, dedup.start_global_dedup_job
+    root = args.output_root
+    _feed(spark, args, partial(job, spark, root), partial(start, output_root=root), stateful=args.forever)
 
 
 def _parse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Watch the store and append parsed events; rejected records go to a quarantine."""
     where = spark, args.input_root, args.output_root
     if args.strict:
-        _run_stream(spark, args, partial(strict.start_strict_parse_job, *where, grace_seconds=args.grace))
+        watch = partial(strict.StrictWatch, *where, grace_seconds=args.grace, recent_days=args.recent_days)
+        _run_stream(spark, args, partial(strict.start_strict_parse_job, *where, grace_seconds=args.grace), watch)
     else:
         start = partial(parse.start_parse_job, *where, args.quarantine)
-        _run_stream(spark, args, start, partial(parse.parse_job, *where))
+        _run_stream(spark, args, start, lambda options: RollingWatch(parse.parse_job(*where, options), start))
 
 
 def _dedup_and_parse(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,11 +119,23 @@ def _monitor(spark: SparkSession, args: argparse.Namespace) -> None:
     monitor = MONITORS[args.monitor](spark, args.output_root)
     if isinstance(monitor, monitors.NewPayloadKeys) and monitor.is_new():
         monitor.learn(read_folders(spark, args.store_root or args.input_root))
-    _run_stream(spark, args, lambda options: monitor.start(_intake(spark, args, options), options))
+    _feed(spark, args, monitor.job, monitor.start, monitor.stateful)
 
 
-def _intake(spark: SparkSession, args: argparse.Namespace, options: StreamOptions) -> DataFrame:
-    return StreamJob(spark, "intake", args.output_root, options).watch(args.input_root, args.staging_suffix)
+def _feed(
+    spark: SparkSession,
+    args: argparse.Namespace,
+    job: Callable[[StreamOptions], StreamJob],
+    start_on: Callable[..., StreamingQuery],
+    stateful: bool,
+) -> None:
+    """Run a job that takes a stream of landed records on the staging folders."""
+    where = args.input_root, args.staging_suffix
+
+    def start(options: StreamOptions) -> StreamingQuery:
+        return start_on(job(options).watch(*where), options=options)
+
+    _run_stream(spark, args, start, None if stateful else lambda options: RollingWatch(job(options), start, *where))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -33,6 +33,10 @@ class Monitor(ABC):
         self.path = path
         self.table = KeyedTable(spark, path, self.columns, self.keys, self.merge)
 
+    def job(self, options: StreamOptions = StreamOptions()) -> StreamJob:
+        """The job that :meth:`start` runs. Unless the monitor is ``stateful``, it can follow one date at a time."""
+        return StreamJob(self.table.spark, "monitor", self.path, options)
+
     def start(self, landed: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Feed the table from a stream of landed records, carrying on from where the last run ended."""
         job = StreamJob(landed.sparkSession, "monitor", self.path, options)

@@ -8,7 +8,7 @@ folders tell when they last changed, a sweep doesn't even list those that haven'
 """
 
 import time
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -28,12 +28,15 @@ class RollingWatch:
     """Runs a job without state on one date at a time. ``start`` starts that ``job`` with the options it is given.
 
     A job that has so far watched all dates with one checkpoint can go over to this, but not back. The stream and the
-    sweep take turns; they must not run at the same time.
+    sweep take turns; they must not run at the same time. A job that is handed its stream, as a monitor is, doesn't know
+    where that comes from: name the ``root`` and ``suffix``, and let ``start`` take the stream from the job's ``watch``.
     """
 
-    def __init__(self, job: StreamJob, start: Callable[[StreamOptions], StreamingQuery]):
-        self.job = job
-        self._input, self._start = Folder(job.spark, job.reads), start
+    def __init__(
+        self, job: StreamJob, start: Callable[[StreamOptions], StreamingQuery], root: str = "", suffix: str = ""
+    ):
+        self.job, self._start = job, start
+        self._input, self._suffix = Folder(job.spark, root or job.reads), suffix or job.suffix
         self._opened = Frontier(job.progress.folder, "opened")
 
     def open_date(self) -> date:
@@ -45,27 +48,17 @@ class RollingWatch:
 
         After a stop at any point, calling this again carries on from there.
         """
-        self._finish_last_trigger()
-        first, today = self.open_date(), self.job.options.now().date()
-        if first < today:
-            for day in (day for day in self._with_folders(None) if first <= day < today):
-                self._drain(day)
-                self.job.progress.close(day)
-            self._opened.advance(datetime.combine(today, datetime.min.time()))
-        return self._start(replace(self.job.options, own_date=max(first, today)))
+        return self._start(replace(self.job.options, own_date=self._open_current_date()))
 
     def sweep(self, dates: Iterable[date] | None = None) -> None:
         """Take in the files that have reached some or all closed folders since, holding one date's names at a time."""
         self._finish_last_trigger()
-        open_date = self.open_date()
-        for day in (day for day in self._with_folders(dates) if day < open_date):
-            changed = self._input.last_change(f"{day}/{self.job.suffix}")
-            if not self.job.progress.folder.exists(marker := f"swept/{day}/{changed}"):
-                is_settled = changed and clock.from_epoch_millis(changed) < clock.utc_now() - _SETTLING_TIME
-                self.job.progress.close(day)
-                self._drain(day)
-                if is_settled:
-                    self.job.progress.folder.mark(marker)
+        for day, changed in self._unswept(dates):
+            is_settled = changed and clock.from_epoch_millis(changed) < clock.utc_now() - _SETTLING_TIME
+            self.job.progress.close(day)
+            self._drain(day)
+            if is_settled:
+                self.job.progress.folder.mark(f"swept/{day}/{changed}")
 
     def run(self, recent_days: int = 3, sweep_seconds: float = clock.HOUR / 4) -> None:
         """Run until the stream is stopped. A drain ends after one sweep.
@@ -80,12 +73,34 @@ class RollingWatch:
         while True:
             query, day = self.follow(), self.open_date()
             until_midnight = datetime.combine(day + timedelta(days=1), datetime.min.time()) - self.job.options.now()
-            if query.awaitTermination(max(min(sweep_seconds, until_midnight.total_seconds()), _POLL_SECONDS)):
+            if self._wait(query, max(min(sweep_seconds, until_midnight.total_seconds()), _POLL_SECONDS)):
                 return
             self._stop_between_triggers(query)
             self.sweep(date_range(day - timedelta(days=recent_days), day) if all_swept_on == day else None)
             all_swept_on = day
 
+    def _open_current_date(self) -> date:
+        self._finish_last_trigger()
+        first, today = self.open_date(), self.job.options.now().date()
+        if first < today:
+            for day in (day for day in self._with_folders(None) if first <= day < today):
+                self._drain(day)
+                self.job.progress.close(day)
+            self._opened.advance(datetime.combine(today, datetime.min.time()))
+        return max(first, today)
+
+    def _unswept(self, dates: Iterable[date] | None) -> Iterator[tuple[date, int | None]]:
+        """The closed dates that may have gained a file since their last sweep, and when each last changed."""
+        open_date = self.open_date()
+        for day in (day for day in self._with_folders(dates) if day < open_date):
+            changed = self._input.last_change(f"{day}/{self._suffix}")
+            if not self.job.progress.folder.exists(f"swept/{day}/{changed}"):
+                yield day, changed
+
+    def _wait(self, query: StreamingQuery, seconds: float) -> bool:
+        """Let the stream run until the next sweep, and tell whether it was stopped before that."""
+        return query.awaitTermination(seconds)
+
     def _stop_between_triggers(self, query: StreamingQuery) -> None:
         """A trigger that is still running after a whole interval is cut short, and replayed before anything else."""
         deadline = time.monotonic() + self.job.options.interval_seconds
