@@ -91,6 +91,7 @@ def resample(
     min_words: int = 20,
     seed: int = 2024,
     features: Features = Features(),
+    word_budget: int | None = None,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``text_key``, ``n_words``, ``n_features``, ``weight``, ``score`` and ``rank``.
 
@@ -99,22 +100,25 @@ def resample(
     no features and weighs 0. A null id takes its noise from the seed alone and loses ties. Repeated rows each count and
     score alike, and if the cutoff falls among them only as many as fit are drawn. An empty target is a uniform one, and
     an empty table gives an empty result.
+
+    A ``word_budget`` takes the place of ``percent``: documents are drawn in the same order, up to the first whose words
+    would exceed it.
     """
     weigh = partial(features.weigh, bucket_gains(docs, target, features))
     texts = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), "text")
     weighed = texts.mapInArrow(weigh, "doc_id long, text_key long, n_words long, n_features long, weight long")
     scored = weighed.withColumns({"score": F.col("weight") + _noise(seed), "row": F.monotonically_increasing_id()})
-    is_eligible = F.col("n_words") >= min_words
+    is_eligible, cost = F.col("n_words") >= min_words, F.lit(1) if word_budget is None else F.col("n_words")
     order = [-F.col("score"), F.isnull("doc_id").cast("long"), F.coalesce("doc_id", F.lit(0)), F.col("row")]
     with workspace(docs.sparkSession, "resampling") as save:
-        scored, totals = save_with_totals(scored, save, "scores", eligible=F.count_if(is_eligible))
-        result = scored.withColumn("rank", F.lit(None).cast("long"))
-        if n_drawn := percent * totals["eligible"] // 100:
-            keys = scored.where(is_eligible).select(*order).toDF("loss", "no_id", "id", "row")
-            is_drawn = is_eligible & (compared_with(order, key_of_rank(keys, n_drawn, save)) <= 0)
-            winners = with_total_before(scored.where(is_drawn), order, F.lit(1), "rank", save)
-            result = result.where(~is_drawn).unionByName(winners.withColumn("rank", F.col("rank") + 1))
-        return materialize(result.drop("row"), "draw")
+        scored, totals = save_with_totals(scored, save, "scores", cost=F.sum(F.when(is_eligible, cost)))
+        budget, is_drawn = percent * totals["cost"] // 100 if word_budget is None else word_budget, is_eligible
+        if budget < totals["cost"]:
+            keys = scored.where(is_eligible).select(*order, cost).toDF("loss", "no_id", "id", "row", "cost")
+            is_drawn &= compared_with(order, key_of_rank(keys, budget + 1, save, "cost")) < 0
+        winners = with_total_before(scored.where(is_drawn), order, F.lit(1), "rank", save)
+        winners = winners.withColumn("rank", F.col("rank") + 1)
+        return materialize(scored.where(~is_drawn).unionByName(winners, allowMissingColumns=True).drop("row"), "draw")
 
 
 def keep_drawn(docs: DataFrame, draw: DataFrame) -> DataFrame:

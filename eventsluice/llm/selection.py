@@ -3,12 +3,14 @@
 Each partition reports the median of its remaining keys and how many they are. The median of those medians, weighted by
 these numbers, has at least a quarter of all remaining keys on either side, so every step discards that many, however
 the keys are spread. One job does both halves of a step: it counts the keys on each side of the pivot, and finds each
-side's medians for the next one.
+side's medians for the next one. A row may take up any number of ranks, so the same steps find where a running sum
+reaches a budget.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,28 +28,40 @@ _SHRINK_TO_SAVE = 8
 _BELOW, _EQUAL, _ABOVE = -1, 0, 1
 
 
-def key_of_rank(keys: DataFrame, rank: int, save: Save) -> Key:
-    """The ``rank``-th smallest row, counted from 1, of a saved table of long columns without nulls. Rows may repeat."""
-    *_, (key, _) = narrowing_steps(keys, rank, save)
+class _Side(NamedTuple):
+    """The keys on one side of a pivot: each partition's median and number of them, and the ranks that all take up."""
+
+    medians: list[tuple[Key, int]]
+    n_ranks: int
+
+
+def key_of_rank(keys: DataFrame, rank: int, save: Save, amount: str | None = None) -> Key:
+    """The ``rank``-th smallest row, counted from 1, of a saved table of long columns without nulls. Rows may repeat.
+
+    ``amount`` names a column that is no part of the key, and says how many ranks, 0 or more, each row takes up.
+    """
+    *_, (key, _) = narrowing_steps(keys, rank, save, amount)
     return key
 
 
-def narrowing_steps(keys: DataFrame, rank: int, save: Save) -> Iterator[tuple[Key, int]]:
+def narrowing_steps(keys: DataFrame, rank: int, save: Save, amount: str | None = None) -> Iterator[tuple[Key, int]]:
     """Each step's pivot and the number of keys that it was chosen from. The last pivot is the key of that rank."""
-    medians = _medians_by_side(keys, F.lit(_EQUAL))[_EQUAL]
+    columns = [F.col(name) for name in keys.columns if name != amount]
+    ranks = F.col(amount) if amount else F.lit(1)
+    medians, n_ranks = _sides(keys, F.lit(_EQUAL), ranks, columns)[_EQUAL]
     n_saved = _size(medians)
-    if not 1 <= rank <= n_saved:
-        raise ValueError(f"There is no rank {rank} among {n_saved} keys")
+    if not 1 <= rank <= n_ranks:
+        raise ValueError(f"There is no rank {rank} among {n_ranks}")
     while True:
         pivot = weighted_median(medians)
         yield pivot, _size(medians)
-        side = compared_with(list(map(F.col, keys.columns)), pivot)
-        sides = _medians_by_side(keys, side)
-        n_below, n_equal = _size(sides[_BELOW]), _size(sides[_EQUAL])
+        side = compared_with(columns, pivot)
+        sides = _sides(keys, side, ranks, columns)
+        n_below, n_equal = sides[_BELOW].n_ranks, sides[_EQUAL].n_ranks
         if n_below < rank <= n_below + n_equal:
             return
         kept, rank = (_BELOW, rank) if rank <= n_below else (_ABOVE, rank - n_below - n_equal)
-        keys, medians = keys.where(side == kept), sides[kept]
+        keys, medians = keys.where(side == kept), sides[kept].medians
         if _size(medians) * _SHRINK_TO_SAVE <= n_saved:
             keys, n_saved = save(keys.coalesce(-(-len(medians) // _SHRINK_TO_SAVE)), "remaining"), _size(medians)
 
@@ -73,19 +87,24 @@ def _size(medians: list[tuple[Key, int]]) -> int:
     return sum(size for _, size in medians)
 
 
-def _medians_by_side(keys: DataFrame, side: Column) -> dict[int, list[tuple[Key, int]]]:
-    reports = keys.select(side.cast("long"), "*").mapInArrow(_report, "side long, median array<long>, size long")
-    sides = {_BELOW: [], _EQUAL: [], _ABOVE: []}
-    for report in reports.collect():
-        sides[report.side].append((tuple(report.median), report.size))
-    return sides
+def _sides(keys: DataFrame, side: Column, ranks: Column, columns: list[Column]) -> dict[int, _Side]:
+    rows = keys.select(side.cast("long"), ranks.cast("long"), *columns)
+    rows = rows.toDF(*map(str, range(len(rows.columns))))
+    reports = {_BELOW: [], _EQUAL: [], _ABOVE: []}
+    for report in rows.mapInArrow(_report, "side long, median array<long>, size long, n_ranks long").collect():
+        reports[report.side].append(report)
+    return {
+        side: _Side([(tuple(one.median), one.size) for one in of_side], sum(one.n_ranks for one in of_side))
+        for side, of_side in reports.items()
+    }
 
 
 def _report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _chunks(batches):
         for side in np.unique(rows[:, 0]).tolist():
-            keys = rows[rows[:, 0] == side, 1:]
-            yield pa.RecordBatch.from_pylist([{"side": side, "median": _median(keys), "size": len(keys)}])
+            own = rows[rows[:, 0] == side]
+            report = {"side": side, "median": _median(own[:, 2:]), "size": len(own), "n_ranks": int(own[:, 1].sum())}
+            yield pa.RecordBatch.from_pylist([report])
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

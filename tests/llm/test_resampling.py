@@ -2,7 +2,7 @@ import math
 import re
 from collections import Counter
 from hashlib import sha256
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from random import Random
 from zlib import crc32
 
@@ -82,6 +82,25 @@ def test_the_cutoff_may_fall_among_repeated_rows(spark):
     assert_same_rows(keep_drawn(docs, draw), docs.take(3))
 
 
+def test_a_row_may_take_up_many_ranks_or_none(spark):
+    rows = [(1, 0), (2, 3), (3, 0), (4, 1000), (4, 1), (5, 0), (6, 2), (7, 0)]
+    keys = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "key long, n long")
+    found = [key_of_rank(keys, rank, materialize, "n") for rank in (1, 3, 4, 1004, 1005)]
+    assert found == [(2,), (2,), (4,), (4,), (6,)]
+
+
+@pytest.mark.parametrize("budget", [0, 300, 10**9])
+def test_a_word_budget_draws_the_longest_run_of_best_documents_that_fits(spark, budget):
+    random = Random(3)
+    texts, targets = [None, *(prose(random, n, 90) for n in range(40))], [prose(random, 300, 20)]
+    ids = list(range(len(texts)))
+    ranked = sorted(expected_draw(ids, texts, targets, 100, 0), key=lambda row: row[4])
+    totals = accumulate(row[1] for row in ranked)
+    expected = [(*row[:4], row[4] if total <= budget else None) for row, total in zip(ranked, totals)]
+    draw = resample(documents(spark, texts, ids=ids), documents(spark, targets), min_words=0, word_budget=budget)
+    assert_same_rows(draw.select(*COLUMNS), expected)
+
+
 def test_documents_like_the_target_are_preferred(spark):
     random = Random(2)
     texts = [prose(random, 30, 20 if number < 20 else 5000) for number in range(200)]
