@@ -9,7 +9,7 @@ recall.
 
 import json
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +78,17 @@ class Index:
         )
         return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
+    def extend(self, vectors: DataFrame) -> "Index":
+        """An index that also holds these rows, under the rules of ``build_index``. No indexed row is written again.
+
+        The router stays as it is, and may suit the new vectors less well. So ``test_rows`` of them are searched by
+        brute force, and queries visit more parts from then on if their recall needs it.
+        """
+        added = _indexed(_usable(vectors), self.router)
+        rows, tests = self.rows.union(added), _sample(added.where("part >= 0"), self.options.test_rows)
+        needed = _probes_for_recall(rows, self.router, tests, self.options)
+        return replace(self, rows=rows, n_probes=max(self.n_probes, needed))
+
     def measure_recall(self, queries: DataFrame) -> float:
         """The share of these queries' true neighbours that a search finds; 1 if they have none."""
         found = self.search(queries).select("query_id", "vec_id", F.lit(1).alias("found")).distinct()
@@ -114,9 +125,8 @@ def build_index(vectors: DataFrame, options: IndexOptions = IndexOptions()) -> I
     tests, training = sample[:n_tests], _matrix(sample[n_tests:]["embedding"])
     most_parts = max(min(options.max_parts, len(training) // _MIN_PART_ROWS), 1)
     router = fit_router(training, 1 << most_parts.bit_length() - 1, options.k)
-    rows = _routed(usable, router, 1).select("vec_id", "embedding", F.col("parts")[0].alias("part"))
-    rows = materialize(rows, "vector-index")
-    n_probes = _probes_needed(rows, router, tests, training, options) if router.n_parts > 1 else 1
+    rows = _indexed(usable, router)
+    n_probes = max(_probes_for_recall(rows, router, tests, options), _probes_for_size(router, training, options.k))
     return Index(rows, router, n_probes, options)
 
 
@@ -137,6 +147,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select(F.col("vec_id").cast("long"), "embedding").where(is_usable)
 
 
+def _indexed(usable: DataFrame, router: Router) -> DataFrame:
+    rows = _routed(usable, router, 1).select("vec_id", "embedding", F.col("parts")[0].alias("part"))
+    return materialize(rows, "vector-index")
+
+
 def _sample(usable: DataFrame, n_rows: int) -> pa.Table:
     """At most ``n_rows`` distinct vectors of the most common length, in the order of a hash."""
     ticket = F.shiftrightunsigned(F.xxhash64("vec_id"), 1) / 2.0**63
@@ -150,10 +165,10 @@ def _sample(usable: DataFrame, n_rows: int) -> pa.Table:
     return sample.filter(_copies_before(_matrix(sample["embedding"])) == 0)
 
 
-def _probes_needed(
-    rows: DataFrame, router: Router, tests: pa.Table, training: np.ndarray, options: IndexOptions
-) -> int:
-    """The fewest parts that hold enough of the test vectors' neighbours, and more than ``k`` vectors for any query."""
+def _probes_for_recall(rows: DataFrame, router: Router, tests: pa.Table, options: IndexOptions) -> int:
+    """The fewest parts that hold enough of the test vectors' neighbours."""
+    if router.n_parts == 1 or not tests.num_rows:
+        return 1
     # Copied, since a slice would take the whole sample along to every task.
     tests, k = tests.take(np.arange(tests.num_rows)), options.k
 
@@ -165,9 +180,13 @@ def _probes_needed(
     truth = _best(alike, k).select("query_id", "part").collect()
     places = np.argsort(router.parts_in_order(_matrix(tests["embedding"])), axis=1) + 1
     places = dict(zip(tests["vec_id"].to_pylist(), places))
-    for_recall = np.quantile([places[query][part] for query, part in truth], options.recall, method="higher")
+    return int(np.quantile([places[query][part] for query, part in truth], options.recall, method="higher"))
+
+
+def _probes_for_size(router: Router, training: np.ndarray, k: int) -> int:
+    """The fewest parts that hold more than ``k`` vectors, whichever they are."""
     sizes = np.sort(np.bincount(router.scores(training).argmax(axis=1), minlength=router.n_parts))
-    return int(min(max(for_recall, np.searchsorted(np.cumsum(sizes), k + 1) + 1), router.n_parts))
+    return int(min(np.searchsorted(np.cumsum(sizes), k + 1) + 1, router.n_parts))
 
 
 def _routed(vectors: DataFrame, router: Router, n_probes: int) -> DataFrame:

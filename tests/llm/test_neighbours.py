@@ -72,6 +72,17 @@ def test_an_index_that_is_read_back_finds_the_same(spark, tmp_path):
     assert_same_rows(read_index(spark, str(tmp_path)).search(vectors), index.search(vectors))
 
 
+def test_vectors_unlike_the_sample_can_be_added_and_keep_their_recall(spark):
+    old = list(enumerate(clustered(1500).tolist()))
+    new = list(enumerate(np.random.default_rng(2).normal(size=(800, 16)).tolist(), start=len(old)))
+    index, asking = build_index(table(spark, old)), new[::20]
+    extended = index.extend(table(spark, [*new, (-1, None), (-2, [1.0])])).extend(table(spark, []))
+    assert extended.rows.count() == len(old) + len(new) + 1
+    expected = expected_neighbours(old + new, asking)
+    assert recall(extended.search(table(spark, asking)).collect(), expected) >= 0.93
+    assert recall(extended.search(table(spark, asking), index.n_probes).collect(), expected) < 0.9
+
+
 def test_odd_rows(spark):
     vectors = [[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0], [1.0, 0.0], [2.0], [5.0], [1.0, 2.0, 3.0], [3e38, 1.0]]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
