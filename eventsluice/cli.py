@@ -283,7 +283,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--salvage", action="store_true", help="also repair broken payloads whose meaning is plain")
     job("compact", _compact, "store_root", days, schema)
     command = job("merge", _merge, "input_root store_root", days, staging)
-    command.add_argument("--buckets", type=int, help="parts of the index of digests, fixed at the first merge")
+    command.add_argument("--buckets", type=int, help="parts that a new index of digests starts with")
     job("scrub", _scrub, "input_root store_root quarantine_root", days, staging, schema)
     job("balance", _balance, "store_root output_root", shown)
     job("pace", _pace, "output_root", shown)

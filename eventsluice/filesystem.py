@@ -66,6 +66,10 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._fs.getFileStatus(self._hadoop_path(name)).isDirectory()
 
+    def n_bytes(self, name: str) -> int:
+        """The size of all that lies below a folder."""
+        return self._fs.getContentSummary(self._hadoop_path(name)).getLength()
+
     def last_change(self, name: str) -> int | None:
         """When a folder last gained or lost an entry, in epoch milliseconds; None on object stores, which can't say."""
         if not self.exists(name):

@@ -77,7 +77,8 @@ def merge_unseen(landed: DataFrame, store_root: str, n_buckets: int | None = Non
     """Add the records that the store holds under no date, each under the date it first landed; return the new files.
 
     The first merge builds a :class:`~eventsluice.sinks.digests.DigestIndex` of ``n_buckets``. From then on only the
-    offered records, and the digests of files that the store has gained, are shuffled.
+    offered records, and the digests of files that the store has gained, are shuffled, except when the index has doubled
+    and is dealt into more buckets.
     """
     store, write_id = DatedDataSet(landed.sparkSession, store_root, ENVELOPE_SCHEMA), new_write_id("merged")
     index = DigestIndex(store, n_buckets)
@@ -128,6 +129,7 @@ class EventTable:
 
     def merge(self, records: DataFrame) -> int:
         """Merge deliveries into the table and return the number of this version."""
+        self._table.grow()
         version = self._table.next_version()
         with self._table.aligned():
             self._table.upsert(self._changes(records, version), version)

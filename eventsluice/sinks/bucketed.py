@@ -3,16 +3,20 @@
 Spark learns of buckets only from its catalog, where a folder gets an entry just for the moment of a read or a write.
 """
 
+import math
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from eventsluice.filesystem import literal_glob
+from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.session import settings
 from eventsluice.sinks.keyed import KeyedTable, Merge
 
+# A bucket is one task of every join, which sorts it.
+BUCKET_BYTES = 512 << 20
+
 
 def write_bucketed(rows: DataFrame, path: str, column: str, n_buckets: int) -> None:
     """Write a new folder. This shuffles nothing: each task leaves a file for each bucket that it has rows of."""
@@ -34,8 +38,8 @@ def read_bucketed(spark: SparkSession, pattern: str, columns: str, column: str,
 class BucketedTable(KeyedTable):
     """A keyed table that is bucketed by its first key, so that joining new rows to it shuffles only those.
 
-    ``n_buckets``, by default the shuffle partitions, is fixed when the table is made. A bucket is one task of every
-    join, so choose the number for the size that the table will reach.
+    A new table has ``n_buckets``, by default the shuffle partitions, and :meth:`grow` adds more as it fills. Every part
+    names its own number, so a reader never takes files for buckets that they aren't.
     """
 
     def __init__(
@@ -53,7 +57,25 @@ class BucketedTable(KeyedTable):
             if self._current_parts():
                 raise ValueError(f"{path} holds a table without buckets")
             self.folder.write_text("_buckets", str(n_buckets or spark.conf.get("spark.sql.shuffle.partitions")))
-        self.n_buckets = int(self.folder.read_text("_buckets"))
+
+    @property
+    def n_buckets(self) -> int:
+        return self._buckets_of(self._current_parts())
+
+    def grow(self) -> None:
+        """If the buckets exceed ``BUCKET_BYTES``, deal the table into at least twice as many, as far as Spark allows.
+
+        This is the only step that shuffles old rows, and the table must double before it happens again.
+        """
+        parts, most = self._current_parts(), int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        needed = math.ceil(sum(map(self.folder.n_bytes, parts)) / BUCKET_BYTES)
+        if min(needed, most) > self._buckets_of(parts):
+            self.rebuild(min(2 * needed, most))
+
+    def rebuild(self, n_buckets: int | None = None, keep: Column | None = None) -> None:
+        """Write the table, or the rows to ``keep``, as a version of its own. A stop midway leaves it as it was."""
+        rows = self.scan() if keep is None else self.scan().where(keep)
+        self._write(rows, self.next_version(), "snapshot", n_buckets=n_buckets)
 
     def aligned(self) -> AbstractContextManager:
         """In this block, rows that have been grouped by the first key meet the table with no further shuffle."""
@@ -64,15 +86,20 @@ class BucketedTable(KeyedTable):
         if not parts:
             return super()._read_parts(parts)
         pattern = f"{literal_glob(self.folder.root)}/{{{','.join(parts)}}}"
-        return read_bucketed(self.spark, pattern, self.schema, self.keys[0], self.n_buckets)
+        return read_bucketed(self.spark, pattern, self.schema, self.keys[0], self._buckets_of(parts))
+
+    def _buckets_of(self, parts: list[str]) -> int:
+        named = self.folder.numbers(f"{parts[0]}/_buckets") if parts else []
+        return named[0] if named else int(self.folder.read_text("_buckets"))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         merged = [aggregate(name).alias(name) for name, aggregate in self.merge.items()]
         return rows.groupBy(*self.keys).agg(*merged) if merged else rows.select(*self.keys).distinct()
 
-    def _save(self, rows: DataFrame, path: str) -> None:
-        merged = self._merged(rows.repartition(self.n_buckets, self.keys[0]))
-        write_bucketed(merged, path, self.keys[0], self.n_buckets)
+    def _save(self, rows: DataFrame, path: str, n_buckets: int | None = None) -> None:
+        n_buckets = n_buckets or self.n_buckets
+        write_bucketed(self._merged(rows.repartition(n_buckets, self.keys[0])), path, self.keys[0], n_buckets)
+        Folder(self.spark, path).mark(f"_buckets/{n_buckets}")
 
 
 @contextmanager

@@ -12,6 +12,8 @@ from eventsluice.sinks.keyed import KeyedTable
 from eventsluice.sources.folders import list_folders, read_listed
 
 _FILE = ["folder_date", "file_name", "landed_at"]
+# Rewriting the index at this share of dead digests costs at most three rows for each that it drops.
+_DEAD_SHARE = 0.25
 
 
 class DigestIndex:
@@ -19,7 +21,8 @@ class DigestIndex:
 
     It catches up with whatever has happened to the store, so no other job has to know of it. A date's digests belong to
     a *generation*. New files add to it; once a file has gone, the date's other files begin a new one and the old one is
-    ignored. One process may use the index at a time. It can be removed at any other time, and is then built anew.
+    ignored. Once old generations make up a quarter of the index, it is written anew without them, and it gets more
+    buckets as it grows. One process may use it at a time. It can be removed at any other time, and is then built anew.
     """
 
     def __init__(self, store: DatedDataSet, n_buckets: int | None = None):
@@ -53,12 +56,29 @@ class DigestIndex:
         renewed = F.lit(version << 32).cast("long") + F.unix_date("folder_date")
         generation = F.coalesce(F.when(F.count("path") == F.count("*"), F.max("read_into")), renewed)
         with cached(list_folders(self._store.spark, self._store.root).join(known, _FILE, "full")) as files:
-            dates = files.groupBy("folder_date").agg(generation.alias("generation"))
+            is_renewed = F.count_if(F.isnull("path") & F.isnotnull("file_name")) > 0
+            is_gone = is_renewed & (F.count("path") == 0)
+            facts = generation.alias("generation"), is_renewed.alias("is_renewed"), is_gone.alias("is_gone")
+            dates = files.groupBy("folder_date").agg(*facts)
             is_due = F.isnotnull("path") & ~F.col("generation").eqNullSafe(F.col("read_into"))
-            current = [row.generation for row in dates.collect()]
+            found = dates.collect()
             with cached(files.join(dates, "folder_date").where(is_due)) as due:
                 if not due.isEmpty():
                     digests = read_listed(due).select("file_id", record_digest(RECORD_FIELDS).alias("digest"))
                     self.table.upsert(digests.join(due, "file_id").select("digest", "generation").distinct(), version)
                     self._files.upsert(due, self._files.next_version())
+            if any(day.is_gone for day in found):
+                # An entry without a name ends the date's generation, so that files which come back are read again.
+                ends = dates.where("is_gone").unionByName(self._files.scan().limit(0), allowMissingColumns=True)
+                self._files.upsert(ends, self._files.next_version())
+        current = [day.generation for day in found]
+        if any(day.is_renewed for day in found):
+            self._drop_all_but(current)
+        self.table.grow()
         return current
+
+    def _drop_all_but(self, generations: list[int]) -> None:
+        is_current = F.col("generation").isin(generations)
+        n_all, n_dead = self.table.scan().agg(F.count("*"), F.count_if(~is_current)).first()
+        if n_dead and n_dead >= _DEAD_SHARE * n_all:
+            self.table.rebuild(keep=is_current)

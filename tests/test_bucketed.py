@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from eventsluice.jobs.store import EventTable, compact, merge_unseen
 from eventsluice.schemas import ENVELOPE_SCHEMA
-from eventsluice.sinks import digests
+from eventsluice.sinks import bucketed, digests
 from eventsluice.sinks.bucketed import BucketedTable
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.keyed import finish_snapshots
-from tests.streams import NEXT_DAY, A, B, C
-from tests.support import assert_same_rows, landed, plan_of, record
+from tests.streams import NEXT_DAY, A, B, C, crashing
+from tests.support import DAY, assert_same_rows, landed, plan_of, record
 
 
 def above_the_history(plan: str) -> list[str]:
@@ -74,3 +74,46 @@ def test_a_bucketed_table_survives_snapshots(spark, tmp_path):
         finish_snapshots()
     assert "Exchange" not in plan_of(table.read())
     assert_same_rows(table.read(), [(key, 3) for key in range(9)])
+
+
+def test_a_full_table_gets_more_buckets_even_after_a_crash_and_all_its_users_know(spark, tmp_path, monkeypatch):
+    table, other = (BucketedTable(spark, str(tmp_path), "id long, n long", ["id"], {"n": F.sum}, 2) for _ in range(2))
+    ones = spark.range(500).withColumn("n", F.lit(1))
+    table.upsert(ones, 0)
+    table.grow()
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", table.folder.n_bytes("") // 3 + 1)
+    with crashing(bucketed, "write_bucketed", after=True):
+        table.grow()
+    assert (table.n_buckets, table.next_version()) == (2, 1)
+    table.grow()
+    other.upsert(ones, other.next_version())
+    assert other.n_buckets == 6 and "Exchange" not in plan_of(table.read())
+    assert_same_rows(table.read(), [(key, 2) for key in range(500)])
+
+
+def test_an_index_that_has_grown_knows_all_records_and_is_still_not_shuffled(spark, site, monkeypatch):
+    held = [record(rid=str(number)) for number in range(100)]
+    site.store("10:00", *held)
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 3000)
+    index = digests.DigestIndex(DatedDataSet(spark, site.root, ENVELOPE_SCHEMA), n_buckets=1)
+    unseen = index.unseen(landed(spark, [A, *held]))
+    with index.table.aligned():
+        assert index.table.n_buckets >= 4 and "Exchange" not in above_the_history(plan_of(unseen))
+        assert_same_rows(unseen.select("rid"), "a")
+
+
+def test_the_index_sheds_compacted_and_absent_dates_and_reads_one_that_comes_back(spark, site):
+    def merge(*rows):
+        return len(merge_unseen(landed(spark, list(rows)), site.root)), index.table.scan().count()
+
+    index = digests.DigestIndex(DatedDataSet(spark, site.root, ENVELOPE_SCHEMA))
+    site.store("10:00", A, B)
+    site.stage("10:00", C, day=NEXT_DAY, suffix="")
+    assert merge(C) == (0, 3)
+    compact(spark, site.root)
+    assert merge(C) == (0, 3)
+    folder = site.path / f"root/{DAY}"
+    archived = folder.rename(site.path / "archived")
+    assert merge(C) == (0, 1)
+    archived.rename(folder)
+    assert merge(A, B) == (0, 3)
