@@ -15,7 +15,7 @@ from eventsluice.functions.clock import BATCH_SECONDS, HOUR, utc_now
 from eventsluice.jobs import parse as parse_jobs
 from eventsluice.jobs import scrub, store
 from eventsluice.plans import copies, estimates, feeds, payloads, writes
-from eventsluice.reports.store import daily_balance
+from eventsluice.reports.store import daily_balance, expiry_plan
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.session import build_session
 from eventsluice.sinks.keyed import finish_snapshots
@@ -180,6 +180,15 @@ def _balance(spark: SparkSession, args: argparse.Namespace) -> None:
     balance.orderBy("dt", ascending=False).show(args.rows)
 
 
+def _expiry_plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how many files of each date are old enough to expire, and whether a stream still needs them."""
+    plan = expiry_plan(spark, args.store_root, utc_now().date(), args.keep_days)
+    if args.output:
+        plan.write.parquet(args.output)
+    else:
+        plan.groupBy("folder_date", "verdict").count().orderBy("folder_date", "verdict").show(args.rows)
+
+
 def _pace(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the slowest triggers of the stream that writes to a root."""
     pace.read_triggers(spark, args.output_root).orderBy("seconds", ascending=False).show(args.rows, truncate=False)
@@ -286,6 +295,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--buckets", type=int, help="parts that a new index of digests starts with")
     job("scrub", _scrub, "input_root store_root quarantine_root", days, staging, schema)
     job("balance", _balance, "store_root output_root", shown)
+    command = job("expiry-plan", _expiry_plan, "store_root", shown)
+    command.add_argument("--keep-days", type=int, required=True, help="how many dates before today stay")
+    command.add_argument("--output", help="a new Parquet folder for the verdict on every file")
     job("pace", _pace, "output_root", shown)
     command = job("query", _query, "")
     command.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")

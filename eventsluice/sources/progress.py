@@ -14,7 +14,7 @@ write ids and table versions rely. A turn begins only once the one before it has
 
 import json
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 from posixpath import basename
 from typing import NamedTuple
 
@@ -46,7 +46,10 @@ class Progress:
         self._own_turn: Turn | None = None
 
     def job_id(self) -> str | None:
-        return json.loads(self.folder.read_text("job.json"))["id"] if self.folder.exists("job.json") else None
+        return self._memory().get("id")
+
+    def first_start(self) -> datetime | None:
+        return datetime.fromisoformat(start) if (start := self._memory().get("first_start")) else None
 
     def checkpoint(self, day: date | None) -> str:
         return self.folder.path(self._name(day))
@@ -116,6 +119,9 @@ class Progress:
         # Spark's log repeats its earlier entries whenever it merges its own files.
         return (taken if dates is None else taken.where(F.col("folder_date").isin(dates))).distinct()
 
+    def _memory(self) -> dict[str, str]:
+        return json.loads(self.folder.read_text("job.json")) if self.folder.exists("job.json") else {}
+
     def _last_turn(self) -> Turn:
         if not (firsts := self.folder.numbers("turns")):
             return Turn(None, 0, 0)
