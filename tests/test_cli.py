@@ -5,7 +5,7 @@ import pytest
 from eventsluice.cli import QUERIES, main
 from eventsluice.schemas import OLD_ENVELOPE_SCHEMA, PARSED_EVENT_SCHEMA
 from eventsluice.sources.folders import read_folders
-from eventsluice.streaming.monitors import PlayerState
+from eventsluice.streaming.monitors import PlayerState, SessionSummary
 from eventsluice.streaming.pace import read_triggers
 from tests.support import DAY, assert_same_rows, at, land, record
 
@@ -49,6 +49,21 @@ def test_the_other_streams_start_from_the_command_line(spark, tmp_path):
     assert PlayerState(spark, str(tmp_path / "players")).read().count() == 1
 
 
+def test_only_the_jobs_with_state_keep_one_checkpoint_for_all_dates(spark, site):
+    site.stage("10:00", record(snid="s"), record(snid="s"))
+    runs = {
+        "forever": ["dedup-across", "--forever"],
+        "horizon": ["dedup-across"],
+        "sessions": ["monitor", "--monitor", "session-summary"],
+        "rates": ["monitor", "--monitor", "reject-rates"],
+    }
+    for name, command in runs.items():
+        main([*command, site.root, str(site.path / name), *FROM_THE_START])
+    assert [name for name in runs if any(site.path.glob(f"{name}/_checkpoints/*/dates"))] == ["horizon", "rates"]
+    assert read_folders(spark, str(site.path / "forever")).count() == 1
+    assert_same_rows(SessionSummary(spark, str(site.path / "sessions")).read().select("events"), [(1,)])
+
+
 def test_a_plain_run_records_its_pace_and_its_store_can_be_scrubbed(spark, site, capsys):
     staged = site.stage("10:00", record())
     main(["dedup-and-parse", site.root, site.root, site.parsed, "--slow-after", "0", *FROM_THE_START])
