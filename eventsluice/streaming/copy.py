@@ -47,13 +47,13 @@ def start_transform_job(
     """Watch ``<input_root>/<date>/<suffix>`` and append what ``transform`` makes of the landed records.
 
     The transformation must keep ``landed_at``, which decides the batch that a row is stamped with. Any other column
-    that ``output_schema`` lacks is dropped.
+    that ``output_schema`` lacks is dropped. A trigger writes about one file for each of its batches.
     """
     job = StreamJob(spark, "transform", output_root, options, input_root, suffix)
     output = DatedDataSet(spark, output_root, output_schema)
 
     def handle(rows: DataFrame, trigger: int) -> None:
-        output.append(transform(rows), job.batch_time(), write_id=job.write_id(trigger))
+        output.append(transform(rows), job.batch_time(), write_id=job.write_id(trigger), gather=True)
 
     return job.start(job.watch(input_root, suffix, input_schema), handle)
 
