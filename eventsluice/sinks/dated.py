@@ -36,6 +36,7 @@ from eventsluice.functions import clock
 from eventsluice.functions.names import HIDDEN_MARKS
 from eventsluice.operators.conform import conform
 from eventsluice.session import settings
+from eventsluice.sinks.small_files import TASK, is_flat, write_by_number
 from eventsluice.sources.avro import read_avro, write_avro
 from eventsluice.sources.folders import ANY_DATE, Dates, folder_pattern, read_folders
 from eventsluice.task_files import PAGE_FILES, move_tree
@@ -231,6 +232,7 @@ class DatedDataSet:
         """Write below ``<attempt>/_millis=<batch time>/_folder=<folder>``, in either order.
 
         What is the same for all rows goes into the path, not into a column: tasks then have less or nothing to sort.
+        On a mounted file system, gathered batches of flat records go to ``_task=<task>/<batch time>`` instead.
         """
         time = clock.to_epoch_millis(at) if isinstance(at, datetime) else clock.epoch_millis(at)
         place = {_MILLIS: time} | ({} if folder is None else {_FOLDER: folder})
@@ -246,9 +248,12 @@ class DatedDataSet:
             rows = conform(rows, self.schema, keep=list(varying))
         if gather and varying:
             rows = rows.hint("rebalance", *varying)
-        counted, path = Observation(), self.folder.path("/".join([attempt, *fixed]))
+        counted, name = Observation(), "/".join([attempt, *fixed])
         with settings(rows.sparkSession, GATHER_SETTINGS if gather else {}):
-            write_avro(rows.observe(counted, F.count("*").alias("rows")), path, self.schema, list(varying))
+            if gather and list(varying) == [_MILLIS] and self.folder.mounted_path and is_flat(self.schema):
+                return write_by_number(rows, self.folder, name, self.schema, _MILLIS)
+            observed = rows.observe(counted, F.count("*").alias("rows"))
+            write_avro(observed, self.folder.path(name), self.schema, list(varying))
         return counted.get["rows"]
 
     def _publish(self, attempt: str) -> None:
@@ -263,10 +268,15 @@ class DatedDataSet:
 def _final_name(name: str) -> str | None:
     """Where a file of a pending write belongs; None unless it holds records."""
     _, attempt, *levels, file = name.split("/")
-    part = _SPARK_PART.match(file)
-    if not part or not all("=" in level for level in levels):
+    if not all("=" in level for level in levels):
         return None
     place = dict(level.split("=") for level in levels)
-    time = clock.from_epoch_millis(int(place[_MILLIS]))
+    if TASK in place:
+        millis, part = file, f"{place[TASK]}.c000"
+    elif numbers := _SPARK_PART.match(file):
+        millis, part = place[_MILLIS], ".".join(numbers.groups())
+    else:
+        return None
+    time = clock.from_epoch_millis(int(millis))
     folder = unquote(place.get(_FOLDER, time.date().isoformat()))
-    return f"{folder}/{clock.format_stamp(time)}-{attempt.partition('-')[0]}-{'.'.join(part.groups())}.avro"
+    return f"{folder}/{clock.format_stamp(time)}-{attempt.partition('-')[0]}-{part}.avro"

@@ -1,14 +1,17 @@
 """What the jobs cost on many small files. All records are made up for the tests."""
 
 import os
+import random
 import shutil
 
 import pytest
 from py4j.clientserver import ClientServerConnection
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from eventsluice.functions.clock import to_epoch_millis
 from eventsluice.operators.parse import parse_headers
-from eventsluice.schemas import DELIVERY_SCHEMA, ENVELOPE_SCHEMA, PARSED_EVENT_SCHEMA
+from eventsluice.schemas import DELIVERY_SCHEMA, ENVELOPE_SCHEMA, PARSED_EVENT_SCHEMA, RECORD_FIELDS
 from eventsluice.session import settings, tune_for_small_files
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sources.avro import read_avro
@@ -16,7 +19,7 @@ from eventsluice.sources.folders import read_folders
 from eventsluice.streaming.copy import start_transform_job
 from eventsluice.streaming.parse import start_parse_job
 from eventsluice.streaming.strict import start_strict_parse_job
-from tests.support import DAY, DRAIN, assert_same_rows, at, data_files, land, record
+from tests.support import DAY, DRAIN, assert_same_rows, at, data_files, land, landed, record
 
 BATCHES = [at(f"00:0{minute}:30") for minute in range(5)]
 FILES_PER_BATCH = 8
@@ -74,3 +77,39 @@ def test_the_transform_job_writes_one_file_per_batch(spark, root, tmp_path):
     output = tmp_path / "headers"
     start_transform_job(spark, str(root), str(output), parse_headers, DELIVERY_SCHEMA, options=DRAIN).awaitTermination()
     assert_one_file_per_batch(spark, output, DELIVERY_SCHEMA)
+
+
+def test_gathered_batches_get_no_folder_each(spark, tmp_path, monkeypatch):
+    rows = landed(spark, [record(chid=minute, landed_at=at(f"07:{minute:02}")) for minute in range(40)])
+    data_set, publish, folders = DatedDataSet(spark, str(tmp_path), ENVELOPE_SCHEMA), DatedDataSet._publish, []
+
+    def count_and_publish(*args):
+        folders.extend(path for path in tmp_path.rglob("*") if path.is_dir())
+        publish(*args)
+
+    monkeypatch.setattr(DatedDataSet, "_publish", count_and_publish)
+    assert data_set.append(rows, F.col("landed_at"), gather=True) == 40
+    assert len(folders) < 10 and len(data_files(tmp_path)) == 40
+    assert_same_rows(data_set.read().select("chid", "batch_time"), rows.select("chid", "landed_at"))
+
+
+def test_odd_values_of_gathered_batches_come_back_from_split_files(spark, tmp_path):
+    numbers = [None, 0, -1, 63, 64, -65, 2**31, 2**56, 2**63 - 1, -(2**63)]
+    texts = [None, "", "é\0😀", random.Random(0).randbytes(40_000).hex()]
+    records = [
+        record(landed_at=BATCHES[n % 3], tss=number, tzo=-(2**31), rid=text, data=text or "")
+        for n, number in enumerate(numbers)
+        for text in texts
+    ]
+    rows, data_set = landed(spark, records * 2), DatedDataSet(spark, str(tmp_path / "a b%20[c]"), ENVELOPE_SCHEMA)
+    small = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7", "spark.sql.files.maxPartitionBytes": "300k"}
+    with settings(spark, small):
+        assert data_set.append(rows, F.col("landed_at"), gather=True) == len(records) * 2
+        assert_same_rows(data_set.read().select("batch_time", *RECORD_FIELDS), rows.select("landed_at", *RECORD_FIELDS))
+
+
+def test_a_failing_row_keeps_all_gathered_batches_invisible(spark, tmp_path):
+    rows = landed(spark, [*(record(landed_at=batch) for batch in BATCHES), record(data=None)])
+    with pytest.raises(PySparkException, match="Required field data is null"):
+        DatedDataSet(spark, str(tmp_path), ENVELOPE_SCHEMA).append(rows, F.col("landed_at"), gather=True)
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
