@@ -12,6 +12,7 @@ from eventsluice.schemas import optional, record_schema
 from eventsluice.sinks.batches import Members
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sources.folders import read_folders
+from eventsluice.streaming.dedup import DedupStage
 from tests.streams import BAD, A, B, C, batch, crashing
 from tests.support import DAY, assert_same_rows, at, land, record
 
@@ -116,3 +117,16 @@ def test_any_order_of_files_crashes_and_compactions_gives_each_event_once(spark,
             compact(spark, site.root)
         site.dedup_and_parse()
     assert_same_rows(site.events(), expected)
+
+
+def test_only_the_begun_batches_of_a_trigger_are_compared_with_the_store(site, monkeypatch):
+    site.stage("00:00:10", A)
+    site.dedup()
+    site.stage("00:00:20", A, B)
+    site.stage("00:01:10", A, A)
+    site.stage("00:02:10", C)
+    count, counted = DedupStage._count, []
+    monkeypatch.setattr(DedupStage, "_count", lambda *args: counted.append(args[1].count()) or count(*args))
+    site.dedup()
+    assert counted == [4, 2]
+    assert_same_rows(site.stored(), batch("00:00:30", "ab") + batch("00:01:30", "a") + batch("00:02:30", "c"))
