@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("eventsluice").setLevel(logging.INFO)
-    args.run(build_session(f"eventsluice {args.job}", endless="drain" in args and not args.drain), args)
+    args.run(build_session(f"eventsluice {args.job}", endless="drain" in args), args)
     finish_snapshots()
 
 

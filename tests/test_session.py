@@ -1,6 +1,6 @@
 import os
 
-from eventsluice.session import materialize, settings, workspace
+from eventsluice.session import avoid_fast_avro_reader, materialize, settings, tune_for_small_files, workspace
 
 KEY = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -21,3 +21,18 @@ def test_a_workspace_frees_its_tables_and_leaves_the_result(spark):
         result, files = materialize(step.where("id > 1"), "result"), step.inputFiles()
     assert files and not any(os.path.exists(file.removeprefix("file://")) for file in files)
     assert result.count() == 3
+
+
+def test_a_session_for_small_files_does_without_the_fast_avro_reader(spark):
+    avro = getattr(spark._jvm, "org.apache.avro.generic.GenericData").get()
+    avro.setFastReaderEnabled(True)
+    tune_for_small_files(spark.newSession())
+    assert not avro.isFastReaderEnabled()
+
+
+def test_tasks_turn_the_fast_avro_reader_off_on_a_cluster(spark, monkeypatch):
+    system = getattr(spark._jvm, "java.lang.System")
+    system.clearProperty("org.apache.avro.fastread")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    avoid_fast_avro_reader(spark)
+    assert system.getProperty("org.apache.avro.fastread") == "false"
