@@ -9,6 +9,7 @@ from py4j.clientserver import ClientServerConnection
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from eventsluice.filesystem import Folder
 from eventsluice.functions.clock import to_epoch_millis
 from eventsluice.operators.parse import parse_headers
 from eventsluice.schemas import DELIVERY_SCHEMA, ENVELOPE_SCHEMA, PARSED_EVENT_SCHEMA, RECORD_FIELDS
@@ -113,3 +114,11 @@ def test_a_failing_row_keeps_all_gathered_batches_invisible(spark, tmp_path):
     with pytest.raises(PySparkException, match="Required field data is null"):
         DatedDataSet(spark, str(tmp_path), ENVELOPE_SCHEMA).append(rows, F.col("landed_at"), gather=True)
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
+def test_notes_and_markers_on_a_mounted_folder_are_made_without_hadoop(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path / "a b%20[c]"))
+    folder.mark("finished/1")
+    folder.write_text("newest/1", "é")
+    assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["1"]
+    assert folder.is_folder("finished/1") and folder.read_text("newest/1") == "é"
