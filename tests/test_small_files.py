@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+from pathlib import Path
 
 import pytest
 from py4j.clientserver import ClientServerConnection
@@ -20,6 +21,7 @@ from eventsluice.sources.folders import read_folders
 from eventsluice.streaming.copy import start_transform_job
 from eventsluice.streaming.parse import start_parse_job
 from eventsluice.streaming.strict import start_strict_parse_job
+from tests.streams import FILE_BY_FILE, A, B, C
 from tests.support import DAY, DRAIN, assert_same_rows, at, data_files, land, landed, record
 
 BATCHES = [at(f"00:0{minute}:30") for minute in range(5)]
@@ -122,3 +124,16 @@ def test_notes_and_markers_on_a_mounted_folder_are_made_without_hadoop(spark, tm
     folder.write_text("newest/1", "é")
     assert [path.name for path in tmp_path.rglob("*") if path.is_file()] == ["1"]
     assert folder.is_folder("finished/1") and folder.read_text("newest/1") == "é"
+
+
+def test_a_catch_up_of_many_triggers_reads_each_stored_file_back_once(spark, site, monkeypatch):
+    for minute, records in enumerate(([A], [A, B], [B, C], [A, C, record(rid="d")])):
+        site.stage(f"10:0{minute}", *records)
+    site.stage("12:00", A)
+    read, read_files, shared = [], DatedDataSet.read_files, Path(spark.conf.get("spark.checkpoint.dir"))
+    monkeypatch.setattr(DatedDataSet, "read_files", lambda store, files: read.extend(files) or read_files(store, files))
+    scratch = set(shared.glob("begun-*"))
+    site.dedup(FILE_BY_FILE, catch_up_at=at("11:00"))
+    assert_same_rows(site.stored(), [*((at("11:00"), name) for name in "abcd"), (at("12:00"), "a")])
+    assert [file.trigger for file in read] == [0, 1, 2]
+    assert set(shared.glob("begun-*")) == scratch
