@@ -88,6 +88,12 @@ class Folder:
         joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path[len(self.root) + 1 :] for path in joined.split("\0"))
 
+    def names(self, name: str) -> list[str]:
+        """The names of the entries of a folder, in no order. On a mounted file system no entry's status is fetched."""
+        if self.mounted_path:
+            return [entry for entry, _ in self._entries(name)]
+        return list(map(basename, self.glob(f"{literal_glob(name)}/*".lstrip("/"))))
+
     def numbers(self, name: str) -> list[int]:
         """The entries of a folder whose name is a whole number."""
         entries = map(basename, self.glob(f"{literal_glob(name)}/*"))

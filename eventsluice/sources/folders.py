@@ -16,7 +16,7 @@ from eventsluice.filesystem import Folder, literal_glob
 from eventsluice.functions.clock import from_epoch_micros, to_epoch_millis
 from eventsluice.functions.names import is_hidden
 from eventsluice.schemas import ENVELOPE_SCHEMA
-from eventsluice.sources.avro import AVRO, read_avro, struct_type
+from eventsluice.sources.avro import AVRO, read_avro, read_avro_files, struct_type
 
 STAGING = "staging"
 ORIGIN_COLUMNS = ("file_id", "folder_date", "file_name", "landed_at")
@@ -59,7 +59,7 @@ def read_folders(
 
 def read_landed(spark: SparkSession, paths: list[str], suffix: str = "", schema: str = ENVELOPE_SCHEMA) -> DataFrame:
     """The landed records of exactly these files of dated folders."""
-    return _with_origin(read_avro(spark, list(map(literal_glob, paths)), schema), suffix)
+    return _with_origin(read_avro_files(spark, paths, schema), suffix)
 
 
 def list_folders(spark: SparkSession, root: str, dates: Dates = None, suffix: str = "") -> DataFrame:
@@ -108,8 +108,8 @@ def watch_listing(
 
 def read_listed(files: DataFrame, schema: str = ENVELOPE_SCHEMA, **options: str) -> DataFrame:
     """The records of some listed files, after their ``file_id``. ``options`` go to Spark's reader."""
-    paths = [literal_glob(file.path) for file in files.select("path").collect()]
-    return read_avro(files.sparkSession, paths, schema, **options).select(_file_id().alias("file_id"), "*")
+    paths = [file.path for file in files.select("path").collect()]
+    return read_avro_files(files.sparkSession, paths, schema, **options).select(_file_id().alias("file_id"), "*")
 
 
 def _stream_reader(spark: SparkSession, max_files: int | None, max_bytes: int | None) -> DataStreamReader:

@@ -16,8 +16,9 @@ from eventsluice.operators.parse import parse_headers
 from eventsluice.schemas import DELIVERY_SCHEMA, ENVELOPE_SCHEMA, PARSED_EVENT_SCHEMA, RECORD_FIELDS
 from eventsluice.session import settings, tune_for_small_files
 from eventsluice.sinks.dated import DatedDataSet
+from eventsluice.sources import avro
 from eventsluice.sources.avro import read_avro
-from eventsluice.sources.folders import read_folders
+from eventsluice.sources.folders import list_folders, read_folders, read_listed
 from eventsluice.streaming.copy import start_transform_job
 from eventsluice.streaming.parse import start_parse_job
 from eventsluice.streaming.strict import start_strict_parse_job
@@ -137,3 +138,29 @@ def test_a_catch_up_of_many_triggers_reads_each_stored_file_back_once(spark, sit
     assert_same_rows(site.stored(), [*((at("11:00"), name) for name in "abcd"), (at("12:00"), "a")])
     assert [file.trigger for file in read] == [0, 1, 2]
     assert set(shared.glob("begun-*")) == scratch
+
+
+@pytest.fixture
+def paths_given(monkeypatch):
+    """The paths of each call of Spark's reader for named files."""
+    calls = []
+    monkeypatch.setattr(avro, "read_avro", lambda *args, **more: calls.append(args[1]) or read_avro(*args, **more))
+    return calls
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_the_listed_files_of_a_whole_folder_are_not_looked_up_each(spark, root, hadoop_only_path, paths_given, mounted):
+    odd = shutil.copytree(root, root.with_name("a b%20[c]é"))
+    (odd / str(DAY) / "_hidden").touch()
+    files = list_folders(spark, str(odd) if mounted else f"{hadoop_only_path}/{odd.name}")
+    assert_same_rows(read_listed(files).select("file_id"), files.select("file_id"))
+    assert list(map(len, paths_given)) == [1]
+    some = files.where("file_name != '0.avro'")
+    assert_same_rows(read_listed(some).select("file_id"), some.select("file_id"))
+
+
+def test_a_file_that_takes_the_place_of_a_listed_one_is_not_read_for_it(spark, root):
+    paths = [str(root / name) for name in data_files(root)]
+    os.rename(paths[0], root / str(DAY) / "other.avro")
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        avro.read_avro_files(spark, paths, ENVELOPE_SCHEMA)
