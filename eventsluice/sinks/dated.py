@@ -37,7 +37,7 @@ from eventsluice.functions.names import HIDDEN_MARKS
 from eventsluice.operators.conform import conform
 from eventsluice.session import settings
 from eventsluice.sinks.small_files import TASK, is_flat, write_by_number
-from eventsluice.sources.avro import read_avro, write_avro
+from eventsluice.sources.avro import read_avro, read_avro_files, write_avro
 from eventsluice.sources.folders import ANY_DATE, Dates, folder_pattern, read_folders
 from eventsluice.task_files import PAGE_FILES, move_tree
 
@@ -185,7 +185,8 @@ class DatedDataSet:
     def files(self, dates: Iterable[date] | None = None, suffix: str = "") -> list[DataFile]:
         """The visible files of some dates, without those in folders below, such as a staging folder."""
         self.finish_pending()
-        names = self.folder.glob(f"{folder_pattern(dates, suffix)}/*")
+        folders = filter(self.folder.is_folder, self.folder.glob(folder_pattern(dates, suffix)))
+        names = sorted(f"{folder}/{name}" for folder in folders for name in self.folder.names(folder))
         visible = (name for name in names if not basename(name).startswith(HIDDEN_MARKS))
         return [DataFile.named(name) for name in visible if name.endswith(".avro") or not self.folder.is_folder(name)]
 
@@ -222,7 +223,7 @@ class DatedDataSet:
 
     def read_files(self, files: Iterable[DataFile]) -> DataFrame:
         """The records of exactly these files, followed by ``dt`` and ``batch_time``."""
-        records = read_avro(self.spark, [literal_glob(self.folder.path(file.name)) for file in files], self.schema)
+        records = read_avro_files(self.spark, [self.folder.path(file.name) for file in files], self.schema)
         day = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1).try_cast("date")
         return records.withColumns({"dt": day, "batch_time": batch_of(F.col("_metadata.file_name"))})
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventsluice.filesystem import Folder
 from eventsluice.functions.clock import to_epoch_millis
+from eventsluice.jobs.store import compact
 from eventsluice.operators.parse import parse_headers
 from eventsluice.schemas import DELIVERY_SCHEMA, ENVELOPE_SCHEMA, PARSED_EVENT_SCHEMA, RECORD_FIELDS
 from eventsluice.session import settings, tune_for_small_files
@@ -164,3 +165,9 @@ def test_a_file_that_takes_the_place_of_a_listed_one_is_not_read_for_it(spark, r
     os.rename(paths[0], root / str(DAY) / "other.avro")
     with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
         avro.read_avro_files(spark, paths, ENVELOPE_SCHEMA)
+
+
+def test_compaction_reads_a_whole_date_by_its_folder(spark, root, paths_given):
+    assert compact(spark, str(root)) == [DAY]
+    assert paths_given == [[f"file:{root}/{DAY}"]]
+    assert read_folders(spark, str(root)).count() == 1
