@@ -58,9 +58,8 @@ def start_guarded_dedup_job(
             if count := quarantine.keep(files.where(F.isnotnull(REASON)), input_root, job.write_id(trigger)):
                 log.warning("%d damaged files were set aside below %s", count, output_root)
             stage.handle(stage.rows_of(records, time), trigger)
-            one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-            counted = files.select(time, one.alias("files"), none.alias("records_in"))
-            intake.upsert(counted.union(records.select(time, none, one)), trigger)
+            figures = F.lit(1).cast("long").alias("files"), F.col("n_records").alias("records_in")
+            intake.upsert(files.select(time, *figures), trigger)
 
     listing = job.watch_listing(input_root, staging_suffix)
     return job.start(listing.withColumn("batch_time", job.batch_time(catch_up_at)), handle)
