@@ -205,7 +205,9 @@ class DatedDataSet:
 
     def files_of(self, write_id: str) -> list[DataFile]:
         """The files that one write put directly into dated folders."""
-        return [DataFile.named(name) for name in self.folder.glob(f"{ANY_DATE}/*-{write_id}-*")]
+        days, mark = filter(self.folder.is_folder, self.folder.glob(ANY_DATE)), f"-{write_id}-"
+        names = (f"{day}/{name}" for day in days for name in self.folder.names(day) if mark in name and name[0] != ".")
+        return list(map(DataFile.named, sorted(names)))
 
     def read(self, dates: Dates = None, suffix: str = "") -> DataFrame:
         """The landed records of some dates, with their folder's ``dt``, their file's ``stamp`` and ``batch_time``."""

@@ -1,15 +1,24 @@
 """An index of the records that a store holds, for telling new records from known ones without reading it all again."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventsluice.filesystem import literal_glob
+from eventsluice.functions.clock import from_epoch_micros
 from eventsluice.functions.identity import record_digest
+from eventsluice.functions.names import is_hidden
 from eventsluice.schemas import RECORD_FIELDS
 from eventsluice.session import cached
 from eventsluice.sinks.bucketed import BucketedTable
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.keyed import KeyedTable
-from eventsluice.sources.folders import list_folders, read_listed
+from eventsluice.sources.arrivals import UNFINISHED
+from eventsluice.sources.folders import ANY_DATE, list_folders, read_listed
+from eventsluice.task_files import list_files, task_uri
 
 _FILE = ["folder_date", "file_name", "landed_at"]
 # Rewriting the index at this share of dead digests costs at most three rows for each that it drops.
@@ -55,7 +64,7 @@ class DigestIndex:
         known = known.join(latest, "generation", "left_semi").withColumnRenamed("generation", "read_into")
         renewed = F.lit(version << 32).cast("long") + F.unix_date("folder_date")
         generation = F.coalesce(F.when(F.count("path") == F.count("*"), F.max("read_into")), renewed)
-        with cached(list_folders(self._store.spark, self._store.root).join(known, _FILE, "full")) as files:
+        with self._listing() as listed, cached(listed.join(known, _FILE, "full")) as files:
             is_renewed = F.count_if(F.isnull("path") & F.isnotnull("file_name")) > 0
             is_gone = is_renewed & (F.count("path") == 0)
             facts = generation.alias("generation"), is_renewed.alias("is_renewed"), is_gone.alias("is_gone")
@@ -64,8 +73,10 @@ class DigestIndex:
             found = dates.collect()
             with cached(files.join(dates, "folder_date").where(is_due)) as due:
                 if not due.isEmpty():
-                    digests = read_listed(due).select("file_id", record_digest(RECORD_FIELDS).alias("digest"))
-                    self.table.upsert(digests.join(due, "file_id").select("digest", "generation").distinct(), version)
+                    day = F.element_at(F.split("_metadata.file_path", "/"), -2).try_cast("date").alias("folder_date")
+                    digests = read_listed(due).select(day, record_digest(RECORD_FIELDS).alias("digest"))
+                    digests = digests.join(F.broadcast(dates), "folder_date").select("digest", "generation")
+                    self.table.upsert(digests.distinct(), version)
                     self._files.upsert(due, self._files.next_version())
             if any(day.is_gone for day in found):
                 # An entry without a name ends the date's generation, so that files which come back are read again.
@@ -77,6 +88,28 @@ class DigestIndex:
         self.table.grow()
         return current
 
+    @contextmanager
+    def _listing(self) -> Iterator[DataFrame]:
+        """The files that Spark would read, each with its ``path``. Tasks list them wherever they can open the store."""
+        spark, folder, name = self._store.spark, self._store.folder, F.col("name")
+        if not (uri := task_uri(spark, folder)):
+            yield list_folders(spark, folder.root).select(*_FILE, "path")
+            return
+        files = list_files(spark, uri, list(filter(folder.is_folder, folder.glob(ANY_DATE))))
+        files = files.where((F.col("size") > 0) & ~is_hidden(name) & ~name.endswith(UNFINISHED)).select(
+            F.col("folder").try_cast("date").alias("folder_date"),
+            name.alias("file_name"),
+            from_epoch_micros(F.col("millis") * 1_000).alias("landed_at"),
+            F.concat_ws("/", F.lit(folder.root), "folder", name).alias("path"),
+        )
+        # Saved, or a task that is run again could find a newer file and have it noted as read.
+        saved = f"_digests/listing-{uuid.uuid4().hex}"
+        try:
+            files.write.parquet(folder.path(saved))
+            yield spark.read.schema(files.schema).parquet(literal_glob(folder.path(saved)))
+        finally:
+            folder.discard_own(saved)
+
     def _drop_all_but(self, generations: list[int]) -> None:
         is_current = F.col("generation").isin(generations)
         n_all, n_dead = self.table.scan().agg(F.count("*"), F.count_if(~is_current)).first()

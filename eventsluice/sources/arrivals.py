@@ -33,7 +33,7 @@ SETTLING_SECONDS = 5
 # Tools that copy a folder can set its time back, so even one at rest is listed this often.
 _RESTING_SECONDS = 900
 # Hadoop's shell gives a file this ending until it is whole, and Spark's readers pass over it.
-_UNFINISHED = "._COPYING_"
+UNFINISHED = "._COPYING_"
 
 
 def watch_arrivals(
@@ -92,7 +92,7 @@ class Lookout:
             path = f"{self._root}/{folder}"
             names = [name for name in self._names(path) - self._known[folder] if not name.startswith(HIDDEN_MARKS)]
             for name, file in zip(names, self._fs.get_file_info([f"{path}/{name}" for name in names])):
-                if file.is_file and not name.endswith(_UNFINISHED):
+                if file.is_file and not name.endswith(UNFINISHED):
                     self._known[folder].add(name)
                     yield file.mtime_ns // 1_000_000, f"{folder}/{name}", file.size
 

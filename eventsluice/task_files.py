@@ -50,6 +50,11 @@ class TaskFolder:
             elif crc32(child.encode()) % n_shares == share:
                 yield from self.walk(child) if is_folder else [child]
 
+    def files(self, name: str) -> Iterator[fs.FileInfo]:
+        """The files directly in a folder, in no order."""
+        entries = self._fs.get_file_info(fs.FileSelector(self._path(name), allow_not_found=True))
+        return (entry for entry in entries if entry.is_file)
+
     def move_all(self, moves: Mapping[str, str]) -> None:
         for name in set(map(dirname, moves.values())):
             self._fs.create_dir(self._path(name))
@@ -96,6 +101,25 @@ def task_uri(spark: SparkSession, folder: Folder) -> str | None:
     return uri if _reachable[scheme, host] else None
 
 
+def list_files(spark: SparkSession, uri: str, folders: Sequence[str]) -> DataFrame:
+    """The ``folder``, ``name``, ``size`` and modification time in epoch ``millis`` of the files in these folders.
+
+    They lie below an address of :func:`task_uri`. A task holds the entries of one folder at a time.
+    """
+    schema = StructType.fromDDL("folder string, name string, size long, millis long")
+    columns = to_arrow_schema(schema)
+
+    def list_share(numbers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = TaskFolder(uri)
+        for folder in (folders[number] for batch in numbers for number in batch["id"].to_pylist()):
+            for page in batched(own.files(folder), 16 * PAGE_FILES):
+                rows = ((folder, file.base_name, file.size, file.mtime_ns // 1_000_000) for file in page)
+                yield pa.record_batch(list(map(list, zip(*rows))), columns)
+
+    n_tasks = max(min(len(folders), spark.sparkContext.defaultParallelism), 1)
+    return spark.range(0, len(folders), 1, n_tasks).mapInArrow(list_share, schema)
+
+
 def move_tree(spark: SparkSession, folder: Folder, below: str, target_of: Callable[[str], str | None]) -> None:
     """Move each file below a folder to the name that ``target_of`` gives for it; without one it stays.
 

@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from eventsluice.filesystem import Folder
 from eventsluice.jobs.store import EventTable, compact, merge_unseen
 from eventsluice.schemas import ENVELOPE_SCHEMA
 from eventsluice.sinks import bucketed, digests
 from eventsluice.sinks.bucketed import BucketedTable
 from eventsluice.sinks.dated import DatedDataSet
 from eventsluice.sinks.keyed import finish_snapshots
+from eventsluice.sources.folders import ANY_DATE
 from tests.streams import NEXT_DAY, A, B, C, crashing
 from tests.support import DAY, assert_same_rows, landed, plan_of, record
 
@@ -117,3 +119,17 @@ def test_the_index_sheds_compacted_and_absent_dates_and_reads_one_that_comes_bac
     assert merge(C) == (0, 1)
     archived.rename(folder)
     assert merge(A, B) == (0, 3)
+
+
+def test_a_merge_leaves_listing_the_stored_files_to_tasks(spark, site, monkeypatch):
+    site.stage("10:00", A, suffix="", name="it's [odd] 100%.avro")
+    for suffix, name in (("", "_hidden.avro"), ("", "half.avro._COPYING_"), ("staging", "staged.avro")):
+        site.stage("10:00", B, suffix=suffix, name=name)
+    (site.path / f"root/{DAY}/empty.avro").touch()
+    patterns, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda folder, pattern: patterns.append(pattern) or glob(folder, pattern))
+    monkeypatch.setattr(digests, "list_folders", lambda *_: pytest.fail("The driver has listed the store"))
+    added = merge_unseen(landed(spark, [A, B]), site.root)
+    assert not [pattern for pattern in patterns if pattern.startswith(f"{ANY_DATE}/")]
+    assert_same_rows(DatedDataSet(spark, site.root, ENVELOPE_SCHEMA).read_files(added).select("rid"), "b")
+    assert not list(site.path.glob("root/_digests/listing-*"))
