@@ -57,3 +57,15 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
         with settings(spark, {SHARED_FOLDER_SETTING: "hdfs://cluster/shared/"}):
             first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first.startswith("hdfs://cluster/shared/job-") and first != second
+
+
+def test_a_job_that_starts_again_lists_its_folders_only_to_find_new_files(spark, site):
+    listed = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics").METRIC_FILES_DISCOVERED()
+    site.stage("10:00", record(rid="a"))
+    site.dedup()
+    site.stage("11:00", record(rid="b"), day=NEXT_DAY)
+    before = listed.getCount()
+    site.dedup()
+    # One listing finds both files. Spark also looks up the file of its last trigger, and that of the new one.
+    assert listed.getCount() - before == 2 + 1 + 1
+    assert_same_rows(site.stored().select("rid"), "ab")
